@@ -18,12 +18,14 @@ from pyspark.sql.types import (
 from oddsmith.functions.text import DECIMAL_PATTERN, INTEGER_PATTERN
 from oddsmith.operators.cleaning import normalized_names
 from oddsmith.runtime import small_frame
+from oddsmith.sources import files
 
 # Field values that stand for "no value" in files from other tools.
 NULL_TOKENS = ("", "NA", "N/A", "NaN", "NULL", "null")
 
 _DIALECT = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -56,22 +58,28 @@ def read_csv(
         return small_frame(spark, [], schema)
 
     titles = titles or schema.names
-    names = normalized_names(titles) if header else titles
+    names = [title or f"column_{index}" for index, title in enumerate(titles)]
+    names = normalized_names(names) if header else names
     as_text = StructType([StructField(title, StringType()) for title in titles])
     reader = spark.read.options(**options, header=header, enforceSchema=False).schema(as_text)
-    fields = (F.when(~F.col(name).isin(*null_tokens), F.col(name)).alias(name) for name in names)
-    text = reader.csv(path).toDF(*names).select(*fields)
+    fields = (F.when(~field.isin(*null_tokens), field) for field in map(_column, names))
+    text = reader.csv(path).toDF(*names).select(*fields).toDF(*names)
 
     schema = schema or _infer_schema(text)
     if absent := [name for name in schema.names if name not in names]:
         raise ValueError(f"{path} lacks the columns {absent}")
-    return text.select(*(_typed(F.col(f.name), f.dataType).alias(f.name) for f in schema))
+    return text.select(*(_typed(_column(f.name), f.dataType).alias(f.name) for f in schema))
+
+
+def _column(name: str) -> Column:
+    """The column of exactly this name, which may hold dots."""
+    return F.col("`" + name.replace("`", "``") + "`")
 
 
 def _header(spark: SparkSession, path: str, options: dict) -> list[str] | None:
     """The first line as written. Spark's own header handling would rename repeated names."""
     line = spark.read.options(**options).csv(path).first()
-    return line and [title or f"column_{index}" for index, title in enumerate(line)]
+    return line and [title or "" for title in line]
 
 
 def _typed(text: Column, data_type: DataType) -> Column:
@@ -92,7 +100,7 @@ def _infer_schema(text: DataFrame) -> StructType:
     def verdicts(value: Column) -> Column:
         return F.array(*(F.every(F.when(value.isNotNull(), ok(value))) for ok in checks.values()))
 
-    row = text.agg(*(verdicts(F.col(name)) for name in text.columns)).first()
+    row = text.agg(*(verdicts(_column(name)) for name in text.columns)).first()
     types = (next((t for t, holds in zip(checks, fits) if holds), StringType()) for fits in row)
     return StructType([StructField(name, kind) for name, kind in zip(text.columns, types)])
 
@@ -104,6 +112,8 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_extract(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Read files from `write_csv` with their schema. Empty text and null stay apart."""
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"There is no extract at {path}; run its features job first")
     # Nulls are written as nothing and empty text as "". With the default `nullValue` both are null.
     options = _DIALECT | {"nullValue": "\0null", "multiLine": True, "lineSep": "\n"}
     return spark.read.options(**options, header=True, enforceSchema=False).schema(schema).csv(path)

@@ -1,16 +1,25 @@
 """Folder trees of image files."""
 
+from urllib.parse import unquote, urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddsmith.runtime import small_frame
 from oddsmith.sources.files import qualified
 
 
 def read_image_folder(spark: SparkSession, path: str) -> DataFrame:
     """One row per file under `path`: its `file_path` relative to that folder, and its `content`.
 
-    Spark's file reader skips hidden files and files of no length.
+    Spark lists a tree in one process, so very many files are better stored as a table first.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    relative = F.substr("path", F.lit(len(qualified(spark, path)) + 2))
-    return files.select(relative.alias("file_path"), "content")
+    root = qualified(spark, path)
+    found = files.select(F.substr("path", F.lit(len(root) + 2)).alias("file_path"), "content")
+
+    # The reader skips files of no length. They are damaged photos too, and its listing has them.
+    depth = urlsplit(root).path.count("/") + 1
+    names = (unquote(urlsplit(uri).path).split("/", depth)[-1:] for uri in files.inputFiles())
+    empty = small_frame(spark, names, "file_path string").join(found, "file_path", "left_anti")
+    return found.union(empty.withColumn("content", F.lit(b"")))

@@ -58,7 +58,8 @@ def assert_rows(result: DataFrame, expected: Iterable[Sequence], tolerance: floa
     actual, expected = rows_of(result), [tuple(row) for row in expected]
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(_in_order(actual, inexact), _in_order(expected, inexact)):
-        assert _is_close(got, wanted, tolerance), f"{result.columns}: {got} instead of {wanted}"
+        for name, value, other in zip(result.columns, got, wanted, strict=True):
+            assert _is_close(value, other, tolerance), f"{name} is {value}, not {other}, in {got}"
 
 
 def run_sql(statement: str, tables: str) -> pa.Table:
