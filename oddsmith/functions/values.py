@@ -32,10 +32,14 @@ def finite_or_zero(value: ColumnOrName) -> Column:
     return or_zero(finite(value))
 
 
+def is_floating(df: DataFrame, name: str) -> bool:
+    """Whether the column has a type that can hold NaN."""
+    return isinstance(df.schema[name].dataType, FloatType | DoubleType)
+
+
 def known(df: DataFrame, name: str) -> Column:
     """A column of any type, with null for each of its missing values."""
-    floating = isinstance(df.schema[name].dataType, FloatType | DoubleType)
-    return finite(name) if floating else F.col(name)
+    return finite(name) if is_floating(df, name) else F.col(name)
 
 
 def flag(condition: Column) -> Column:
@@ -55,4 +59,9 @@ def ratio_or_zero(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
 
 def constant(value: list | tuple | dict, data_type: str) -> Column:
     """A nested literal, sent to the JVM in one call however many elements it has."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+    return F.parse_json(F.lit(json.dumps(value))).cast(data_type)
+
+
+def computed_once(value: Column) -> Column:
+    """A costly expression for `withColumn` that later filters must not be pushed down to repeat."""
+    return F.explode(F.array(value))

@@ -10,14 +10,22 @@ from pyspark.sql import functions as F
 
 from oddsmith.models.dataset import SCORE, Dataset, Fit, Learner, Model, Untrained
 from oddsmith.models.encoding import VECTOR, Encoder
-from oddsmith.models.trees import TreeModel, add_member, member_seed, single_tree, tree_rows
-from oddsmith.runtime import materialize
+from oddsmith.models.trees import (
+    Member,
+    TreeLearner,
+    TreeModel,
+    add_member,
+    member_seed,
+    single_tree,
+    tree_rows,
+)
+from oddsmith.runtime import checkpointed
 
 ROUNDS_PER_CHECKPOINT = 5
 
 
 @dataclass(frozen=True)
-class BoostedClassifier(Learner):
+class BoostedClassifier(TreeLearner):
     """Boosted trees with logistic loss. The first tree is the starting estimate, at full weight.
 
     `min_child_weight` is the least summed curvature p(1 - p) of the loss in a leaf. MLlib counts
@@ -31,10 +39,8 @@ class BoostedClassifier(Learner):
     max_bins: int = 32
     seed: int = 1
 
-    def fit(self, data: Dataset, fit: Fit, encoder: Encoder) -> Model:
+    def grow(self, rows: DataFrame) -> list[Member]:
         """Grow the trees one after another."""
-        if (rows := tree_rows(data, fit.learns_from(), encoder)) is None:
-            return Untrained(encoder)
         curvature = rows.agg(F.avg("label") * (1 - F.avg("label"))).first()[0]
         estimator = GBTClassifier(
             maxIter=self.rounds,
@@ -45,7 +51,7 @@ class BoostedClassifier(Learner):
             checkpointInterval=ROUNDS_PER_CHECKPOINT,
             seed=self.seed,
         )
-        return TreeModel(encoder, [estimator.fit(rows)], [1.0])
+        return [estimator.fit(rows)]
 
 
 @dataclass(frozen=True)
@@ -110,11 +116,12 @@ class BoostedRegressor(Learner):
             trees += (estimator.fit(rows.where("is_train").select(residual, VECTOR)),)
             rows = add_member(rows, trees[-1], self.eta)
             if number % ROUNDS_PER_CHECKPOINT == 0:
-                rows = materialize(rows)
+                rows = checkpointed(rows)
             model = TreeModel(encoder, trees, [self.eta] * number, mean)
             yield BoostingStep(number, model, *_errors(rows))
 
 
 def _errors(rows: DataFrame) -> tuple[float, float | None]:
     squared, is_train = (F.col("label") - F.col(SCORE)) ** 2, F.col("is_train")
-    return rows.agg(*(F.sqrt(F.avg(F.when(side, squared))) for side in (is_train, ~is_train))).first()
+    errors = (F.sqrt(F.avg(F.when(side, squared))) for side in (is_train, ~is_train))
+    return rows.agg(*errors).first()

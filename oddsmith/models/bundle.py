@@ -1,13 +1,13 @@
 """Saved models. A bundle is a folder with an encoder, a model and the card that describes them."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
-from oddsmith.models.dataset import Dataset, Learner, Model, Untrained
+from oddsmith.models.dataset import Dataset, Fit, Learner, Model, Untrained
 from oddsmith.models.encoding import Encoder
 from oddsmith.models.linear import LinearModel
 from oddsmith.models.trees import TreeModel
@@ -57,7 +57,8 @@ def save_model(spark: SparkSession, model: Model, folder: str, record: Mapping =
         content |= {"intercept": model.intercept, "weights": model.weights, "link": model.link}
     elif isinstance(model, TreeModel):
         paths = member_paths(folder, len(model.members))
-        concurrently(spark, lambda m: m[0].write().overwrite().save(m[1]), zip(model.members, paths))
+        writers = {path: member.write().overwrite() for path, member in zip(paths, model.members)}
+        concurrently(spark, lambda path: writers[path].save(path), paths)
         types = [type(member).__name__ for member in model.members]
         content |= {"members": types, "weights": model.weights, "offset": model.offset}
     files.write_document(spark, f"{folder}/{MODEL_FILE}", content)
@@ -89,12 +90,24 @@ def load_model(spark: SparkSession, folder: str) -> Model:
     content = files.read_document(spark, f"{folder}/{MODEL_FILE}")
     kind = content.pop("kind")
     if kind == TreeModel.__name__:
-        saved = zip(content["members"], member_paths(folder, len(content["members"])))
-        content["members"] = concurrently(spark, lambda m: _MEMBER_TYPES[m[0]].load(m[1]), saved)
+        paths = member_paths(folder, len(content["members"]))
+        types = {path: _MEMBER_TYPES[name] for path, name in zip(paths, content["members"])}
+        content["members"] = concurrently(spark, lambda path: types[path].load(path), paths)
     kinds = {model_type.__name__: model_type for model_type in (LinearModel, TreeModel, Untrained)}
     return kinds[kind](encoder, **content)
 
 
+@dataclass(frozen=True)
+class Saved(Learner):
+    """Lets a saved model take part in a comparison: it is loaded instead of fitted."""
+
+    folder: str
+
+    def fit(self, data: Dataset, fit: Fit, encoder: Encoder) -> Model:
+        """Load the model."""
+        return load_model(data.spark, self.folder)
+
+
 def load_card(spark: SparkSession, folder: str) -> dict:
     """Read a bundle's card."""
     return files.read_document(spark, f"{folder}/{CARD_FILE}")
@@ -102,8 +115,8 @@ def load_card(spark: SparkSession, folder: str) -> dict:
 
 def load_versions(spark: SparkSession, folder: str) -> dict[str, Model]:
     """Every bundle directly inside a folder, by its name."""
-    names = [name for name in files.subfolders(spark, folder) if has_model(spark, f"{folder}/{name}")]
-    return {name: load_model(spark, f"{folder}/{name}") for name in names}
+    paths = {name: f"{folder}/{name}" for name in files.subfolders(spark, folder)}
+    return {name: load_model(spark, path) for name, path in paths.items() if has_model(spark, path)}
 
 
 def model_cards(spark: SparkSession, folders: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssemble
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddsmith.functions.values import constant, finite_or_zero
+from oddsmith.functions.values import constant, finite, is_floating, or_zero
 from oddsmith.operators.cleaning import column_roles
 from oddsmith.operators.reshaping import stack
 
@@ -106,18 +106,23 @@ class Encoder:
     def entries(self, df: DataFrame) -> tuple[DataFrame, list[tuple[Column, Column]]]:
         """The table with helper columns, and for each feature column its (position, value).
 
-        The position is null where a categorical column sets no indicator.
+        The value is null for a missing number, and the position where no indicator is set.
         """
-        entries = [(F.lit(self.positions[name]), _number(name)) for name in self.numeric]
+        entries = [(F.lit(self.positions[name]), _number(df, name)) for name in self.numeric]
         for column, values in self._seen.items():
             index, first = F.col(_index_of(column)), self.positions[f"{column}={values[0]}"]
             entries.append((F.when(index < len(values), index.cast("int") + first), F.lit(1.0)))
         return self._indexed(df), entries
 
-    def vectorize(self, df: DataFrame) -> DataFrame:
-        """Add `VECTOR`, the sparse or dense feature vector that MLlib reads."""
+    def vectorize(self, df: DataFrame, precision: str = "float") -> DataFrame:
+        """Add `VECTOR`, the sparse or dense feature vector that MLlib reads.
+
+        Fractions are rounded to `precision`. Single precision hides the last digits of means and
+        sums, which depend on the order of addition and would make trees differ between runs.
+        """
         blocks = {name: f"_number_{name}" for name in self.numeric}
-        encoded = self._indexed(df).withColumns({new: _number(old) for old, new in blocks.items()})
+        numbers = {blocks[name]: or_zero(_number(df, name, precision)) for name in self.numeric}
+        encoded = self._indexed(df).withColumns(numbers)
         if self._seen:
             indicators = {f"{column}=": f"_indicators_{column}" for column in self._seen}
             one_hot = OneHotEncoder(
@@ -157,8 +162,9 @@ def _index_of(column: str) -> str:
     return f"_index_{column}"
 
 
-def _number(name: str) -> Column:
-    return finite_or_zero(F.col(name).cast("double"))
+def _number(df: DataFrame, name: str, precision: str = "double") -> Column:
+    value = finite(F.col(name).cast(precision)) if is_floating(df, name) else F.col(name)
+    return value.cast("double")
 
 
 def fit_encoders(df: DataFrame, features: Features, selections: Sequence[Column]) -> list[Encoder]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from oddsmith.functions.decisions import LINKS
 from oddsmith.functions.hashing import seeded_uniform
-from oddsmith.functions.values import constant, or_zero
+from oddsmith.functions.values import computed_once, constant, or_zero
 from oddsmith.models.dataset import SCORE, Dataset, Fit
 from oddsmith.models.encoding import VECTOR, Encoder
 from oddsmith.operators.folding import as_matrix
@@ -48,13 +48,17 @@ def score_linear_models(df: DataFrame, models: Sequence[LinearModel], chosen: Co
     """
     layout = Encoder.union([model.encoder for model in models])
     table = [[m.intercept, *(m.weights.get(name, 0.0) for name in layout.names)] for m in models]
-    weights = F.get(constant(table, "array<array<double>>"), chosen)
     indexed, entries = layout.entries(df)
-    total = sum((or_zero(F.get(weights, at + 1)) * x for at, x in entries), F.get(weights, 0))
+    weights = F.col("_weights")
+    total = sum((or_zero(F.get(weights, at + 1) * x) for at, x in entries), F.get(weights, 0))
 
     link = F.get(constant([model.link for model in models], "array<string>"), chosen)
     linked = (F.when(link == name, LINKS[name](F.col(SCORE))) for name in {m.link for m in models})
-    return indexed.withColumn(SCORE, total).select(*df.columns, F.coalesce(*linked).alias(SCORE))
+    return (
+        indexed.withColumn("_weights", F.get(constant(table, "array<array<double>>"), chosen))
+        .withColumn(SCORE, computed_once(total))
+        .select(*df.columns, F.coalesce(*linked).alias(SCORE))
+    )
 
 
 def coefficient_table(spark: SparkSession, model: object) -> DataFrame:
@@ -67,7 +71,7 @@ def coefficient_table(spark: SparkSession, model: object) -> DataFrame:
 class Design:
     """The columns of several fits side by side, so that one pass over the rows serves them all.
 
-    Column 0 of the matrix is the constant 1. Each fit uses some of the columns and some of the rows.
+    Column 0 of the matrix is the constant 1. Each fit uses some of its columns and rows.
     """
 
     def __init__(self, fits: Mapping[Fit, Encoder]) -> None:
@@ -95,7 +99,7 @@ class Design:
         return indexed.where(F.array_contains(F.array(*masks), True)).select(
             F.col(data.label).cast("double").alias("label"),
             *(or_zero(at + 1).alias(f"at{i}") for i, (at, _) in enumerate(entries)),
-            *(value.alias(f"value{i}") for i, (_, value) in enumerate(entries)),
+            *(or_zero(value).alias(f"value{i}") for i, (_, value) in enumerate(entries)),
             *(mask.alias(f"mask{i}") for i, mask in enumerate(masks)),
         )
 
@@ -119,12 +123,14 @@ def sparse_rows(data: Dataset, fit: Fit, encoder: Encoder, constant_term: bool)
     leading 1 is added and a random half of the vectors is negated. The caller mirrors those rows'
     labels, which leaves the loss as it was and makes the intercept an ordinary weight.
     """
-    rows = encoder.vectorize(data.rows.where(fit.learns_from())).withColumn("sign", F.lit(1.0))
+    rows = encoder.vectorize(data.rows.where(fit.learns_from()), precision="double")
+    rows = rows.withColumn("sign", F.lit(1.0))
     label = F.col(data.label).cast("double").alias("label")
     if not constant_term:
         return rows.select(label, "sign", VECTOR)
     rows = VectorAssembler(inputCols=["sign", VECTOR], outputCol="_terms").transform(rows)
-    rows = rows.withColumn("sign", F.when(seeded_uniform("sign", data.key) < 0.5, -1.0).otherwise(1))
+    negated = seeded_uniform("sign", data.key) < 0.5
+    rows = rows.withColumn("sign", F.when(negated, -1.0).otherwise(1.0))
     rows = Interaction(inputCols=["sign", "_terms"], outputCol="_signed").transform(rows)
     return rows.select(label, "sign", F.col("_signed").alias(VECTOR))
 

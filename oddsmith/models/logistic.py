@@ -2,7 +2,7 @@
 
 Unscaled numbers beside complete sets of indicators make gradient methods crawl. Newton's method
 does not mind, and reaches the exact minimum in about ten passes. Each pass sums loss, gradient and
-curvature for every model at once, so a whole cross-validated search costs as many passes as one fit.
+curvature for every model at once, so a cross-validated search takes as many passes as one fit.
 """
 
 import logging
@@ -19,7 +19,7 @@ from oddsmith.models.dataset import Dataset, Fit, Learner, Model, Untrained
 from oddsmith.models.encoding import Encoder
 from oddsmith.models.linear import Design, LinearModel, design_matrix, sparse_rows, sparse_solution
 from oddsmith.operators.folding import add_sums, fold_batches
-from oddsmith.runtime import cached
+from oddsmith.runtime import cached, spread
 
 MAX_PASSES = 100
 # A descent ends when a step promises less than this share of the objective.
@@ -42,7 +42,7 @@ class Logistic(Learner):
         if not design.is_dense:
             return super().fit_together(data, fits)
         descents = [_Descent(fit, encoder, design) for fit, encoder in fits.items()]
-        with cached(design.rows(data)) as rows:
+        with cached(spread(design.rows(data))) as rows:
             for _ in range(MAX_PASSES):
                 if not (active := [descent for descent in descents if not descent.finished]):
                     break
@@ -121,5 +121,6 @@ def _sums(batch: pa.RecordBatch, width: int, points: list[tuple]) -> list[tuple]
         if_positive, if_negative = np.logaddexp(0, -logit), np.logaddexp(0, logit)
         weighted = x * np.exp(-(if_positive + if_negative) / 2)[:, None]
         loss = y @ if_positive + (1 - y) @ if_negative
-        sums.append((len(y), y.sum(), loss, x.T @ (np.exp(-if_positive) - y), weighted.T @ weighted))
+        gradient = x.T @ (np.exp(-if_positive) - y)
+        sums.append((len(y), y.sum(), loss, gradient, weighted.T @ weighted))
     return sums

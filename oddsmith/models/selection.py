@@ -14,11 +14,11 @@ from oddsmith.models.encoding import Features
 from oddsmith.models.evaluation import MODEL, Metric, Outcome, evaluate, measure, predictions
 from oddsmith.models.inspection import staged_scores
 from oddsmith.operators.cleaning import column_means
-from oddsmith.operators.ordering import frame, place
+from oddsmith.operators.ordering import place, whole_summary
 from oddsmith.operators.reshaping import union_all
 from oddsmith.operators.roc import roc_auc
 from oddsmith.operators.splits import SPLIT, SPLITS, Sizing, fold_names, random_splits
-from oddsmith.runtime import concurrently, small_frame
+from oddsmith.runtime import checkpointed, concurrently, small_frame
 
 Grid = Mapping[str, Sequence]
 
@@ -71,12 +71,15 @@ def fold_summary(scores: Sequence[float | None]) -> tuple[float | None, float |
     return (None, None) if None in scores else (fmean(scores), pstdev(scores))
 
 
-def cross_validate(data: Dataset, learner: Learner, grid: Grid, metric: Metric, k: int) -> DataFrame:
+def cross_validate(
+    data: Dataset, learner: Learner, grid: Grid, metric: Metric, k: int
+) -> DataFrame:
     """Each combination's score on each of the data's `k` folds, with the encoder refitted too."""
     combinations = _combinations(grid)
     learners = [learner.with_settings(**settings) for settings in combinations]
     fits = [fit for candidate in learners for fit in fold_fits(candidate, data.features, k)]
-    scores = [result.score(*result.fit.judged_on, metric) for result in evaluate(data, fits, metric)]
+    outcomes = evaluate(data, fits, metric)
+    scores = [outcome.score(*outcome.fit.judged_on, metric) for outcome in outcomes]
     rows = []
     for order, settings in enumerate(combinations):
         own = scores[order * k : (order + 1) * k]
@@ -119,7 +122,7 @@ def seed_stability(
     fits = [Fit(learner, data.features, split_column=column) for column in columns]
     scores = [outcome.score("val", metric) for outcome in evaluate(resplit, fits, metric)]
     table = small_frame(data.spark, zip(seeds, scores), f"seed int, val_{metric.name} double")
-    deviation = F.stddev_pop(f"val_{metric.name}").over(frame([], [], "all"))
+    deviation = F.stddev_pop(f"val_{metric.name}").over(whole_summary())
     return table.withColumn(f"{metric.name}_std", deviation)
 
 
@@ -132,8 +135,9 @@ def feature_elimination(
     baseline, *reduced = (outcome.score("val", metric) for outcome in outcomes)
     with_all, without = f"baseline_{metric.name}", f"{metric.name}_without"
     rows = [(name, baseline, score) for name, score in zip(candidates, reduced)]
+    schema = f"feature_dropped string, {with_all} double, {without} double"
     return (
-        small_frame(data.spark, rows, f"feature_dropped string, {with_all} double, {without} double")
+        small_frame(data.spark, rows, schema)
         .withColumn("difference", F.col(with_all) - F.col(without))
         .withColumn("place", place("difference", "feature_dropped"))
     )
@@ -166,15 +170,12 @@ def refit_and_test(data: Dataset, learner: Learner, *metrics: Metric) -> Outcome
     return evaluate(data, [final_fit(learner, data.features)], *metrics)[0]
 
 
-def named_predictions(
-    data: Dataset, fits: Mapping[str, Fit], fitted: Mapping[str, Model] | None = None
-) -> tuple[dict[str, Model], DataFrame]:
-    """Fit the named models that are not `fitted` yet; give all `predictions` by name as `MODEL`."""
-    models = dict(fitted or {})
-    missing = {name: fit for name, fit in fits.items() if name not in models}
-    models |= zip(missing, fit_models(data, list(missing.values())))
-    scored = predictions(data, list(fits.values()), [models[name] for name in fits])
-    return models, scored.withColumn(MODEL, F.get(constant(list(fits), "array<string>"), MODEL))
+def named_predictions(data: Dataset, fits: Mapping[str, Fit]) -> tuple[dict[str, Model], DataFrame]:
+    """The fitted models by name, and their `predictions` with that name as `MODEL`."""
+    models = fit_models(data, list(fits.values()))
+    name = F.get(constant(list(fits), "array<string>"), MODEL)
+    scored = predictions(data, list(fits.values()), models).withColumn(MODEL, name)
+    return dict(zip(fits, models)), scored
 
 
 def compare_models(
@@ -237,10 +238,19 @@ def auc_by_split(scored: DataFrame, label: str, by: Sequence[str]) -> DataFrame:
     return roc_auc(scored, label, SCORE, [*by, SPLIT]).groupBy(*by).agg(*sides)
 
 
-def validation_scores_of(scored: DataFrame, grid: DataFrame, settings: Sequence[str]) -> DataFrame:
-    """The validation rows of the settings with the best `val_auc`; the smallest win a tie."""
-    winner = grid.orderBy(F.desc_nulls_last("val_auc"), *settings).select(*settings).first()
-    rows = scored.where(F.col(SPLIT) == "val")
-    for name, value in (winner.asDict() if winner else {}).items():
-        rows = rows.where(F.col(name) == value)
-    return rows
+def rank_tree_grid(scored: DataFrame, label: str, grid: Grid) -> tuple[DataFrame, DataFrame]:
+    """Every combination of `tree_grid_scores` by validation AUC, and the winner's validation rows.
+
+    Ties go to the smaller settings, in the order of the grid's axes.
+    """
+    combinations = small_frame(scored.sparkSession, product(*grid.values()), _setting_columns(grid))
+    marks = {
+        "gap": F.abs(F.col("train_auc") - F.col("val_auc")),
+        "place": place(F.desc_nulls_last("val_auc"), *grid),
+    }
+    aucs = combinations.join(auc_by_split(scored, label, list(grid)), list(grid), "left")
+    ranked = checkpointed(aucs.withColumns(marks))
+    winner, rows = ranked.where(F.col("place") == 1).first(), scored.where(F.col(SPLIT) == "val")
+    for name in grid:
+        rows = rows.where(F.col(name) == winner[name])
+    return ranked, rows

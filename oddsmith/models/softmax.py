@@ -49,5 +49,7 @@ def fit_softmax_head(
         array_to_vector(vector).alias(VECTOR),
         F.col(label).cast("double").alias("label", metadata=all_classes),
     )
-    estimator = LogisticRegression(family="multinomial", regParam=1 / (c * n), standardization=False)
+    estimator = LogisticRegression(
+        family="multinomial", regParam=1 / (c * n), standardization=False
+    )
     return SoftmaxHead(estimator.fit(rows))

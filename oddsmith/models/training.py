@@ -1,20 +1,27 @@
 """The steps that all training jobs share: fit, predict, measure and save."""
 
 import logging
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from oddsmith.models.boosting import BoostedRegressor
-from oddsmith.models.bundle import has_model, save_model, training_record
-from oddsmith.models.dataset import SCORE, Dataset, Fit, Learner, fit_models
-from oddsmith.models.evaluation import MODEL, Metric, measure, predictions
+from oddsmith.models.bundle import Saved, load_card, save_model, training_record
+from oddsmith.models.dataset import SCORE, Dataset, Fit, Learner, Model, fit_models
+from oddsmith.models.evaluation import AUC, MODEL, Metric, measure, predictions
+from oddsmith.models.inspection import gain_importance, saved_nodes
+from oddsmith.models.selection import compare_models, named_predictions
 from oddsmith.models.trees import TreeModel
 from oddsmith.operators.classification import classification_report, confusion_matrix
-from oddsmith.operators.splits import SPLITS
-from oddsmith.runtime import materialize
+from oddsmith.operators.roc import roc_curve
+from oddsmith.operators.splits import SPLIT, SPLITS
+from oddsmith.runtime import materialize, shared_folder
+from oddsmith.sources import files
 from oddsmith.sources.outputs import Outputs
+from oddsmith.sources.tables import table_path
 
 MODEL_FOLDER = "model"
 
@@ -52,28 +59,70 @@ def report_decisions(test: DataFrame, label: str, outputs: Outputs) -> None:
     outputs.report("test_class_report", classification_report(test, label, SCORE))
 
 
-@dataclass(frozen=True)
+def compare_classifiers(
+    data: Dataset, candidates: Mapping[str, Learner | str], outputs: Outputs
+) -> DataFrame:
+    """Compare by AUC; save the `best_model`, with its ROC curve and decisions on the test set.
+
+    A candidate is a learner to fit on train, or the folder of a model that was fitted on it.
+    """
+    models, scored = candidate_predictions(data, candidates)
+    scored = outputs.table("predictions", scored)
+    comparison = compare_models(data, scored, list(candidates), AUC)
+    if best := comparison.where("is_best").first():
+        test = scored.where((F.col(MODEL) == best[MODEL]) & (F.col(SPLIT) == "test"))
+        outputs.table("test_roc_curve", roc_curve(test, data.label, SCORE))
+        report_decisions(test, data.label, outputs)
+        if isinstance(winner := candidates[best[MODEL]], Learner):
+            record = training_record(data, winner, {s: {"auc": best[f"{s}_auc"]} for s in SPLITS})
+        else:
+            record = load_card(data.spark, winner)
+        save_model(data.spark, models[best[MODEL]], outputs.path("best_model"), record)
+    return comparison
+
+
+def candidate_predictions(
+    data: Dataset, candidates: Mapping[str, Learner | str]
+) -> tuple[dict[str, Model], DataFrame]:
+    """`named_predictions` on all splits, for learners and for the folders of saved models."""
+    learners = {name: Saved(c) if isinstance(c, str) else c for name, c in candidates.items()}
+    fits = {name: Fit(learners[name], data.features, judged_on=SPLITS) for name in learners}
+    return named_predictions(data, fits)
+
+
+def saved_gain_importance(folder: str, outputs: Outputs) -> DataFrame:
+    """Write a saved tree model's `inner_nodes`, and rank its features by their mean gain."""
+    inner = saved_nodes(outputs.spark, folder).dropna(subset="feature")
+    inner = inner.select("tree", "node", "feature", "threshold", "gain")
+    return gain_importance(outputs.table("inner_nodes", inner))
+
+
 class StandardModel:
-    """A product's standard model: the tables that it learns from, and its learner.
+    """The model that a product's training job saves when it is given nothing but the tables.
 
-    It ties a training job to the jobs that use its model when no locations are given. The model is
-    then trained at most once per Spark application and state of the tables.
+    Jobs that are given no model of their own use this one. It is trained on demand, and then reused
+    for as long as the Spark application runs and the named input tables stay as they are.
     """
 
-    tables: tuple[str, ...]
-    learner: Learner
+    def __init__(self, inputs: Sequence[str]) -> None:
+        self._inputs = inputs
+        self._folders: dict[tuple, str] = {}
+        self._training = threading.Lock()
 
-    def outputs(
-        self, spark: SparkSession, tables: str, output: str | None, standard: bool
-    ) -> Outputs:
-        """Where the training job writes. `standard` says that it runs with its default settings."""
-        if output or not standard:
-            return Outputs.at(spark, output)
-        return Outputs.for_inputs(spark, tables, self.tables, self.learner)
+    def remember(self, tables: str, outputs: Outputs) -> None:
+        """Note where the training job has just saved the model of these tables."""
+        self._folders[self._state(outputs.spark, tables)] = outputs.path(MODEL_FOLDER)
 
     def folder(self, spark: SparkSession, tables: str, train: Callable) -> str:
-        """The saved standard model. The training job `train` is run if there is none yet."""
-        folder = self.outputs(spark, tables, None, standard=True).path(MODEL_FOLDER)
-        if not has_model(spark, folder):
-            train(spark, tables)
-        return folder
+        """The folder of the model of these tables. The job `train` is run if there is none yet."""
+        state = self._state(spark, tables)
+        with self._training:
+            if state not in self._folders:
+                outputs = Outputs.at(spark, None)
+                train(spark, tables, outputs.folder)
+                self._folders[state] = outputs.path(MODEL_FOLDER)
+        return self._folders[state]
+
+    def _state(self, spark: SparkSession, tables: str) -> tuple:
+        paths = (table_path(spark, tables, name) for name in self._inputs)
+        return shared_folder(spark), *(files.fingerprint(spark, path) for path in paths)

@@ -8,7 +8,7 @@ a rare event.
 
 import math
 import random
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel
@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 
 from oddsmith.models.dataset import SCORE, Dataset, Fit, Learner, Model, Untrained
 from oddsmith.models.encoding import VECTOR, Encoder
-from oddsmith.runtime import concurrently, materialize, shuffle_partitions
+from oddsmith.runtime import MAX_CONCURRENT_JOBS, checkpointed, concurrently, shuffle_partitions
 
 # The deepest tree that MLlib grows, which stands for no limit.
 UNLIMITED_DEPTH = 30
 ROWS_PER_PARTITION = 25_000
-TREES_PER_MEMBER = 25
+MAX_MEMBER_TREES = 25
 
 Member = RandomForestRegressionModel | GBTClassificationModel
 
@@ -54,7 +54,8 @@ def add_member(scored: DataFrame, member: Member, weight: float) -> DataFrame:
     else:
         member.setPredictionCol("_output")
         output = F.col("_output")
-    return member.transform(scored).withColumn(SCORE, F.col(SCORE) + weight * output).drop("_output")
+    total = F.col(SCORE) + weight * output
+    return member.transform(scored).withColumn(SCORE, total).drop("_output")
 
 
 def tree_rows(data: Dataset, where: Column, encoder: Encoder, *extra: Column) -> DataFrame | None:
@@ -69,7 +70,7 @@ def tree_rows(data: Dataset, where: Column, encoder: Encoder, *extra: Column) ->
     partitions = max(2, min(math.ceil(n / ROWS_PER_PARTITION), shuffle_partitions(data.spark)))
     in_order = rows.repartition(partitions, data.key).sortWithinPartitions(data.key)
     label = F.col(data.label).cast("double").alias("label")
-    return materialize(encoder.vectorize(in_order).select(label, VECTOR, *extra))
+    return checkpointed(encoder.vectorize(in_order).select(label, VECTOR, *extra))
 
 
 def member_seed(seed: int, index: int) -> int:
@@ -91,24 +92,48 @@ def single_tree(max_depth: int, min_leaf: int, max_bins: int) -> RandomForestReg
 
 
 @dataclass(frozen=True)
-class Tree(Learner):
-    """One decision tree for a 0/1 or numeric label, with up to `max_bins` thresholds per feature."""
+class TreeLearner(Learner):
+    """A learner that hands its training rows to MLlib as they are."""
+
+    def grow(self, rows: DataFrame) -> list[Member]:
+        """Fit on `tree_rows`. The model is the members' mean, weighted by their number of trees."""
+        raise NotImplementedError
+
+    @classmethod
+    def fit_together(cls, data: Dataset, fits: Mapping[Fit, Encoder]) -> list[Model]:
+        """Encode each different set of rows once, and grow all models side by side."""
+        inputs = {(fit.selection, fit.features): fit for fit in fits}
+        encoded = {
+            key: tree_rows(data, fit.learns_from(), fits[fit]) for key, fit in inputs.items()
+        }
+
+        def fit_one(fit: Fit) -> Model:
+            if (rows := encoded[fit.selection, fit.features]) is None:
+                return Untrained(fits[fit])
+            members = fit.learner.grow(rows)
+            sizes = [member.getNumTrees for member in members]
+            return TreeModel(fits[fit], members, [size / sum(sizes) for size in sizes])
+
+        return concurrently(data.spark, fit_one, fits)
+
+
+@dataclass(frozen=True)
+class Tree(TreeLearner):
+    """One decision tree for a 0/1 or numeric label. Each feature has up to `max_bins` bins."""
 
     max_depth: int = UNLIMITED_DEPTH
     min_leaf: int = 1
     max_bins: int = 128
     min_gain: float = 0.0
 
-    def fit(self, data: Dataset, fit: Fit, encoder: Encoder) -> Model:
+    def grow(self, rows: DataFrame) -> list[Member]:
         """Grow the tree level by level."""
-        if (rows := tree_rows(data, fit.learns_from(), encoder)) is None:
-            return Untrained(encoder)
         estimator = single_tree(self.max_depth, self.min_leaf, self.max_bins)
-        return TreeModel(encoder, [estimator.setMinInfoGain(self.min_gain).fit(rows)], [1.0])
+        return [estimator.setMinInfoGain(self.min_gain).fit(rows)]
 
 
 @dataclass(frozen=True)
-class Forest(Learner):
+class Forest(TreeLearner):
     """The mean of trees grown on resampled rows.
 
     `features_per_split` is "sqrt", as is usual for a 0/1 label, "all", or a share such as "0.5".
@@ -121,14 +146,13 @@ class Forest(Learner):
     max_bins: int = 32
     seed: int = 1
 
-    def fit(self, data: Dataset, fit: Fit, encoder: Encoder) -> Model:
+    def grow(self, rows: DataFrame) -> list[Member]:
         """Grow several small forests side by side: each task has to carry its forest's trees."""
-        if (rows := tree_rows(data, fit.learns_from(), encoder)) is None:
-            return Untrained(encoder)
+        size = min(MAX_MEMBER_TREES, math.ceil(self.trees / MAX_CONCURRENT_JOBS))
 
-        def grow(first: int) -> Member:
+        def grow_member(first: int) -> Member:
             return RandomForestRegressor(
-                numTrees=min(TREES_PER_MEMBER, self.trees - first),
+                numTrees=min(size, self.trees - first),
                 maxDepth=self.max_depth,
                 minInstancesPerNode=self.min_leaf,
                 featureSubsetStrategy=self.features_per_split,
@@ -137,5 +161,4 @@ class Forest(Learner):
                 seed=member_seed(self.seed, first),
             ).fit(rows)
 
-        members = concurrently(data.spark, grow, range(0, self.trees, TREES_PER_MEMBER))
-        return TreeModel(encoder, members, [member.getNumTrees / self.trees for member in members])
+        return concurrently(rows.sparkSession, grow_member, range(0, self.trees, size))

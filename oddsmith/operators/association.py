@@ -4,15 +4,15 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsmith.functions.values import finite_or_zero, or_zero
 from oddsmith.operators.folding import as_matrix, fold_batches
-from oddsmith.operators.joins import lookup
+from oddsmith.operators.joins import join_null_safe
 from oddsmith.operators.ordering import place
 from oddsmith.operators.reshaping import stack, stack_numbers, with_all_names
-from oddsmith.runtime import materialize, small_frame
+from oddsmith.runtime import checkpointed, materialize, small_frame
 
 # Rankings ignore differences beyond these decimal places, which depend on the order of summation.
 CORRELATION_PLACES = 9
@@ -41,11 +41,12 @@ def target_correlation(
     """Each feature's Pearson correlation with the target, ranked; null if either is constant."""
     varies = (F.min("value") < F.max("value")) & (F.min(target) < F.max(target))
     spread = F.stddev_pop("value") * F.stddev_pop(target)
+    correlation = F.try_divide(F.covar_pop("value", target), spread)
     correlations = (
         stack_numbers(df, cols, [target])
         .dropna()
         .groupBy("feature")
-        .agg(F.when(varies, F.try_divide(F.covar_pop("value", target), spread)).alias("correlation"))
+        .agg(F.when(varies, correlation).alias("correlation"))
     )
     strength = F.round(F.abs("correlation") if by_abs else "correlation", CORRELATION_PLACES)
     ranking = place(strength.desc_nulls_last(), "feature")
@@ -87,7 +88,7 @@ def mutual_information(df: DataFrame, cols: Sequence[str], target: str) -> DataF
     Null is a category of its own.
     """
     categories = stack(df, cols, "string", [target])
-    joint = materialize(categories.groupBy("feature", "value", target).count())
+    joint = checkpointed(categories.groupBy("feature", "value", target).count())
     n = F.col("count").cast("double")
     classes = (
         joint.groupBy("feature", target)
@@ -97,7 +98,7 @@ def mutual_information(df: DataFrame, cols: Sequence[str], target: str) -> DataF
     in_category = F.sum(n).over(Window.partitionBy("feature", "value"))
     lift = n * F.col("total") / (in_category * F.col("in_class"))
     information = (
-        lookup(joint, classes, ["feature", target])
+        join_null_safe(joint, classes, ["feature", target])
         .select("feature", (n / F.col("total") * F.log(lift)).alias("term"))
         .groupBy("feature")
         .agg(F.greatest(F.sum("term"), F.lit(0.0)).alias("mutual_information"))

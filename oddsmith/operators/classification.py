@@ -141,7 +141,7 @@ def threshold_sweep(
         .withColumn("step", F.explode(F.sequence(F.lit(-1), F.lit(steps - 1))))
         .select(*by, "step", F.col("cells")[F.col("step")].alias("cell"))
     )
-    at_least, below = frame(by, ["step"], "onward"), frame(by, ["step"], "before")
+    at_least, below = frame(by, "step", "onward"), frame(by, "step", "before")
     swept = grid.select(
         *by,
         "step",
@@ -158,7 +158,10 @@ def best_threshold(sweep: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Mark a sweep's first step with the best F1, and the one where precision meets recall."""
     gap = F.when(F.col("tp") > 0, F.abs(F.col("precision") - F.col("recall")))
     return sweep.withColumns(
-        {"is_best_f1": is_highest("f1", "step", by=by), "is_crossing": is_lowest(gap, "step", by=by)}
+        {
+            "is_best_f1": is_highest("f1", "step", by=by),
+            "is_crossing": is_lowest(gap, "step", by=by),
+        }
     )
 
 
@@ -202,9 +205,11 @@ def multiclass_metrics(
     )
 
 
-def top_classes(df: DataFrame, key: str, scores: str, names: Sequence[str], k: int = 5) -> DataFrame:
+def top_classes(
+    df: DataFrame, key: str, scores: str, names: Sequence[str], k: int = 5
+) -> DataFrame:
     """Each row's `k` highest class scores, with their names. The lower class wins a tie."""
-    classes = F.transform(scores, lambda score, i: F.struct((0 - score).alias("rank"), i.alias("i")))
+    classes = F.transform(scores, lambda score, index: F.struct(0 - score, index.alias("i")))
     best = F.slice(F.array_sort(classes), 1, k)["i"]
     return df.select(key, scores, F.posexplode(best).alias("position", "class_index")).select(
         key,

@@ -42,7 +42,7 @@ def filter_rows(df: DataFrame, predicate: Column, keep_unknown: bool = False) ->
 def filter_json_field(
     df: DataFrame, col: str, field: str, test: Callable[[Column], Column]
 ) -> DataFrame:
-    """Add a top-level JSON field as text and keep the rows where it is present and passes `test`."""
+    """Add a top-level JSON field as text; keep the rows where it is present and passes `test`."""
     return df.withColumn(field, json_field(col, field)).where(test(F.col(field)))
 
 

@@ -43,7 +43,7 @@ def pseudonymize(df: DataFrame, names: Mapping[str, str]) -> DataFrame:
 def profile_flags(
     df: DataFrame, email: str, name_cols: Sequence[str], domains: Sequence[str] = FREE_MAIL_DOMAINS
 ) -> DataFrame:
-    """Add `is_generic_email`, a `has_` flag per name field, and their sum `profile_completeness`."""
+    """Add `is_generic_email`, a `has_` flag per name, and their sum `profile_completeness`."""
     filled = {f"has_{name}": flag(has_text(name)) for name in name_cols}
     return df.withColumns(
         {

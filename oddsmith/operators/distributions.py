@@ -30,14 +30,12 @@ def describe_frequencies(
 ) -> DataFrame:
     """Counts, moments, extremes and the named quantiles of each group of `value_frequencies`."""
     value, frequency = F.col("value"), F.col("frequency")
-    ranked = running_totals(
-        frequencies.withColumn("_mass", value * frequency),
-        by,
-        ["value"],
-        _below=Running("frequency"),
-        _n=Running("frequency", "all"),
-        _sum=Running("_mass", "all"),
-    )
+    totals = {
+        "_below": Running("frequency"),
+        "_n": Running("frequency", "all"),
+        "_sum": Running("_mass", "all"),
+    }
+    ranked = running_totals(frequencies.withColumn("_mass", value * frequency), by, "value", totals)
     deviation = value - F.col("_sum") / F.col("_n")
     n = F.sum(frequency).cast("double")
     varies = F.count("*") > 1

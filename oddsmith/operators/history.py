@@ -1,8 +1,8 @@
 """Point-in-time features: what was known about an entity just before each of its events.
 
-An event never sees itself, other events at the same instant, or later ones. Each feature is
-computed once per entity and instant, in chunks of the time line, and joined back to the events, so
-an entity with a third of all events is spread over a third of the tasks.
+An event never sees itself, other events at the same instant, or later ones. Events without a time
+are left out. The features are running totals along the time line, so they take one shuffle, and an
+entity or an instant with a third of all events is spread over many tasks.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,20 +10,22 @@ from pyspark.sql import functions as F
 
 from oddsmith.functions.times import DAY_MICROS, HOUR_MICROS, micros
 from oddsmith.functions.values import finite, flag, ratio_or_zero
-from oddsmith.operators.joins import join_null_safe
 from oddsmith.operators.ordering import Running, running_totals
+from oddsmith.runtime import materialize
 
 LOOKBACK_DAYS = 60
 AT = "_at"
 
+_LAST_SUCCESS = {"_last_success": Running("_succeeded_at", fold="max")}
 
-def join_instants(events: DataFrame, features: DataFrame, entity: str, ts: str) -> DataFrame:
-    """Add to each event the features of its entity at its instant, given in microseconds as `AT`."""
-    return join_null_safe(events.withColumn(AT, micros(ts)), features, [entity, AT]).drop(AT)
 
+def on_time_line(df: DataFrame, ts: str) -> DataFrame:
+    """The events that have a time, with that time in microseconds as `AT`."""
+    return df.where(F.isnotnull(ts)).withColumn(AT, micros(ts))
 
-def _hours_since(earlier: str) -> Column:
-    return ((F.col(AT) - F.col(earlier)) / HOUR_MICROS).alias("hours_since_last_success")
+
+def _hours_since_success() -> Column:
+    return ((F.col(AT) - F.col("_last_success")) / HOUR_MICROS).alias("hours_since_last_success")
 
 
 def lookback_history(
@@ -40,38 +42,33 @@ def lookback_history(
     Given `duration`, their mean duration is added too; given `success`, the same pass also yields
     `hours_since_last_success`. Rates and means are 0 without history.
 
-    Time is cut into blocks as long as the lookback, so a lookback is the end of the previous block
-    plus the start of its own. Each event is listed in its own block and again, at the same offset,
-    in the next. Nothing is ever subtracted from a total, so an old outlier leaves no trace.
+    Each event is listed a second time, just after the last instant at which it still counts. Time
+    is cut into blocks as long as the lookback, so the events that count are those earlier in the
+    block and those that expire later in it. Nothing is subtracted: an old outlier leaves no trace.
     """
-    span = days * DAY_MICROS
     amounts = {"events": F.lit(1), "failures": flag(F.col(failed) == 1)}
     if duration:
         amounts |= {"timed": flag(finite(duration).isNotNull()), "seconds": finite(duration)}
 
-    own = F.col("_shift") == 0
-    marks, totals = {}, {}
+    # Positions are half microseconds, so that an expiry falls between two instants.
+    span = 2 * days * DAY_MICROS
+    position, is_event = 2 * F.col(AT) + F.col("_delay"), F.col("_delay") == 0
+    marks = {"_position": position, "_block": position - F.pmod(position, F.lit(span))}
+    totals = {}
     for name, amount in amounts.items():
-        marks[f"own_{name}"] = F.sum(F.when(own, amount))
-        marks[f"old_{name}"] = F.sum(F.when(~own, amount))
-        totals[f"head_{name}"] = Running(f"own_{name}", "before", within=("block",))
-        totals[f"tail_{name}"] = Running(f"old_{name}", "onward", within=("block",))
+        marks[f"_new_{name}"] = F.when(is_event, amount)
+        marks[f"_old_{name}"] = F.when(~is_event, amount)
+        totals[f"_head_{name}"] = Running(f"_new_{name}", "before", within="_block")
+        totals[f"_tail_{name}"] = Running(f"_old_{name}", "after", within="_block")
     if success is not None:
-        marks["success_at"] = F.max(F.when(own & success, F.col(AT)))
-        totals["last_success"] = Running("success_at", fold="max")
-
-    instants = (
-        df.withColumn(AT, micros(ts))
-        .dropna(subset=AT)
-        .withColumn("_shift", F.explode(F.lit([0, span])))
-        .withColumn(AT, F.col(AT) + F.col("_shift"))
-        .groupBy(entity, AT)
-        .agg(*(mark.alias(name) for name, mark in marks.items()))
-        .withColumn("block", F.col(AT) - F.pmod(AT, F.lit(span)))
-    )
-    swept = running_totals(instants, [entity], ["block", AT], **totals).dropna(subset="own_events")
-
-    recent = {name: F.col(f"head_{name}") + F.col(f"tail_{name}") for name in amounts}
+        marks["_succeeded_at"] = F.when(is_event & success, F.col(AT))
+        totals |= _LAST_SUCCESS
+
+    listed = materialize(on_time_line(df, ts)).withColumn("_delay", F.explode(F.lit([0, span + 1])))
+    listed = listed.withColumns(marks)
+    swept = running_totals(listed, [entity], "_position", totals, materialized=True)
+
+    recent = {name: F.col(f"_head_{name}") + F.col(f"_tail_{name}") for name in amounts}
     features = [
         recent["events"].alias("historical_executions"),
         recent["failures"].alias("historical_failure_count"),
@@ -81,25 +78,20 @@ def lookback_history(
         mean = ratio_or_zero(recent["seconds"], recent["timed"])
         features.append(mean.alias("avg_historical_duration"))
     if success is not None:
-        features.append(_hours_since("last_success"))
-    return join_instants(df, swept.select(entity, AT, *features), entity, ts)
-
-
-def _per_instant(df: DataFrame, entity: str, ts: str, **marks: Column) -> DataFrame:
-    timed = df.withColumn(AT, micros(ts)).dropna(subset=AT)
-    return timed.groupBy(entity, AT).agg(*(mark.alias(name) for name, mark in marks.items()))
+        features.append(_hours_since_success())
+    return swept.where(is_event).select(*df.columns, *features)
 
 
 def hours_since_last_success(df: DataFrame, entity: str, ts: str, success: Column) -> DataFrame:
     """Add the hours since the entity's latest earlier success, however old; null if none."""
-    instants = _per_instant(df, entity, ts, success_at=F.max(F.when(success, F.col(AT))))
-    swept = running_totals(instants, [entity], [AT], last=Running("success_at", fold="max"))
-    return join_instants(df, swept.select(entity, AT, _hours_since("last")), entity, ts)
+    events = on_time_line(df, ts).withColumn("_succeeded_at", F.when(success, F.col(AT)))
+    swept = running_totals(events, [entity], AT, _LAST_SUCCESS)
+    return swept.select(*df.columns, _hours_since_success())
 
 
 def earlier_mean(df: DataFrame, entity: str, ts: str, value: str, name: str) -> DataFrame:
     """Add the mean of the entity's earlier non-missing values; null if there are none."""
-    instants = _per_instant(df, entity, ts, n=F.count(finite(value)), total=F.sum(finite(value)))
-    swept = running_totals(instants, [entity], [AT], _n=Running("n"), _total=Running("total"))
-    means = swept.select(entity, AT, F.try_divide("_total", "_n").alias(name))
-    return join_instants(df, means, entity, ts)
+    marks = {"_value": finite(value), "_known": flag(finite(value).isNotNull())}
+    totals = {"_total": Running("_value"), "_n": Running("_known")}
+    swept = running_totals(on_time_line(df, ts).withColumns(marks), [entity], AT, totals)
+    return swept.select(*df.columns, F.try_divide("_total", "_n").alias(name))

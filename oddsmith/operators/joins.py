@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oddsmith.runtime import materialize
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left join in which null keys match each other, as they do in a grouping."""
@@ -16,12 +18,14 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
 def lookup(facts: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to each row the columns that `per_key` holds for its key; nulls if there are none.
 
-    Spark broadcasts `per_key` if it measures it to be small, and otherwise splits hot keys between
-    tasks. It can split them only when both sides come straight from a shuffle, which an aggregate by
-    the same keys does not; rebalancing gives it a shuffle of its own. Without keys, `per_key` is a
-    single row.
+    `per_key` is stored first. Spark then knows its size and broadcasts it only if that is small.
+    Otherwise both sides are shuffled and Spark splits hot keys between tasks, which it cannot do
+    when one side comes straight from an aggregation by the same keys.
     """
-    if keys:
-        return join_null_safe(facts, per_key.hint("rebalance"), keys)
-    row = per_key.select(F.struct(*per_key.columns)).scalar()
-    return facts.withColumn("_row", row).select(*facts.columns, "_row.*")
+    return join_null_safe(facts, materialize(per_key), keys)
+
+
+def with_row(df: DataFrame, row: DataFrame) -> DataFrame:
+    """Add the columns of a table of at most one row, such as a total, to every row."""
+    values = row.select(F.struct(*row.columns)).scalar()
+    return df.withColumn("_row", values).select(*df.columns, "_row.*")

@@ -1,12 +1,6 @@
-"""Running totals, row numbers and rankings that never put a whole group into one task.
+"""Running totals, row numbers and rankings that never put a large group into one task."""
 
-A window function sends all rows of a group to one task. Here the rows are range-partitioned by
-group and order into *chunks* of similar size, however skewed the groups are, and windows run inside
-a chunk. Only a group that crosses a chunk boundary needs totals carried over from its other chunks.
-A chunk has two boundaries, so the carried totals are at most two rows per chunk and are broadcast.
-"""
-
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -14,90 +8,114 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from oddsmith.functions.values import ColumnOrName, or_zero
+from oddsmith.operators.chunks import CHUNK, HOT, TIED, cut_hot_groups, is_whole_number
 from oddsmith.operators.joins import join_null_safe
 from oddsmith.runtime import materialize
 
-CHUNK = "_chunk"
-
 Extent = Literal["before", "through", "onward", "after", "all"]
 
 _FOLDS = {"sum": F.sum, "min": F.min, "max": F.max}
 _COMBINE = {"sum": lambda a, b: or_zero(a) + or_zero(b), "min": F.least, "max": F.greatest}
+_WITHOUT_OWN = {"through": "before", "onward": "after"}
 
 
 @dataclass(frozen=True)
 class Running:
     """A total of `column` over the rows of a group, seen from each row.
 
-    `before` and `after` leave the row itself out; `through` and `onward` include it. `within`
-    names leading order columns at which the total starts afresh. A sum of no rows is 0.
+    `before` and `after` leave out the row and its ties; `through` and `onward` include them. With
+    `within`, a coarse version of the order that has few values, such as its month, the total starts
+    afresh whenever that changes. A sum of no rows is 0.
     """
 
     column: str
     over: Extent = "before"
     fold: Literal["sum", "min", "max"] = "sum"
-    within: tuple[str, ...] = ()
+    within: str | None = None
+
 
+def frame(by: Sequence[str], order: str | None, over: Extent, ties: bool = False) -> WindowSpec:
+    """A plain window over an extent of each group. The caller knows that the groups are small.
 
-def frame(by: Sequence[str], order_by: Sequence[str], over: Extent) -> WindowSpec:
-    """A plain window over an extent of each group. The caller knows that the groups are small."""
+    With `ties`, the order is a whole number that rows may share; otherwise it must be unique.
+    """
     window = Window.partitionBy(*by)
     if over == "all":
         return window
     # Spark recomputes a frame that reaches to the end for every row, so look back in reverse order.
-    order = order_by if over in ("before", "through") else [F.desc(name) for name in order_by]
+    window = window.orderBy(order if over in ("before", "through") else F.desc(order))
     last = -1 if over in ("before", "after") else Window.currentRow
-    return window.orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
-
+    return (window.rangeBetween if ties else window.rowsBetween)(Window.unboundedPreceding, last)
 
-def range_chunks(df: DataFrame, *order_by: ColumnOrName) -> DataFrame:
-    """Add `CHUNK`, which rises with the order. Rows that tie share a chunk.
 
-    The boundaries are sampled anew on each evaluation: materialize the result to use it twice.
-    """
-    return df.repartitionByRange(*order_by).withColumn(CHUNK, F.spark_partition_id())
+def whole_summary() -> WindowSpec:
+    """A window over all rows of a summary whose size does not grow with the data."""
+    return Window.partitionBy()
 
 
 def running_totals(
-    df: DataFrame, by: Sequence[str], order_by: Sequence[str], **totals: Running
+    df: DataFrame,
+    by: Sequence[str],
+    order: str,
+    totals: Mapping[str, Running],
+    materialized: bool = False,
 ) -> DataFrame:
-    """Add a column for each named total. `order_by` ascends and must be unique within a group."""
-    chunks = materialize(range_chunks(df, *by, *order_by))
-    result = chunks
-    for within in sorted({total.within for total in totals.values()}, key=len):
-        group = [*by, *within]
+    """Add a column for each named total along a numeric order, which only whole numbers may share.
+
+    Windows run inside the chunks of hot groups, and the totals of a group's other chunks are
+    carried in. The rows are shuffled once. They are stored first, unless they are `materialized`.
+    """
+    chunked = cut_hot_groups(df if materialized else materialize(df), by, order)
+    rows, task, ties = chunked.rows, list(by), is_whole_number(df, order)
+    if chunked.has_cuts:
+        # Tied rows take everything from the carried totals, so they can be in any task.
+        rows = rows.withColumn("_salt", F.when(F.col(TIED), F.spark_partition_id()))
+        task += [CHUNK, "_salt"]
+
+    # Totals over whole groups come first, so that the finer windows need no shuffle of their own.
+    for within in sorted({total.within for total in totals.values()}, key=bool):
         wanted = {name: total for name, total in totals.items() if total.within == within}
-        local = {
-            name: _FOLDS[t.fold](t.column).over(frame([CHUNK, *group], order_by, t.over))
-            for name, t in wanted.items()
-        }
-        carried = F.broadcast(_carried_totals(chunks, group, wanted))
-        result = (
-            join_null_safe(result.withColumns(local), carried, [CHUNK, *group])
-            .withColumns({name: _with_carried(name, total) for name, total in wanted.items()})
-            .drop(*(f"_carried_{name}" for name in wanted))
+        parts = [within] if within else []
+        windows = {t.over: frame([*task, *parts], order, t.over, ties) for t in wanted.values()}
+        rows = rows.withColumns(
+            {name: _FOLDS[t.fold](t.column).over(windows[t.over]) for name, t in wanted.items()}
         )
-    return result.drop(CHUNK)
-
+        if chunked.has_cuts:
+            rows = _with_carried(rows, chunked.rows, by, parts, wanted)
+    sums = {name: or_zero(name) for name, total in totals.items() if total.fold == "sum"}
+    return rows.withColumns(sums).select(*df.columns, *totals)
+
+
+def _with_carried(
+    rows: DataFrame,
+    chunks: DataFrame,
+    by: Sequence[str],
+    parts: Sequence[str],
+    totals: Mapping[str, Running],
+) -> DataFrame:
+    """Complete the totals that were taken inside each chunk with those of the other chunks."""
+    own, carried, complete = [], [], {}
+    for name, total in totals.items():
+        fold, outside = _FOLDS[total.fold], f"_carried_{name}"
+        with_own, others = (
+            fold(name).over(frame([*by, *parts], CHUNK, over))
+            for over in (total.over, _WITHOUT_OWN.get(total.over, total.over))
+        )
+        own.append(fold(total.column).alias(name))
+        carried.append(F.when(F.col(TIED), with_own).otherwise(others).alias(outside))
+        combine = F.coalesce if total.over == "all" else _COMBINE[total.fold]
+        complete[name] = combine(outside, F.when(~F.col(TIED), F.col(name)))
+    pieces = chunks.where(HOT).groupBy(*by, *parts, CHUNK, TIED).agg(*own)
+    pieces = F.broadcast(pieces.select(CHUNK, *parts, *carried))
+    return join_null_safe(rows, pieces, [CHUNK, *parts]).withColumns(complete)
 
-def _carried_totals(chunks: DataFrame, group: list[str], totals: dict[str, Running]) -> DataFrame:
-    """For each chunk of a group that spans several, the totals of its other chunks."""
-    own = (_FOLDS[total.fold](total.column).alias(name) for name, total in totals.items())
-    others = {"through": "before", "onward": "after"}
-    carried = (
-        _FOLDS[total.fold](name)
-        .over(frame(group, [CHUNK], others.get(total.over, total.over)))
-        .alias(f"_carried_{name}")
-        for name, total in totals.items()
-    )
-    spans = (F.count("*").over(Window.partitionBy(*group)) > 1).alias("_spans")
-    pieces = chunks.groupBy(CHUNK, *group).agg(*own)
-    return pieces.select(CHUNK, *group, *carried, spans).where("_spans").drop("_spans")
 
+def range_chunks(df: DataFrame, *order_by: ColumnOrName) -> DataFrame:
+    """Range-partition by any columns and add the partition's number as `CHUNK`.
 
-def _with_carried(name: str, total: Running) -> Column:
-    combine = F.coalesce if total.over == "all" else _COMBINE[total.fold]
-    return combine(f"_carried_{name}", name)
+    The boundaries are sampled anew on each evaluation: materialize the result to use it twice.
+    """
+    return df.repartitionByRange(*order_by).withColumn(CHUNK, F.spark_partition_id())
 
 
 def number_rows(df: DataFrame, order_by: Sequence[ColumnOrName], name: str) -> DataFrame:
@@ -105,7 +123,7 @@ def number_rows(df: DataFrame, order_by: Sequence[ColumnOrName], name: str) -> D
     in_order = range_chunks(df, *order_by).sortWithinPartitions(*order_by)
     chunks = materialize(in_order.withColumn(name, F.monotonically_increasing_id()))
     sizes = chunks.groupBy(CHUNK).agg(F.count("*").alias("_rows"), F.min(name).alias("_first"))
-    earlier = or_zero(F.sum("_rows").over(frame([], [CHUNK], "before")))
+    earlier = or_zero(F.sum("_rows").over(frame([], CHUNK, "before")))
     shifts = sizes.select(CHUNK, (earlier - F.col("_first")).alias("_shift"))
     numbered = chunks.join(F.broadcast(shifts), CHUNK)
     return numbered.select((F.col(name) + F.col("_shift")).alias(name), *df.columns)
@@ -151,6 +169,6 @@ def top_k(
     if k <= int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         return df.withColumn("place", place(*order_by, by=by)).where(F.col("place") <= k)
     numbered = number_rows(df, [*by, *order_by], "_index")
-    ranked = running_totals(numbered, by, ["_index"], _first=Running("_index", "all", "min"))
-    ranked = ranked.withColumn("place", F.col("_index") - F.col("_first") + 1)
+    ranked = running_totals(numbered, by, "_index", {"_top": Running("_index", "all", "min")})
+    ranked = ranked.withColumn("place", F.col("_index") - F.col("_top") + 1)
     return ranked.where(F.col("place") <= k).select(*df.columns, F.col("place").cast("int"))

@@ -75,6 +75,15 @@ def events_in_period(
     return events.join(periods, entity).where(inside)
 
 
+def events_in_reach(
+    periods: DataFrame, events: DataFrame, entity: str, start: str, end: str, ts: str
+) -> DataFrame:
+    """The events between the first start and the last end of their entity's periods, each once."""
+    reach = periods.groupBy(entity).agg(F.min(start).alias("_from"), F.max(end).alias("_to"))
+    near = events_in_period(materialize(reach), events, entity, "_from", "_to", ts)
+    return near.select(*events.columns)
+
+
 def period_totals(
     periods: DataFrame,
     events: DataFrame,
@@ -123,26 +132,20 @@ def _swept_totals(
     equality: a lower and a higher rank meet in exactly one node, and each belongs to a logarithmic
     number of nodes. Within a node, the second test is a running total over time.
     """
-    spans, starts = _rank_among_boundaries(_event_spans(periods, events, measures), periods, measures)
+    spans = _event_spans(periods, events, measures)
+    spans, starts = _rank_among_boundaries(spans, periods, measures)
     ends = (F.struct(F.lit(k).alias("measure"), m.end().alias("at")) for k, m in measures.items())
-    reads = starts.select("*", F.inline(F.array(*ends)), F.lit(False).alias("is_event"))
-    writes = spans.withColumn("is_event", F.lit(True))
-    marks = _in_tree_nodes(reads, side=0).unionByName(
-        _in_tree_nodes(writes, side=1), allowMissingColumns=True
-    )
-    swept = running_totals(
-        marks,
-        ["_entity", "measure", "node"],
-        ["at", "is_event", "rank", "_end"],
-        total=Running("amount"),
-        earliest=Running("first", fold="min"),
-    )
+    reads = starts.select("*", F.inline(F.array(*ends)))
+    sides = [_in_tree_nodes(reads, side=0), _in_tree_nodes(spans, side=1)]
+    marks = union_all(sides, allow_missing_columns=True)
+    totals = {"total": Running("amount"), "earliest": Running("first", fold="min")}
+    swept = running_totals(marks, ["_entity", "measure", "node"], "at", totals)
 
     def total(name: str, measure: Measure) -> Column:
         fold, column = (F.min, "earliest") if measure.kind == "hours_to_first" else (F.sum, "total")
         return fold(F.when(F.col("measure") == name, F.col(column))).alias(name)
 
-    answers = swept.where(~F.col("is_event")).groupBy(*_PERIOD)
+    answers = swept.dropna(subset="_start").groupBy(*_PERIOD)
     return answers.agg(*(total(name, measure) for name, measure in measures.items()))
 
 
@@ -162,24 +165,20 @@ def _event_spans(
             amount.cast("double").alias("amount"),
         )
 
-    reach = periods.groupBy("_entity").agg(F.min("_start").alias("_from"), F.max("_end").alias("_to"))
     spans = materialize(
-        events_in_period(reach.hint("rebalance"), events, "_entity", "_from", "_to", "_at")
+        events_in_reach(periods, events, *_PERIOD, "_at")
         .select("_entity", F.inline(F.array(*(span(k, m) for k, m in measures.items()))))
         .dropna(subset=["last", "amount"])
-        .groupBy("_entity", "measure", "identity", "first", "last")
-        .agg(F.sum("amount").alias("amount"))
     )
     # A value counts once: each repeat is cancelled for the periods that hold an earlier one too.
-    repeats = running_totals(
-        spans.dropna(subset="identity"),
-        ["_entity", "measure", "identity"],
-        ["last", "first"],
-        seen=Running("first", fold="max"),
-    ).dropna(subset="seen")
-    cancelled = repeats.withColumns({"first": F.least("first", "seen"), "amount": F.lit(-1.0)})
-    once = F.when(F.isnull("identity"), F.col("amount")).otherwise(1.0)
-    return union_all([spans.withColumn("amount", once), cancelled.drop("seen")])
+    value = ["_entity", "measure", "identity"]
+    sightings = spans.dropna(subset="identity").groupBy(*value, "last")
+    sightings = sightings.agg(F.max("first").alias("first"), F.lit(1.0).alias("amount"))
+    repeats = running_totals(sightings, value, "last", {"seen": Running("first", fold="max")})
+    cancelled = repeats.dropna(subset="seen").withColumns(
+        {"first": F.least("first", "seen"), "amount": F.lit(-1.0)}
+    )
+    return union_all([spans.where(F.isnull("identity")), sightings, cancelled.drop("seen")])
 
 
 def _rank_among_boundaries(
@@ -189,22 +188,17 @@ def _rank_among_boundaries(
     ends = {measure.hours: measure.end() for measure in measures.values()}.values()
     boundaries = periods.select("_entity", F.explode(F.array("_start", *ends)).alias("first"))
     marks = boundaries.distinct().withColumn("boundary", F.lit(1))
-    ranked = materialize(
-        running_totals(
-            marks.unionByName(spans, allowMissingColumns=True),
-            ["_entity"],
-            # Nulls sort first, so a boundary precedes the spans that begin on it.
-            ["first", "measure", "identity", "last"],
-            rank=Running("boundary"),
-            ranks=Running("boundary", "all"),
-        )
-    )
+    marks = marks.unionByName(spans.drop("identity"), allowMissingColumns=True)
+    # A boundary precedes the spans that begin on it.
+    marks = marks.withColumn("position", 2 * F.col("first") - or_zero("boundary"))
+    totals = {"rank": Running("boundary"), "ranks": Running("boundary", "all")}
+    ranked = materialize(running_totals(marks, ["_entity"], "position", totals))
+
     # Instants between the same two boundaries count for the same periods, so they are added up.
     own_end = F.when(F.col("last") > F.col("first"), F.col("last")).alias("own_end")
-    merged = (
-        ranked.dropna(subset="measure")
-        .groupBy("_entity", "measure", "rank", "ranks", own_end)
-        .agg(F.min("last").alias("at"), F.min("first").alias("first"), F.sum("amount").alias("amount"))
+    alike = ranked.dropna(subset="measure").groupBy("_entity", "measure", "rank", "ranks", own_end)
+    merged = alike.agg(
+        F.min("last").alias("at"), F.min("first").alias("first"), F.sum("amount").alias("amount")
     )
     starts = ranked.where(F.col("boundary") == 1).select(
         "_entity", F.col("first").alias("_start"), "rank", "ranks"
@@ -213,7 +207,7 @@ def _rank_among_boundaries(
 
 
 def _in_tree_nodes(ranked: DataFrame, side: int) -> DataFrame:
-    """One row for each node of the rank tree that has the row's rank on its left (0) or right (1)."""
+    """One row per node of the rank tree that has the row's rank on its left (0) or right (1)."""
     levels = F.sequence(F.lit(0), F.length(F.bin("ranks")) - 1)
     return (
         ranked.withColumn("level", F.explode(levels))

@@ -6,16 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.functions.values import known
-from oddsmith.operators.ordering import frame
+from oddsmith.operators.ordering import whole_summary
 from oddsmith.operators.reshaping import stack, with_all_names
-from oddsmith.runtime import materialize
+from oddsmith.runtime import checkpointed
 
 
 def null_profile(df: DataFrame) -> DataFrame:
     """Per column: its missing values as a count and a percentage, beside the table's totals."""
     missing = [F.count_if(known(df, name).isNull()).alias(name) for name in df.columns]
     counts = df.agg(F.count("*").alias("_rows"), *missing)
-    with_missing = F.count_if(F.col("n_missing") > 0).over(frame([], [], "all"))
+    with_missing = F.count_if(F.col("n_missing") > 0).over(whole_summary())
     return counts.unpivot("_rows", df.columns, "column_name", "n_missing").select(
         "column_name",
         F.col("_rows").alias("n_rows"),
@@ -73,7 +73,7 @@ def describe_categorical(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def value_counts(df: DataFrame, cols: Sequence[str], dropna: bool = True) -> DataFrame:
     """Per column and category: rows, share, and whether it is the most frequent."""
-    counts = materialize(_category_counts(df, cols, dropna))
+    counts = checkpointed(_category_counts(df, cols, dropna))
     return counts.join(F.broadcast(_describe_counts(counts)), "column_name").select(
         *counts.columns,
         (F.col("n_rows") / F.col("n_values")).alias("share"),

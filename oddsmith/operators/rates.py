@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from oddsmith.functions.bands import cut
 from oddsmith.functions.times import WEEKDAY_NAMES
 from oddsmith.operators.derived import CALENDAR_PARTS
-from oddsmith.operators.joins import lookup
+from oddsmith.operators.joins import with_row
 from oddsmith.operators.ordering import place
 from oddsmith.operators.reshaping import stack
-from oddsmith.runtime import materialize, small_frame
+from oddsmith.runtime import checkpointed, small_frame
 
 
 def _counts(df: DataFrame, by: Sequence[Column | str], target: str) -> DataFrame:
@@ -29,9 +29,9 @@ def _overall_rate() -> Column:
 
 def class_balance(df: DataFrame, target: str, by: Sequence[str] = ()) -> DataFrame:
     """Per group: both class counts, the rate and the odds, beside the rate of all rows."""
-    counts = materialize(_counts(df, by, target))
+    counts = checkpointed(_counts(df, by, target))
     negative = F.col("n_rows") - F.col("n_positive")
-    return lookup(_with_rate(counts), counts.agg(_overall_rate()), []).withColumns(
+    return with_row(_with_rate(counts), counts.agg(_overall_rate())).withColumns(
         {"n_negative": negative, "odds": F.try_divide("n_positive", negative)}
     )
 
@@ -42,7 +42,7 @@ def group_risk(df: DataFrame, cols: Sequence[str], target: str) -> DataFrame:
     Rows with a null category get no line of their own, but count in the overall rate.
     """
     categories = stack(df, cols, "string", [target], names=("feature", "category"))
-    counts = materialize(_counts(categories, ["feature", "category"], target))
+    counts = checkpointed(_counts(categories, ["feature", "category"], target))
     overall = F.broadcast(counts.groupBy("feature").agg(_overall_rate()))
     rates = _with_rate(counts.dropna(subset="category")).join(overall, "feature")
     return rates.withColumns(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from oddsmith.functions.values import finite
 from oddsmith.operators.histograms import histogram
-from oddsmith.operators.joins import lookup
+from oddsmith.operators.joins import with_row
 from oddsmith.runtime import materialize
 
 # Added to each actual value in the percentage error, so that an actual 0 can be divided by.
@@ -50,4 +50,4 @@ def residual_profile(df: DataFrame, actual: str, predicted: str, bins: int = 50)
         F.max("residual").alias("maximum"),
     )
     counts = histogram(residuals, ["residual"], bins, by_edges=True).drop("feature")
-    return lookup(counts, moments, [])
+    return with_row(counts, moments)

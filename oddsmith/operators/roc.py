@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from oddsmith.functions.hashing import seeded_uniform
 from oddsmith.functions.values import ColumnOrName, finite_or_zero, flag, or_zero
+from oddsmith.operators.chunks import CHUNK
 from oddsmith.operators.classification import class_counts, labelled_scores, threshold_sweep
-from oddsmith.operators.joins import lookup
+from oddsmith.operators.joins import with_row
 from oddsmith.operators.ordering import (
-    CHUNK,
     Running,
     frame,
     is_highest,
@@ -34,8 +34,8 @@ def roc_auc(df: DataFrame, label: str, score: ColumnOrName, by: Sequence[str] =
     across chunks follow from the chunks' class counts.
     """
     pos, neg = F.col("pos").cast("double"), F.col("neg")
-    lower_in_chunk = or_zero(F.sum(neg).over(frame([CHUNK, *by], ["score"], "before")))
-    in_lower_chunks = or_zero(F.sum(neg).over(frame(by, [CHUNK], "before")))
+    lower_in_chunk = or_zero(F.sum(neg).over(frame([CHUNK, *by], "score", "before")))
+    in_lower_chunks = or_zero(F.sum(neg).over(frame(by, CHUNK, "before")))
     return (
         range_chunks(_counts_per_score(df, label, score, by), *by, "score")
         .withColumn("wins", pos * (lower_in_chunk + neg / 2))
@@ -58,7 +58,8 @@ def feature_auc(df: DataFrame, cols: Sequence[str], label: str) -> DataFrame:
     areas = roc_auc(values, label, "value", ["feature"]).select(
         "feature", F.greatest(auc, 1 - auc).alias("auc"), (auc < 0.5).alias("inverted")
     )
-    return with_all_names(areas, "feature", cols).withColumn("is_best", is_highest("auc", "feature"))
+    is_best = is_highest("auc", "feature")
+    return with_all_names(areas, "feature", cols).withColumn("is_best", is_best)
 
 
 def roc_curve(
@@ -74,28 +75,28 @@ def roc_curve(
     class has no rows.
     """
     steps = _counts_per_score(df, label, score, by).withColumn("fall", -F.col("score"))
+    totals = {
+        "tp": Running("pos", "through"),
+        "fp": Running("neg", "through"),
+        "positives": Running("pos", "all"),
+        "negatives": Running("neg", "all"),
+    }
     counted = running_totals(
         steps.withColumn("step", F.struct("fall", "pos", "neg")),
         by,
-        ["fall"],
-        tp=Running("pos", "through"),
-        fp=Running("neg", "through"),
-        positives=Running("pos", "all"),
-        negatives=Running("neg", "all"),
-        following=Running("step", "after", "min"),
+        "fall",
+        totals | {"following": Running("step", "after", "min")},
     ).where((F.col("positives") > 0) & (F.col("negatives") > 0))
 
     pos, neg, tp, fp = map(F.col, ("pos", "neg", "tp", "fp"))
     straight = (F.col("following.pos") == pos) & (F.col("following.neg") == neg)
-    dropped = straight & (tp + fp > pos + neg) & drop_intermediate
-    marked = counted.select(
-        *by,
-        *("fall", "tp", "fp", "positives", "negatives"),
-        (1 - flag(dropped)).alias("kept"),
-        (neg * (tp - pos / 2)).alias("strip"),
-    )
+    kept = 1 - flag(straight & (tp + fp > pos + neg) & drop_intermediate)
+    strip = neg * (tp - pos / 2)
     points = running_totals(
-        marked, by, ["fall"], point=Running("kept", "through"), pairs=Running("strip", "through")
+        counted.select(*by, "fall", *totals, kept.alias("kept"), strip.alias("strip")),
+        by,
+        "fall",
+        {"point": Running("kept", "through"), "pairs": Running("strip", "through")},
     ).where(F.col("kept") == 1)
 
     # The first point is listed twice, once scaled down to the origin.
@@ -115,13 +116,12 @@ def roc_curve(
 
 def curve_area(curve: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
     """The trapezoid area under a curve whose `y` never falls as `x` rises."""
-    points = curve.select(*by, x, y).dropna(subset=[x, y]).distinct()
-    linked = running_totals(
-        points.withColumn("_point", F.struct(x, y)), by, [x, y], _last=Running("_point", fold="max")
-    )
-    last = F.col("_last")
-    strip = (F.col(x) - last[x]) * (F.col(y) + last[y]) / 2
-    return linked.groupBy(*by).agg(F.sum(strip).alias("area"))
+    points = curve.dropna(subset=[x, y]).groupBy(*by, x)
+    columns = points.agg(F.min(y).alias("_arrives"), F.max(y).alias("_leaves"))
+    previous = {"_x": Running(x, fold="max"), "_y": Running("_leaves", fold="max")}
+    strip = (F.col(x) - F.col("_x")) * (F.col("_arrives") + F.col("_y")) / 2
+    linked = running_totals(columns, by, x, previous)
+    return linked.groupBy(*by).agg(or_zero(F.sum(strip)).alias("area"))
 
 
 def sampled_pair_auc(
@@ -139,14 +139,14 @@ def sampled_pair_auc(
         F.floor(seeded_uniform(f"negative{seed}", "id") * neg),
         F.floor(seeded_uniform(f"positive{seed}", "id") * pos) + neg,
     )
-    pairs = lookup(df.sparkSession.range(n_pairs), sizes, [])
+    pairs = with_row(df.sparkSession.range(n_pairs), sizes)
     drawn = number_rows(rows, ["is_positive", key], "index").join(
         pairs.select(F.col("id").alias("pair"), F.explode(indexes).alias("index")), "index"
     )
     signed = F.when(F.col("is_positive"), F.col("score")).otherwise(-F.col("score"))
     margins = drawn.groupBy("pair").agg(F.sum(signed).alias("margin"))
-    wins = margins.agg(F.count("*").alias("n_pairs"), F.count_if(F.col("margin") > 0).alias("n_wins"))
-    result = lookup(sizes.toDF("n_positive", "n_negative"), wins, [])
+    wins = margins.agg(F.count("*"), F.count_if(F.col("margin") > 0)).toDF("n_pairs", "n_wins")
+    result = with_row(sizes.toDF("n_positive", "n_negative"), wins)
     return result.withColumn("sampled_auc", F.try_divide("n_wins", "n_pairs"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.functions.hashing import seeded_digest
-from oddsmith.operators.ordering import frame
+from oddsmith.operators.ordering import whole_summary
 from oddsmith.operators.reshaping import stack
 
 SPLIT = "split"
@@ -198,7 +198,7 @@ def split_summary(df: DataFrame, target: str, ts: str | None = None) -> DataFram
     if ts:
         date = F.to_date(ts)
         figures += [F.min(date).alias("first_date"), F.max(date).alias("last_date")]
-    total = F.sum("n_rows").over(frame([], [], "all"))
+    total = F.sum("n_rows").over(whole_summary())
     return df.groupBy(SPLIT).agg(*figures).withColumn("share", F.col("n_rows") / total)
 
 

@@ -58,16 +58,14 @@ def best_variance_splits(df: DataFrame, cols: Sequence[str], target: str) -> Dat
         .groupBy("feature", "value")
         .agg(F.count("*").alias("rows"), F.sum(target).alias("total"))
     )
-    cuts = running_totals(
-        values,
-        ["feature"],
-        ["value"],
-        previous=Running("value", fold="max"),
-        left_rows=Running("rows"),
-        left_total=Running("total"),
-        right_rows=Running("rows", "onward"),
-        right_total=Running("total", "onward"),
-    ).where(F.col("left_rows") > 0)
+    totals = {
+        "previous": Running("value", fold="max"),
+        "left_rows": Running("rows"),
+        "left_total": Running("total"),
+        "right_rows": Running("rows", "onward"),
+        "right_total": Running("total", "onward"),
+    }
+    cuts = running_totals(values, ["feature"], "value", totals).where(F.col("left_rows") > 0)
     left_mean = F.try_divide("left_total", "left_rows")
     right_mean = F.try_divide("right_total", "right_rows")
     left_share = F.col("left_rows") / (F.col("left_rows") + F.col("right_rows"))

@@ -33,7 +33,12 @@ def labelled_vectors(embeddings: DataFrame) -> DataFrame:
 def train_softmax_head(vectors: DataFrame, outputs: Outputs) -> DataFrame:
     """Fit and save a linear `head` on four fifths of the labelled vectors; classify them all."""
     rows = random_split(materialize(vectors), KEY, SPLIT_SEED, holdout_sizes)
-    head = fit_softmax_head(rows.where(F.col(SPLIT) == "train"), VECTOR, LABEL, CLASSES)
+    train = rows.where(F.col(SPLIT) == "train")
+    if train.isEmpty():
+        unscored = "int(null) as predicted_label", "cast(null as array<double>) as probabilities"
+        return rows.selectExpr(KEY, SPLIT, LABEL, *unscored)
+
+    head = fit_softmax_head(train, VECTOR, LABEL, CLASSES)
     head.save(outputs.path("head"))
     scored = head.transform(rows, VECTOR)
     validation = scored.where(F.col(SPLIT) == "val")

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith.jobs import job
-from oddsmith.operators.joins import lookup
 from oddsmith.operators.ordering import number_rows
 from oddsmith.operators.splits import SPLIT
 from oddsmith.sources.outputs import Outputs
@@ -42,7 +41,7 @@ def readable_images(photos: DataFrame) -> DataFrame:
 
 def labelled_images(photos: DataFrame, classes: DataFrame) -> DataFrame:
     """The readable photos with their class numbers."""
-    return lookup(readable_images(photos), classes, ["class_name"])
+    return readable_images(photos).join(classes, "class_name", "left")
 
 
 def list_unreadable(photos: DataFrame, readable: DataFrame, outputs: Outputs) -> None:
@@ -55,7 +54,7 @@ def photo_folder_index(spark: SparkSession, tables: str, output: str | None = No
     """Turn the photo files into a labelled table, with class numbers and a check of every file."""
     outputs, photos = Outputs.at(spark, output), filed_photos(spark, tables)
     checked = decode_images(photos).select("*", f"{IMAGE}.width", f"{IMAGE}.height")
-    index = lookup(checked, photo_classes(photos, outputs), ["class_name"]).select(
+    index = checked.join(photo_classes(photos, outputs), "class_name", "left").select(
         KEY, SPLIT, "class_name", LABEL, F.isnotnull("width").alias("readable"), "width", "height"
     )
     index = outputs.table("photo_index", index)

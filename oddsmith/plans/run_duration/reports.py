@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith.jobs import job
-from oddsmith.operators.association import presence_impact
+from oddsmith.operators.association import presence_impact, target_correlation
 from oddsmith.operators.derived import calendar_features
 from oddsmith.operators.distributions import (
     approximate_percentiles,
@@ -17,7 +17,7 @@ from oddsmith.operators.history import earlier_mean
 from oddsmith.operators.regression import regression_metrics, residual_profile
 from oddsmith.operators.relations import membership_counts
 from oddsmith.operators.reshaping import stack
-from oddsmith.plans.run_duration.features import CALENDAR, TARGET
+from oddsmith.plans.run_duration.features import CALENDAR, FEATURES, TARGET, read_duration_features
 from oddsmith.plans.run_log.selections import distinct_runs, timed_runs
 from oddsmith.sources.tables import read_table
 
@@ -77,6 +77,12 @@ def block_presence_impact(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+@job
+def duration_feature_correlations(spark: SparkSession, tables: str) -> DataFrame:
+    """Rank the features of the data set by their correlation with the duration, highest first."""
+    return target_correlation(read_duration_features(spark, tables), FEATURES, TARGET)
+
+
 def _history_forecasts(spark: SparkSession, tables: str, *cols: str) -> DataFrame:
     runs = timed_runs(read_table(spark, tables, "runs"), "report_id", "started_at", *cols)
     return earlier_mean(runs, "report_id", "started_at", TARGET, "forecast")

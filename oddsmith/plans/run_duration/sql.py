@@ -1,6 +1,7 @@
 """What the run duration jobs return, as SQL."""
 
 from oddsmith.plans import sql
+from oddsmith.plans.run_duration.features import FEATURES
 from oddsmith.plans.run_log.sql import DISTINCT_RUNS_SQL, EARLIER_RUNS_WINDOW, TIMED_RUNS_SQL
 
 _OWN_COUNTS = "sql tableau email slack parameter code plotly kpi api writeback conditional loop ai"
@@ -28,6 +29,12 @@ SELECT run_id, md5(report_id::VARCHAR) AS page_hash, md5(workspace_id::VARCHAR)
 FROM ({TIMED_RUNS_SQL}) LEFT JOIN composition USING (report_id)
 WINDOW earlier AS {EARLIER_RUNS_WINDOW}"""
 
+DURATION_FEATURE_CORRELATIONS_SQL = f"""
+WITH features AS MATERIALIZED ({RUN_DURATION_FEATURES_SQL})
+SELECT feature, {sql.correlation("value", "duration_seconds")} AS correlation,
+    row_number() OVER (ORDER BY round(correlation, 9) DESC NULLS LAST, feature)::INT AS place
+FROM ({sql.stacked("features", FEATURES, "DOUBLE", "duration_seconds")}) GROUP BY feature"""
+
 _SCALES = f"""
 SELECT unnest(['raw', 'log1p']) AS feature,
     unnest([duration_seconds, ln(1 + duration_seconds)]) AS value

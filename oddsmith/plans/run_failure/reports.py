@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith.functions.bands import FAILURE_RISK, risk_band
+from oddsmith.functions.values import is_set
 from oddsmith.jobs import job
 from oddsmith.operators.association import correlation_matrix
+from oddsmith.operators.derived import calendar_features
 from oddsmith.operators.distributions import sparsity_profile
 from oddsmith.operators.histograms import adaptive_histogram
 from oddsmith.operators.history import lookback_history
 from oddsmith.operators.rates import class_balance, group_risk, rate_over_time, top_category_rates
 from oddsmith.plans.run_failure.features import (
+    CALENDAR,
     INPUTS,
     LABEL,
     NUMERIC_FEATURES,
@@ -21,6 +24,14 @@ from oddsmith.plans.run_failure.features import (
 from oddsmith.plans.run_log.selections import finished_runs
 from oddsmith.sources.tables import read_table
 
+CONTEXT = (
+    "hour_of_day",
+    "day_of_week",
+    "is_weekend",
+    "is_business_hours",
+    "is_scheduled",
+    "is_rerun",
+)
 _FAILURE_COUNTS = ("n_rows as n_runs", "n_positive as n_failed", "rate as failure_rate")
 
 
@@ -62,6 +73,15 @@ def failure_rate_over_time(spark: SparkSession, tables: str) -> DataFrame:
     return rates.selectExpr("grain", "period", "period_order", *_FAILURE_COUNTS)
 
 
+@job
+def failure_rate_by_context(spark: SparkSession, tables: str) -> DataFrame:
+    """Give the failure rate by time of day and week, and for scheduled runs and reruns."""
+    flags = (is_set(name).alias(name) for name in ("is_scheduled", "is_rerun"))
+    runs = finished_runs(read_table(spark, tables, "runs"), "started_at", *flags)
+    risks = group_risk(calendar_features(runs, "started_at", CALENDAR), CONTEXT, LABEL)
+    return risks.selectExpr("feature", "int(category) as feature_value", *_FAILURE_COUNTS, "risk")
+
+
 @job
 def database_failure_rates(spark: SparkSession, tables: str, top: int = 20) -> DataFrame:
     """Give the failure rate of the most used combinations of database types."""

@@ -2,6 +2,7 @@
 
 from oddsmith.plans import sql
 from oddsmith.plans.run_failure.features import NUMERIC_FEATURES, STRUCTURE_COUNTS
+from oddsmith.plans.run_failure.reports import CONTEXT
 from oddsmith.plans.run_log.sql import FINISHED_RUNS_SQL, HOURS_SINCE_LAST_SUCCESS
 
 _LOOKBACK = """(
@@ -60,6 +61,11 @@ FAILURE_RATE_OVER_TIME_SQL = f"""
 SELECT grain, period, period_order, n_rows AS n_runs, n_positive AS n_failed, rate AS failure_rate
 FROM ({sql.rate_over_time(FINISHED_RUNS_SQL, "started_at", "failed")})"""
 
+FAILURE_RATE_BY_CONTEXT_SQL = f"""{_FEATURES}
+SELECT feature, value AS feature_value, {_FAILURE_COUNTS},
+    failure_rate / nullif((SELECT avg(failed) FROM features), 0) AS risk
+FROM ({sql.stacked("features", CONTEXT, "INT", "failed")}) GROUP BY 1, 2"""
+
 DATABASE_FAILURE_RATES_SQL = f"""{_FEATURES}
 SELECT *, row_number() OVER (ORDER BY failure_rate DESC, database_types)::INT AS place
 FROM (

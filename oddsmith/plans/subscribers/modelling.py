@@ -22,12 +22,13 @@ from oddsmith.plans.subscribers.features import (
     subscriber_cleaning,
 )
 from oddsmith.runtime import materialize, small_frame
+from oddsmith.sources.outputs import Outputs
 
 SPLIT_SEED = 1
-FOLDS = 5
+C, FOLDS = 1.0, 5
 FEATURES = Features(NUMBERS, CATEGORIES)
 READABLE_FEATURES = Features(("tenure", "monthlycharges"), ("contract",))
-STANDARD = StandardModel(("subscribers",), Logistic(c=1.0))
+STANDARD = StandardModel(["subscribers"])
 
 
 def _in_folds(spark: SparkSession, tables: str, folds: int) -> Dataset:
@@ -38,11 +39,10 @@ def _in_folds(spark: SparkSession, tables: str, folds: int) -> Dataset:
 
 @job
 def subscriber_churn_training(
-    spark: SparkSession, tables: str, output: str | None = None, c: float = 1.0, folds: int = FOLDS
+    spark: SparkSession, tables: str, output: str | None = None, c: float = C, folds: int = FOLDS
 ) -> DataFrame:
     """Cross-validate the churn model, then fit it on all folds, test it and save it."""
-    learner = Logistic(c)
-    outputs = STANDARD.outputs(spark, tables, output, (learner, folds) == (STANDARD.learner, FOLDS))
+    learner, outputs = Logistic(c), Outputs.at(spark, output)
     data = _in_folds(spark, tables, folds)
     final = Fit(learner, FEATURES, fold_names(folds), ("test",))
     outcomes = evaluate(data, [*fold_fits(learner, FEATURES, folds), final], AUC)
@@ -53,6 +53,8 @@ def subscriber_churn_training(
     outputs.report("folds", small_frame(spark, [summary], "mean_auc double, std_auc double"))
     record = training_record(data, learner, {stage: {"auc": auc} for stage, auc in aucs.items()})
     save_model(spark, stages["test"].model, outputs.path(MODEL_FOLDER), record)
+    if (output, c, folds) == (None, C, FOLDS):
+        STANDARD.remember(tables, outputs)
 
     rows = [(name, data.size(*stages[name].fit.on), data.size(name), aucs[name]) for name in stages]
     return small_frame(spark, rows, "stage string, fit_rows long, eval_rows long, auc double")

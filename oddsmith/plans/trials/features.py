@@ -10,7 +10,13 @@ from oddsmith.functions.times import days_between, plus_days
 from oddsmith.functions.values import finite, flag, is_set, ratio_or_zero
 from oddsmith.jobs import job
 from oddsmith.operators.derived import calendar_features
-from oddsmith.operators.periods import Measure, count_of, hours_to_first, period_totals
+from oddsmith.operators.periods import (
+    Measure,
+    count_of,
+    events_in_reach,
+    hours_to_first,
+    period_totals,
+)
 from oddsmith.operators.reshaping import conform, union_all
 from oddsmith.plans.run_log.selections import distinct_runs
 from oddsmith.runtime import concurrently, materialize
@@ -121,6 +127,8 @@ def activation_features(firsts: DataFrame) -> DataFrame:
 
 def usage_features(trials: DataFrame, runs: DataFrame, objects: DataFrame) -> DataFrame:
     """How fast and how much each trial's workspace was used during the trial."""
+    # Few runs fall into any trial, so copies are removed from those only.
+    runs = events_in_reach(trials, runs, "workspace_id", "trial_start", "trial_end", "started_at")
     runs = distinct_runs(runs, "workspace_id", "started_at", "run_status", "duration_seconds")
     sources = [
         _events(runs, "run", "started_at", "run_status", "duration_seconds"),

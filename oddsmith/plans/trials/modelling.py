@@ -4,18 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith.jobs import job
+from oddsmith.models import training
+from oddsmith.models.boosting import BoostedClassifier
 from oddsmith.models.dataset import SCORE, Dataset, Learner
 from oddsmith.models.encoding import Features
 from oddsmith.models.evaluation import AUC
-from oddsmith.models.training import StandardModel, report_decisions, train_pipeline
+from oddsmith.models.logistic import Logistic
 from oddsmith.models.trees import Forest
 from oddsmith.operators.splits import SPLIT, stratified_split
 from oddsmith.plans.trials.features import INPUTS, KEY, LABEL, NOT_FEATURES, read_trial_features
 from oddsmith.runtime import materialize
+from oddsmith.sources.outputs import Outputs
 
 SPLIT_SEED = 1
 FOREST = Forest(trees=50, max_depth=5, min_leaf=5)
-STANDARD = StandardModel(INPUTS, FOREST)
+BOOSTED = BoostedClassifier(rounds=50, eta=0.1, max_depth=3, min_child_weight=1)
+LOGISTIC = Logistic(penalize_intercept=True)
+STANDARD = training.StandardModel(INPUTS)
 
 
 def trial_dataset(rows: DataFrame) -> Dataset:
@@ -29,13 +34,30 @@ def trial_conversion_training(
     spark: SparkSession, tables: str, output: str | None = None, learner: Learner = FOREST
 ) -> DataFrame:
     """Assemble the trial data set, train and save the conversion forest, and score every trial."""
-    outputs = STANDARD.outputs(spark, tables, output, learner == FOREST)
+    outputs = Outputs.at(spark, output)
     data = trial_dataset(outputs.extract("trial_features", read_trial_features(spark, tables)))
-    scored = train_pipeline(data, learner, [AUC], outputs).predictions
-    report_decisions(scored.where(F.col(SPLIT) == "test"), LABEL, outputs)
+    scored = training.train_pipeline(data, learner, [AUC], outputs).predictions
+    if (output, learner) == (None, FOREST):
+        STANDARD.remember(tables, outputs)
+    training.report_decisions(scored.where(F.col(SPLIT) == "test"), LABEL, outputs)
     return scored.withColumnRenamed(SCORE, "probability")
 
 
 def standard_model(spark: SparkSession, tables: str) -> str:
     """The folder of the conversion model of these tables."""
     return STANDARD.folder(spark, tables, trial_conversion_training)
+
+
+@job
+def trial_conversion_model_comparison(
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    model: str | None = None,
+    boosted: Learner = BOOSTED,
+) -> DataFrame:
+    """Compare a logistic model, the saved forest `model` and boosting by AUC; keep the best."""
+    forest = model or standard_model(spark, tables)
+    data = trial_dataset(read_trial_features(spark, tables))
+    candidates = {"logistic": LOGISTIC, "forest": forest, "boosted": boosted}
+    return training.compare_classifiers(data, candidates, Outputs.at(spark, output))

@@ -1,6 +1,7 @@
 """Small files, such as model cards and networks, on any file system that Spark can reach."""
 
 import json
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -38,6 +39,15 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a new, uniquely named folder that is removed again when the application ends."""
+    path = f"{parent}/temporary-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
 def fingerprint(spark: SparkSession, path: str) -> tuple[str, int, int]:
     """Path, total size and modification time: enough to notice that a table was rewritten."""
     file_system, location = _locate(spark, path)

@@ -44,7 +44,9 @@ def onnx_network(
         for name, values in zip(names, layer.weights):
             data = values.astype(np.dtype(dtype).newbyteorder("<")).tobytes()
             shape = list(values.shape)
-            weights.append(_message("tensor", dims=shape, data_type=element, name=name, raw_data=data))
+            weights.append(
+                _message("tensor", dims=shape, data_type=element, name=name, raw_data=data)
+            )
         nodes.append(
             _message(
                 "node",
@@ -56,7 +58,8 @@ def onnx_network(
         )
         previous = f"layer{number}"
 
-    dims = [_message("dim", dim_param="batch"), *(_message("dim", dim_value=n) for n in input_shape)]
+    dims = [_message("dim", dim_param="batch")]
+    dims += [_message("dim", dim_value=size) for size in input_shape]
     graph = _message(
         "graph",
         node=nodes,

@@ -56,7 +56,8 @@ def map_slices(
                 rows = batch.slice(start, ROWS_PER_SLICE)
                 results = compute(*(rows[name].to_pylist() for name in reads))
                 new = [pa.array(values, field.type) for values, field in zip(results, arrow_fields)]
-                yield pa.record_batch(rows.select(kept.names).columns + new, kept.names + added.names)
+                columns = rows.select(kept.names).columns + new
+                yield pa.record_batch(columns, kept.names + added.names)
 
     return df.mapInArrow(run, StructType(kept.fields + added.fields))
 
@@ -95,7 +96,8 @@ def _resize(planes: np.ndarray, size: int, method: Method) -> np.ndarray:
     height, width = planes.shape[-2:]
     if method == "nearest":
         centres = 2 * np.arange(size) + 1
-        return planes.take(centres * width // (2 * size), -1).take(centres * height // (2 * size), -2)
+        rows, columns = centres * height // (2 * size), centres * width // (2 * size)
+        return planes.take(columns, axis=-1).take(rows, axis=-2)
     return _bilinear_weights(height, size) @ planes @ _bilinear_weights(width, size).T
 
 

@@ -40,7 +40,8 @@ def batch_inference(
 
         return compute
 
-    return map_slices(df, [column], "first_value double, output array<double>", start_task, [column])
+    added = "first_value double, output array<double>"
+    return map_slices(df, [column], added, start_task, drops=[column])
 
 
 def _open_network(content: bytes) -> Callable[[np.ndarray], np.ndarray]:

@@ -1,6 +1,6 @@
 """Data-parallel training of small networks by local steps and averaging (McMahan et al., 2017).
 
-An epoch is one Spark job. Each shard of the examples takes mini-batch steps from the shared weights,
+An epoch is one Spark job. Each shard of the examples takes mini-batch steps from the same weights,
 and the shards' weights and optimiser state are then averaged by their row counts. The same job
 measures the incoming weights on the validation rows, and serves any number of networks at once.
 """

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from oddsmith.operators import chunks
 from oddsmith.runtime import build_session
 from oddsmith.sources.tables import SCHEMAS
 from tests.awkward import write_awkward_tables
@@ -29,8 +30,9 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def many_chunks(spark):
-    """Keep small shuffles in many partitions, so that groups cross chunks as they do at scale."""
+def many_chunks(spark, monkeypatch):
+    """Cut even small groups into chunks and keep small shuffles apart, as happens at scale."""
+    monkeypatch.setattr(chunks, "MIN_CHUNK_ROWS", 2)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
