@@ -10,6 +10,7 @@ import math
 import random
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
@@ -58,7 +59,13 @@ def add_member(scored: DataFrame, member: Member, weight: float) -> DataFrame:
     return member.transform(scored).withColumn(SCORE, total).drop("_output")
 
 
-def tree_rows(data: Dataset, where: Column, encoder: Encoder, *extra: Column) -> DataFrame | None:
+def tree_rows(
+    data: Dataset,
+    where: Column,
+    encoder: Encoder,
+    *extra: Column,
+    per_partition: int = ROWS_PER_PARTITION,
+) -> DataFrame | None:
     """The chosen rows as `label` and `VECTOR`, or None if there are none.
 
     MLlib samples by partition and position, so rows are laid out by key to make fits repeatable.
@@ -67,7 +74,7 @@ def tree_rows(data: Dataset, where: Column, encoder: Encoder, *extra: Column) ->
     rows = data.rows.where(where)
     if not (n := rows.count()):
         return None
-    partitions = max(2, min(math.ceil(n / ROWS_PER_PARTITION), shuffle_partitions(data.spark)))
+    partitions = max(2, min(math.ceil(n / per_partition), shuffle_partitions(data.spark)))
     in_order = rows.repartition(partitions, data.key).sortWithinPartitions(data.key)
     label = F.col(data.label).cast("double").alias("label")
     return checkpointed(encoder.vectorize(in_order).select(label, VECTOR, *extra))
@@ -95,6 +102,8 @@ def single_tree(max_depth: int, min_leaf: int, max_bins: int) -> RandomForestReg
 class TreeLearner(Learner):
     """A learner that hands its training rows to MLlib as they are."""
 
+    rows_per_partition: ClassVar[int] = ROWS_PER_PARTITION
+
     def grow(self, rows: DataFrame) -> list[Member]:
         """Fit on `tree_rows`. The model is the members' mean, weighted by their number of trees."""
         raise NotImplementedError
@@ -104,7 +113,8 @@ class TreeLearner(Learner):
         """Encode each different set of rows once, and grow all models side by side."""
         inputs = {(fit.selection, fit.features): fit for fit in fits}
         encoded = {
-            key: tree_rows(data, fit.learns_from(), fits[fit]) for key, fit in inputs.items()
+            key: tree_rows(data, fit.learns_from(), fits[fit], per_partition=cls.rows_per_partition)
+            for key, fit in inputs.items()
         }
 
         def fit_one(fit: Fit) -> Model:
@@ -146,6 +156,9 @@ class Forest(TreeLearner):
     max_bins: int = 32
     seed: int = 1
 
+    # A forest has many more nodes, and its members already keep the cores busy.
+    rows_per_partition: ClassVar[int] = 4 * ROWS_PER_PARTITION
+
     def grow(self, rows: DataFrame) -> list[Member]:
         """Grow several small forests side by side: each task has to carry its forest's trees."""
         size = min(MAX_MEMBER_TREES, math.ceil(self.trees / MAX_CONCURRENT_JOBS))
