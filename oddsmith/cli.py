@@ -6,7 +6,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 
-from oddsmith.jobs import Job, all_jobs
+from oddsmith.jobs import Job, all_jobs, stores_result
 from oddsmith.models.dataset import Learner
 from oddsmith.runtime import build_session
 from oddsmith.sources.outputs import Outputs
@@ -48,7 +48,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run a job. Its result is written to `result` in the output folder, or else previewed."""
+    """Run a job. Its result ends up in the output folder, or is previewed if there is none."""
     jobs = all_jobs()
     settings = vars(_parser(jobs).parse_args(arguments))
     name, output = settings.pop("job"), settings["output"]
@@ -62,7 +62,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result = jobs[name](spark, **settings)
     except FileNotFoundError as absent:
         raise SystemExit(f"oddsmith: {absent}") from None
-    if output:
-        Outputs(spark, output).table("result", result)
-    else:
+    if not output:
         result.show(PREVIEW_ROWS)
+    elif not stores_result(name):
+        Outputs(spark, output).table("result", result)

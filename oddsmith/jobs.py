@@ -15,6 +15,7 @@ JOB_PACKAGES = ("oddsmith.plans", "oddsmith.streaming")
 Job = Callable[..., DataFrame]
 
 _jobs: dict[str, Job] = {}
+_storing: set[str] = set()
 
 
 def job(function: Job) -> Job:
@@ -23,6 +24,17 @@ def job(function: Job) -> Job:
     return function
 
 
+def storing_job(function: Job) -> Job:
+    """List a job that writes its result to its output folder itself."""
+    _storing.add(function.__name__)
+    return job(function)
+
+
+def stores_result(name: str) -> bool:
+    """Whether the job of that name is a `storing_job`."""
+    return name in _storing
+
+
 def all_jobs() -> dict[str, Job]:
     """Every job, by name."""
     for package in map(importlib.import_module, JOB_PACKAGES):

@@ -18,7 +18,7 @@ from oddsmith.operators.ordering import place, whole_summary
 from oddsmith.operators.reshaping import union_all
 from oddsmith.operators.roc import roc_auc
 from oddsmith.operators.splits import SPLIT, SPLITS, Sizing, fold_names, random_splits
-from oddsmith.runtime import checkpointed, concurrently, small_frame
+from oddsmith.runtime import checkpointed, concurrently, materialize, small_frame, spread
 
 Grid = Mapping[str, Sequence]
 
@@ -118,7 +118,8 @@ def seed_stability(
 ) -> DataFrame:
     """The validation score under each seed's own split, and the scores' population deviation."""
     columns = {f"_split{index}": seed for index, seed in enumerate(seeds)}
-    resplit = replace(data, rows=random_splits(data.rows, data.key, columns, sizing))
+    rows = random_splits(spread(data.rows), data.key, columns, sizing)
+    resplit = replace(data, rows=materialize(rows))
     fits = [Fit(learner, data.features, split_column=column) for column in columns]
     scores = [outcome.score("val", metric) for outcome in evaluate(resplit, fits, metric)]
     table = small_frame(data.spark, zip(seeds, scores), f"seed int, val_{metric.name} double")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith.models.boosting import BoostedRegressor
-from oddsmith.models.bundle import Saved, load_card, save_model, training_record
+from oddsmith.models.bundle import Saved, has_model, load_card, save_model, training_record
 from oddsmith.models.dataset import SCORE, Dataset, Fit, Learner, Model, fit_models
 from oddsmith.models.evaluation import AUC, MODEL, Metric, measure, predictions
 from oddsmith.models.inspection import gain_importance, saved_nodes
@@ -117,7 +117,7 @@ class StandardModel:
         """The folder of the model of these tables. The job `train` is run if there is none yet."""
         state = self._state(spark, tables)
         with self._training:
-            if state not in self._folders:
+            if state not in self._folders or not has_model(spark, self._folders[state]):
                 outputs = Outputs.at(spark, None)
                 train(spark, tables, outputs.folder)
                 self._folders[state] = outputs.path(MODEL_FOLDER)

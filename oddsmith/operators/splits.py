@@ -117,9 +117,10 @@ def stratified_split(
 
 
 def _split_of(digest: Column, starts: Mapping[str, str]) -> Column:
-    split = F.when(digest.isNull(), F.lit(None).cast("string"))
-    for name, start in reversed(starts.items()):
-        split = split.when(digest >= start, name)
+    names, ends = list(starts), list(starts.values())[1:]
+    split = F.lit(names[-1] if names else None).cast("string")
+    for name, end in reversed(list(zip(names, ends))):
+        split = F.when(digest < end, name).otherwise(split)
     return split
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsmith.jobs import job
+from oddsmith.jobs import job, storing_job
 from oddsmith.operators.cleaning import fill_constant, normalize_strings
 from oddsmith.sources.delimited import read_csv
 from oddsmith.sources.outputs import Outputs
@@ -33,7 +33,7 @@ def lead_cleaning(spark: SparkSession, tables: str, output: str | None = None) -
     return clean_leads(spark, tables)
 
 
-@job
+@storing_job
 def ingest_leads(
     spark: SparkSession,
     source: str,

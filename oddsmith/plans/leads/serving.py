@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oddsmith.jobs import job
+from oddsmith.jobs import storing_job
 from oddsmith.models.bundle import load_versions, save_model
 from oddsmith.models.dataset import SCORE
 from oddsmith.models.encoding import Encoder
@@ -55,7 +55,7 @@ def lead_responder(spark: SparkSession, models: str | None, *keep: str) -> Respo
     return respond
 
 
-@job
+@storing_job
 def lead_scoring_by_version(
     spark: SparkSession, tables: str, output: str | None = None, models: str | None = None
 ) -> DataFrame:

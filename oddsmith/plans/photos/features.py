@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsmith.jobs import job
+from oddsmith.jobs import job, storing_job
 from oddsmith.operators.ordering import number_rows
 from oddsmith.operators.splits import SPLIT
 from oddsmith.sources.outputs import Outputs
@@ -49,7 +49,7 @@ def list_unreadable(photos: DataFrame, readable: DataFrame, outputs: Outputs) ->
     outputs.table("unreadable", photos.select(KEY).join(readable, KEY, "left_anti"))
 
 
-@job
+@storing_job
 def photo_folder_index(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Turn the photo files into a labelled table, with class numbers and a check of every file."""
     outputs, photos = Outputs.at(spark, output), filed_photos(spark, tables)
@@ -69,7 +69,7 @@ def photo_thumbnails(spark: SparkSession, tables: str, size: int = 16) -> DataFr
     return resize_images(images, size, "bilinear").select(KEY, f"{IMAGE}.*")
 
 
-@job
+@storing_job
 def photo_training_tensors(
     spark: SparkSession, tables: str, output: str | None = None, size: int = 32
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsmith.jobs import job
+from oddsmith.jobs import storing_job
 from oddsmith.operators.splits import SPLIT
 from oddsmith.plans.photos.features import (
     KEY,
@@ -19,7 +19,7 @@ from oddsmith.vision.images import Preprocessing, decode_images
 from oddsmith.vision.inference import batch_inference
 
 
-@job
+@storing_job
 def score_photos(
     spark: SparkSession, tables: str, network: str, output: str | None = None, size: int = 200
 ) -> DataFrame:
@@ -35,7 +35,7 @@ def score_photos(
     return scored
 
 
-@job
+@storing_job
 def embed_photos(
     spark: SparkSession, tables: str, network: str, output: str | None = None, size: int = 150
 ) -> DataFrame:

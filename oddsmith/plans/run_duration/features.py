@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oddsmith.jobs import job
+from oddsmith.jobs import job, storing_job
 from oddsmith.operators.derived import calendar_features, pseudonymize
 from oddsmith.operators.expanding import expanding_history
 from oddsmith.operators.joins import lookup
@@ -60,7 +60,7 @@ def read_duration_features(spark: SparkSession, tables: str) -> DataFrame:
     return duration_features(*(read_table(spark, tables, name) for name in INPUTS))
 
 
-@job
+@storing_job
 def run_duration_features(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Extract timing, block composition and the statistics of all earlier runs, as CSV."""
     features = read_duration_features(spark, tables)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oddsmith.jobs import job
+from oddsmith.jobs import storing_job
 from oddsmith.models.bundle import load_model
 from oddsmith.models.scoring import STATUS, parse_requests, score_regressor
 from oddsmith.plans.requests.handling import publish, responses, service_requests
@@ -32,7 +32,7 @@ def parsed_requests(spark: SparkSession, tables: str) -> DataFrame:
     return parse_requests(service_requests(spark, tables, "duration"), null_is_empty=True)
 
 
-@job
+@storing_job
 def run_duration_scoring(
     spark: SparkSession, tables: str, output: str | None = None, model: str | None = None
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith.functions.values import finite, is_set
-from oddsmith.jobs import job
+from oddsmith.jobs import storing_job
 from oddsmith.operators.derived import calendar_features, pseudonymize
 from oddsmith.operators.history import lookback_history
 from oddsmith.operators.joins import lookup
@@ -94,7 +94,7 @@ def read_failure_features(spark: SparkSession, tables: str) -> DataFrame:
     return failure_features(*(read_table(spark, tables, name) for name in INPUTS))
 
 
-@job
+@storing_job
 def run_failure_features(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Extract report structure, 60-day history and timing of every finished run, as CSV."""
     features = read_failure_features(spark, tables)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith.functions.times import instant, month_start, plus_days
-from oddsmith.jobs import job
+from oddsmith.jobs import storing_job
 from oddsmith.operators.history import LOOKBACK_DAYS, lookback_history
 from oddsmith.operators.joins import lookup
 from oddsmith.operators.reshaping import conform
@@ -63,7 +63,7 @@ def merge_runs(table: KeyedTable, log: DataFrame, action: str = "inserted") -> N
     table.upsert(conform(changes, HISTORY_SCHEMA))
 
 
-@job
+@storing_job
 def run_history_refresh(
     spark: SparkSession, tables: str, output: str | None = None, cutoff: str = "2025-12-01"
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.functions.values import finite, flag
+from oddsmith.operators.copies import drop_copies
 
 FINISHED = ("success", "failed")
 ENDED = (*FINISHED, "cancelled")
@@ -11,9 +12,7 @@ ENDED = (*FINISHED, "cancelled")
 
 def distinct_runs(runs: DataFrame, *cols: Column | str) -> DataFrame:
     """One row per run, with its `run_id` and the given columns."""
-    rows = runs.select("run_id", *cols)
-    # Copies are equal in every column. Grouping by all spares a table a sort; a stream keeps ids.
-    return rows.dropDuplicates(["run_id"]) if rows.isStreaming else rows.distinct()
+    return drop_copies(runs.select("run_id", *cols), "run_id")
 
 
 def _failed() -> Column:

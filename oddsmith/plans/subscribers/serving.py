@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oddsmith.jobs import job
+from oddsmith.jobs import storing_job
 from oddsmith.models.bundle import load_model
 from oddsmith.models.dataset import SCORE
 from oddsmith.models.scoring import STATUS, parse_requests, score_requests
@@ -12,7 +12,7 @@ from oddsmith.plans.subscribers.modelling import standard_model
 from oddsmith.sources.outputs import Outputs
 
 
-@job
+@storing_job
 def subscriber_offer_scoring(
     spark: SparkSession, tables: str, output: str | None = None, model: str | None = None
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from oddsmith.functions.text import is_free_mail
 from oddsmith.functions.times import days_between, plus_days
 from oddsmith.functions.values import finite, flag, is_set, ratio_or_zero
-from oddsmith.jobs import job
+from oddsmith.jobs import storing_job
 from oddsmith.operators.derived import calendar_features
 from oddsmith.operators.periods import (
     Measure,
@@ -214,14 +214,14 @@ def read_trial_features(spark: SparkSession, tables: str) -> DataFrame:
     return trials.join(usage, KEY).join(adoption, KEY)
 
 
-@job
+@storing_job
 def trial_outcomes(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Find each customer's trial period in the billing export, and whether it led to payment."""
     trials = first_trials(read_table(spark, tables, "subscriptions"))
     return Outputs.at(spark, output).table("trial_outcomes", trials)
 
 
-@job
+@storing_job
 def trial_usage_features(
     spark: SparkSession, tables: str, output: str | None = None, trials: str | None = None
 ) -> DataFrame:
@@ -233,7 +233,7 @@ def trial_usage_features(
     return Outputs.at(spark, output).table("trial_usage_features", usage)
 
 
-@job
+@storing_job
 def trial_adoption_features(
     spark: SparkSession, tables: str, output: str | None = None, trials: str | None = None
 ) -> DataFrame:

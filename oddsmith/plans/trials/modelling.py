@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsmith.jobs import job
+from oddsmith.jobs import job, storing_job
 from oddsmith.models import training
 from oddsmith.models.boosting import BoostedClassifier
 from oddsmith.models.dataset import SCORE, Dataset, Learner
@@ -29,7 +29,7 @@ def trial_dataset(rows: DataFrame) -> Dataset:
     return Dataset(split, KEY, LABEL, Features.of(rows, LABEL, NOT_FEATURES))
 
 
-@job
+@storing_job
 def trial_conversion_training(
     spark: SparkSession, tables: str, output: str | None = None, learner: Learner = FOREST
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsmith.functions.bands import CONVERSION_RISK
-from oddsmith.jobs import job
+from oddsmith.jobs import storing_job
 from oddsmith.models.bundle import load_model
 from oddsmith.models.scoring import STATUS, parse_requests, score_classifier
 from oddsmith.plans.requests.handling import publish, responses, service_requests
@@ -11,7 +11,7 @@ from oddsmith.plans.trials.modelling import standard_model
 from oddsmith.sources.outputs import Outputs
 
 
-@job
+@storing_job
 def trial_conversion_scoring(
     spark: SparkSession, tables: str, output: str | None = None, model: str | None = None
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsmith.functions.bands import CHURN_RISK
-from oddsmith.jobs import job
+from oddsmith.jobs import storing_job
 from oddsmith.models.bundle import load_model
 from oddsmith.models.scoring import STATUS, parse_requests, score_classifier
 from oddsmith.plans.requests.handling import publish, responses, service_requests
@@ -30,7 +30,7 @@ def parsed_requests(spark: SparkSession, tables: str) -> DataFrame:
     return parse_requests(service_requests(spark, tables, "churn"), allow_empty=False)
 
 
-@job
+@storing_job
 def user_churn_scoring(
     spark: SparkSession, tables: str, output: str | None = None, model: str | None = None
 ) -> DataFrame:

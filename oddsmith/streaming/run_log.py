@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from oddsmith.functions.times import month_start
 from oddsmith.functions.values import or_zero
-from oddsmith.jobs import job
+from oddsmith.jobs import storing_job
 from oddsmith.plans.run_log.selections import finished_runs, timed_runs
 from oddsmith.sources.keyed_table import KeyedTable
 from oddsmith.sources.outputs import Outputs
@@ -33,7 +33,7 @@ def _keep_current(
     return table.read().drop(PARTITION)
 
 
-@job
+@storing_job
 def daily_failure_stream(
     spark: SparkSession,
     tables: str,
@@ -55,7 +55,7 @@ def daily_failure_stream(
     return _keep_current(days, keys, month_start("run_date"), path, checkpoint, every)
 
 
-@job
+@storing_job
 def report_history_stream(
     spark: SparkSession,
     tables: str,

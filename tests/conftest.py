@@ -4,11 +4,10 @@ import os
 
 import pytest
 
-from oddsmith.operators import chunks
 from oddsmith.runtime import build_session
 from oddsmith.sources.tables import SCHEMAS
 from tests.awkward import write_awkward_tables
-from tests.support import settings, write_table
+from tests.support import as_at_scale, write_table
 
 
 @pytest.fixture(scope="session")
@@ -30,10 +29,9 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def many_chunks(spark, monkeypatch):
-    """Cut even small groups into chunks and keep small shuffles apart, as happens at scale."""
-    monkeypatch.setattr(chunks, "MIN_CHUNK_ROWS", 2)
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+def many_chunks(spark):
+    """Run a test `as_at_scale`."""
+    with as_at_scale(spark):
         yield
 
 

@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from oddsmith.operators import chunks
 from oddsmith.sources.tables import SCHEMAS
 
 NAN, INF = math.nan, math.inf
@@ -98,7 +100,18 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
         yield
     finally:
         for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def as_at_scale(spark: SparkSession) -> Iterator[None]:
+    """Cut even small groups into chunks and keep small shuffles apart, as with large tables."""
+    apart = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with patch.object(chunks, "MIN_CHUNK_ROWS", 2), settings(spark, apart):
+        yield
 
 
 def pair_auc(labels: Sequence[int], scores: Sequence[float]) -> float:

@@ -36,6 +36,7 @@ def test_a_learners_settings_can_be_changed(small_tables, tmp_path):
     cli.main(["user_churn_training", *locations, "--learner", '{"rounds": 2}'])
     parameters = json.loads((tmp_path / "model" / "card.json").read_text())["parameters"]
     assert (parameters["rounds"], parameters["max_depth"]) == (2, 5)
+    assert (tmp_path / "predictions").exists() and not (tmp_path / "result").exists()
 
 
 def test_an_absent_input_stops_with_a_plain_message(tmp_path):
