@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from oddsmith.functions.values import finite
 from oddsmith.jobs import job
-from oddsmith.operators.cleaning import fill_values, impute_mean
+from oddsmith.operators.cleaning import impute_mean, impute_mode
 from oddsmith.operators.derived import log_transform
 from oddsmith.operators.distributions import mode_fill_effect
 from oddsmith.operators.splits import SPLIT, floor_sizes, random_split
-from oddsmith.runtime import checkpointed
 from oddsmith.sources.outputs import Outputs
 from oddsmith.sources.tables import read_table
 
@@ -35,10 +34,8 @@ def split_cars(spark: SparkSession, tables: str, seed: int = SPLIT_SEED) -> Data
 def car_mode_imputation(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Write the cars with gaps filled by the most frequent value; report how the medians move."""
     cars = read_table(spark, tables, "cars")
-    effects = checkpointed(mode_fill_effect(cars, OFTEN_MISSING))
-    modes = dict(effects.select("feature", "fill_value").collect())
-    Outputs.at(spark, output).table("filled_cars", fill_values(cars, modes))
-    return effects
+    Outputs.at(spark, output).table("filled_cars", impute_mode(cars, OFTEN_MISSING))
+    return mode_fill_effect(cars, OFTEN_MISSING)
 
 
 @job
