@@ -67,12 +67,15 @@ def hours_to_first(condition: Column) -> Measure:
     return Measure("hours_to_first", F.when(condition, 1))
 
 
+def _is_inside(ts: str, start: str, end: str) -> Column:
+    return (F.col(ts) >= F.col(start)) & (F.col(ts) < F.col(end))
+
+
 def events_in_period(
     periods: DataFrame, events: DataFrame, entity: str, start: str, end: str, ts: str
 ) -> DataFrame:
     """One row per period and event of its entity in `[start, end)`."""
-    inside = (F.col(ts) >= F.col(start)) & (F.col(ts) < F.col(end))
-    return events.join(periods, entity).where(inside)
+    return events.join(periods, entity).where(_is_inside(ts, start, end))
 
 
 def events_in_reach(
@@ -80,8 +83,8 @@ def events_in_reach(
 ) -> DataFrame:
     """The events between the first start and the last end of their entity's periods, each once."""
     reach = periods.groupBy(entity).agg(F.min(start).alias("_from"), F.max(end).alias("_to"))
-    near = events_in_period(materialize(reach), events, entity, "_from", "_to", ts)
-    return near.select(*events.columns)
+    near = lookup(events, reach.where(F.isnotnull(entity)), [entity])
+    return near.where(_is_inside(ts, "_from", "_to")).select(*events.columns)
 
 
 def period_totals(
@@ -118,8 +121,12 @@ def _joined_totals(
             return F.min(F.when(value.isNotNull(), F.col("_at")))
         return {"count": F.count, "distinct": F.count_distinct, "sum": F.sum}[measure.kind](value)
 
+    # Spark will not split a join's hot keys if the next step reuses its partitioning by entity.
+    # Grouping by one struct prevents that, and shuffles only partial totals.
     inside = events_in_period(periods, events, *_PERIOD, "_at")
-    return inside.groupBy(*_PERIOD).agg(*(total(m).alias(name) for name, m in measures.items()))
+    by_period = inside.groupBy(F.struct(*_PERIOD).alias("period"))
+    totals = by_period.agg(*(total(measure).alias(name) for name, measure in measures.items()))
+    return totals.select("period.*", *measures)
 
 
 def _swept_totals(
