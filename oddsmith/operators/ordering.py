@@ -129,6 +129,21 @@ def number_rows(df: DataFrame, order_by: Sequence[ColumnOrName], name: str) -> D
     return numbered.select((F.col(name) + F.col("_shift")).alias(name), *df.columns)
 
 
+def lay_end_to_end(df: DataFrame, order_by: Sequence[str], starts: Mapping[str, str]) -> DataFrame:
+    """Lay all rows end to end in the given order, and add where each one starts.
+
+    `starts` maps each new column to the column of lengths that it adds up. Rows that tie still
+    follow one another. The result is stored, so that they keep their places.
+    """
+    chunks = materialize(range_chunks(df, *order_by))
+    lengths = chunks.groupBy(CHUNK).agg(*[F.sum(c).alias(name) for name, c in starts.items()])
+    earlier = frame([], CHUNK, "before")
+    shifts = lengths.withColumns({name: or_zero(F.sum(name).over(earlier)) for name in starts})
+    before = Window.partitionBy(CHUNK).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+    placed = {name: F.col(name) + or_zero(F.sum(c).over(before)) for name, c in starts.items()}
+    return materialize(chunks.join(F.broadcast(shifts), CHUNK).withColumns(placed).drop(CHUNK))
+
+
 def ordered_slice(
     df: DataFrame,
     order_by: Sequence[ColumnOrName],
