@@ -42,8 +42,8 @@ def near_duplicate_groups(
 
     `component_id` is the smallest id that can be reached by links, the row's own included; it is
     null only if all of those are. Repeated rows are each returned. A pair is compared only while
-    its two sides are not yet known to be connected, so a family of near copies takes work in
-    proportion to its size, and yet no link that would join two groups is missed.
+    its two sides are not yet known to be connected, so the bulk of a family of near copies
+    takes one comparison per member, and yet no link that would join two groups is missed.
     """
     join = _Join.prepare(docs, threshold, width)
     components = connected_components(join.verified(likely_pairs(join.index)).drop("jaccard"))

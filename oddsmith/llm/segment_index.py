@@ -8,7 +8,7 @@ cheapest are chosen.
 
 Tokens that only one set has are not indexed. They are charged to that set's `slack`, its share of
 the tokens in which a pair may differ, and they limit its `reach`, the size of the largest set that
-its other tokens could still link it with. The set with the greater slack looks for the other.
+its other tokens could still link it with.
 """
 
 from collections.abc import Iterator
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from oddsmith.llm.batches import row_sizes, scramble, slices
+from oddsmith.operators.ordering import number_rows
 from oddsmith.runtime import materialize, stored_step
 
 BAND_RATIO = Fraction(8, 5)
@@ -67,34 +68,44 @@ def likely_pairs(index: DataFrame) -> DataFrame:
 def remaining_pairs(index: DataFrame, components: DataFrame, threshold: Fraction) -> DataFrame:
     """Every pair (`node`, `other`) from different `components` that may reach the threshold.
 
-    A lookup costs what it would yield: the members of the list outside the set's own component.
-    Lists are joined by component before they are joined by member, so the pairs inside a component
-    are never formed.
+    The set from the smaller component looks for the other, so a large family looks nothing up. A
+    lookup costs the entries of its list that lie outside the set's own component. Lists are joined
+    by component before they are joined by member, so the pairs inside one are never formed.
     """
-    members = index.join(components, "node", "left")
+    members = index.join(_largest_first(components), "node", "left")
     members = materialize(members.withColumn("component", F.coalesce("component", "node")))
     parts = materialize(
         members.groupBy("signature", "component").agg(
             F.count_if(~F.col("deleted")).alias("n_whole"),
             F.count_if("deleted").alias("n_deleted"),
+            F.max("slack").alias("most_slack"),
             *_extremes(),
         )
     )
-    probes = _allocate(members.where("slack >= 0"), _outside_counts(parts), threshold)
-    foreign = parts.selectExpr("signature", "component as target", "smallest", "furthest")
-    reached = probes.join(foreign, "signature").where("component != target").where(_WITHIN_REACH)
+    reached = (
+        _allocate(members, _outside_counts(parts), threshold)
+        .join(parts.withColumnRenamed("component", "target"), "signature")
+        .where(f"target < component and most_slack >= least_slack and {_WITHIN_REACH}")
+    )
     others = members.selectExpr(
         "signature", "deleted", "component as target", "struct(node, size, reach, slack) as other"
     )
     return (
         reached.join(others, ["signature", "deleted", "target"])
-        .where("array(slack, node) > array(other.slack, other.node)")
-        .where("reach >= other.size and other.reach >= size")
+        .where("other.slack >= least_slack and reach >= other.size and other.reach >= size")
         .selectExpr("node", "other.node as other")
         .distinct()
     )
 
 
+@stored_step
+def _largest_first(components: DataFrame) -> DataFrame:
+    """Rename the components so that larger ones have lower names, all below any node's."""
+    numbered = number_rows(components.groupBy("component").count(), ["count", "component"], "index")
+    nodes = components.union(numbered.select("component", "component"))
+    return nodes.join(numbered, "component").selectExpr("node", "-1 - index as component")
+
+
 def _extremes() -> tuple[Column, Column]:
     return F.min("size").alias("smallest"), F.max("reach").alias("furthest")
 
@@ -110,12 +121,13 @@ def _shared_signatures(postings: DataFrame) -> DataFrame:
 
 @stored_step
 def _outside_counts(parts: DataFrame) -> DataFrame:
-    """For lists that span components: how many entries of each kind lie outside each component."""
+    """For each component of a list but its largest: how many entries of each kind lie outside."""
     sums = [F.sum(f"n_{kind}").alias(f"all_{kind}") for kind in ("whole", "deleted")]
-    lists = parts.groupBy("signature").agg(*sums, F.count("*").alias("n")).where("n > 1")
+    ends = (F.min("component").alias("head"), F.max("component").alias("tail"))
+    spanning = materialize(parts.groupBy("signature").agg(*sums, *ends).where("head != tail"))
     outside = [f"all_{kind} - n_{kind} as n_{kind}" for kind in ("whole", "deleted")]
-    spanning = parts.join(materialize(lists), "signature")
-    return spanning.selectExpr("signature", "component", *outside)
+    lesser = parts.join(spanning, "signature").where("component != head")
+    return lesser.selectExpr("signature", "component", *outside)
 
 
 @stored_step
@@ -124,7 +136,10 @@ def _allocate(members: DataFrame, outside: DataFrame, threshold: Fraction) -> Da
 
     A segment's first unit seeks its subset among the whole subsets. Its second seeks the subset
     among the deletions and its own deletions among the whole subsets. Units that can be had for
-    nothing have no rows, so a set leaves out its dearest units, as many as it can spare.
+    nothing have no rows.
+
+    At a threshold of p / q, linked sets differ in at most the sum of their slacks over p + q. So a
+    unit is needed only for partners with at least `least_slack`; the cheaper units find all others.
     """
     own, sought = F.col("own_deleted"), F.col("deleted")
     kinds = F.when(own, F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
@@ -135,8 +150,8 @@ def _allocate(members: DataFrame, outside: DataFrame, threshold: Fraction) -> Da
         .withColumn("cost", F.when(sought, F.col("n_deleted")).otherwise(F.col("n_whole")))
         .where("cost > 0 or n_whole > 0")
     )
-    prober = ("node", "component", "size", "reach", "slack")
-    unit = (*prober, "band", "segment", (own | sought).alias("is_second"))
+    prober = ("node", "component", "size", "reach")
+    unit = (*prober, "slack", "band", "segment", (own | sought).alias("is_second"))
     seek = F.collect_list(F.struct("signature", "deleted")).alias("seek")
     units = lookups.repartition("node").groupBy(*unit).agg(F.sum("cost").alias("cost"), seek)
 
@@ -144,27 +159,22 @@ def _allocate(members: DataFrame, outside: DataFrame, threshold: Fraction) -> Da
     of_set = Window.partitionBy("node", "band")
     of_segment = Window.partitionBy("node", "band", "segment").orderBy("is_second")
     dearest_first = of_set.orderBy(F.desc("price"), F.desc("is_second"), "segment")
-    ranked = units.withColumn("price", F.max("cost").over(of_segment))
-    ranked = ranked.withColumn("rank", F.row_number().over(dearest_first))
-    spare = 2 * F.col("band") - _units_needed(threshold)
-    return ranked.where(F.col("rank") > spare).select(*prober, F.inline("seek"))
-
-
-def _units_needed(threshold: Fraction) -> Column:
-    """At a threshold of p / q, linked sets differ in at most the sum of their slacks over p + q."""
-    return F.call_function("div", 2 * F.col("slack"), F.lit(sum(threshold.as_integer_ratio()))) + 1
-
-
-def _bands(size: int, threshold: Fraction) -> set[int]:
-    """The band of a set and that of its largest possible partner, named by their segment counts."""
+    p, q = threshold.as_integer_ratio()
+    cheaper = 2 * F.col("band").cast("long") - F.row_number().over(dearest_first)
+    return (
+        units.withColumn("price", F.max("cost").over(of_segment))
+        .withColumn("least_slack", (p + q) * cheaper - F.col("slack"))
+        .where(F.col("least_slack") <= (q - p) * F.col("reach"))
+        .select(*prober, "least_slack", F.inline("seek"))
+    )
 
-    def band(n: int) -> int:
-        top = 1
-        while top < n:
-            top = ceil(top * max(BAND_RATIO, 1 / threshold))
-        return floor(2 * top * (1 - threshold) / (1 + threshold)) + 1
 
-    return {band(size), band(floor(size / threshold))}
+def _band(size: int, threshold: Fraction) -> int:
+    """A size's band, named by its number of segments. Partners are at most one band apart."""
+    top = 1
+    while top < size:
+        top = ceil(top * max(BAND_RATIO, 1 / threshold))
+    return floor(2 * top * (1 - threshold) / (1 + threshold)) + 1
 
 
 def _post(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
@@ -172,25 +182,30 @@ def _post(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[pa
         for part in slices(row_sizes(batch["shared"]), TOKENS_PER_BATCH):
             nodes, sizes = (batch[name][part].to_pylist() for name in ("node", "size"))
             postings = [
-                _postings(node, tokens.values.to_numpy(), size, band, threshold)
+                columns
                 for node, size, tokens in zip(nodes, sizes, batch["shared"][part])
-                for band in _bands(size, threshold)
+                for columns in _postings(node, size, tokens.values.to_numpy(), threshold)
             ]
             yield pa.record_batch([np.concatenate(column) for column in zip(*postings)], _POSTING)
 
 
-def _postings(node: int, tokens: np.ndarray, size: int, band: int, threshold: Fraction) -> tuple:
-    """A subset's signature is a sum of token hashes, so a deletion is one subtraction."""
-    hashes = scramble(tokens.view(np.uint64) + np.uint64(1))
-    segments = (scramble(hashes) % np.uint64(band)).astype(np.int32)
-    subsets = scramble(~(np.arange(band, dtype=np.uint64) + np.uint64(band << 32)))
-    np.add.at(subsets, segments, hashes)
-    n, (p, q) = band + len(tokens), threshold.as_integer_ratio()
+def _postings(node: int, size: int, tokens: np.ndarray, threshold: Fraction) -> Iterator[tuple]:
+    """A set's entries in its own band, and in that of the largest set that it reaches.
+
+    A subset's signature is a sum of token hashes, so a deletion is one subtraction.
+    """
+    p, q = threshold.as_integer_ratio()
     slack = (p + q) * len(tokens) - 2 * p * size
-    return (
-        np.concatenate([subsets, subsets[segments] - hashes]).view(np.int64),
-        np.concatenate([np.arange(band, dtype=np.int32), segments]),
-        np.arange(n) >= band,
-        np.full(n, band, np.int32),
-        *(np.full(n, value) for value in (node, size, size + slack // p, slack)),
-    )
+    reach, hashes = size + slack // p, scramble(tokens.view(np.uint64) + np.uint64(1))
+    for band in {_band(size, threshold), _band(max(size, reach), threshold)}:
+        segments = (scramble(hashes) % np.uint64(band)).astype(np.int32)
+        subsets = scramble(~(np.arange(band, dtype=np.uint64) + np.uint64(band << 32)))
+        np.add.at(subsets, segments, hashes)
+        n = band + len(tokens)
+        yield (
+            np.concatenate([subsets, subsets[segments] - hashes]).view(np.int64),
+            np.concatenate([np.arange(band, dtype=np.int32), segments]),
+            np.arange(n) >= band,
+            np.full(n, band, np.int32),
+            *(np.full(n, value) for value in (node, size, reach, slack)),
+        )
