@@ -55,4 +55,4 @@ def take_rows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         locator().alias("locator"), F.struct("*").alias("row"), others.cast("string").alias("rest")
     )
     one_each = rows.groupBy("locator").agg(F.min_by("row", "rest").alias("row"))
-    return one_each.join(wanted.select("locator"), "locator").select("row.*")
+    return one_each.join(wanted.select("locator").hint("merge"), "locator").select("row.*")

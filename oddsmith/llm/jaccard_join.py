@@ -158,7 +158,7 @@ def _sets(texts: DataFrame, threshold: Fraction, width: int) -> DataFrame:
 
 @stored_step
 def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    return texts.select("node", "text").join(nodes, "node", "left_semi")
+    return texts.select("node", "text").join(nodes.hint("shuffle_hash"), "node", "left_semi")
 
 
 @stored_step
