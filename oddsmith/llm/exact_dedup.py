@@ -174,8 +174,9 @@ def _claims(rows: DataFrame, index: HistoryIndex) -> DataFrame:
 @stored_step
 def _contents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The bytes that equality is decided by, for each locator in the one column of `wanted`."""
-    texts = docs.select(locator().alias("locator"), "text")
-    texts = texts.join(materialize(wanted.toDF("locator").distinct()), "locator", "left_semi")
+    # The locators grow with the corpus, so they are never broadcast; hashing spares sorting texts.
+    locators = materialize(wanted.toDF("locator").distinct()).hint("shuffle_hash")
+    texts = docs.select(locator().alias("locator"), "text").join(locators, "locator", "left_semi")
     return texts.dropDuplicates(["locator"]).select("locator", _content().alias("content"))
 
 
