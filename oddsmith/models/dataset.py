@@ -91,6 +91,11 @@ class Learner:
         """Fit one model."""
         raise NotImplementedError
 
+    @property
+    def kind(self) -> tuple:
+        """Equal for learners that can be fitted together."""
+        return type(self), getattr(self, "solver", None)
+
     @classmethod
     def fit_together(cls, data: Dataset, fits: Mapping[Fit, Encoder]) -> list[Model]:
         """Fit several models of this kind. Unless they can share passes, their jobs overlap."""
@@ -108,12 +113,12 @@ def fit_models(data: Dataset, fits: Sequence[Fit]) -> list[Model]:
     everything = Features.union([fit.features for fit in distinct])
     learned = dict(zip(selections, fit_encoders(data.rows, everything, list(selections.values()))))
 
-    def fit_kind(kind: type[Learner]) -> dict[Fit, Model]:
-        alike = [fit for fit in distinct if type(fit.learner) is kind]
+    def fit_kind(kind: tuple) -> dict[Fit, Model]:
+        alike = [fit for fit in distinct if fit.learner.kind == kind]
         encoders = {fit: learned[fit.selection].only(fit.features) for fit in alike}
-        return dict(zip(alike, kind.fit_together(data, encoders)))
+        return dict(zip(alike, alike[0].learner.fit_together(data, encoders)))
 
-    kinds = dict.fromkeys(type(fit.learner) for fit in distinct)
+    kinds = dict.fromkeys(fit.learner.kind for fit in distinct)
     groups = concurrently(data.spark, fit_kind, kinds)
     models = {fit: model for group in groups for fit, model in group.items()}
     return [models[fit] for fit in fits]

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,10 @@ from oddsmith.models.encoding import VECTOR, Encoder
 from oddsmith.operators.folding import as_matrix
 from oddsmith.runtime import small_frame
 
-# Up to this width a fit exchanges square matrices; a wider one uses MLlib's sparse L-BFGS.
-MAX_DENSE_FEATURES = 1024
+# The exact solvers exchange square matrices, which take 128 MB at this width.
+MAX_DENSE_FEATURES = 4096
+
+Solver = Literal["exact", "l-bfgs"]
 
 
 @dataclass(frozen=True)
@@ -78,11 +81,8 @@ class Design:
         self.layout = Encoder.union(list(fits.values()))
         self.width = len(self.layout.names) + 1
         self._selections = {fit.selection: fit for fit in fits}
-
-    @property
-    def is_dense(self) -> bool:
-        """Whether square matrices of this width are small enough to exchange."""
-        return self.width <= MAX_DENSE_FEATURES
+        if self.width > MAX_DENSE_FEATURES:
+            raise ValueError(f'{self.width} terms are too many to solve exactly; use "l-bfgs"')
 
     def columns_of(self, encoder: Encoder) -> list[int]:
         """The matrix columns of one fit, intercept first."""

@@ -5,10 +5,10 @@ does not mind, and reaches the exact minimum in about ten passes. Each pass sums
 curvature for every model at once, so a cross-validated search takes as many passes as one fit.
 """
 
-import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 
 from oddsmith.models.dataset import Dataset, Fit, Learner, Model, Untrained
 from oddsmith.models.encoding import Encoder
-from oddsmith.models.linear import Design, LinearModel, design_matrix, sparse_rows, sparse_solution
+from oddsmith.models.linear import (
+    Design,
+    LinearModel,
+    Solver,
+    design_matrix,
+    sparse_rows,
+    sparse_solution,
+)
 from oddsmith.operators.folding import add_sums, fold_batches
 from oddsmith.runtime import cached, spread
 
@@ -25,35 +32,38 @@ MAX_PASSES = 100
 # A descent ends when a step promises less than this share of the objective.
 TOLERANCE = 1e-11
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Logistic(Learner):
-    """Minimises `c` times the summed logistic loss plus half the summed squared weights."""
+    """Minimises `c` times the summed logistic loss plus half the summed squared weights.
+
+    The `solver` "l-bfgs" is MLlib's, which takes any number of sparse features but many more
+    passes.
+    """
 
     c: float = 1.0
     penalize_intercept: bool = False
+    solver: Solver = "exact"
 
     @classmethod
     def fit_together(cls, data: Dataset, fits: Mapping[Fit, Encoder]) -> list[Model]:
         """Take Newton steps for all unfinished fits in each pass."""
-        design = Design(fits)
-        if not design.is_dense:
+        if any(fit.learner.solver == "l-bfgs" for fit in fits):
             return super().fit_together(data, fits)
+        design = Design(fits)
         descents = [_Descent(fit, encoder, design) for fit, encoder in fits.items()]
         with cached(spread(design.rows(data))) as rows:
-            for _ in range(MAX_PASSES):
+            for passes in count():
                 if not (active := [descent for descent in descents if not descent.finished]):
                     break
+                if passes == MAX_PASSES:
+                    raise ArithmeticError(f"A logistic fit has not converged in {passes} passes")
                 points = [(d.selection, d.columns, d.weights) for d in active]
                 summarize = partial(_sums, width=design.width, points=points)
                 if (sums := fold_batches(rows, summarize, add_sums)) is None:
                     break
                 for descent, own in zip(active, sums):
                     descent.advance(*own)
-            else:
-                log.warning("Logistic regression stopped after %d passes", MAX_PASSES)
         return [descent.model() for descent in descents]
 
     def fit(self, data: Dataset, fit: Fit, encoder: Encoder) -> Model:

@@ -2,25 +2,26 @@
 
 Rows are grouped by the remainder of their integer key. In each epoch every group runs the classic
 rule over its own rows, in key order, from the same weights; the results are then averaged. A single
-group gives the classic perceptron.
+group gives the classic perceptron. A task steps all of its groups together, one row of each at a
+time.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import count, groupby
-from operator import itemgetter, mul
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsmith.functions.values import finite_or_zero
 from oddsmith.operators.folding import as_matrix, fold_partitions
 from oddsmith.runtime import cached, small_frame
 
-ROWS_PER_GROUP = 250_000
+ROWS_PER_GROUP = 500
+GROUPS_PER_TASK = 512
 MIN_GROUPS = 13
 START_DEVIATION = 0.01
 
@@ -43,11 +44,17 @@ def fit_perceptron(
     """
     groups = groups or _prime_from(max(MIN_GROUPS, math.ceil(df.count() / ROWS_PER_GROUP)))
     inputs = [F.lit(1.0), *(finite_or_zero(name).cast("double") for name in cols)]
+    tasks, group = max(2, math.ceil(groups / GROUPS_PER_TASK)), F.col("group")
     examples = (
-        df.withColumn("_group", F.pmod(key, F.lit(groups)))
-        .repartition("_group")
-        .sortWithinPartitions("_group", key)
-        .select("_group", target, *(x.alias(f"x{i}") for i, x in enumerate(inputs)))
+        df.select(
+            F.row_number().over(Window.partitionBy(F.pmod(key, groups)).orderBy(key)).alias("turn"),
+            F.pmod(key, groups).alias("group"),
+            F.col(target).alias("actual"),
+            *(x.alias(f"x{i}") for i, x in enumerate(inputs)),
+        )
+        .repartitionById(tasks, (group % tasks).cast("int"))
+        .sortWithinPartitions("turn")
+        .withColumn("group", F.floor(group / tasks))
     )
     weights = np.random.default_rng(seed).normal(0, START_DEVIATION, len(inputs)).tolist()
     history = [(0, groups, 0, weights)]
@@ -68,15 +75,13 @@ def _prime_from(n: int) -> int:
 
 def _run_epoch(batches: Iterator[pa.RecordBatch], start: list, eta: float) -> np.ndarray | None:
     """The number of a partition's groups, their updates and the sum of their final weights."""
-    rows = (row for batch in batches for row in as_matrix(batch, batch.schema.names).tolist())
-    results = []
-    for _, examples in groupby(rows, key=itemgetter(0)):
-        weights, updates = start, 0
-        for _, actual, *inputs in examples:
-            predicted = 1 if sum(map(mul, weights, inputs)) >= 0 else -1
-            if predicted != actual:
-                step = eta * (actual - predicted)
-                weights = [weight + step * x for weight, x in zip(weights, inputs)]
-                updates += 1
-        results.append([1, updates, *weights])
-    return np.sum(results, axis=0) if results else None
+    weights, updates = np.tile(start, (GROUPS_PER_TASK, 1)), 0
+    present = np.zeros(GROUPS_PER_TASK, bool)
+    for batch in batches:
+        rows = as_matrix(batch, batch.schema.names)
+        for turn in np.split(rows, np.flatnonzero(np.diff(rows[:, 0])) + 1):
+            groups, actual, inputs = turn[:, 1].astype(np.intp), turn[:, 2], turn[:, 3:]
+            miss = actual - np.where((weights[groups] * inputs).sum(axis=1) >= 0, 1, -1)
+            weights[groups] += eta * miss[:, None] * inputs
+            present[groups], updates = True, updates + np.count_nonzero(miss)
+    return np.r_[present.sum(), updates, weights[present].sum(axis=0)] if present.any() else None
