@@ -1,127 +1,148 @@
-"""Gradient-boosted trees, grown by MLlib."""
+"""Boosting by Newton steps, with regression trees grown by MLlib.
+
+A model starts at the best constant. Each round fits a tree to -g / h with the weights h, where g
+and h are the slope and curvature of the loss at the scores so far, and adds `eta` times that tree.
+MLlib's own boosting is not used: it gives the first tree full weight whatever the learning rate,
+knows no curvature, and stops at the first round that does not improve.
+"""
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import ClassVar
 
-from pyspark.ml.classification import GBTClassifier
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddsmith.models.dataset import SCORE, Dataset, Fit, Learner, Model, Untrained
+from oddsmith.functions.decisions import LINKS
+from oddsmith.models.dataset import SCORE
 from oddsmith.models.encoding import VECTOR, Encoder
-from oddsmith.models.trees import (
-    Member,
-    TreeLearner,
-    TreeModel,
-    add_member,
-    member_seed,
-    single_tree,
-    tree_rows,
-)
+from oddsmith.models.ensembles import OUTPUT, Grower, weighted_sum, with_output
+from oddsmith.models.trees import Errors, TreeLearner, TreeModel, member_seed, single_tree
 from oddsmith.runtime import checkpointed
 
-ROUNDS_PER_CHECKPOINT = 5
+ROUNDS_PER_CHECKPOINT = 10
+# Keeps the steps finite for rows that are predicted with certainty.
+MIN_CURVATURE = 1e-6
+# Keeps a leaf of exactly the least weight from being refused by a rounding error.
+WEIGHT_TOLERANCE = 1e-9
 
 
 @dataclass(frozen=True)
-class BoostedClassifier(TreeLearner):
-    """Boosted trees with logistic loss. The first tree is the starting estimate, at full weight.
+class Boosting(TreeLearner):
+    """The settings and the rounds that all losses share.
 
-    `min_child_weight` is the least summed curvature p(1 - p) of the loss in a leaf. MLlib counts
-    rows, so it is converted at the label's overall rate.
+    `min_child_weight` is the least summed curvature in a leaf. Each tree sees `row_share` of the
+    rows and tries `feature_share` of the features per split. With `patience`, boosting ends after
+    that many rounds without a lower error on the `val` split, and the model ends at its best round.
     """
 
     rounds: int = 100
     eta: float = 0.1
     max_depth: int = 6
     min_child_weight: float = 1
-    max_bins: int = 32
+    row_share: float = 1.0
+    feature_share: float = 1.0
+    patience: int | None = None
+    max_bins: int = 64
     seed: int = 1
 
-    def grow(self, rows: DataFrame) -> list[Member]:
-        """Grow the trees one after another."""
-        curvature = rows.agg(F.avg("label") * (1 - F.avg("label"))).first()[0]
-        estimator = GBTClassifier(
-            maxIter=self.rounds,
-            stepSize=self.eta,
-            maxDepth=self.max_depth,
-            minInstancesPerNode=max(1, math.ceil(self.min_child_weight / (curvature or 1))),
-            maxBins=self.max_bins,
-            checkpointInterval=ROUNDS_PER_CHECKPOINT,
-            seed=self.seed,
-        )
-        return [estimator.fit(rows)]
+    watched_splits: ClassVar[tuple[str, ...]] = ("val",)
+    link: ClassVar[str]
+
+    def best_constant(self, mean: float) -> float:
+        """The score that fits labels with this mean best."""
+        raise NotImplementedError
+
+    def curvature(self, prediction: Column) -> Column:
+        """The second derivative of the loss."""
+        raise NotImplementedError
+
+    def error(self, label: Column, score: Column) -> Column:
+        """The aggregate that judges a model. Rows with a null label do not count."""
+        raise NotImplementedError
+
+    def grow(self, rows: DataFrame, encoder: Encoder) -> TreeModel:
+        """Boost until the rounds or the patience run out.
+
+        The scores stay cached between rounds, and the pass that updates them also measures them.
+        """
+        label, score, is_train = F.col("label"), F.col(SCORE), F.col("is_train")
+        prediction = LINKS[self.link](score)
+        curvature = self.curvature(prediction)
+        steps = ((label - prediction) / curvature).alias("label"), curvature.alias("weight")
+        total_weight = F.sum(F.when(is_train, curvature))
+        errors = [self.error(F.when(side, label), score) for side in (is_train, ~is_train)]
+
+        offset = self.best_constant(rows.where(is_train).agg(F.avg(label)).first()[0])
+        rows = rows.withColumn(SCORE, F.lit(offset))
+        (weight,), trees, curve, best = rows.agg(total_weight).first(), [], [], 0
+        grower, updated = self._grower(), score + self.eta * F.col(OUTPUT)
+        try:
+            for number in range(1, self.rounds + 1):
+                targets = rows.where(is_train).select(VECTOR, *steps)
+                trees += grower.grow(targets, **self._settings(number, weight))
+                earlier = rows
+                rows = with_output(rows, trees[-1]).withColumn(SCORE, updated).drop(OUTPUT)
+                rows = (rows if number % ROUNDS_PER_CHECKPOINT else checkpointed(rows)).persist()
+                weight, train, val = rows.agg(total_weight, *errors).first()
+                earlier.unpersist()
+                curve.append(Errors(train, val))
+                if not (best and self.patience) or val is None or val < curve[best - 1].val:
+                    best = number
+                elif number - best >= self.patience:
+                    break
+        finally:
+            rows.unpersist()
+        return TreeModel(encoder, weighted_sum(trees[:best], self.eta), offset, self.link, curve)
+
+    def _grower(self) -> Grower:
+        estimator = single_tree(self.max_depth, 1, self.max_bins).setWeightCol("weight")
+        estimator.setFeatureSubsetStrategy(str(float(self.feature_share)))
+        return Grower(estimator.setSubsamplingRate(self.row_share))
+
+    def _settings(self, number: int, total_weight: float) -> dict[str, float]:
+        """MLlib takes the least weight of a leaf as a share, and one of a half allows no split."""
+        share = self.min_child_weight * (1 - WEIGHT_TOLERANCE) / total_weight
+        return {
+            "maxDepth": self.max_depth if share < 0.5 else 0,
+            "minWeightFractionPerNode": share if share < 0.5 else 0.0,
+            "seed": member_seed(self.seed, number),
+        }
 
 
 @dataclass(frozen=True)
-class BoostingStep:
-    """The model after a boosting round, with its errors."""
+class BoostedClassifier(Boosting):
+    """Boosted trees with logistic loss, starting from the log-odds. A row weighs p(1 - p)."""
 
-    number: int
-    model: TreeModel
-    train_rmse: float
-    val_rmse: float | None
+    link: ClassVar[str] = "sigmoid"
 
+    def best_constant(self, mean: float) -> float:
+        """The log-odds, which are kept finite if a class is absent."""
+        return math.log(max(mean, MIN_CURVATURE) / max(1 - mean, MIN_CURVATURE))
 
-@dataclass(frozen=True)
-class BoostedRegressor(Learner):
-    """Boosted trees with squared loss, starting from the mean.
+    def curvature(self, prediction: Column) -> Column:
+        """The variance of the label under the prediction."""
+        return F.greatest(prediction * (1 - prediction), F.lit(MIN_CURVATURE))
 
-    Each tree sees `row_share` of the rows and tries `feature_share` of the features per split. With
-    `patience`, boosting ends after that many rounds without a lower error on the `val` split, and
-    the model ends at its best round.
+    def error(self, label: Column, score: Column) -> Column:
+        """The mean logistic loss."""
+        return F.avg(F.greatest(score, F.lit(0.0)) - score * label + F.log1p(F.exp(-F.abs(score))))
 
-    The rounds are driven from here because MLlib's own regressor gives its first tree full weight,
-    which defeats a small learning rate, and stops at the first round that does not improve.
-    """
 
-    rounds: int = 100
-    eta: float = 0.1
-    max_depth: int = 6
-    min_leaf: int = 1
-    row_share: float = 1.0
-    feature_share: float = 1.0
-    patience: int | None = None
-    max_bins: int = 64
-    seed: int = 1
+@dataclass(frozen=True)
+class BoostedRegressor(Boosting):
+    """Boosted trees with squared loss, starting from the mean. Every row weighs 1."""
 
-    def fit(self, data: Dataset, fit: Fit, encoder: Encoder) -> Model:
-        """Boost until the rounds or the patience run out."""
-        best = None
-        for step in self.steps(data, fit, encoder):
-            watching = best and self.patience and step.val_rmse is not None
-            if not watching or step.val_rmse < best.val_rmse:
-                best = step
-            elif step.number - best.number >= self.patience:
-                break
-        return best.model if best else Untrained(encoder)
-
-    def steps(self, data: Dataset, fit: Fit, encoder: Encoder) -> Iterator[BoostingStep]:
-        """Fit one tree to the residuals per round, for as long as the caller goes on asking."""
-        is_train = fit.learns_from()
-        watched = is_train | (F.col(fit.split_column) == "val")
-        if (rows := tree_rows(data, watched, encoder, is_train.alias("is_train"))) is None:
-            return
-        if (mean := rows.where("is_train").agg(F.avg("label")).first()[0]) is None:
-            return
-        estimator = single_tree(self.max_depth, self.min_leaf, self.max_bins)
-        estimator.setSubsamplingRate(self.row_share)
-        estimator.setFeatureSubsetStrategy(str(float(self.feature_share)))
+    link: ClassVar[str] = "identity"
+
+    def best_constant(self, mean: float) -> float:
+        """The mean."""
+        return mean
+
+    def curvature(self, prediction: Column) -> Column:
+        """The same everywhere."""
+        return F.lit(1.0)
 
-        rows, trees = rows.withColumn(SCORE, F.lit(mean)), ()
-        residual = (F.col("label") - F.col(SCORE)).alias("label")
-        for number in range(1, self.rounds + 1):
-            estimator.setSeed(member_seed(self.seed, number))
-            trees += (estimator.fit(rows.where("is_train").select(residual, VECTOR)),)
-            rows = add_member(rows, trees[-1], self.eta)
-            if number % ROUNDS_PER_CHECKPOINT == 0:
-                rows = checkpointed(rows)
-            model = TreeModel(encoder, trees, [self.eta] * number, mean)
-            yield BoostingStep(number, model, *_errors(rows))
-
-
-def _errors(rows: DataFrame) -> tuple[float, float | None]:
-    squared, is_train = (F.col("label") - F.col(SCORE)) ** 2, F.col("is_train")
-    errors = (F.sqrt(F.avg(F.when(side, squared))) for side in (is_train, ~is_train))
-    return rows.agg(*errors).first()
+    def error(self, label: Column, score: Column) -> Column:
+        """The root mean squared error."""
+        return F.sqrt(F.avg((label - score) ** 2))

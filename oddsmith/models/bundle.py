@@ -3,28 +3,24 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsmith.models.dataset import Dataset, Fit, Learner, Model, Untrained
 from oddsmith.models.encoding import Encoder
 from oddsmith.models.linear import LinearModel
 from oddsmith.models.trees import TreeModel
-from oddsmith.runtime import concurrently, small_frame
+from oddsmith.runtime import small_frame
 from oddsmith.sources import files
 
 ENCODER_FILE, MODEL_FILE, CARD_FILE = "encoder.json", "model.json", "card.json"
+TREES_FOLDER = "trees"
 CARD_SCHEMA = """
     model_type string, parameters map<string, string>, label string,
     rows map<string, bigint>, metrics map<string, map<string, double>>, best_round int,
     features array<string>, numeric_features array<string>, categorical_features array<string>,
     encoded_features array<string>, n_features int"""
 
-_MEMBER_TYPES = {
-    kind.__name__: kind for kind in (GBTClassificationModel, RandomForestRegressionModel)
-}
-
 
 def save_encoder(spark: SparkSession, encoder: Encoder, folder: str) -> None:
     """Write an encoder's columns and categories."""
@@ -56,11 +52,8 @@ def save_model(spark: SparkSession, model: Model, folder: str, record: Mapping =
     if isinstance(model, LinearModel):
         content |= {"intercept": model.intercept, "weights": model.weights, "link": model.link}
     elif isinstance(model, TreeModel):
-        paths = member_paths(folder, len(model.members))
-        writers = {path: member.write().overwrite() for path, member in zip(paths, model.members)}
-        concurrently(spark, lambda path: writers[path].save(path), paths)
-        types = [type(member).__name__ for member in model.members]
-        content |= {"members": types, "weights": model.weights, "offset": model.offset}
+        model.ensemble.write().overwrite().save(f"{folder}/{TREES_FOLDER}")
+        content |= {"offset": model.offset, "link": model.link}
     files.write_document(spark, f"{folder}/{MODEL_FILE}", content)
 
     features = model.encoder.features
@@ -74,11 +67,6 @@ def save_model(spark: SparkSession, model: Model, folder: str, record: Mapping =
     files.write_document(spark, f"{folder}/{CARD_FILE}", card)
 
 
-def member_paths(folder: str, count: int) -> list[str]:
-    """Where a tree model's members lie in its bundle, each in MLlib's own format."""
-    return [f"{folder}/trees/{index}" for index in range(count)]
-
-
 def has_model(spark: SparkSession, folder: str) -> bool:
     """Whether the folder holds a bundle."""
     return files.exists(spark, f"{folder}/{CARD_FILE}")
@@ -90,9 +78,7 @@ def load_model(spark: SparkSession, folder: str) -> Model:
     content = files.read_document(spark, f"{folder}/{MODEL_FILE}")
     kind = content.pop("kind")
     if kind == TreeModel.__name__:
-        paths = member_paths(folder, len(content["members"]))
-        types = {path: _MEMBER_TYPES[name] for path, name in zip(paths, content["members"])}
-        content["members"] = concurrently(spark, lambda path: types[path].load(path), paths)
+        content["ensemble"] = GBTRegressionModel.load(f"{folder}/{TREES_FOLDER}")
     kinds = {model_type.__name__: model_type for model_type in (LinearModel, TreeModel, Untrained)}
     return kinds[kind](encoder, **content)
 

@@ -1,24 +1,33 @@
 """Choosing between models, settings, features and ways of filling gaps."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import product
 from statistics import fmean, pstdev
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.functions.values import constant, finite
-from oddsmith.models.dataset import SCORE, Dataset, Fit, Learner, Model, fit_models
+from oddsmith.models.dataset import Dataset, Fit, Learner, Model, fit_models
 from oddsmith.models.encoding import Features
-from oddsmith.models.evaluation import MODEL, Metric, Outcome, evaluate, measure, predictions
-from oddsmith.models.inspection import staged_scores
+from oddsmith.models.evaluation import (
+    AUC,
+    MODEL,
+    Metric,
+    Outcome,
+    Scores,
+    evaluate,
+    measure,
+    predictions,
+)
+from oddsmith.models.stages import staged_scores
+from oddsmith.models.trees import UNLIMITED_DEPTH, Forest, TreeModel
 from oddsmith.operators.cleaning import column_means
 from oddsmith.operators.ordering import place, whole_summary
-from oddsmith.operators.reshaping import union_all
-from oddsmith.operators.roc import roc_auc
 from oddsmith.operators.splits import SPLIT, SPLITS, Sizing, fold_names, random_splits
-from oddsmith.runtime import checkpointed, concurrently, materialize, small_frame, spread
+from oddsmith.runtime import materialize, small_frame, spread
 
 Grid = Mapping[str, Sequence]
 
@@ -98,14 +107,20 @@ class Stage:
     winner: Outcome
 
 
-def sequential_search(data: Dataset, learner: Learner, axes: Grid, metric: Metric) -> list[Stage]:
-    """Tune one setting at a time by validation score. No combination is fitted twice."""
+def sequential_search(
+    data: Dataset, learner: Learner, axes: Grid, metric: Metric, judge: Callable = evaluate
+) -> list[Stage]:
+    """Tune one setting at a time by validation score. No combination is fitted twice.
+
+    `judge` fits and measures the candidates as `evaluate` does.
+    """
     known: dict[Fit, Outcome] = {}
     stages = []
     for setting, values in axes.items():
-        fits = [Fit(learner.with_settings(**{setting: value}), data.features) for value in values]
+        candidates = [learner.with_settings(**{setting: value}) for value in values]
+        fits = [Fit(one, data.features, judged_on=("train", "val")) for one in candidates]
         if new := [fit for fit in fits if fit not in known]:
-            known |= zip(new, evaluate(data, new, metric))
+            known |= zip(new, judge(data, new, metric))
         outcomes = [known[fit] for fit in fits]
         winner = outcomes[metric.best_of([outcome.score("val", metric) for outcome in outcomes])]
         stages.append(Stage(outcomes, winner))
@@ -113,6 +128,16 @@ def sequential_search(data: Dataset, learner: Learner, axes: Grid, metric: Metri
     return stages
 
 
+def by_own_curve(data: Dataset, fits: Sequence[Fit], metric: Metric) -> list[Outcome]:
+    """`evaluate` for boosted models whose own error is the metric: it takes no further pass."""
+
+    def scores(model: Model) -> Scores:
+        last = model.curve[model.n_trees - 1]._asdict() if isinstance(model, TreeModel) else {}
+        return {split: {metric.name: error} for split, error in last.items()}
+
+    return [Outcome(fit, model, scores(model)) for fit, model in zip(fits, fit_models(data, fits))]
+
+
 def seed_stability(
     data: Dataset, learner: Learner, seeds: Sequence[int], sizing: Sizing, metric: Metric
 ) -> DataFrame:
@@ -144,18 +169,25 @@ def feature_elimination(
     )
 
 
-def imputation_comparison(data: Dataset, learner: Learner, col: str, metric: Metric) -> DataFrame:
-    """Train and validation scores with a column's gaps filled by zero, and by its train mean."""
+def imputation_fits(
+    data: Dataset, learner: Learner, col: str
+) -> tuple[Dataset, dict[str, Fit], dict[str, float]]:
+    """The data with a column's gaps filled by 0 and by its train mean; the fits; the fills."""
     train = data.rows.where(F.col(SPLIT) == "train")
     fills = {"zero": 0.0, "mean": column_means(train, [col])[col]}
     filled = {f"{col}_{name}": F.coalesce(finite(col), F.lit(fill)) for name, fill in fills.items()}
     others = data.features.without(col)
     feature_sets = [Features.union([others, Features((column,))]) for column in filled]
     fits = [Fit(learner, features, judged_on=("train", "val")) for features in feature_sets]
-    outcomes = evaluate(replace(data, rows=data.rows.withColumns(filled)), fits, metric)
+    return replace(data, rows=data.rows.withColumns(filled)), dict(zip(fills, fits)), fills
+
+
+def imputation_comparison(data: Dataset, learner: Learner, col: str, metric: Metric) -> DataFrame:
+    """The train and validation scores of the `imputation_fits`."""
+    filled, fits, fills = imputation_fits(data, learner, col)
     rows = (
-        (name, fill, outcome.score("train", metric), outcome.score("val", metric))
-        for (name, fill), outcome in zip(fills.items(), outcomes)
+        (name, fills[name], outcome.score("train", metric), outcome.score("val", metric))
+        for name, outcome in zip(fits, evaluate(filled, list(fits.values()), metric))
     )
     scores = f"train_{metric.name} double, val_{metric.name} double"
     return small_frame(data.spark, rows, f"strategy string, fill_value double, {scores}")
@@ -198,60 +230,92 @@ def compare_models(
     return small_frame(data.spark, rows, schema).withColumns(marks).drop("_order")
 
 
-def tree_grid_scores(
-    data: Dataset,
-    largest: Learner,
-    min_leaves: Sequence[int],
-    depths: Sequence[int],
-    tree_counts: Sequence[int] = (1,),
-    splits: Sequence[str] = ("train", "val"),
-) -> DataFrame:
-    """The rows of the given splits scored for every `n_trees`, `max_depth` and `min_leaf`.
-
-    `largest` has the most trees and the greatest depth. It is fitted once per leaf size, and the
-    smaller models are read off those fits.
-    """
-    fits = [Fit(largest.with_settings(min_leaf=size), data.features) for size in min_leaves]
-    staged = _stages(data, splits, fit_models(data, fits), tree_counts, depths)
-    return union_all([df.withColumn("min_leaf", F.lit(n)) for df, n in zip(staged, min_leaves)])
-
-
-def boosting_curves(data: Dataset, models: Sequence[Model], rounds: int) -> DataFrame:
-    """The exact train and validation AUC of each boosted classifier after each round."""
-    staged = _stages(data, ("train", "val"), models, range(1, rounds + 1))
-    scored = union_all([df.withColumn(MODEL, F.lit(index)) for index, df in enumerate(staged)])
-    return auc_by_split(scored, data.label, [MODEL, "n_trees"])
+class Cell(NamedTuple):
+    """The settings of one forest or tree in a grid."""
 
+    n_trees: int
+    max_depth: int
+    min_leaf: int
 
-def _stages(
-    data: Dataset, splits: Sequence[str], models: Sequence[Model], *stages: Sequence[int]
-) -> list[DataFrame]:
-    rows, keep = data.rows.where(F.col(SPLIT).isin(*splits)), [data.key, SPLIT, data.label]
-    return concurrently(data.spark, lambda model: staged_scores(rows, model, keep, *stages), models)
+    def applied_to(self, learner: Learner) -> Learner:
+        """A `Tree` or `Forest` with these settings."""
+        size = {"trees": self.n_trees} if isinstance(learner, Forest) else {}
+        return learner.with_settings(max_depth=self.max_depth, min_leaf=self.min_leaf, **size)
 
 
-def auc_by_split(scored: DataFrame, label: str, by: Sequence[str]) -> DataFrame:
-    """`train_auc` and `val_auc` side by side for each group of scored rows."""
-    sides = (
-        F.max(F.when(F.col(SPLIT) == split, F.col("auc"))).alias(f"{split}_auc")
-        for split in ("train", "val")
-    )
-    return roc_auc(scored, label, SCORE, [*by, SPLIT]).groupBy(*by).agg(*sides)
+def grid_cells(*axes: Sequence[int]) -> list[Cell]:
+    """Every combination of tree counts, depths and leaf sizes, the last changing fastest."""
+    return [Cell(*settings) for settings in product(*axes)]
 
 
-def rank_tree_grid(scored: DataFrame, label: str, grid: Grid) -> tuple[DataFrame, DataFrame]:
-    """Every combination of `tree_grid_scores` by validation AUC, and the winner's validation rows.
-
-    Ties go to the smaller settings, in the order of the grid's axes.
+@dataclass(frozen=True)
+class TreeGrid:
+    """The `scores` of a grid's cells, and the fitted `models` that hold them, by leaf size."""
+
+    data: Dataset
+    learner: Learner
+    metric: Metric
+    models: dict[int, Model]
+    scores: dict[Cell, Scores]
+
+    def score(self, cell: Cell, split: str = "val") -> float | None:
+        """One figure; None where it is undefined."""
+        return self.scores[cell].get(split, {}).get(self.metric.name)
+
+    @property
+    def best(self) -> Cell:
+        """The first cell with the best validation score."""
+        cells = list(self.scores)
+        return cells[self.metric.best_of(list(map(self.score, cells)))]
+
+    def table(self) -> DataFrame:
+        """One row per cell: its settings, and its train and validation scores."""
+        rows = [(*cell, self.score(cell, "train"), self.score(cell)) for cell in self.scores]
+        scores = f"train_{self.metric.name} double, val_{self.metric.name} double"
+        schema = f"n_trees int, max_depth int, min_leaf int, {scores}"
+        return small_frame(self.data.spark, rows, schema)
+
+    def predictions(self, cell: Cell) -> DataFrame:
+        """A cell's scores for the validation rows."""
+        model = self.models[cell.min_leaf]
+        with _staged(self.data, ["val"], model, [cell[:2]], averaged=True) as scored:
+            return materialize(scored.drop(MODEL))
+
+
+def tree_grid(
+    data: Dataset,
+    learner: Learner,
+    cells: Sequence[Cell],
+    metric: Metric,
+    splits: Sequence[str] = ("val",),
+) -> TreeGrid:
+    """Measure a `Tree` or `Forest` with the settings of each cell.
+
+    Only the largest model for each leaf size is fitted. The smaller ones are read off it, and it is
+    reduced to their scores before the next is started on.
     """
-    combinations = small_frame(scored.sparkSession, product(*grid.values()), _setting_columns(grid))
-    marks = {
-        "gap": F.abs(F.col("train_auc") - F.col("val_auc")),
-        "place": place(F.desc_nulls_last("val_auc"), *grid),
-    }
-    aucs = combinations.join(auc_by_split(scored, label, list(grid)), list(grid), "left")
-    ranked = checkpointed(aucs.withColumns(marks))
-    winner, rows = ranked.where(F.col("place") == 1).first(), scored.where(F.col(SPLIT) == "val")
-    for name in grid:
-        rows = rows.where(F.col(name) == winner[name])
-    return ranked, rows
+    cells = list(dict.fromkeys(cells))
+    families = {cell.min_leaf: [c for c in cells if c.min_leaf == cell.min_leaf] for cell in cells}
+    largest = (Cell(*map(max, zip(*family))) for family in families.values())
+    fits = [Fit(cell.applied_to(learner), data.features) for cell in largest]
+    models = dict(zip(families, fit_models(data, fits)))
+    scores = dict.fromkeys(cells)
+    for min_leaf, family in families.items():
+        stages = [cell[:2] for cell in family]
+        with _staged(data, splits, models[min_leaf], stages, averaged=True) as scored:
+            measured = measure(scored, data.label, [metric])
+        scores |= {cell: measured[index] for index, cell in enumerate(family)}
+    return TreeGrid(data, learner, metric, models, scores)
+
+
+def auc_curves(data: Dataset, model: Model, rounds: int) -> dict[str, list[float | None]]:
+    """The exact `train` and `val` AUC of a boosted classifier after each of its rounds."""
+    splits, stages = ("train", "val"), [(n + 1, UNLIMITED_DEPTH) for n in range(rounds)]
+    with _staged(data, splits, model, stages, averaged=False) as scored:
+        measured = measure(scored, data.label, [AUC])
+    return {s: [measured[n].get(s, {}).get(AUC.name) for n in range(rounds)] for s in splits}
+
+
+def _staged(data: Dataset, splits: Sequence[str], model: Model, stages: list, averaged: bool):
+    rows = data.rows.where(F.col(SPLIT).isin(*splits))
+    return staged_scores(rows, model, [data.key, SPLIT, data.label], stages, averaged)

@@ -1,0 +1,97 @@
+"""The scores of the smaller models inside a tree model, so that one fit serves a whole grid.
+
+Trees grow from the top and one after another, so a model's first trees, cut off at some depth, are
+the model that those settings would have given. MLlib finds each row's leaf in every tree. What the
+leaf is worth under a depth limit is looked up: it is the value of its ancestor at that depth.
+"""
+
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from itertools import chain
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from oddsmith.functions.decisions import LINKS
+from oddsmith.models.dataset import SCORE, Model
+from oddsmith.models.evaluation import MODEL
+from oddsmith.models.inspection import tree_nodes
+from oddsmith.models.trees import TREES_AT_A_TIME, TreeModel
+from oddsmith.runtime import spread, stored_step
+
+
+@contextmanager
+def staged_scores(
+    df: DataFrame,
+    model: Model,
+    keep: Sequence[str],
+    stages: Sequence[tuple[int, int]],
+    averaged: bool,
+) -> Iterator[DataFrame]:
+    """The `SCORE` of each row for each stage (number of trees, depth), whose index is `MODEL`.
+
+    A forest's trees are `averaged`, and boosted trees are not. The result can be used within the
+    block; at its end the executors let go of the leaf values.
+    """
+    if not isinstance(model, TreeModel):
+        every_stage = F.explode(F.sequence(F.lit(0), F.lit(len(stages) - 1)))
+        yield model.transform(df).select(*keep, every_stage.alias(MODEL), SCORE)
+        return
+
+    depths = sorted({depth for _, depth in stages})
+    counts, limits = np.array([(n, depths.index(depth)) for n, depth in stages]).T
+    weights = 1 / counts if averaged else model.ensemble.treeWeights[0]
+    with _broadcast_in_parts(_leaf_values(df.sparkSession, model, depths), model.n_trees) as parts:
+
+        def weighted_sums(leaves: pa.Array) -> pa.Array:
+            by_tree = leaves.flatten().to_numpy().astype(np.intp).reshape(len(leaves), -1).T
+            running, sums = (np.zeros((len(leaves), len(axis))) for axis in (depths, counts))
+            for tree, values in enumerate(chain.from_iterable(part.value for part in parts)):
+                running += values.reshape(-1, len(depths))[by_tree[tree]]
+                sums[:, counts == tree + 1] = running[:, limits[counts == tree + 1]]
+            offsets = np.arange(len(leaves) + 1) * len(counts)
+            return pa.ListArray.from_arrays(offsets, (sums * weights).ravel())
+
+        finder = model.ensemble.copy().setPredictionCol("").setLeafCol("_leaves")
+        located = finder.transform(model.encoder.vectorize(spread(df)))
+        sums = F.arrow_udf(weighted_sums, "array<double>")(vector_to_array("_leaves"))
+        scored = located.select(*keep, F.posexplode_outer(sums).alias(MODEL, SCORE))
+        yield scored.withColumn(SCORE, LINKS[model.link](F.col(SCORE) + model.offset))
+
+
+@stored_step
+def _leaf_values(spark: SparkSession, model: TreeModel, depths: Sequence[int]) -> DataFrame:
+    nodes = tree_nodes(spark, model).select("tree", "node", "left", "right", "value")
+    schema = "tree int, values array<double>"
+    return nodes.groupBy("tree").applyInArrow(lambda tree: _cut_off(tree, depths), schema)
+
+
+def _cut_off(nodes: pa.Table, depths: Sequence[int]) -> pa.Table:
+    """One tree's leaves from left to right, each with its value under every depth limit."""
+    nodes = nodes.sort_by("node")
+    left, right = (nodes[side].fill_null(-1).to_numpy() for side in ("left", "right"))
+    depth, level = np.zeros(len(nodes), int), np.array([0])
+    while len(parents := level[left[level] >= 0]):
+        level = np.concatenate([left[parents], right[parents]])
+        depth[level] = depth[parents[0]] + 1
+    # Nodes are numbered in pre-order, so the last one within a limit is the ancestor.
+    within = np.where(depth[:, None] <= depths, np.arange(len(nodes))[:, None], 0)
+    values = nodes["value"].to_numpy()[np.maximum.accumulate(within)[left < 0]]
+    return pa.table({"tree": nodes["tree"][:1], "values": [values.ravel()]})
+
+
+@contextmanager
+def _broadcast_in_parts(values: DataFrame, n_trees: int) -> Iterator[list[Broadcast]]:
+    """The leaf values, a few trees at a time. They are smaller than the trees that MLlib sends."""
+    with ExitStack() as stack:
+        parts = []
+        for first in range(0, n_trees, TREES_AT_A_TIME):
+            some = values.where(F.col("tree").between(first, first + TREES_AT_A_TIME - 1)).toArrow()
+            arrays = [tree.values.to_numpy() for tree in some.sort_by("tree")["values"]]
+            parts.append(values.sparkSession.sparkContext.broadcast(arrays))
+            stack.callback(parts[-1].destroy)
+        yield parts

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from oddsmith.models.boosting import BoostedRegressor
 from oddsmith.models.bundle import Saved, has_model, load_card, save_model, training_record
 from oddsmith.models.dataset import SCORE, Dataset, Fit, Learner, Model, fit_models
-from oddsmith.models.evaluation import AUC, MODEL, Metric, measure, predictions
+from oddsmith.models.evaluation import AUC, MODEL, Metric, Outcome, measure, predictions
 from oddsmith.models.inspection import gain_importance, saved_nodes
 from oddsmith.models.selection import compare_models, named_predictions
 from oddsmith.models.trees import TreeModel
@@ -47,12 +47,19 @@ def train_pipeline(
 
     record = training_record(data, learner, measure(scored, data.label, metrics)[0])
     if isinstance(learner, BoostedRegressor) and isinstance(model, TreeModel):
-        record["best_round"] = len(model.members)
+        record["best_round"] = model.n_trees
     log.info("%s of %s: %s", record["model_type"], data.label, record["metrics"])
     save_model(data.spark, model, outputs.path(MODEL_FOLDER), record)
     return Trained(scored.drop(MODEL), record)
 
 
+def save_outcome(data: Dataset, outcome: Outcome, folder: str) -> str:
+    """Save a measured model with its card, and return the folder."""
+    record = training_record(data, outcome.fit.learner, outcome.scores)
+    save_model(data.spark, outcome.model, folder, record)
+    return folder
+
+
 def report_decisions(test: DataFrame, label: str, outputs: Outputs) -> None:
     """Report the confusion matrix and the per-class measures of a classifier's test predictions."""
     outputs.report("test_confusion_matrix", confusion_matrix(test, label, SCORE))
@@ -61,10 +68,11 @@ def report_decisions(test: DataFrame, label: str, outputs: Outputs) -> None:
 
 def compare_classifiers(
     data: Dataset, candidates: Mapping[str, Learner | str], outputs: Outputs
-) -> DataFrame:
+) -> tuple[DataFrame, dict[str, Model]]:
     """Compare by AUC; save the `best_model`, with its ROC curve and decisions on the test set.
 
     A candidate is a learner to fit on train, or the folder of a model that was fitted on it.
+    The comparison is returned with all the models by name.
     """
     models, scored = candidate_predictions(data, candidates)
     scored = outputs.table("predictions", scored)
@@ -78,7 +86,7 @@ def compare_classifiers(
         else:
             record = load_card(data.spark, winner)
         save_model(data.spark, models[best[MODEL]], outputs.path("best_model"), record)
-    return comparison
+    return comparison, models
 
 
 def candidate_predictions(
@@ -100,8 +108,9 @@ def saved_gain_importance(folder: str, outputs: Outputs) -> DataFrame:
 class StandardModel:
     """The model that a product's training job saves when it is given nothing but the tables.
 
-    Jobs that are given no model of their own use this one. It is trained on demand, and then reused
-    for as long as the Spark application runs and the named input tables stay as they are.
+    Reports on a model use this one if they are given none; scoring jobs never do. It is trained on
+    demand, and then reused for as long as the Spark application runs and the named input tables
+    stay as they are.
     """
 
     def __init__(self, inputs: Sequence[str]) -> None:

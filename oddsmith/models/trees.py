@@ -10,74 +10,55 @@ import math
 import random
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import ClassVar
+from typing import ClassVar, NamedTuple
 
-from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressor
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oddsmith.functions.decisions import LINKS
 from oddsmith.models.dataset import SCORE, Dataset, Fit, Learner, Model, Untrained
 from oddsmith.models.encoding import VECTOR, Encoder
-from oddsmith.runtime import MAX_CONCURRENT_JOBS, checkpointed, concurrently, shuffle_partitions
+from oddsmith.models.ensembles import OUTPUT, Grower, weighted_sum
+from oddsmith.runtime import MAX_CONCURRENT_JOBS, checkpointed, concurrently
 
 # The deepest tree that MLlib grows, which stands for no limit.
 UNLIMITED_DEPTH = 30
-ROWS_PER_PARTITION = 25_000
-MAX_MEMBER_TREES = 25
+# Every task sends statistics for every node, so partitions grow before they become very many.
+ROWS_PER_PARTITION, MANY_PARTITIONS, MAX_PARTITION_ROWS = 25_000, 256, 1_000_000
+TREES_AT_A_TIME = 25
 
-Member = RandomForestRegressionModel | GBTClassificationModel
+
+class Errors(NamedTuple):
+    """A model's error on the rows that it learns from, and on the `val` split if it has rows."""
+
+    train: float
+    val: float | None
 
 
 @dataclass(frozen=True, eq=False)
 class TreeModel:
-    """An offset plus the weighted sum of the outputs of MLlib tree ensembles."""
+    """An offset plus a weighted sum of regression trees, with one of `LINKS`.
+
+    A newly boosted model also has its `curve`: the errors after every round that was tried.
+    """
 
     encoder: Encoder
-    members: Sequence[Member]
-    weights: Sequence[float]
+    ensemble: GBTRegressionModel
     offset: float = 0.0
+    link: str = "identity"
+    curve: Sequence[Errors] = ()
+
+    @property
+    def n_trees(self) -> int:
+        """The number of trees."""
+        return self.ensemble.getNumTrees
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add `SCORE`."""
-        scored = self.encoder.vectorize(df).withColumn(SCORE, F.lit(self.offset))
-        for member, weight in zip(self.members, self.weights):
-            scored = add_member(scored, member, weight)
-        return scored.drop(VECTOR)
-
-
-def add_member(scored: DataFrame, member: Member, weight: float) -> DataFrame:
-    """Add a member's weighted output to the `SCORE` of vectorized rows."""
-    if isinstance(member, GBTClassificationModel):
-        member.setPredictionCol("").setRawPredictionCol("").setProbabilityCol("_output")
-        output = vector_to_array("_output")[1]
-    else:
-        member.setPredictionCol("_output")
-        output = F.col("_output")
-    total = F.col(SCORE) + weight * output
-    return member.transform(scored).withColumn(SCORE, total).drop("_output")
-
-
-def tree_rows(
-    data: Dataset,
-    where: Column,
-    encoder: Encoder,
-    *extra: Column,
-    per_partition: int = ROWS_PER_PARTITION,
-) -> DataFrame | None:
-    """The chosen rows as `label` and `VECTOR`, or None if there are none.
-
-    MLlib samples by partition and position, so rows are laid out by key to make fits repeatable.
-    Every task sends statistics for every node, so small tables get few partitions.
-    """
-    rows = data.rows.where(where)
-    if not (n := rows.count()):
-        return None
-    partitions = max(2, min(math.ceil(n / per_partition), shuffle_partitions(data.spark)))
-    in_order = rows.repartition(partitions, data.key).sortWithinPartitions(data.key)
-    label = F.col(data.label).cast("double").alias("label")
-    return checkpointed(encoder.vectorize(in_order).select(label, VECTOR, *extra))
+        summed = self.ensemble.transform(self.encoder.vectorize(df))
+        score = LINKS[self.link](self.offset + F.col(OUTPUT))
+        return summed.withColumn(SCORE, score).drop(VECTOR, OUTPUT)
 
 
 def member_seed(seed: int, index: int) -> int:
@@ -100,32 +81,45 @@ def single_tree(max_depth: int, min_leaf: int, max_bins: int) -> RandomForestReg
 
 @dataclass(frozen=True)
 class TreeLearner(Learner):
-    """A learner that hands its training rows to MLlib as they are."""
+    """A learner that hands its rows to MLlib."""
 
     rows_per_partition: ClassVar[int] = ROWS_PER_PARTITION
+    watched_splits: ClassVar[tuple[str, ...]] = ()
 
-    def grow(self, rows: DataFrame) -> list[Member]:
-        """Fit on `tree_rows`. The model is the members' mean, weighted by their number of trees."""
+    def grow(self, rows: DataFrame, encoder: Encoder) -> TreeModel:
+        """Fit on rows of `label`, `VECTOR` and `is_train`, which is false in the watched splits."""
         raise NotImplementedError
 
     @classmethod
     def fit_together(cls, data: Dataset, fits: Mapping[Fit, Encoder]) -> list[Model]:
         """Encode each different set of rows once, and grow all models side by side."""
         inputs = {(fit.selection, fit.features): fit for fit in fits}
-        encoded = {
-            key: tree_rows(data, fit.learns_from(), fits[fit], per_partition=cls.rows_per_partition)
-            for key, fit in inputs.items()
-        }
+        encoded = {key: cls._laid_out(data, fit, fits[fit]) for key, fit in inputs.items()}
 
         def fit_one(fit: Fit) -> Model:
-            if (rows := encoded[fit.selection, fit.features]) is None:
-                return Untrained(fits[fit])
-            members = fit.learner.grow(rows)
-            sizes = [member.getNumTrees for member in members]
-            return TreeModel(fits[fit], members, [size / sum(sizes) for size in sizes])
+            rows = encoded[fit.selection, fit.features]
+            return Untrained(fits[fit]) if rows is None else fit.learner.grow(rows, fits[fit])
 
         return concurrently(data.spark, fit_one, fits)
 
+    @classmethod
+    def _laid_out(cls, data: Dataset, fit: Fit, encoder: Encoder) -> DataFrame | None:
+        """The rows to grow from, or None if there are none to learn from.
+
+        MLlib samples by partition and position. So that a fit can be repeated in any session, both
+        follow from the keys and the number of rows alone.
+        """
+        is_train = fit.learns_from()
+        rows = data.rows.where(F.col(fit.split_column).isin(*fit.on, *cls.watched_splits))
+        n, n_train = rows.agg(F.count("*"), F.count_if(is_train)).first()
+        if not n_train:
+            return None
+        small_ones = min(math.ceil(n / cls.rows_per_partition), MANY_PARTITIONS)
+        partitions = max(2, small_ones, math.ceil(n / MAX_PARTITION_ROWS))
+        in_order = rows.repartition(partitions, data.key).sortWithinPartitions(data.key)
+        columns = F.col(data.label).cast("double").alias("label"), is_train.alias("is_train")
+        return checkpointed(encoder.vectorize(in_order).select(VECTOR, *columns))
+
 
 @dataclass(frozen=True)
 class Tree(TreeLearner):
@@ -136,10 +130,11 @@ class Tree(TreeLearner):
     max_bins: int = 128
     min_gain: float = 0.0
 
-    def grow(self, rows: DataFrame) -> list[Member]:
+    def grow(self, rows: DataFrame, encoder: Encoder) -> TreeModel:
         """Grow the tree level by level."""
         estimator = single_tree(self.max_depth, self.min_leaf, self.max_bins)
-        return [estimator.setMinInfoGain(self.min_gain).fit(rows)]
+        trees = Grower(estimator.setMinInfoGain(self.min_gain)).grow(rows)
+        return TreeModel(encoder, weighted_sum(trees, 1.0))
 
 
 @dataclass(frozen=True)
@@ -156,15 +151,15 @@ class Forest(TreeLearner):
     max_bins: int = 32
     seed: int = 1
 
-    # A forest has many more nodes, and its members already keep the cores busy.
+    # A forest has many more nodes, and its parts already keep the cores busy.
     rows_per_partition: ClassVar[int] = 4 * ROWS_PER_PARTITION
 
-    def grow(self, rows: DataFrame) -> list[Member]:
+    def grow(self, rows: DataFrame, encoder: Encoder) -> TreeModel:
         """Grow several small forests side by side: each task has to carry its forest's trees."""
-        size = min(MAX_MEMBER_TREES, math.ceil(self.trees / MAX_CONCURRENT_JOBS))
+        size = min(TREES_AT_A_TIME, math.ceil(self.trees / MAX_CONCURRENT_JOBS))
 
-        def grow_member(first: int) -> Member:
-            return RandomForestRegressor(
+        def grow_part(first: int) -> list:
+            estimator = RandomForestRegressor(
                 numTrees=min(size, self.trees - first),
                 maxDepth=self.max_depth,
                 minInstancesPerNode=self.min_leaf,
@@ -172,6 +167,8 @@ class Forest(TreeLearner):
                 maxBins=self.max_bins,
                 cacheNodeIds=True,
                 seed=member_seed(self.seed, first),
-            ).fit(rows)
+            )
+            return Grower(estimator).grow(rows)
 
-        return concurrently(rows.sparkSession, grow_member, range(0, self.trees, size))
+        parts = concurrently(rows.sparkSession, grow_part, range(0, self.trees, size))
+        return TreeModel(encoder, weighted_sum(sum(parts, []), 1 / self.trees))

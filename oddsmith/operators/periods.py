@@ -17,7 +17,7 @@ from oddsmith.functions.values import or_zero
 from oddsmith.operators.joins import lookup
 from oddsmith.operators.ordering import Running, running_totals
 from oddsmith.operators.reshaping import union_all
-from oddsmith.runtime import materialize
+from oddsmith.runtime import materialize, stored_step
 
 MAX_JOINED_PERIODS = 16
 
@@ -102,7 +102,7 @@ def period_totals(
     keyed = periods.withColumns(dict(zip(_PERIOD, [F.col(entity), micros(start), micros(end)])))
     events = events.withColumns({"_entity": F.col(entity), "_at": micros(ts)})
     spans = keyed.select(*_PERIOD).dropna().where(F.col("_start") < F.col("_end")).distinct()
-    spans = materialize(lookup(spans, spans.groupBy("_entity").count(), ["_entity"]))
+    spans = _with_count_per_entity(spans)
     few, many = F.col("count") <= max_joined, F.col("count") > max_joined
 
     totals = _joined_totals(spans.where(few).select(*_PERIOD), events, measures)
@@ -112,6 +112,11 @@ def period_totals(
     return lookup(keyed, totals, _PERIOD).withColumns(results).drop(*_PERIOD)
 
 
+@stored_step
+def _with_count_per_entity(spans: DataFrame) -> DataFrame:
+    return lookup(spans, spans.groupBy("_entity").count(), ["_entity"])
+
+
 def _joined_totals(
     periods: DataFrame, events: DataFrame, measures: Mapping[str, Measure]
 ) -> DataFrame:

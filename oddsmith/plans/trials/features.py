@@ -19,7 +19,7 @@ from oddsmith.operators.periods import (
 )
 from oddsmith.operators.reshaping import conform, union_all
 from oddsmith.plans.run_log.selections import distinct_runs
-from oddsmith.runtime import concurrently, materialize
+from oddsmith.runtime import concurrently, materialize, stored_step
 from oddsmith.sources.outputs import Outputs
 from oddsmith.sources.tables import read_table
 
@@ -207,6 +207,7 @@ def _read_adoption(spark: SparkSession, tables: str, trials: DataFrame) -> DataF
     return adoption_features(trials, *(read_table(spark, tables, name) for name in ADOPTION_INPUTS))
 
 
+@stored_step
 def read_trial_features(spark: SparkSession, tables: str) -> DataFrame:
     """Outcome, usage and adoption of each trial side by side."""
     trials, parts = _read_trials(spark, tables), (_read_usage, _read_adoption)

@@ -1,31 +1,34 @@
-"""Training the model of trial conversion."""
+"""Training, comparing and tuning models of trial conversion."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith.jobs import job, storing_job
-from oddsmith.models import training
+from oddsmith.models import training, tuning
 from oddsmith.models.boosting import BoostedClassifier
 from oddsmith.models.dataset import SCORE, Dataset, Learner
 from oddsmith.models.encoding import Features
 from oddsmith.models.evaluation import AUC
 from oddsmith.models.logistic import Logistic
-from oddsmith.models.trees import Forest
+from oddsmith.models.selection import grid_cells
+from oddsmith.models.trees import UNLIMITED_DEPTH, Forest
 from oddsmith.operators.splits import SPLIT, stratified_split
 from oddsmith.plans.trials.features import INPUTS, KEY, LABEL, NOT_FEATURES, read_trial_features
-from oddsmith.runtime import materialize
+from oddsmith.plans.searches import BOOSTING_AXES, BOOSTING_START
 from oddsmith.sources.outputs import Outputs
 
 SPLIT_SEED = 1
 FOREST = Forest(trees=50, max_depth=5, min_leaf=5)
-BOOSTED = BoostedClassifier(rounds=50, eta=0.1, max_depth=3, min_child_weight=1)
+BOOSTED = BoostedClassifier(rounds=200, eta=0.1, max_depth=10, min_child_weight=1)
 LOGISTIC = Logistic(penalize_intercept=True)
 STANDARD = training.StandardModel(INPUTS)
 
 
 def trial_dataset(rows: DataFrame) -> Dataset:
-    """The rows of the data set, split with equal conversion rates."""
-    split = stratified_split(materialize(rows), KEY, LABEL, SPLIT_SEED)
+    """The stored rows of the data set, split with equal conversion rates."""
+    split = stratified_split(rows, KEY, LABEL, SPLIT_SEED)
     return Dataset(split, KEY, LABEL, Features.of(rows, LABEL, NOT_FEATURES))
 
 
@@ -34,9 +37,9 @@ def trial_conversion_training(
     spark: SparkSession, tables: str, output: str | None = None, learner: Learner = FOREST
 ) -> DataFrame:
     """Assemble the trial data set, train and save the conversion forest, and score every trial."""
-    outputs = Outputs.at(spark, output)
-    data = trial_dataset(outputs.extract("trial_features", read_trial_features(spark, tables)))
-    scored = training.train_pipeline(data, learner, [AUC], outputs).predictions
+    outputs, rows = Outputs.at(spark, output), read_trial_features(spark, tables)
+    outputs.extract("trial_features", rows)
+    scored = training.train_pipeline(trial_dataset(rows), learner, [AUC], outputs).predictions
     if (output, learner) == (None, FOREST):
         STANDARD.remember(tables, outputs)
     training.report_decisions(scored.where(F.col(SPLIT) == "test"), LABEL, outputs)
@@ -60,4 +63,22 @@ def trial_conversion_model_comparison(
     forest = model or standard_model(spark, tables)
     data = trial_dataset(read_trial_features(spark, tables))
     candidates = {"logistic": LOGISTIC, "forest": forest, "boosted": boosted}
-    return training.compare_classifiers(data, candidates, Outputs.at(spark, output))
+    comparison, _ = training.compare_classifiers(data, candidates, Outputs.at(spark, output))
+    return comparison
+
+
+@job
+def trial_conversion_tuning(
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    strengths: Sequence[float] = (0.001, 0.01, 0.1, 0.5, 1, 5, 10),
+    tree_counts: Sequence[int] = (50, 100, 150, 200),
+    depths: Sequence[int] = (5, 10, 15, UNLIMITED_DEPTH),
+    min_leaves: Sequence[int] = (1, 3, 5, 10),
+    boosted: Learner = BOOSTING_START,
+) -> DataFrame:
+    """Tune logistic, forest and boosted conversion models; compare the winners, save the best."""
+    data, outputs = trial_dataset(read_trial_features(spark, tables)), Outputs.at(spark, output)
+    forests = grid_cells(tree_counts, depths, min_leaves)
+    return tuning.tune_classifiers(data, strengths, forests, boosted, BOOSTING_AXES, outputs)
