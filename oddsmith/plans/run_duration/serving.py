@@ -7,7 +7,6 @@ from oddsmith.models.bundle import load_model
 from oddsmith.models.scoring import STATUS, parse_requests, score_regressor
 from oddsmith.plans.requests.handling import publish, responses, service_requests
 from oddsmith.plans.run_duration.features import FEATURES
-from oddsmith.plans.run_duration.modelling import standard_model
 from oddsmith.sources.outputs import Outputs
 
 # What a request is taken to say when it leaves a feature out: a small report at noon on a Tuesday.
@@ -34,10 +33,10 @@ def parsed_requests(spark: SparkSession, tables: str) -> DataFrame:
 
 @storing_job
 def run_duration_scoring(
-    spark: SparkSession, tables: str, output: str | None = None, model: str | None = None
+    spark: SparkSession, tables: str, model: str, output: str | None = None
 ) -> DataFrame:
     """Predict each requested run's duration with the saved `model`, with scheduling advice."""
-    regressor = load_model(spark, model or standard_model(spark, tables))
+    regressor = load_model(spark, model)
     answered = responses(
         score_regressor(parsed_requests(spark, tables), regressor, DEFAULTS),
         STATUS,

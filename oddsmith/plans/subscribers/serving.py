@@ -8,17 +8,16 @@ from oddsmith.models.dataset import SCORE
 from oddsmith.models.scoring import STATUS, parse_requests, score_requests
 from oddsmith.operators.classification import DECISION_THRESHOLD
 from oddsmith.plans.requests.handling import publish, responses, service_requests
-from oddsmith.plans.subscribers.modelling import standard_model
 from oddsmith.sources.outputs import Outputs
 
 
 @storing_job
 def subscriber_offer_scoring(
-    spark: SparkSession, tables: str, output: str | None = None, model: str | None = None
+    spark: SparkSession, tables: str, model: str, output: str | None = None
 ) -> DataFrame:
     """Score subscriber requests with the saved `model`, and list who gets a retention offer."""
     outputs = Outputs.at(spark, output)
-    classifier = load_model(spark, model or standard_model(spark, tables))
+    classifier = load_model(spark, model)
     answered = responses(
         score_requests(parse_requests(service_requests(spark, tables, "subscriber")), classifier),
         STATUS,

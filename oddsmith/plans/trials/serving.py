@@ -7,16 +7,15 @@ from oddsmith.jobs import storing_job
 from oddsmith.models.bundle import load_model
 from oddsmith.models.scoring import STATUS, parse_requests, score_classifier
 from oddsmith.plans.requests.handling import publish, responses, service_requests
-from oddsmith.plans.trials.modelling import standard_model
 from oddsmith.sources.outputs import Outputs
 
 
 @storing_job
 def trial_conversion_scoring(
-    spark: SparkSession, tables: str, output: str | None = None, model: str | None = None
+    spark: SparkSession, tables: str, model: str, output: str | None = None
 ) -> DataFrame:
     """Score partial trial records with the saved `model`, and mark the ones that need outreach."""
-    classifier = load_model(spark, model or standard_model(spark, tables))
+    classifier = load_model(spark, model)
     requests = parse_requests(service_requests(spark, tables, "conversion"))
     answered = responses(
         score_classifier(requests, classifier, CONVERSION_RISK),

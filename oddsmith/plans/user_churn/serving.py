@@ -8,7 +8,6 @@ from oddsmith.models.bundle import load_model
 from oddsmith.models.scoring import STATUS, parse_requests, score_classifier
 from oddsmith.plans.requests.handling import publish, responses, service_requests
 from oddsmith.plans.user_churn.features import FEATURES
-from oddsmith.plans.user_churn.modelling import standard_model
 from oddsmith.sources.outputs import Outputs
 
 # What a request is taken to say when it leaves a feature out: an active user with one role.
@@ -32,10 +31,10 @@ def parsed_requests(spark: SparkSession, tables: str) -> DataFrame:
 
 @storing_job
 def user_churn_scoring(
-    spark: SparkSession, tables: str, output: str | None = None, model: str | None = None
+    spark: SparkSession, tables: str, model: str, output: str | None = None
 ) -> DataFrame:
     """Score user records with the saved churn `model`, and give a risk level and advice."""
-    classifier = load_model(spark, model or standard_model(spark, tables))
+    classifier = load_model(spark, model)
     answered = responses(
         score_classifier(parsed_requests(spark, tables), classifier, CHURN_RISK, DEFAULTS),
         STATUS,
