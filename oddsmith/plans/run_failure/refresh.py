@@ -32,7 +32,6 @@ def merge_runs(table: KeyedTable, log: DataFrame, action: str = "inserted") -> N
     A new run can change only its report's runs of the next 60 days, and needs only those of the 60
     days before. Just those are read and recounted; other months are not even opened.
     """
-    table.recover()
     reach = {
         "reach_from": plus_days(F.min("started_at"), -LOOKBACK_DAYS),
         "reach_to": plus_days(F.max("started_at"), LOOKBACK_DAYS),

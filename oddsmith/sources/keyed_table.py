@@ -1,69 +1,88 @@
-"""A partitioned Parquet table that takes upserts."""
+"""A Parquet table that takes upserts at the cost of the change, not of the table."""
 
+import json
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from oddsmith.operators.reshaping import union_all
 from oddsmith.runtime import cached, small_frame
 from oddsmith.sources import files
 
-_PENDING = b"pending"
+_COMMIT = "_commit.json"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, for a single writer.
+    """A table with one row per key, for a single writer and any number of readers.
 
-    A key must always fall in the same partition, and partitions must be few, such as months or
-    hash buckets. An upsert rewrites only the partitions that it touches. Their new content is
-    staged beside the table first, so a writer that stops midway loses nothing: the next one
-    publishes the staged rows again.
+    An upsert adds a numbered *layer*, and a reader takes each key from the newest layer that has
+    it. A new layer absorbs the latest ones that are no larger than itself, so there are only about
+    log n layers, and a row is rewritten about as often. No file is ever changed: a layer counts
+    once its commit file, which lists the current layers with their sizes, is complete.
+
+    With a `partition` column, in which a key must always have the same value, readers can skip
+    files by it.
     """
 
     spark: SparkSession
     path: str
     schema: str | StructType
     keys: Sequence[str]
-    partition: str
+    partition: str | None = None
 
     def read(self) -> DataFrame:
         """The stored rows; none before the first upsert."""
-        if not files.exists(self.spark, self.path):
-            return small_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        layers = list(map(self._layer, self._current_layers()))
+        return self._newest(layers or [small_frame(self.spark, [], self.schema)])
 
     def upsert(self, changes: DataFrame) -> None:
         """Store the changed rows in place of those with the same keys. Repeating it is harmless."""
-        self.recover()
+        layers, name = self._current_layers(), f"{int(max(self._folders(), default=0)) + 1:09d}"
         with cached(changes):
-            touched = [row[0] for row in changes.select(self.partition).distinct().collect()]
-            if not touched:
+            if not (size := changes.count()):
                 return
-            stored = self.read().where(F.col(self.partition).isin(touched))
-            merged = stored.join(changes, list(self.keys), "left_anti").unionByName(changes)
-            merged.write.mode("overwrite").parquet(self._staged_rows)
-        files.write_bytes(self.spark, self._staged_state, _PENDING)
-        self._publish()
-
-    def recover(self) -> None:
-        """Finish an upsert that was staged but perhaps not published in full."""
-        staged = files.exists(self.spark, self._staged_state)
-        if staged and files.read_bytes(self.spark, self._staged_state) == _PENDING:
-            self._publish()
-
-    def _publish(self) -> None:
-        rows = self.spark.read.schema(self.schema).parquet(self._staged_rows)
-        writer = rows.hint("rebalance", self.partition).write.partitionBy(self.partition)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        files.write_bytes(self.spark, self._staged_state, b"published")
+            absorbed = [changes]
+            while layers and layers[max(layers)].bit_length() <= size.bit_length():
+                absorbed.insert(0, self._layer(max(layers)))
+                size += layers.pop(max(layers))
+            rows = self._newest(absorbed).hint("rebalance", *self._partitions)
+            rows.write.partitionBy(*self._partitions).parquet(f"{self.path}/{name}")
+        layers[name] = self._layer(name).count() if len(absorbed) > 1 else size
+        files.write_document(self.spark, f"{self.path}/{name}/{_COMMIT}", layers)
 
-    @property
-    def _staged_rows(self) -> str:
-        return f"{self.path.rstrip('/')}.staged/rows"
+    def superseded(self) -> list[str]:
+        """The folders that new readers no longer need, and that the table's owner may expire."""
+        current = self._current_layers()
+        older = (name for name in self._folders() if name < max(current, default=""))
+        return [f"{self.path}/{name}" for name in older if name not in current]
 
     @property
-    def _staged_state(self) -> str:
-        return f"{self.path.rstrip('/')}.staged/state"
+    def _partitions(self) -> list[str]:
+        return [self.partition] if self.partition else []
+
+    def _folders(self) -> list[str]:
+        if not files.exists(self.spark, self.path):
+            return []
+        return [name for name in files.subfolders(self.spark, self.path) if name.isdigit()]
+
+    def _current_layers(self) -> dict[str, int]:
+        for name in reversed(self._folders()):
+            with suppress(FileNotFoundError, json.JSONDecodeError):
+                return files.read_document(self.spark, f"{self.path}/{name}/{_COMMIT}")
+        return {}
+
+    def _layer(self, name: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{name}")
+
+    def _newest(self, layers: Sequence[DataFrame]) -> DataFrame:
+        if len(layers) == 1:
+            return layers[0]
+        columns, keys = layers[0].columns, list(dict.fromkeys([*self.keys, *self._partitions]))
+        rows = union_all([layer.withColumn("_age", F.lit(-n)) for n, layer in enumerate(layers)])
+        values = F.min_by(F.struct(*[name for name in columns if name not in keys]), "_age")
+        return rows.groupBy(*keys).agg(values.alias("_row")).select(*keys, "_row.*").select(columns)

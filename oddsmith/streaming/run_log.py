@@ -2,10 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsmith.functions.times import month_start
 from oddsmith.functions.values import or_zero
 from oddsmith.jobs import storing_job
 from oddsmith.plans.run_log.selections import finished_runs, timed_runs
@@ -14,23 +13,15 @@ from oddsmith.sources.outputs import Outputs
 from oddsmith.sources.tables import stream_table
 from oddsmith.streaming.runner import run_stream
 
-PARTITION = "part"
-
 
 def _keep_current(
-    totals: DataFrame,
-    keys: Sequence[str],
-    partition: Column,
-    path: str,
-    checkpoint: str | None,
-    every: str | None,
+    totals: DataFrame, keys: Sequence[str], path: str, checkpoint: str | None, every: str | None
 ) -> DataFrame:
     """Upsert the totals that each batch changes into the table at `path`, and return the table."""
-    changes = totals.withColumn(PARTITION, partition)
-    table = KeyedTable(totals.sparkSession, path, changes.schema, keys, PARTITION)
+    table = KeyedTable(totals.sparkSession, path, totals.schema, keys)
     checkpoint = checkpoint or f"{path}.checkpoint"
-    run_stream(changes, lambda batch, _: table.upsert(batch), checkpoint, every)
-    return table.read().drop(PARTITION)
+    run_stream(totals, lambda batch, _: table.upsert(batch), checkpoint, every)
+    return table.read()
 
 
 @storing_job
@@ -52,7 +43,7 @@ def daily_failure_stream(
         .withColumn("failure_rate", F.col("n_failed") / F.col("n_runs"))
     )
     path = Outputs.at(spark, output).path("daily_failures")
-    return _keep_current(days, keys, month_start("run_date"), path, checkpoint, every)
+    return _keep_current(days, keys, path, checkpoint, every)
 
 
 @storing_job
@@ -63,12 +54,8 @@ def report_history_stream(
     checkpoint: str | None = None,
     every: str | None = None,
     files_per_batch: int | None = None,
-    buckets: int = 16,
 ) -> DataFrame:
-    """Keep each report's history features current, ready for its next scoring request.
-
-    Reports are stored in `buckets` partitions, a number that must stay the same for a table.
-    """
+    """Keep each report's history features current, ready for its next scoring request."""
     log = stream_table(spark, tables, "runs", files_per_batch)
     succeeded_at = F.when(F.col("run_status") == "success", F.col("started_at"))
     reports = (
@@ -83,6 +70,5 @@ def report_history_stream(
             F.max("succeeded_at").alias("last_success_at"),
         )
     )
-    bucket = F.pmod(F.xxhash64("report_id"), F.lit(buckets))
     path = Outputs.at(spark, output).path("report_history")
-    return _keep_current(reports, ["report_id"], bucket, path, checkpoint, every)
+    return _keep_current(reports, ["report_id"], path, checkpoint, every)
