@@ -34,6 +34,7 @@ class Chunked:
     """
 
     rows: DataFrame
+    n_rows: int
     size: int
     has_cuts: bool
 
@@ -43,14 +44,20 @@ def is_whole_number(df: DataFrame, col: str) -> bool:
     return isinstance(df.schema[col].dataType, IntegralType)
 
 
-def cut_hot_groups(df: DataFrame, by: Sequence[str], order: str) -> Chunked:
-    """Chunk the groups along a finite, non-null number. `df` is read twice, so materialize it."""
+def cut_hot_groups(
+    df: DataFrame, by: Sequence[str], order: str, max_rows: int | None = None
+) -> Chunked:
+    """Chunk the groups along a finite, non-null number. `df` is read twice, so materialize it.
+
+    Work that cannot spill gives `max_rows`; there can then be one cut for every so many rows.
+    """
     spark, n = df.sparkSession, df.count()
     size = max(MIN_CHUNK_ROWS, n // (CHUNKS_PER_PARTITION * shuffle_partitions(spark)))
+    size = min(size, max_rows or size)
     hot = _sampled_cuts(df, by, order, size) if n > size else {}
     if not hot:
         whole = {HOT: F.lit(False), CHUNK: F.lit(-1), TIED: F.lit(False)}
-        return Chunked(df.withColumns(whole), size, has_cuts=False)
+        return Chunked(df.withColumns(whole), n, size, has_cuts=False)
 
     # Chunk k starts at starts[k]. A group's first chunk has no start.
     starts, spans = [], []
@@ -69,7 +76,7 @@ def cut_hot_groups(df: DataFrame, by: Sequence[str], order: str) -> Chunked:
     one_value = (F.get(listed, chunk) + 1 == F.get(listed, chunk + 1)) & is_whole_number(df, order)
     rows = rows.withColumns({HOT: is_hot, CHUNK: F.when(is_hot, found).otherwise(-1)})
     rows = rows.withColumn(TIED, one_value.eqNullSafe(True)).drop("_first", "_last")
-    return Chunked(rows, size, has_cuts=True)
+    return Chunked(rows, n, size, has_cuts=True)
 
 
 def _binary_search(starts: Column, value: Column, most_cuts: int) -> Column:
