@@ -10,8 +10,13 @@ from oddsmith.jobs import Job, all_jobs, stores_result
 from oddsmith.models.dataset import Learner
 from oddsmith.runtime import build_session
 from oddsmith.sources.outputs import Outputs
+from oddsmith.sources.tables import CSV_MULTILINE, CSV_NULL_TOKENS
 
 PREVIEW_ROWS = 20
+CSV_OPTIONS = {
+    CSV_NULL_TOKENS: ("--csv-null-tokens", 'texts that mean null in CSV tables, such as ["NA"]'),
+    CSV_MULTILINE: ("--csv-multiline", "false splits CSV tables with no line breaks in fields"),
+}
 
 
 def _converter(parameter: inspect.Parameter) -> Callable[[str], object]:
@@ -25,6 +30,8 @@ def _converter(parameter: inspect.Parameter) -> Callable[[str], object]:
 def _add_options(command: argparse.ArgumentParser, function: Job) -> None:
     _, *parameters = inspect.signature(function).parameters.values()
     command.add_argument("--output", help="folder for the result and the job's other outputs")
+    for setting, (flag, explanation) in CSV_OPTIONS.items():
+        command.add_argument(flag, dest=setting, metavar="JSON", help=explanation)
     for parameter in parameters:
         if parameter.name != "output":
             required = parameter.default is inspect.Parameter.empty
@@ -57,7 +64,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("oddsmith").setLevel(logging.INFO)
-    spark = build_session(f"oddsmith {name}")
+    csv = {setting: value for setting in CSV_OPTIONS if (value := settings.pop(setting))}
+    spark = build_session(f"oddsmith {name}", settings=csv)
     try:
         result = jobs[name](spark, **settings)
     except FileNotFoundError as absent:

@@ -1,11 +1,13 @@
 """Loading leads and making them ready for modelling."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith.jobs import job, storing_job
 from oddsmith.operators.cleaning import fill_constant, normalize_strings
-from oddsmith.sources.delimited import read_csv
+from oddsmith.sources.delimited import NULL_TOKENS, read_csv
 from oddsmith.sources.outputs import Outputs
 from oddsmith.sources.tables import SCHEMAS, read_table
 
@@ -40,7 +42,13 @@ def ingest_leads(
     output: str | None = None,
     header: bool = True,
     infer_types: bool = False,
+    null_tokens: Sequence[str] = NULL_TOKENS,
+    multiline: bool = True,
 ) -> DataFrame:
-    """Load the lead CSV files at `source`, untidy headers and null tokens included, as a table."""
-    leads = read_csv(spark, source, None if infer_types else SCHEMAS["leads"], header=header)
+    """Load the lead CSV files at `source`, untidy headers and null tokens included, as a table.
+
+    If no field holds a line break, turn `multiline` off: large files are then split between tasks.
+    """
+    options = {"header": header, "null_tokens": null_tokens, "multiline": multiline}
+    leads = read_csv(spark, source, None if infer_types else SCHEMAS["leads"], **options)
     return Outputs.at(spark, output).table("leads.parquet", leads)

@@ -31,6 +31,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+# Nulls are written as nothing and empty text as "". With the default `nullValue` both are null.
+_NOTHING = "\0null"
+_READING = _DIALECT | {"nullValue": _NOTHING}
 
 
 def read_csv(
@@ -48,9 +51,12 @@ def read_csv(
     Without a header the schema gives the names in order; without a schema the types are inferred
     from all rows. Files with line breaks inside fields cannot be split between tasks, so pass
     `multiline=False` for very large files that have none.
+
+    A field is null if it is one of the `null_tokens`, or empty without quotes. In columns that the
+    schema does not declare as text, so are the usual `NULL_TOKENS`.
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    options = _DIALECT | {"multiLine": multiline}
+    options = _READING | {"multiLine": multiline}
     titles = _header(spark, path, options) if header else None
     if titles is None and schema is None:
         raise ValueError(f"{path} has no header, so it needs a schema")
@@ -60,9 +66,9 @@ def read_csv(
     titles = titles or schema.names
     names = [title or f"column_{index}" for index, title in enumerate(titles)]
     names = normalized_names(names) if header else names
-    as_text = StructType([StructField(title, StringType()) for title in titles])
+    as_text = StructType([StructField(title or _NOTHING, StringType()) for title in titles])
     reader = spark.read.options(**options, header=header, enforceSchema=False).schema(as_text)
-    fields = (F.when(~field.isin(*null_tokens), field) for field in map(_column, names))
+    fields = (_null_if_any(_column(name), null_tokens) for name in names)
     text = reader.csv(path).toDF(*names).select(*fields).toDF(*names)
 
     schema = schema or _infer_schema(text)
@@ -82,7 +88,13 @@ def _header(spark: SparkSession, path: str, options: dict) -> list[str] | None:
     return line and [title or "" for title in line]
 
 
+def _null_if_any(text: Column, tokens: Sequence[str]) -> Column:
+    return F.when(~text.isin(list(tokens)), text)
+
+
 def _typed(text: Column, data_type: DataType) -> Column:
+    if not isinstance(data_type, StringType):
+        text = _null_if_any(text, NULL_TOKENS)
     if isinstance(data_type, IntegralType):
         # Tools that hold gaps as NaN write whole numbers as 3.0.
         text = F.regexp_replace(text, r"\.0*\z", "")
@@ -114,6 +126,5 @@ def read_extract(spark: SparkSession, path: str, schema: str | StructType) -> Da
     """Read files from `write_csv` with their schema. Empty text and null stay apart."""
     if not files.exists(spark, path):
         raise FileNotFoundError(f"There is no extract at {path}; run its features job first")
-    # Nulls are written as nothing and empty text as "". With the default `nullValue` both are null.
-    options = _DIALECT | {"nullValue": "\0null", "multiLine": True, "lineSep": "\n"}
+    options = _READING | {"multiLine": True, "lineSep": "\n"}
     return spark.read.options(**options, header=True, enforceSchema=False).schema(schema).csv(path)

@@ -1,25 +1,58 @@
-"""Folder trees of image files."""
+"""Folder trees of image files, listed and read in tasks.
 
-from urllib.parse import unquote, urlsplit
+Spark's own file sources list a tree in one process, hide names that start with `_` or `.`, and skip
+files of no length. Cameras write such names, and an empty file is a damaged photo to be reported.
+"""
 
+from collections.abc import Iterator
+from functools import partial
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from oddsmith.runtime import small_frame
+from oddsmith.operators.reshaping import union_all
+from oddsmith.runtime import materialize, shuffle_partitions, small_frame
 from oddsmith.sources.files import qualified
 
+FILES_PER_BATCH = 32
+
+_ENTRY = "file_path string, is_folder boolean"
+
 
 def read_image_folder(spark: SparkSession, path: str) -> DataFrame:
     """One row per file under `path`: its `file_path` relative to that folder, and its `content`.
 
-    Spark lists a tree in one process, so very many files are better stored as a table first.
+    Executors open the tree with Arrow, which reaches mounted folders, HDFS, S3, GCS and Azure.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    root = qualified(spark, path)
-    found = files.select(F.substr("path", F.lit(len(root) + 2)).alias("file_path"), "content")
-
-    # The reader skips files of no length. They are damaged photos too, and its listing has them.
-    depth = urlsplit(root).path.count("/") + 1
-    names = (unquote(urlsplit(uri).path).split("/", depth)[-1:] for uri in files.inputFiles())
-    empty = small_frame(spark, names, "file_path string").join(found, "file_path", "left_anti")
-    return found.union(empty.withColumn("content", F.lit(b"")))
+    root, tasks = quote(qualified(spark, path), safe=":/@"), shuffle_partitions(spark)
+    folders, levels = small_frame(spark, [("", True)], _ENTRY), []
+    while n_folders := folders.count():
+        dealt = folders.repartition(min(n_folders, tasks), "file_path")
+        levels.append(materialize(dealt.mapInArrow(partial(_list, root=root), _ENTRY)))
+        folders = levels[-1].where("is_folder")
+    paths = union_all(levels).where("not is_folder").repartition(tasks, "file_path")
+    return paths.mapInArrow(partial(_read, root=root), "file_path string, content binary")
+
+
+def _list(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    file_system, top = fs.FileSystem.from_uri(root)
+    for folder in (path for batch in batches for path in batch["file_path"].to_pylist()):
+        if entries := file_system.get_file_info(fs.FileSelector(f"{top}/{folder}".rstrip("/"))):
+            paths = [entry.path[len(top) + 1 :] for entry in entries]
+            is_folder = [entry.type == fs.FileType.Directory for entry in entries]
+            yield pa.record_batch({"file_path": paths, "is_folder": is_folder})
+
+
+def _read(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    file_system, top = fs.FileSystem.from_uri(root)
+
+    def content(path: str) -> bytes:
+        with file_system.open_input_file(f"{top}/{path}") as file:
+            return file.read()
+
+    for batch in batches:
+        for start in range(0, len(batch), FILES_PER_BATCH):
+            paths = batch["file_path"][start : start + FILES_PER_BATCH].to_pylist()
+            yield pa.record_batch({"file_path": paths, "content": list(map(content, paths))})

@@ -1,11 +1,17 @@
 """The input tables: their schemas, and how they are found in a folder."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsmith.sources import files
 from oddsmith.sources.delimited import read_csv
 from oddsmith.sources.image_folder import read_image_folder
 
+# Session settings for tables in CSV form: a JSON list of the texts that stand for null, by default
+# none, and whether fields may hold line breaks. Only files without those can be split between
+# tasks.
+CSV_NULL_TOKENS, CSV_MULTILINE = "spark.oddsmith.csv.nullTokens", "spark.oddsmith.csv.multiline"
 SCHEMAS = {
     "runs": """
         run_id bigint, report_id bigint, workspace_id bigint, started_at timestamp_ntz,
@@ -50,6 +56,7 @@ SCHEMAS = {
         horsepower double, vehicle_weight double, acceleration double, model_year int,
         fuel_efficiency_mpg double""",
     "photos": "file_path string, content binary",
+    "photo_embeddings": "vector_id bigint, file_path string, embedding array<float>",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
@@ -69,7 +76,9 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     if path.endswith(".parquet"):
         return spark.read.schema(SCHEMAS[name]).parquet(path)
     if path.endswith(".csv"):
-        return read_csv(spark, path, SCHEMAS[name])
+        tokens = json.loads(spark.conf.get(CSV_NULL_TOKENS, "[]"))
+        multiline = json.loads(spark.conf.get(CSV_MULTILINE, "true"))
+        return read_csv(spark, path, SCHEMAS[name], null_tokens=tokens, multiline=multiline)
     return read_image_folder(spark, path)
 
 

@@ -256,6 +256,12 @@ class _Maker(random.Random):
         files["stray.png"] = files["train/boot/too/deep.png"] = encode_png(noise(4, 4))
         return ({"file_path": path, "content": content} for path, content in files.items())
 
+    def photo_embeddings(self):
+        for vector_id, path in enumerate([*PHOTOS, *PHOTOS, "stray.png"]):
+            vector = [self.number(1.0), *(self.random() for _ in range(511))]
+            embedding = self.one_of(*[vector] * 9, [1.0])
+            yield {"vector_id": vector_id, "file_path": path, "embedding": embedding}
+
     def embeddings(self):
         for vec_id in range(120):
             vector = [self.gauss(0, self.choice([1, 1, 900])) for _ in range(64)]

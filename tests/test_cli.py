@@ -7,11 +7,12 @@ import pytest
 
 from oddsmith import cli
 from oddsmith.jobs import all_jobs
+from oddsmith.sources.tables import CSV_MULTILINE
 
 
 @pytest.fixture(autouse=True)
 def own_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    monkeypatch.setattr(cli, "build_session", lambda name, settings: spark)
 
 
 def test_help_lists_every_job(capsys):
@@ -42,3 +43,10 @@ def test_a_learners_settings_can_be_changed(small_tables, tmp_path):
 def test_an_absent_input_stops_with_a_plain_message(tmp_path):
     with pytest.raises(SystemExit, match="The input 'runs' is absent"):
         cli.main(["run_duration_training", "--tables", str(tmp_path)])
+
+
+def test_csv_options_become_session_settings(spark, small_tables, monkeypatch):
+    given = {}
+    monkeypatch.setattr(cli, "build_session", lambda _, settings: given.update(settings) or spark)
+    cli.main(["fuel_top_cars", "--tables", small_tables, "--csv-multiline", "false"])
+    assert given == {CSV_MULTILINE: "false"}
