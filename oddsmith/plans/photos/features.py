@@ -6,14 +6,17 @@ from pyspark.sql import functions as F
 from oddsmith.jobs import job, storing_job
 from oddsmith.operators.ordering import number_rows
 from oddsmith.operators.splits import SPLIT
+from oddsmith.runtime import spread
 from oddsmith.sources.outputs import Outputs
 from oddsmith.sources.tables import read_table
 from oddsmith.vision.images import (
-    IMAGE,
+    CONTENT,
     Augmentation,
+    Distortion,
     Preprocessing,
     augment_images,
-    decode_images,
+    distort_images,
+    image_sizes,
     normalize_images,
     resize_images,
 )
@@ -21,11 +24,16 @@ from oddsmith.vision.images import (
 KEY, LABEL = "file_path", "class_index"
 
 
-def filed_photos(spark: SparkSession, tables: str) -> DataFrame:
-    """The files that lie at `split/class/file`, with their `split` and `class_name`."""
+def filed(rows: DataFrame) -> DataFrame:
+    """The rows whose path is `split/class/file`, with their `split` and `class_name`."""
     segments = F.split(KEY, "/")
-    photos = read_table(spark, tables, "photos").where(F.size(segments) == 3)
-    return photos.withColumns({SPLIT: F.get(segments, 0), "class_name": F.get(segments, 1)})
+    folders = {SPLIT: F.get(segments, 0), "class_name": F.get(segments, 1)}
+    return rows.where(F.size(segments) == 3).withColumns(folders)
+
+
+def filed_photos(spark: SparkSession, tables: str) -> DataFrame:
+    """The `filed` photos of a folder of tables."""
+    return filed(read_table(spark, tables, "photos"))
 
 
 def photo_classes(photos: DataFrame, outputs: Outputs) -> DataFrame:
@@ -34,14 +42,12 @@ def photo_classes(photos: DataFrame, outputs: Outputs) -> DataFrame:
     return outputs.table("classes", numbered.withColumn(LABEL, F.col(LABEL).cast("int")))
 
 
-def readable_images(photos: DataFrame) -> DataFrame:
-    """The photos that can be decoded, with their images."""
-    return decode_images(photos).where(F.isnotnull(IMAGE))
-
-
-def labelled_images(photos: DataFrame, classes: DataFrame) -> DataFrame:
-    """The readable photos with their class numbers."""
-    return readable_images(photos).join(classes, "class_name", "left")
+def labelled_tensors(
+    photos: DataFrame, classes: DataFrame, preprocessing: Preprocessing
+) -> DataFrame:
+    """The readable photos as tensors, with their class numbers."""
+    tensors = normalize_images(photos, preprocessing).dropna(subset="tensor")
+    return tensors.join(classes, "class_name", "left")
 
 
 def list_unreadable(photos: DataFrame, readable: DataFrame, outputs: Outputs) -> None:
@@ -53,8 +59,7 @@ def list_unreadable(photos: DataFrame, readable: DataFrame, outputs: Outputs) ->
 def photo_folder_index(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Turn the photo files into a labelled table, with class numbers and a check of every file."""
     outputs, photos = Outputs.at(spark, output), filed_photos(spark, tables)
-    checked = decode_images(photos).select("*", f"{IMAGE}.width", f"{IMAGE}.height")
-    index = checked.join(photo_classes(photos, outputs), "class_name", "left").select(
+    index = image_sizes(photos).join(photo_classes(photos, outputs), "class_name", "left").select(
         KEY, SPLIT, "class_name", LABEL, F.isnotnull("width").alias("readable"), "width", "height"
     )
     index = outputs.table("photo_index", index)
@@ -65,8 +70,9 @@ def photo_folder_index(spark: SparkSession, tables: str, output: str | None = No
 @job
 def photo_thumbnails(spark: SparkSession, tables: str, size: int = 16) -> DataFrame:
     """Give every readable photo as RGB bytes of one square size, for previews."""
-    images = readable_images(read_table(spark, tables, "photos"))
-    return resize_images(images, size, "bilinear").select(KEY, f"{IMAGE}.*")
+    resized = resize_images(read_table(spark, tables, "photos"), size, "bilinear")
+    sides = (F.lit(size).alias(side) for side in ("height", "width"))
+    return resized.dropna(subset="pixels").select(KEY, *sides, "pixels")
 
 
 @storing_job
@@ -76,10 +82,9 @@ def photo_training_tensors(
     """Resize and normalise the photos into channel-first tensors, and write them by split."""
     outputs, photos = Outputs.at(spark, output), filed_photos(spark, tables)
     preprocessing = Preprocessing(size, "bilinear", "standard")
-    images = labelled_images(photos, photo_classes(photos, outputs))
+    tensors = labelled_tensors(photos, photo_classes(photos, outputs), preprocessing)
     shape = F.lit(list(preprocessing.shape)).alias("shape")
-    tensors = normalize_images(images, preprocessing).select(KEY, SPLIT, LABEL, shape, "tensor")
-    tensors = outputs.table("tensors", tensors, [SPLIT])
+    tensors = outputs.table("tensors", tensors.select(KEY, SPLIT, LABEL, shape, "tensor"), [SPLIT])
     list_unreadable(photos, tensors, outputs)
     return tensors.drop(SPLIT)
 
@@ -89,7 +94,28 @@ def photo_augmentation(
     spark: SparkSession, tables: str, epochs: int = 10, size: int = 32
 ) -> DataFrame:
     """Make a randomly rotated, cropped and flipped copy of every training photo for each epoch."""
-    images = readable_images(filed_photos(spark, tables).where(F.col(SPLIT) == "train"))
+    photos = spread(filed_photos(spark, tables).where(F.col(SPLIT) == "train"))
     epoch = F.explode(F.sequence(F.lit(1), F.lit(epochs))).alias("epoch")
-    copies = augment_images(images.select(KEY, epoch, IMAGE), [KEY, "epoch"], Augmentation(size))
-    return copies.select("*", f"{IMAGE}.pixels").drop(IMAGE, "shear", "zoom")
+    copies = augment_images(photos.select(KEY, epoch, CONTENT), [KEY, "epoch"], Augmentation(size))
+    return copies.dropna(subset="pixels")
+
+
+@storing_job
+def photo_shear_zoom_augmentation(
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    epoch: int = 1,
+    size: int = 150,
+    flip: bool = False,
+) -> DataFrame:
+    """Make one epoch's randomly sheared and zoomed copy of every training photo.
+
+    With `flip`, half of the copies are mirrored as well. Each epoch has its own part of `copies`.
+    """
+    outputs, photos = Outputs.at(spark, output), filed_photos(spark, tables)
+    train = photos.where(F.col(SPLIT) == "train").withColumn("epoch", F.lit(epoch))
+    copies = distort_images(train, [KEY, "epoch"], Distortion(size, flip_chance=flip / 2))
+    copies = copies.dropna(subset="pixels").join(photo_classes(photos, outputs), "class_name")
+    draws = ["shear", "zoom_x", "zoom_y", *(["flipped"] if flip else [])]
+    return outputs.table(f"copies/epoch={epoch}", copies.select(KEY, LABEL, *draws, "pixels"))

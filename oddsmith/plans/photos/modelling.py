@@ -1,32 +1,36 @@
 """Training and tuning garment classifiers."""
 
-from collections.abc import Iterator
-from itertools import repeat
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith.functions.arrays import argmax, softmax
+from oddsmith.functions.values import finite
 from oddsmith.jobs import job
 from oddsmith.operators.classification import multiclass_metrics
 from oddsmith.operators.learning_curves import as_series, history_summary
 from oddsmith.operators.splits import SPLIT
-from oddsmith.plans.photos.features import KEY, LABEL, filed_photos, labelled_images, photo_classes
+from oddsmith.plans.photos.features import (
+    KEY,
+    LABEL,
+    filed,
+    filed_photos,
+    labelled_tensors,
+    photo_classes,
+)
 from oddsmith.runtime import cached, materialize, small_frame
-from oddsmith.sources import files
 from oddsmith.sources.outputs import Outputs
-from oddsmith.vision.images import Augmentation, Preprocessing, augment_images, normalize_images
-from oddsmith.vision.inference import batch_inference
+from oddsmith.sources.tables import read_table
+from oddsmith.vision.images import Preprocessing
+from oddsmith.vision.inference import NETWORK_FILE, ClassifierCard, batch_inference
 from oddsmith.vision.network import Architecture
-from oddsmith.vision.training import (
-    EPOCH_SCHEMA,
-    Epoch,
-    Recipe,
-    as_examples,
-    in_shards,
-    train_networks,
-)
-
+from oddsmith.vision.training import EPOCH_SCHEMA, Recipe, as_examples, in_shards, train_networks
+
+CLASSIFIER_FOLDER = "classifier"
+LEARNING_SPLITS = ("train", "validation")
+# Suits up to some hundred thousand photos. See `in_shards`.
+SHARDS = 4
+# The class names are part of the model, so they have to stay model-sized.
+MAX_CLASSES = 100_000
 HEAD_INPUT = Preprocessing(8, "nearest", "symmetric")
 LEARNING_RATE, HIDDEN_UNITS, DROPOUT = 0.001, 100, 0.2
 SEARCH_AXES = {
@@ -37,56 +41,95 @@ SEARCH_AXES = {
 SERIES = {"train_losses": "train_loss", "val_losses": "val_loss", "val_accuracies": "val_accuracy"}
 
 
-def _read_images(spark: SparkSession, tables: str, outputs: Outputs) -> tuple[DataFrame, int]:
-    """The labelled images, and the number of classes."""
-    photos = filed_photos(spark, tables)
-    classes = photo_classes(photos, outputs)
-    return labelled_images(photos, classes), max(classes.count(), 1)
-
+def _class_names(classes: DataFrame) -> list[str]:
+    rows = classes.orderBy(LABEL).take(MAX_CLASSES + 1)
+    if len(rows) > MAX_CLASSES:
+        raise ValueError(f"A classifier can have at most {MAX_CLASSES} classes")
+    return [row.class_name for row in rows]
 
-def _learning_rows(photos: DataFrame) -> DataFrame:
-    return in_shards(photos.where(F.col(SPLIT).isin("train", "validation")), KEY)
 
+def _examples(tensors: DataFrame, key: str, shards: int) -> DataFrame:
+    rows = in_shards(tensors.where(F.col(SPLIT).isin(*LEARNING_SPLITS)), key, shards)
+    return as_examples(rows, "tensor", LABEL, F.col(SPLIT) == "train")
 
-def _examples(tensors: DataFrame) -> DataFrame:
-    return as_examples(tensors, "tensor", LABEL, F.col(SPLIT) == "train")
 
-
-@job
-def photo_classifier_training(
-    spark: SparkSession, tables: str, output: str | None = None, epochs: int = 50
+def _train_and_classify(
+    tensors: DataFrame,
+    examples: DataFrame,
+    input_shape: tuple[int, ...],
+    card: ClassifierCard,
+    epochs: int,
+    outputs: Outputs,
 ) -> DataFrame:
-    """Train a classifier with a hidden layer and dropout, and classify by its best epoch."""
-    outputs = Outputs.at(spark, output)
-    images, classes = _read_images(spark, tables, outputs)
-    tensors = materialize(normalize_images(images, HEAD_INPUT))
-    network = Architecture(HEAD_INPUT.shape, classes, HIDDEN_UNITS, DROPOUT)
-
-    def checkpoint(epoch: Epoch) -> str:
-        return outputs.path(f"checkpoints/epoch_{epoch.number:03d}.onnx")
-
-    history, best = [], None
-    with cached(_examples(_learning_rows(tensors))) as examples:
-        for (epoch,) in train_networks(repeat(examples, epochs), [Recipe(network, LEARNING_RATE)]):
+    """Save a checkpoint at each new best epoch, and classify all tensors with the last of those."""
+    spark, history, best = outputs.spark, [], None
+    network = Architecture(input_shape, max(len(card.class_names), 1), HIDDEN_UNITS, DROPOUT)
+    with cached(examples):
+        for (epoch,) in train_networks(examples, [Recipe(network, LEARNING_RATE)], epochs):
             history.append(epoch.figures())
             if best is None or (epoch.val_accuracy or 0) > (best.val_accuracy or 0):
-                best = epoch
-                files.write_bytes(spark, checkpoint(best), network.export(best.weights))
+                best, exported = epoch, network.export(epoch.weights)
+                card.save(spark, exported, outputs.path(f"checkpoints/epoch_{epoch.number:03d}"))
+    card.save(spark, exported, outputs.path(CLASSIFIER_FOLDER))
     outputs.table("history", small_frame(spark, history, EPOCH_SCHEMA))
 
-    classified = materialize(batch_inference(tensors, checkpoint(best), "tensor"))
+    saved = outputs.path(f"{CLASSIFIER_FOLDER}/{NETWORK_FILE}")
+    classified = materialize(batch_inference(tensors, saved, "tensor"))
     test = classified.where(F.col(SPLIT) == "test")
     outputs.report("test", multiclass_metrics(test, LABEL, "output"))
     return classified.withColumn("probabilities", softmax("output")).select(
-        KEY,
-        SPLIT,
-        LABEL,
+        *tensors.drop("tensor", "class_name").columns,
         argmax("probabilities").alias("predicted_index"),
         "probabilities",
         F.lit(best.number).alias("best_epoch"),
     )
 
 
+@job
+def photo_classifier_training(
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    epochs: int = 50,
+    shards: int = SHARDS,
+) -> DataFrame:
+    """Train and save a `classifier` with a hidden layer and dropout; classify by its best epoch."""
+    outputs, photos = Outputs.at(spark, output), filed_photos(spark, tables)
+    classes = photo_classes(photos, outputs)
+    tensors = materialize(labelled_tensors(photos, classes, HEAD_INPUT))
+    card = ClassifierCard(_class_names(classes), HEAD_INPUT)
+    examples = _examples(tensors, KEY, shards)
+    return _train_and_classify(tensors, examples, HEAD_INPUT.shape, card, epochs, outputs)
+
+
+@job
+def photo_embedding_head_training(
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    length: int = 512,
+    epochs: int = 50,
+    shards: int = SHARDS,
+) -> DataFrame:
+    """Train the same head on the stored photo embeddings, and classify each by its best epoch.
+
+    Vectors that are misfiled, of another `length` or not finite are listed as `left_out`. Without
+    both train and validation vectors, nothing is classified.
+    """
+    outputs, stored = Outputs.at(spark, output), read_table(spark, tables, "photo_embeddings")
+    is_finite = F.forall("embedding", lambda value: finite(value).isNotNull())
+    usable = filed(stored).where(is_finite & (F.size("embedding") == length))
+    classes = photo_classes(usable, outputs)
+    vectors = usable.withColumnRenamed("embedding", "tensor").dropDuplicates(["vector_id"])
+    vectors = materialize(vectors.join(classes, "class_name"))
+    outputs.table("left_out", stored.drop("embedding").join(vectors, "vector_id", "left_anti"))
+    if any(vectors.where(F.col(SPLIT) == split).isEmpty() for split in LEARNING_SPLITS):
+        vectors = vectors.limit(0)
+    card = ClassifierCard(_class_names(classes), None)
+    examples = _examples(vectors, "vector_id", shards)
+    return _train_and_classify(vectors, examples, (length,), card, epochs, outputs)
+
+
 def _search_recipe(axis: str, setting: float, classes: int) -> Recipe:
     """The rate is tuned without a hidden layer, and the layer's size without dropout."""
     layers = {
@@ -100,57 +143,25 @@ def _search_recipe(axis: str, setting: float, classes: int) -> Recipe:
 
 @job
 def photo_head_search(
-    spark: SparkSession, tables: str, output: str | None = None, epochs: int = 10
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    epochs: int = 10,
+    shards: int = SHARDS,
 ) -> DataFrame:
     """Tune learning rate, hidden width and dropout, keeping the history of every training run."""
-    outputs = Outputs.at(spark, output)
-    images, classes = _read_images(spark, tables, outputs)
-    tensors = materialize(normalize_images(images, HEAD_INPUT))
+    outputs, photos = Outputs.at(spark, output), filed_photos(spark, tables)
+    classes = photo_classes(photos, outputs)
+    tensors, n_classes = labelled_tensors(photos, classes, HEAD_INPUT), len(_class_names(classes))
     runs = [(axis, setting) for axis, settings in SEARCH_AXES.items() for setting in settings]
-    recipes = [_search_recipe(*run, classes) for run in runs]
-    with cached(_examples(_learning_rows(tensors))) as examples:
+    recipes = [_search_recipe(*run, max(n_classes, 1)) for run in runs]
+    with cached(_examples(materialize(tensors), KEY, shards)) as examples:
         rows = [
             (*run, *epoch.figures())
-            for networks in train_networks(repeat(examples, epochs), recipes)
+            for networks in train_networks(examples, recipes, epochs)
             for run, epoch in zip(runs, networks)
         ]
     history = small_frame(spark, rows, f"axis string, setting double, {EPOCH_SCHEMA}")
     outputs.table("history", history)
     keys = ["axis", "setting"]
     return as_series(history, "epoch", SERIES, keys).join(history_summary(history, keys), keys)
-
-
-def _plain_then_augmented(
-    shards: DataFrame, preprocessing: Preprocessing, epochs: int
-) -> Iterator[DataFrame]:
-    """The examples of `epochs` plain epochs, then of as many with newly augmented train photos."""
-    yield from repeat(_examples(normalize_images(shards, preprocessing)), epochs)
-    is_train = F.col(SPLIT) == "train"
-    for epoch in range(1, epochs + 1):
-        ranges = Augmentation(preprocessing.size, seed=epoch)
-        copies = augment_images(shards, [KEY], ranges, where=is_train)
-        yield _examples(normalize_images(copies, preprocessing))
-
-
-@job
-def photo_convnet_training(
-    spark: SparkSession, tables: str, output: str | None = None, epochs: int = 10, size: int = 16
-) -> DataFrame:
-    """Train a small convolutional network for `epochs` plain and `epochs` augmented epochs.
-
-    The final network is saved as `network.onnx`, and each phase's history is summed up.
-    """
-    outputs = Outputs.at(spark, output)
-    images, classes = _read_images(spark, tables, outputs)
-    preprocessing = Preprocessing(size, "bilinear", "standard")
-    network = Architecture(preprocessing.shape, classes, hidden=64, filters=32)
-    recipe = Recipe(network, 0.002, "momentum", momentum=0.8, batch_size=20)
-    rows = []
-    with cached(_learning_rows(materialize(images))) as shards:
-        examples = _plain_then_augmented(shards, preprocessing, epochs)
-        for (epoch,) in train_networks(examples, [recipe]):
-            rows.append((*epoch.figures(), epoch.number > epochs, network.parameter_count))
-    files.write_bytes(spark, outputs.path("network.onnx"), network.export(epoch.weights))
-    history = small_frame(spark, rows, f"{EPOCH_SCHEMA}, augmented boolean, n_parameters long")
-    outputs.report("phases", history_summary(history, ["augmented"]))
-    return history

@@ -1,22 +1,39 @@
-"""Running supplied networks over photos."""
+"""Running saved classifiers and supplied networks over photos."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddsmith.functions.values import constant
 from oddsmith.jobs import storing_job
 from oddsmith.operators.splits import SPLIT
-from oddsmith.plans.photos.features import (
-    KEY,
-    LABEL,
-    filed_photos,
-    labelled_images,
-    list_unreadable,
-    photo_classes,
-)
+from oddsmith.plans.photos.features import KEY, LABEL, filed_photos, list_unreadable, photo_classes
 from oddsmith.sources.outputs import Outputs
 from oddsmith.sources.tables import read_table
-from oddsmith.vision.images import Preprocessing, decode_images
-from oddsmith.vision.inference import batch_inference
+from oddsmith.vision.images import Preprocessing
+from oddsmith.vision.inference import NETWORK_FILE, ClassifierCard, batch_inference
+
+
+@storing_job
+def photo_class_scoring(
+    spark: SparkSession, tables: str, classifier: str, output: str | None = None
+) -> DataFrame:
+    """Score each photo for every named class of the saved `classifier`, prepared as in training."""
+    outputs, photos = Outputs.at(spark, output), read_table(spark, tables, "photos")
+    card = ClassifierCard.load(spark, classifier)
+    if card.preprocessing is None:
+        raise ValueError(f"The classifier at {classifier} takes embeddings, not photos")
+    logits = batch_inference(photos, f"{classifier}/{NETWORK_FILE}", card.preprocessing)
+    best_first = F.sort_array(F.transform("output", lambda x, i: F.struct(-x, i.alias(LABEL))))
+    scores = logits.select("*", F.posexplode(best_first[LABEL]).alias("rank", LABEL)).select(
+        KEY,
+        LABEL,
+        F.get(constant(card.class_names, "array<string>"), LABEL).alias("class_name"),
+        F.get("output", LABEL).alias("score"),
+        (F.col("rank") + 1).alias("place"),
+    )
+    scores = outputs.table("scores", scores)
+    list_unreadable(photos, scores.where("place = 1"), outputs)
+    return scores
 
 
 @storing_job
@@ -24,9 +41,8 @@ def score_photos(
     spark: SparkSession, tables: str, network: str, output: str | None = None, size: int = 200
 ) -> DataFrame:
     """Prepare every photo as in serving, and give the first output of the ONNX `network`."""
-    outputs = Outputs.at(spark, output)
-    images = decode_images(read_table(spark, tables, "photos"))
-    scored = batch_inference(images, network, Preprocessing(size, "nearest", "standard"))
+    outputs, photos = Outputs.at(spark, output), read_table(spark, tables, "photos")
+    scored = batch_inference(photos, network, Preprocessing(size, "nearest", "standard"))
     scored = scored.selectExpr(
         KEY, "output is not null as readable", "first_value", "output[0] as prediction"
     )
@@ -41,9 +57,9 @@ def embed_photos(
 ) -> DataFrame:
     """Run a pretrained ONNX `network` over the photos; store its pooled feature maps by split."""
     outputs, photos = Outputs.at(spark, output), filed_photos(spark, tables)
-    images = labelled_images(photos, photo_classes(photos, outputs))
     preprocessing = Preprocessing(size, "nearest", "symmetric")
-    pooled = batch_inference(images, network, preprocessing, pool=True)
+    pooled = batch_inference(photos, network, preprocessing, pool=True)
+    pooled = pooled.dropna(subset="output").join(photo_classes(photos, outputs), "class_name")
     embedding = F.col("output").cast("array<float>").alias("embedding")
     vectors = outputs.table("embeddings", pooled.select(KEY, SPLIT, LABEL, embedding), [SPLIT])
     list_unreadable(photos, vectors, outputs)

@@ -1,11 +1,12 @@
-"""Decoding, resizing, normalising and augmenting a table of images.
+"""Resizing, normalising and augmenting a table of PNG files.
 
-A decoded `image` is a struct of `height`, `width` and RGB `pixels`, by row, column and channel.
-Nothing here shuffles: each task works through its rows a few images at a time.
+Each operator decodes the file in `content` and does all its work in one Python stage, and gives
+null for a file that cannot be read. `pixels` are RGB bytes by row, column and channel.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from typing import Literal
 
 import numpy as np
@@ -19,8 +20,7 @@ from oddsmith.functions.hashing import seeded_uniform
 from oddsmith.runtime import spread
 from oddsmith.vision.png import decode_png
 
-IMAGE = "image"
-IMAGE_SCHEMA = f"{IMAGE} struct<height: int, width: int, pixels: binary>"
+CONTENT = "content"
 # A tensor can be thousands of times larger than its file, so Arrow batches are cut down to this.
 ROWS_PER_SLICE = 64
 
@@ -62,33 +62,25 @@ def map_slices(
     return df.mapInArrow(run, StructType(kept.fields + added.fields))
 
 
-def map_rows(
-    df: DataFrame, reads: Sequence[str], adds: str, compute: Callable, drops: Sequence[str] = ()
-) -> DataFrame:
-    """`map_slices` for one column computed row by row. It is null where the first input is."""
-
-    def each(*columns: list) -> list[list]:
-        return [[None if row[0] is None else compute(*row) for row in zip(*columns)]]
+def map_images(df: DataFrame, adds: str, compute: Callable, reads: Sequence[str] = ()) -> DataFrame:
+    """Replace `CONTENT` by one column, computed from the RGB array and from the columns `reads`."""
 
-    return map_slices(df, reads, adds, lambda: each, drops)
+    def start_task() -> Callable:
+        # The copies of a photo follow one another.
+        decode = lru_cache(maxsize=1)(decode_png)
 
+        def one(content: bytes | None, *more: object) -> object:
+            return None if (rgb := decode(content)) is None else compute(rgb, *more)
 
-def as_array(image: dict) -> np.ndarray:
-    """A decoded image as an array of shape (height, width, 3)."""
-    return np.frombuffer(image["pixels"], np.uint8).reshape(image["height"], image["width"], 3)
+        return lambda *columns: [list(map(one, *columns))]
 
+    return map_slices(spread(df), [CONTENT, *reads], adds, start_task, drops=[CONTENT])
 
-def _as_image(rgb: np.ndarray | None) -> dict | None:
-    if rgb is None:
-        return None
-    return {"height": rgb.shape[0], "width": rgb.shape[1], "pixels": rgb.tobytes()}
 
-
-def decode_images(df: DataFrame, content: str = "content") -> DataFrame:
-    """Replace the bytes of PNG files by `IMAGE`, which is null for a file that cannot be read."""
-    return map_rows(
-        spread(df), [content], IMAGE_SCHEMA, lambda data: _as_image(decode_png(data)), [content]
-    )
+def image_sizes(df: DataFrame) -> DataFrame:
+    """Replace `CONTENT` by the `width` and `height` of the image."""
+    sized = map_images(df, "_size struct<width: int, height: int>", lambda rgb: rgb.shape[1::-1])
+    return sized.select("*", "_size.*").drop("_size")
 
 
 def _resize(planes: np.ndarray, size: int, method: Method) -> np.ndarray:
@@ -109,13 +101,16 @@ def _bilinear_weights(source: int, size: int) -> np.ndarray:
 
 
 def resize_images(df: DataFrame, size: int, method: Method) -> DataFrame:
-    """Replace `IMAGE` by a square one of the given size, rounded to whole pixel values."""
+    """Replace `CONTENT` by the `pixels` of a square of the given size, rounded to whole values."""
+
+    def resized(rgb: np.ndarray) -> bytes:
+        return _as_pixels(_resize(rgb.transpose(2, 0, 1), size, method))
 
-    def resized(image: dict) -> dict:
-        planes = _resize(as_array(image).transpose(2, 0, 1), size, method)
-        return _as_image(np.rint(planes).astype(np.uint8).transpose(1, 2, 0))
+    return map_images(df, "pixels binary", resized)
 
-    return map_rows(df, [IMAGE], IMAGE_SCHEMA, resized, [IMAGE])
+
+def _as_pixels(planes: np.ndarray) -> bytes:
+    return np.rint(planes).astype(np.uint8).transpose(1, 2, 0).tobytes()
 
 
 @dataclass(frozen=True)
@@ -131,20 +126,20 @@ class Preprocessing:
         """Channels, rows and columns of the tensor."""
         return 3, self.size, self.size
 
-    def tensor(self, image: dict) -> np.ndarray:
+    def tensor(self, rgb: np.ndarray) -> np.ndarray:
         """The scaled and resized image, channel first. Nothing is rounded on the way."""
         mean, deviation = SCALINGS[self.scaling]
-        scaled = (as_array(image) / 255 - mean) / deviation
+        scaled = (rgb / 255 - mean) / deviation
         return _resize(scaled.transpose(2, 0, 1), self.size, self.method)
 
 
 def normalize_images(df: DataFrame, preprocessing: Preprocessing) -> DataFrame:
-    """Replace `IMAGE` by the flat, channel-first `tensor`."""
+    """Replace `CONTENT` by the flat, channel-first `tensor`."""
 
-    def flat(image: dict) -> np.ndarray:
-        return preprocessing.tensor(image).astype(np.float32).ravel()
+    def flat(rgb: np.ndarray) -> np.ndarray:
+        return preprocessing.tensor(rgb).astype(np.float32).ravel()
 
-    return map_rows(df, [IMAGE], "tensor array<float>", flat, [IMAGE])
+    return map_images(df, "tensor array<float>", flat)
 
 
 @dataclass(frozen=True)
@@ -152,7 +147,7 @@ class Augmentation:
     """The ranges of the random changes to a training image.
 
     The crop keeps at least `min_area` of the image, and changes its aspect ratio by a factor within
-    `aspect_ratios`. Angles are in degrees; `max_zoom` is the largest relative change of scale.
+    `aspect_ratios`. Angles are in degrees.
     """
 
     size: int
@@ -160,59 +155,92 @@ class Augmentation:
     min_area: float = 0.9
     aspect_ratios: tuple[float, float] = (0.9, 1.1)
     flip_chance: float = 0.5
-    max_shear: float = 0.0
-    max_zoom: float = 0.0
     seed: int = 42
 
 
-def augment_images(
-    df: DataFrame, keys: Sequence[str], ranges: Augmentation, where: Column | None = None
-) -> DataFrame:
-    """Replace `IMAGE` by a randomly cropped, turned and flipped copy, and add the draws as columns.
+def _uniform_draws(seed: int, keys: Sequence[str]) -> Callable[..., Column]:
+    def uniform(purpose: str, low: float | Column, high: float | Column) -> Column:
+        return low + (high - low) * seeded_uniform(f"{purpose}{seed}", *keys)
 
-    The draws follow from the `keys`, such as file and epoch, so they repeat on every run. Rows
-    outside `where` keep their image and get null draws.
-    """
+    return uniform
 
-    def uniform(purpose: str, low, high):
-        return low + (high - low) * seeded_uniform(f"{purpose}{ranges.seed}", *keys)
 
+def augment_images(df: DataFrame, keys: Sequence[str], ranges: Augmentation) -> DataFrame:
+    """Replace `CONTENT` by random draws and the `pixels` of a copy cropped, turned and flipped so.
+
+    The draws follow from the `keys`, such as file and epoch, so they repeat on every run.
+    """
+    uniform = _uniform_draws(ranges.seed, keys)
     area = uniform("area", ranges.min_area, 1.0)
     # Only ratios between the area and its inverse keep the crop inside the image.
     narrowest, widest = map(F.lit, ranges.aspect_ratios)
     ratio = uniform("ratio", F.greatest(narrowest, area), F.least(widest, 1 / area))
-    width, height = F.col(IMAGE)["width"], F.col(IMAGE)["height"]
-    crop_width, crop_height = width * F.sqrt(area * ratio), height * F.sqrt(area / ratio)
+    wide, high = F.sqrt(area * ratio), F.sqrt(area / ratio)
     draws = {
         "angle": uniform("angle", -ranges.max_angle, ranges.max_angle),
-        "shear": uniform("shear", -ranges.max_shear, ranges.max_shear),
-        "zoom": uniform("zoom", 1 - ranges.max_zoom, 1 + ranges.max_zoom),
         "flipped": uniform("flip", 0.0, 1.0) < ranges.flip_chance,
-        "crop_left": uniform("left", 0.0, width - crop_width),
-        "crop_top": uniform("top", 0.0, height - crop_height),
-        "crop_width": crop_width,
-        "crop_height": crop_height,
+        "_crop": F.array(uniform("left", 0.0, 1 - wide), uniform("top", 0.0, 1 - high), wide, high),
     }
-    if where is not None:
-        draws = {name: F.when(where, draw) for name, draw in draws.items()}
 
-    def augmented(image: dict, *drawn: float | None) -> dict:
-        if None in drawn:
-            return image
-        return _as_image(_resample(as_array(image), ranges.size, *drawn))
+    def augmented(rgb: np.ndarray, angle: float, flipped: bool, shares: list[float]) -> tuple:
+        crop = np.multiply(shares, rgb.shape[1::-1] * 2)
+        return *crop, _resample(rgb, ranges.size, angle, flipped, *crop).tobytes()
 
-    return map_rows(df.withColumns(draws), [IMAGE, *draws], IMAGE_SCHEMA, augmented, [IMAGE])
+    crop = ", ".join(f"crop_{side}: double" for side in ("left", "top", "width", "height"))
+    added = f"_copy struct<{crop}, pixels: binary>"
+    copies = map_images(df.withColumns(draws), added, augmented, list(draws))
+    return copies.select("*", "_copy.*").drop("_crop", "_copy")
 
 
-def _resample(rgb, size, angle, shear, zoom, flipped, left, top, width, height) -> np.ndarray:
+def _resample(rgb, size, angle, flipped, left, top, width, height) -> np.ndarray:
     """Each output pixel takes the source pixel under it, or black if that is outside the image."""
     rows, columns = rgb.shape[:2]
     centres = np.arange(size) + 0.5
-    v = (top + centres[:, None] * height / size - rows / 2) / zoom
-    u = (left + (centres[::-1] if flipped else centres) * width / size - columns / 2) / zoom
-    u = u + v * np.tan(np.radians(shear))
+    v = top + centres[:, None] * height / size - rows / 2
+    u = left + (centres[::-1] if flipped else centres) * width / size - columns / 2
     cos, sin = np.cos(np.radians(angle)), np.sin(np.radians(angle))
     x = np.floor(columns / 2 + (u * cos - v * sin)).astype(np.intp)
     y = np.floor(rows / 2 + (u * sin + v * cos)).astype(np.intp)
     inside = (x >= 0) & (x < columns) & (y >= 0) & (y < rows)
     return rgb.reshape(-1, 3).take(y * columns + x, axis=0, mode="clip") * inside[:, :, None]
+
+
+@dataclass(frozen=True)
+class Distortion:
+    """The ranges of a random shear, in degrees, and of a relative zoom along each axis."""
+
+    size: int
+    max_shear: float = 10.0
+    max_zoom: float = 0.1
+    flip_chance: float = 0.0
+    seed: int = 42
+
+
+def distort_images(df: DataFrame, keys: Sequence[str], ranges: Distortion) -> DataFrame:
+    """Replace `CONTENT` by random draws and the `pixels` of a resized copy sheared and zoomed so.
+
+    Pixels are interpolated, and places outside the image take the colour of its nearest edge.
+    """
+    uniform, size = _uniform_draws(ranges.seed, keys), ranges.size
+    draws = {
+        "shear": uniform("shear", -ranges.max_shear, ranges.max_shear),
+        "zoom_x": uniform("zoom_x", 1 - ranges.max_zoom, 1 + ranges.max_zoom),
+        "zoom_y": uniform("zoom_y", 1 - ranges.max_zoom, 1 + ranges.max_zoom),
+        "flipped": uniform("flip", 0.0, 1.0) < ranges.flip_chance,
+    }
+
+    def distorted(rgb: np.ndarray, shear: float, zoom_x: float, zoom_y: float, flip: bool) -> bytes:
+        planes, middle = _resize(rgb.transpose(2, 0, 1), size, "nearest"), (size - 1) / 2
+        u, v = zoom_x * (np.arange(size) - middle), zoom_y * (np.arange(size)[:, None] - middle)
+        planes = _interpolate(planes, middle + v * np.cos(np.radians(shear)), axis=1)
+        planes = _interpolate(planes, middle + u - v * np.sin(np.radians(shear)), axis=2)
+        return _as_pixels(planes[..., ::-1] if flip else planes)
+
+    return map_images(df.withColumns(draws), "pixels binary", distorted, list(draws))
+
+
+def _interpolate(planes: np.ndarray, places: np.ndarray, axis: int) -> np.ndarray:
+    places = places.clip(0, planes.shape[axis] - 1)[None]
+    ends = (np.floor(places), np.ceil(places))
+    before, after = (np.take_along_axis(planes, end.astype(np.intp), axis) for end in ends)
+    return before * (1 - places % 1) + after * (places % 1)

@@ -1,38 +1,69 @@
 """Running a network from an ONNX file over a table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from oddsmith.runtime import spread
 from oddsmith.sources import files
-from oddsmith.vision.images import IMAGE, Preprocessing, map_slices
+from oddsmith.vision.images import CONTENT, Preprocessing, map_slices
+from oddsmith.vision.png import decode_png
+
+NETWORK_FILE, CARD_FILE = "network.onnx", "classifier.json"
 
 _INPUT_TYPES = {"tensor(float)": np.float32, "tensor(double)": np.float64}
 
 
+@dataclass(frozen=True)
+class ClassifierCard:
+    """What serving must know of a trained network: its classes, and how photos are prepared."""
+
+    class_names: Sequence[str]
+    preprocessing: Preprocessing | None
+
+    def save(self, spark: SparkSession, network: bytes, folder: str) -> None:
+        """Write the ONNX `network` and this card into a folder."""
+        files.write_bytes(spark, f"{folder}/{NETWORK_FILE}", network)
+        files.write_document(spark, f"{folder}/{CARD_FILE}", asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ClassifierCard":
+        """The card of a saved classifier."""
+        card = files.read_document(spark, f"{folder}/{CARD_FILE}")
+        settings = card["preprocessing"]
+        return cls(card["class_names"], settings and Preprocessing(**settings))
+
+
 def batch_inference(
     df: DataFrame, network: str, source: Preprocessing | str, pool: bool = False
 ) -> DataFrame:
     """Replace each row's input by the network's flat `output`, which is null for a null input.
 
-    `source` is the preprocessing of the `IMAGE` column, or the name of a column of flat tensors.
-    `first_value`, the first number fed in, shows at a glance whether preprocessing is as expected.
-    With `pool`, a channel-first feature map is reduced to its mean per channel.
+    `source` is the preprocessing of the PNG files in `CONTENT`, or the name of a column of flat
+    tensors. `first_value`, the first number fed in, shows at a glance whether preprocessing is as
+    expected. With `pool`, a channel-first feature map is reduced to its mean per channel.
 
     The file, whose size is checked, is broadcast, and each task opens it once.
     """
     spark = df.sparkSession
     content = spark.sparkContext.broadcast(files.read_bytes(spark, network))
-    column, prepare = (source, np.asarray) if isinstance(source, str) else (IMAGE, source.tensor)
+    column, df = (source, df) if isinstance(source, str) else (CONTENT, spread(df))
+
+    def prepare(value: object) -> object:
+        if isinstance(source, str):
+            return value
+        return None if (rgb := decode_png(value)) is None else source.tensor(rgb)
 
     def start_task() -> Callable:
         run = _open_network(content.value)
 
-        def compute(inputs: list) -> tuple[list, list]:
+        def compute(values: list) -> tuple[list, list]:
+            inputs = list(map(prepare, values))
             firsts, outputs = [None] * len(inputs), [None] * len(inputs)
             if present := [index for index, value in enumerate(inputs) if value is not None]:
-                tensors = np.stack([prepare(inputs[index]) for index in present])
+                tensors = np.stack([inputs[index] for index in present])
                 for index, tensor, output in zip(present, tensors, run(tensors)):
                     output = output.reshape(len(output), -1).mean(axis=1) if pool else output
                     firsts[index], outputs[index] = tensor.flat[0], np.ravel(output).astype(float)

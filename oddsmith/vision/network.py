@@ -1,52 +1,38 @@
-"""A small classifier network: an optional convolution, an optional hidden layer, and logits."""
+"""A dense classifier head: an optional hidden layer with dropout, and logits."""
 
 import math
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 from oddsmith.vision.export import Layer, onnx_network
 
-KERNEL = 3
-POOL = 2
-
 
 @dataclass(frozen=True)
 class Architecture:
     """The layers of a network whose weights are held in one flat vector.
 
-    `filters` adds a 3 by 3 convolution with ReLU and 2 by 2 max pooling, `hidden` a ReLU layer, and
-    `dropout` drops that layer's units while training. Each layer's last row of weights is its bias.
+    `hidden` adds a ReLU layer, and `dropout` drops its units while training. Each layer's last row
+    of weights is its bias.
     """
 
     input_shape: tuple[int, ...]
     classes: int
     hidden: int = 0
     dropout: float = 0.0
-    filters: int = 0
 
     @property
     def layer_shapes(self) -> list[tuple[int, int]]:
         """Inputs, bias included, and outputs of each layer."""
-        shapes, width = [], math.prod(self.input_shape)
-        if self.filters:
-            shapes.append((self.input_shape[0] * KERNEL**2 + 1, self.filters))
-            width = math.prod(self._pooled_size) * self.filters
-        if self.hidden:
-            shapes.append((width + 1, self.hidden))
-        return [*shapes, ((self.hidden or width) + 1, self.classes)]
+        widths = [math.prod(self.input_shape), *filter(None, [self.hidden]), self.classes]
+        return [(inputs + 1, outputs) for inputs, outputs in pairwise(widths)]
 
     @property
     def parameter_count(self) -> int:
         """The number of weights and biases."""
         return sum(map(math.prod, self.layer_shapes))
 
-    @property
-    def _pooled_size(self) -> list[int]:
-        return [(side - KERNEL + 1) // POOL for side in self.input_shape[1:]]
-
     def _layers(self, weights: np.ndarray) -> list[np.ndarray]:
         parts = np.split(weights, list(accumulate(map(math.prod, self.layer_shapes))))
         return [part.reshape(shape) for part, shape in zip(parts, self.layer_shapes)]
@@ -74,8 +60,7 @@ class Architecture:
         gradient = np.empty_like(weights)
         layers, slopes = self._layers(weights), self._layers(gradient)
         for index, (layer_input, gate) in reversed(list(enumerate(tape))):
-            if gate is not None:
-                error = (gate * error.reshape(gate.shape[-2:])).reshape(len(layer_input), -1)
+            error = gate * error
             slopes[index][:-1], slopes[index][-1] = layer_input.T @ error, error.sum(axis=0)
             if index:
                 error = error @ layers[index][:-1].T
@@ -84,14 +69,6 @@ class Architecture:
     def _forward(self, weights, x, rng) -> tuple[np.ndarray, list]:
         """The logits, and each layer's input with the gate that its outputs were multiplied by."""
         layers, tape = iter(self._layers(weights)), []
-        if self.filters:
-            patches = self._patches(x)
-            windows = _affine(patches, next(layers)).reshape(POOL**2, -1, self.filters)
-            pooled = windows.max(axis=0).clip(0)
-            # Equal maxima, as in flat parts of an image, share the gradient.
-            winners = ((windows == pooled) & (pooled > 0)).astype(x.dtype)
-            tape.append((patches, winners / winners.sum(axis=0).clip(1)))
-            x = pooled.reshape(len(x), -1)
         if self.hidden:
             sums = _affine(x, next(layers))
             gate = (sums > 0).astype(x.dtype)
@@ -99,31 +76,12 @@ class Architecture:
                 gate *= (rng.random(gate.shape) >= self.dropout) / (1 - self.dropout)
             tape.append((x, gate))
             x = sums * gate
-        return _affine(x, next(layers)), [*tape, (x, None)]
-
-    def _patches(self, inputs: np.ndarray) -> np.ndarray:
-        """Every kernel-sized patch as a row, by place in its pooling window, image and window."""
-        rows, columns = self._pooled_size
-        images = inputs.reshape(-1, *self.input_shape)
-        patches = sliding_window_view(images, (KERNEL, KERNEL), axis=(2, 3))
-        patches = patches[:, :, : rows * POOL, : columns * POOL].transpose(0, 2, 3, 1, 4, 5)
-        places = [patches[:, y::POOL, x::POOL] for y in range(POOL) for x in range(POOL)]
-        return np.stack(places).reshape(-1, self.input_shape[0] * KERNEL**2)
+        return _affine(x, next(layers)), [*tape, (x, 1)]
 
     def export(self, weights: np.ndarray) -> bytes:
         """The network with these weights as an ONNX file that gives logits."""
-        layers, chain = self._layers(weights), []
-        if self.filters:
-            first = layers.pop(0)
-            kernels = first[:-1].T.reshape(self.filters, -1, KERNEL, KERNEL)
-            chain += [
-                Layer("Conv", [kernels, first[-1]]),
-                Layer("Relu"),
-                Layer("MaxPool", attributes={"kernel_shape": [POOL] * 2, "strides": [POOL] * 2}),
-                Layer("Transpose", attributes={"perm": [0, 2, 3, 1]}),
-            ]
-        chain.append(Layer("Flatten"))
-        for layer in layers:
+        chain = [Layer("Flatten")]
+        for layer in self._layers(weights):
             chain += [Layer("Gemm", [layer[:-1], layer[-1]]), Layer("Relu")]
         return onnx_network(self.input_shape, chain[:-1])
 

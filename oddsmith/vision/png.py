@@ -24,16 +24,15 @@ PASSES = {
         (1, 0, 2, 1),
     ],
 }
-NONE, SUB, UP, AVERAGE, PAETH = range(5)
 
 
-def decode_png(content: bytes) -> np.ndarray | None:
+def decode_png(content: bytes | None) -> np.ndarray | None:
     """The RGB pixels of a complete 8-bit gray, RGB or RGBA image, by row; otherwise None.
 
     Gray is copied to all three channels, and alpha is dropped without blending.
     """
     try:
-        pixels = _pixels(*_header_and_data(content))
+        pixels = _pixels(*_header_and_data(content or b""))
     except (ValueError, LookupError, OverflowError, struct.error, zlib.error):
         return None
     return pixels.repeat(3, axis=2) if pixels.shape[2] == 1 else pixels[:, :, :3]
@@ -68,37 +67,31 @@ def _pixels(header: bytes, data: bytes) -> np.ndarray:
 
     pixels = np.empty((height, width, channels), np.uint8)
     for rows, columns in grids:
-        above = np.zeros((len(columns), channels), np.uint8)
-        for row in rows:
-            above = _unfilter(lines[0], lines[1 : 1 + above.size].reshape(above.shape), above)
-            pixels[row, columns.start :: columns.step] = above
-            lines = lines[1 + above.size :]
+        own, lines = np.split(lines, [len(rows) * (1 + len(columns) * channels)])
+        own = own.reshape(len(rows), -1)
+        part = _unfilter(own[:, :1], own[:, 1:].reshape(len(rows), len(columns), channels))
+        pixels[rows.start :: rows.step, columns.start :: columns.step] = part
     return pixels
 
 
-def _unfilter(kind: int, line: np.ndarray, above: np.ndarray) -> np.ndarray:
-    if kind == NONE:
-        return line
-    if kind == SUB:
-        return line.cumsum(axis=0, dtype=np.uint8)
-    if kind == UP:
-        return line + above
-    predict = {AVERAGE: _average, PAETH: _paeth}[kind]
-    channels = line.T.tolist()
-    for values, ups in zip(channels, above.T.tolist()):
-        left = corner = 0
-        for index, up in enumerate(ups):
-            left = values[index] = (values[index] + predict(left, up, corner)) & 0xFF
-            corner = up
-    return np.array(channels, np.uint8).T
+def _unfilter(kinds: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+    """Add to each pixel the prediction that its row's filter makes from its earlier neighbours.
 
-
-def _average(left: int, up: int, _corner: int) -> int:
-    return (left + up) // 2
-
-
-def _paeth(left: int, up: int, corner: int) -> int:
-    to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
-    if to_left <= to_up and to_left <= to_corner:
-        return left
-    return up if to_up <= to_corner else corner
+    Those lie on the two anti-diagonals before its own, so a whole anti-diagonal is done at once.
+    """
+    height, width, channels = residuals.shape
+    padded = np.zeros((height + 1, width + 1, channels), np.int16)
+    padded[1:, 1:] = residuals
+    flat = padded.reshape(-1, channels)
+    for diagonal in range(height + width - 1):
+        top, bottom = max(diagonal - width + 1, 0), min(diagonal + 1, height)
+        corner, up, left, own = (
+            flat[diagonal + shift :: width][top:bottom] for shift in (0, 1, width + 1, width + 2)
+        )
+        across, down = up - corner, left - corner
+        to_left, to_up, to_corner = abs(across), abs(down), abs(across + down)
+        above = np.where(to_up <= to_corner, up, corner)
+        paeth = np.where(to_left <= np.minimum(to_up, to_corner), left, above)
+        own += kinds[top:bottom].choose([0, left, up, (left + up) >> 1, paeth])
+        own &= 0xFF
+    return padded[1:, 1:]

@@ -1,4 +1,4 @@
-"""Data-parallel training of small networks by local steps and averaging (McMahan et al., 2017).
+"""Data-parallel training of dense heads by local steps and averaging (McMahan et al., 2017).
 
 An epoch is one Spark job. Each shard of the examples takes mini-batch steps from the same weights,
 and the shards' weights and optimiser state are then averaged by their row counts. The same job
@@ -6,10 +6,10 @@ measures the incoming weights on the validation rows, and serves any number of n
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import Literal, NamedTuple
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +21,6 @@ from oddsmith.functions.hashing import seeded_uniform
 from oddsmith.operators.folding import add_sums, fold_partitions
 from oddsmith.vision.network import Architecture, log_softmax
 
-# Averaging wastes steps when shards are tiny, so small tables get few shards.
-MIN_SHARD_ROWS, USUAL_SHARDS, MAX_SHARD_ROWS = 256, 8, 50_000
 ADAM_DECAYS, ADAM_EPSILON = (0.9, 0.999), 1e-7
 EPOCH_SCHEMA = """
     epoch int, train_loss double, train_accuracy double, val_loss double, val_accuracy double"""
@@ -32,12 +30,10 @@ _NO_ROWS = np.zeros(3)
 
 @dataclass(frozen=True)
 class Recipe:
-    """A network and how it learns."""
+    """A network and how it learns with Adam."""
 
     architecture: Architecture
     learning_rate: float
-    optimizer: Literal["adam", "momentum"] = "adam"
-    momentum: float = 0.8
     batch_size: int = 16
     seed: int = 1
 
@@ -58,10 +54,12 @@ class Epoch:
         return self.number, self.train_loss, self.train_accuracy, self.val_loss, self.val_accuracy
 
 
-def in_shards(df: DataFrame, key: str) -> DataFrame:
-    """The rows in random shards and order that depend only on their keys and their number."""
-    n = df.count()
-    shards = max(2, min(USUAL_SHARDS, n // MIN_SHARD_ROWS), math.ceil(n / MAX_SHARD_ROWS))
+def in_shards(df: DataFrame, key: str, shards: int) -> DataFrame:
+    """The rows in random shards and order that depend only on their keys.
+
+    The number of shards is part of the recipe: more of them train in parallel, but each then takes
+    fewer steps per epoch. A shard streams its rows, so it may be of any size.
+    """
     return df.repartition(shards, key).sortWithinPartitions(seeded_uniform("shard", key))
 
 
@@ -70,8 +68,10 @@ def as_examples(df: DataFrame, inputs: str, label: str, is_train: Column) -> Dat
     return df.select(F.col(inputs).cast("array<float>"), label, is_train).toDF("x", "y", "is_train")
 
 
-def train_networks(epochs: Iterable[DataFrame], recipes: Sequence[Recipe]) -> Iterator[list[Epoch]]:
-    """Train each recipe on one table of examples per epoch, and yield all networks after each."""
+def train_networks(
+    examples: DataFrame, recipes: Sequence[Recipe], epochs: int
+) -> Iterator[list[Epoch]]:
+    """Train each recipe on the examples, and yield all networks after each epoch."""
     states = [_State.initial(recipe) for recipe in recipes]
     unvalidated = []
 
@@ -82,7 +82,7 @@ def train_networks(epochs: Iterable[DataFrame], recipes: Sequence[Recipe]) -> It
     def validated(sums: list[tuple]) -> list[Epoch]:
         return [Epoch(*epoch, *_means(val)) for epoch, (_, val, *_) in zip(unvalidated, sums)]
 
-    for number, examples in enumerate(epochs, start=1):
+    for number in range(1, epochs + 1):
         sums = run(examples, number)
         if unvalidated:
             yield validated(sums)
@@ -109,15 +109,11 @@ class _State(NamedTuple):
         return cls(weights, np.zeros_like(weights), np.zeros_like(weights), 0)
 
     def step(self, gradient: np.ndarray, recipe: Recipe) -> "_State":
-        steps, energy = self.steps + 1, self.energy
-        if recipe.optimizer == "momentum":
-            direction = velocity = recipe.momentum * self.velocity + gradient
-        else:
-            first, second = ADAM_DECAYS
-            velocity = first * self.velocity + (1 - first) * gradient
-            energy = second * energy + (1 - second) * gradient**2
-            correction = math.sqrt(1 - second**steps) / (1 - first**steps)
-            direction = correction * velocity / (np.sqrt(energy) + ADAM_EPSILON)
+        steps, (first, second) = self.steps + 1, ADAM_DECAYS
+        velocity = first * self.velocity + (1 - first) * gradient
+        energy = second * self.energy + (1 - second) * gradient**2
+        correction = math.sqrt(1 - second**steps) / (1 - first**steps)
+        direction = correction * velocity / (np.sqrt(energy) + ADAM_EPSILON)
         return _State(self.weights - recipe.learning_rate * direction, velocity, energy, steps)
 
 

@@ -2,10 +2,15 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from oddsmith.runtime import small_frame
-from oddsmith.vision.images import Augmentation, Preprocessing, augment_images, decode_images
+from oddsmith.vision.images import (
+    Augmentation,
+    Distortion,
+    Preprocessing,
+    augment_images,
+    distort_images,
+)
 from oddsmith.vision.png import decode_png
 from tests.pictures import as_rgb, encode_png, noise
 from tests.support import rows_of
@@ -35,21 +40,25 @@ def test_gray_with_alpha_is_not_supported():
     ("scaling", "expected"), [("standard", [-1.073, -2.036, 2.64]), ("symmetric", [-0.522, -1, 1])]
 )
 def test_a_flat_colour_stays_flat(method, scaling, expected):
-    image = {"height": 3, "width": 50, "pixels": bytes([61, 0, 255] * 150)}
-    tensor = Preprocessing(7, method, scaling).tensor(image)
+    tensor = Preprocessing(7, method, scaling).tensor(np.full((3, 50, 3), [61, 0, 255], np.uint8))
     np.testing.assert_allclose(tensor.T, np.broadcast_to(expected, (7, 7, 3)), atol=5e-4)
 
 
 def test_each_kind_of_augmentation_alone(spark):
     pixels = noise(8, 8)
     files = [(index, encode_png(pixels)) for index in range(20)]
-    images = decode_images(small_frame(spark, files, "id int, content binary"))
-    still = {"max_angle": 0, "min_area": 1, "flip_chance": 0}
+    images = small_frame(spark, files, "id int, content binary")
+
+    def copies(change, ranges):
+        return {content for (content,) in rows_of(change(images, ["id"], ranges).select("pixels"))}
+
+    def augmented(**ranges):
+        still = {"max_angle": 0, "min_area": 1, "flip_chance": 0}
+        return copies(augment_images, Augmentation(8, **still | ranges))
 
-    def copies(where=None, **ranges):
-        changed = augment_images(images, ["id"], Augmentation(8, **still | ranges), where)
-        return {content for (content,) in rows_of(changed.select("image.pixels"))}
+    def distorted(**ranges):
+        return copies(distort_images, Distortion(8, **{"max_shear": 0, "max_zoom": 0} | ranges))
 
-    assert copies() == copies(where=F.lit(False), max_angle=50) == {pixels.tobytes()}
-    assert copies(flip_chance=1) == {pixels[:, ::-1].tobytes()}
-    assert len(copies(max_zoom=0.5)) > 3 and len(copies(max_shear=40)) > 3
+    assert augmented() == distorted() == {pixels.tobytes()}
+    assert augmented(flip_chance=1) == distorted(flip_chance=1) == {pixels[:, ::-1].tobytes()}
+    assert len(distorted(max_zoom=0.5)) > 3 and len(distorted(max_shear=40)) > 3

@@ -1,7 +1,5 @@
 """Gradients, export, inference and distributed training of networks."""
 
-from itertools import repeat
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +14,6 @@ SHAPE = (3, 7, 6)
 NETWORKS = {
     "linear": Architecture(SHAPE, 4),
     "hidden": Architecture(SHAPE, 4, hidden=5, dropout=0.3),
-    "convolutional": Architecture(SHAPE, 4, hidden=5, filters=2),
 }
 _rng = np.random.default_rng(0)
 INPUTS, LABELS = _rng.normal(size=(600, np.prod(SHAPE))), _rng.integers(0, 4, 600)
@@ -27,10 +24,6 @@ def cross_entropy(logits, labels):
     return -log_softmax(logits)[np.arange(len(labels)), labels].mean()
 
 
-def test_parameter_count_of_a_full_size_network():
-    assert Architecture((3, 200, 200), 1, hidden=64, filters=32).parameter_count == 20_073_473
-
-
 @pytest.mark.parametrize("name", NETWORKS)
 def test_gradients_match_finite_differences(name):
     network, x, y = NETWORKS[name], INPUTS[:5], LABELS[:5]
@@ -59,11 +52,11 @@ def test_an_exported_network_gives_the_same_logits(spark, tmp_path, name):
 def test_training_learns_repeats_and_reports_each_epochs_own_weights(spark):
     rows = zip(range(600), INPUTS.tolist(), LABELS.tolist())
     table = small_frame(spark, rows, "id int, x array<double>, y int")
-    recipes = [Recipe(NETWORKS["linear"], 0.01), Recipe(NETWORKS["hidden"], 0.02, "momentum")]
+    recipes = [Recipe(NETWORKS["linear"], 0.01), Recipe(NETWORKS["hidden"], 0.02)]
 
     def train(source):
-        examples = as_examples(in_shards(source, "id"), "x", "y", F.col("id") >= 100)
-        return list(train_networks(repeat(examples, 5), recipes))
+        examples = as_examples(in_shards(source, "id", 2), "x", "y", F.col("id") >= 100)
+        return list(train_networks(examples, recipes, 5))
 
     history = train(table)
     for recipe, epochs in zip(recipes, zip(*history)):
