@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from oddsmith.jobs import job
 from oddsmith.models import selection
 from oddsmith.models.bundle import save_model, training_record
-from oddsmith.models.dataset import Dataset
+from oddsmith.models.dataset import SCORE, Dataset
 from oddsmith.models.encoding import Features
-from oddsmith.models.evaluation import RMSE
+from oddsmith.models.evaluation import MODEL, RMSE
 from oddsmith.models.least_squares import LeastSquares
 from oddsmith.models.linear import coefficient_table
 from oddsmith.models.training import MODEL_FOLDER
-from oddsmith.operators.splits import floor_sizes
+from oddsmith.operators.histograms import histogram
+from oddsmith.operators.splits import SPLIT, floor_sizes
 from oddsmith.plans.fuel.features import KEY, LINEAR_MEASURES, TARGET, rated_cars, split_cars
 from oddsmith.sources.outputs import Outputs
 
@@ -57,6 +58,19 @@ def fuel_imputation_comparison(
     return selection.imputation_comparison(_dataset(split_cars(spark, tables)), PLAIN, column, RMSE)
 
 
+@job
+def fuel_prediction_histograms(
+    spark: SparkSession, tables: str, column: str = "horsepower", bins: int = 50
+) -> DataFrame:
+    """Set predicted beside actual efficiency of the train cars, for both ways of filling gaps."""
+    data, fits, _ = selection.imputation_fits(_dataset(split_cars(spark, tables)), PLAIN, column)
+    _, scored = selection.named_predictions(data, fits)
+    train = scored.where(F.col(SPLIT) == "train").dropna(subset=SCORE)
+    series = {"actual": F.col(TARGET), "predicted": F.col(SCORE)}
+    counts = histogram(train, series, bins, by=[MODEL])
+    return counts.withColumnsRenamed({MODEL: "strategy", "feature": "series", "n_rows": "n_cars"})
+
+
 @job
 def fuel_ridge_sweep(
     spark: SparkSession, tables: str, penalties: Sequence[float] = (0, 0.01, 0.1, 1, 5, 10, 100)

@@ -70,7 +70,9 @@ def lead_sweep_auc(spark: SparkSession, tables: str) -> DataFrame:
     """Estimate each source's AUC from the area under its 101-threshold ROC curve, in one scan."""
     sweep = classification.threshold_sweep(_with_source(spark, tables), LABEL, RATING, ["source"])
     with_both_classes = sweep.where(F.col("tp") + F.col("fn") > 0).dropna(subset="fpr")
-    return roc.curve_area(with_both_classes, "fpr", "recall", ["source"])
+    corners = (F.struct(F.lit(end).alias("fpr"), F.lit(end).alias("recall")) for end in (0.0, 1.0))
+    points = F.inline(F.array(F.struct("fpr", "recall"), *corners))
+    return roc.curve_area(with_both_classes.select("source", points), "fpr", "recall", ["source"])
 
 
 @job

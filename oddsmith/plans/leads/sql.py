@@ -74,11 +74,14 @@ LEAD_SWEEP_AUC_SQL = f"""
 WITH points AS (
     SELECT source, threshold, {_RATES}
     FROM (SELECT source, threshold, {_CELLS} FROM {_AT_THRESHOLDS} GROUP BY source, threshold)
-    WHERE tp + fn > 0 AND fp + tn > 0)
+    WHERE tp + fn > 0 AND fp + tn > 0),
+closed AS (
+    SELECT source, fpr, recall FROM points
+    UNION SELECT source, unnest([0, 1]), unnest([0, 1]) FROM points)
 SELECT source, sum(strip) AS area
 FROM (
     SELECT source, (fpr - lag(fpr) OVER curve) * (recall + lag(recall) OVER curve) / 2 AS strip
-    FROM points WINDOW curve AS (PARTITION BY source ORDER BY threshold DESC))
+    FROM closed WINDOW curve AS (PARTITION BY source ORDER BY fpr, recall))
 GROUP BY source"""
 
 LEAD_ROC_CURVE_SQL = f"""
