@@ -27,6 +27,9 @@ from oddsmith.operators.ordering import number_rows
 from oddsmith.runtime import materialize, stored_step
 
 BAND_RATIO = Fraction(8, 5)
+# With fewer, all tokens of a tiny set often share a segment, and it has to look up the empty
+# subset.
+MIN_SEGMENTS = 16
 TOKENS_PER_BATCH = 100_000
 
 _POSTING = pa.schema(
@@ -174,7 +177,7 @@ def _band(size: int, threshold: Fraction) -> int:
     top = 1
     while top < size:
         top = ceil(top * max(BAND_RATIO, 1 / threshold))
-    return floor(2 * top * (1 - threshold) / (1 + threshold)) + 1
+    return max(floor(2 * top * (1 - threshold) / (1 + threshold)) + 1, MIN_SEGMENTS)
 
 
 def _post(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
