@@ -8,9 +8,9 @@ from oddsmith.llm.span_candidates import STRICT_PATTERNS, Span, digits_of, passe
 
 CONTEXT_CHARS, CONTEXT_WORDS = 60, 4
 
-# Social security, national phone and card numbers; hexadecimal and prefixed keys; spelled-out mail.
+# Social security and national phone numbers; hexadecimal and prefixed keys; spelled-out mail.
 PERSONAL_FORMATS = re.compile(
-    r"\d{3}-\d\d-\d{4}|\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}|0\d(?:[ .]\d\d){4}|(?:\d{4}[ -]?){3}\d{4}"
+    r"\d{3}-\d\d-\d{4}|\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}|0\d(?:[ .]\d\d){4}"
     r"|[0-9a-fA-F]{32,}|[a-z]{2,6}[_-][\w-]{20,}|.*[\[(]at[\])].*"
 )
 # Dates, runs of years, decimals, grouped thousands, book numbers and dotted versions.

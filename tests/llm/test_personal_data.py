@@ -42,6 +42,7 @@ def planted(rng):
         ("contact", "write {}", "someone [at] example [dot] com"),
     ]
     harmless = ["in The Hague", "on 2021-03-04", "isbn 978-0-00-000000-2", "for 1.234.567 people"]
+    harmless.append("then also 4111111111111112")
     kind, template, value = rng.choice(personal)
     parts = [prose(rng, 7), template.format(value) + ",", "and", rng.choice(harmless), "or so"]
     return " ".join(parts), {(kind, value)}
