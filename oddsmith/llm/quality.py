@@ -152,12 +152,13 @@ def fit_quality(
 def score_quality(docs: DataFrame, model: Discriminant) -> DataFrame:
     """Add `score`: the probability from 0 to 1 that a text is good. Nothing is shuffled.
 
-    Null and empty texts are scored like any other, with every statistic at 0. Equal texts get equal
-    scores.
+    A text without words, null included, scores 0. Equal texts get equal scores.
     """
 
     def probability(texts: pa.Array) -> tuple:
-        return (np.exp(-np.logaddexp(0, -model.log_odds(document_statistics(texts)))),)
+        statistics = document_statistics(texts)
+        has_words = statistics[:, STATISTICS.index("words")] > 0
+        return (has_words * np.exp(-np.logaddexp(0, -model.log_odds(statistics))),)
 
     return with_computed(docs, whole_text(), probability, "score double")
 

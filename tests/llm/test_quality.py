@@ -8,7 +8,7 @@ import pytest
 
 from oddsmith.llm import quality
 from oddsmith.runtime import small_frame
-from tests.llm.texts import ODD_ROWS, documents, prose, with_extra_columns
+from tests.llm.texts import ODD_ROWS, documents, prose, with_extra_columns, words_of
 from tests.support import assert_rows, frame_of
 
 # Deliberately spoiled prose, made up for the test.
@@ -69,7 +69,7 @@ def test_held_out_accuracy_of_a_saved_model(spark, model, tmp_path):
 def test_odd_rows_are_scored_and_clashing_columns_survive_the_filter(spark, model):
     scores = frame_of(quality.score_quality(documents(spark, ODD_ROWS), model))["score"]
     assert len(scores) == len(ODD_ROWS) and scores.between(0, 1).all()
-    assert scores[0] == scores[1] and scores[4] == scores[5]
+    assert scores[0] == scores[1] == scores[2] == 0 and scores[4] == scores[5]
     docs = with_extra_columns(documents(spark, ROWS[:8]), "score", "x")
     kept = quality.drop_poor_documents(docs, model, 0.3)
     assert [(row.doc_id, row.score) for row in kept.collect()] == [
@@ -81,7 +81,8 @@ def test_odd_rows_are_scored_and_clashing_columns_survive_the_filter(spark, mode
 def test_without_both_classes_the_prior_remains(spark, known, score):
     docs = documents(spark, ODD_ROWS)
     model = quality.fit_quality(docs, labels(spark, known))
-    assert_rows(quality.score_quality(docs, model).select("score"), [(score,)] * len(ODD_ROWS))
+    expected = [(score if words_of(text) else 0,) for _, text, _ in ODD_ROWS]
+    assert_rows(quality.score_quality(docs, model).select("score"), expected)
 
 
 def test_an_empty_table(spark):
