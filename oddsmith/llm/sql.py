@@ -21,7 +21,7 @@ with recursive split as (select doc_id, {_WORDS} as words from documents),
 shingles as materialized (
     select distinct doc_id, unnest(list_transform(
         range(1, greatest(len(words) - 3, 2)),
-        i -> array_to_string(words[i:i + 4], ' '))) as shingle
+        lambda i: array_to_string(words[i:i + 4], ' '))) as shingle
     from split where len(words) > 0),
 sizes as (select doc_id, count(*) as n from shingles group by doc_id),
 overlap as (
