@@ -64,7 +64,8 @@ class Boosting(TreeLearner):
     def grow(self, rows: DataFrame, encoder: Encoder) -> TreeModel:
         """Boost until the rounds or the patience run out.
 
-        The scores stay cached between rounds, and the pass that updates them also measures them.
+        The rows stay cached with their scores as of the last checkpoint, and each pass adds the
+        few trees grown since. So no round copies the features, and the lineage is one step long.
         """
         label, score, is_train = F.col("label"), F.col(SCORE), F.col("is_train")
         prediction = LINKS[self.link](score)
@@ -74,25 +75,27 @@ class Boosting(TreeLearner):
         errors = [self.error(F.when(side, label), score) for side in (is_train, ~is_train)]
 
         offset = self.best_constant(rows.where(is_train).agg(F.avg(label)).first()[0])
-        rows = rows.withColumn(SCORE, F.lit(offset))
+        rows = stored = rows.withColumn(SCORE, F.lit(offset))
         (weight,), trees, curve, best = rows.agg(total_weight).first(), [], [], 0
-        grower, updated = self._grower(), score + self.eta * F.col(OUTPUT)
+        grower, n_stored = self._grower(), 0
+        updated = [F.col(VECTOR), label, is_train, (score + F.col(OUTPUT)).alias(SCORE)]
         try:
             for number in range(1, self.rounds + 1):
                 targets = rows.where(is_train).select(VECTOR, *steps)
                 trees += grower.grow(targets, **self._settings(number, weight))
-                earlier = rows
-                rows = with_output(rows, trees[-1]).withColumn(SCORE, updated).drop(OUTPUT)
-                rows = (rows if number % ROUNDS_PER_CHECKPOINT else checkpointed(rows)).persist()
+                rows = with_output(stored, trees[n_stored:], self.eta).select(updated)
+                if number % ROUNDS_PER_CHECKPOINT == 1:
+                    earlier, stored = stored, checkpointed(rows).persist()
+                    rows, n_stored = stored, number
+                    earlier.unpersist()
                 weight, train, val = rows.agg(total_weight, *errors).first()
-                earlier.unpersist()
                 curve.append(Errors(train, val))
                 if not (best and self.patience) or val is None or val < curve[best - 1].val:
                     best = number
                 elif number - best >= self.patience:
                     break
         finally:
-            rows.unpersist()
+            stored.unpersist()
         return TreeModel(encoder, weighted_sum(trees[:best], self.eta), offset, self.link, curve)
 
     def _grower(self) -> Grower:

@@ -30,19 +30,26 @@ class Grower:
         return list(estimator.fit(rows._jdf).trees())
 
 
-def with_output(rows: DataFrame, tree: JavaObject) -> DataFrame:
-    """Add one tree's `OUTPUT` to vectorized rows."""
-    return DataFrame(tree.setPredictionCol(OUTPUT).transform(rows._jdf), rows.sparkSession)
+def with_output(rows: DataFrame, trees: Sequence[JavaObject], weight: float) -> DataFrame:
+    """Add the trees' weighted sum to vectorized rows as `OUTPUT`."""
+    return DataFrame(_ensemble(trees, weight).transform(rows._jdf), rows.sparkSession)
 
 
 def weighted_sum(trees: Sequence[JavaObject], weight: float) -> GBTRegressionModel:
     """Trees as MLlib's boosted model, which is such a sum. It scores and is saved in one step."""
+    return GBTRegressionModel(_ensemble(trees, weight)).setPredictionCol(OUTPUT)
+
+
+def _ensemble(trees: Sequence[JavaObject], weight: float) -> JavaObject:
     jvm, as_array = SparkContext.getOrCreate()._jvm, GBTRegressionModel._new_java_array
-    regression = jvm.org.apache.spark.ml.regression
-    ensemble = regression.GBTRegressionModel(
+    boosted, tree = (
+        getattr(jvm, f"org.apache.spark.ml.regression.{kind}RegressionModel")
+        for kind in ("GBT", "DecisionTree")
+    )
+    ensemble = boosted(
         f"trees_{uuid.uuid4().hex}",
-        as_array(trees, regression.DecisionTreeRegressionModel),
+        as_array(trees, tree),
         as_array([float(weight)] * len(trees), jvm.double),
         trees[0].numFeatures(),
     )
-    return GBTRegressionModel(ensemble).setPredictionCol(OUTPUT)
+    return ensemble.setPredictionCol(OUTPUT)
