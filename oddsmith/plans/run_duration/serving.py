@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from oddsmith.jobs import storing_job
 from oddsmith.models.bundle import load_model
 from oddsmith.models.scoring import STATUS, parse_requests, score_regressor
-from oddsmith.plans.requests.handling import publish, responses, service_requests
+from oddsmith.plans.requests.handling import Responder, publish, responses, service_requests
 from oddsmith.plans.run_duration.features import FEATURES
 from oddsmith.sources.outputs import Outputs
 
@@ -26,9 +26,32 @@ DEFAULTS = dict.fromkeys(FEATURES, 0) | {
 }
 
 
+def _parsed(requests: DataFrame) -> DataFrame:
+    return parse_requests(requests, null_is_empty=True)
+
+
 def parsed_requests(spark: SparkSession, tables: str) -> DataFrame:
     """The service's requests. An empty object, or `null`, asks for all defaults."""
-    return parse_requests(service_requests(spark, tables, "duration"), null_is_empty=True)
+    return _parsed(service_requests(spark, tables, "duration"))
+
+
+def duration_responder(spark: SparkSession, folder: str, *keep: str) -> Responder:
+    """Load a saved model to answer requests with. Responses carry the `keep` columns too."""
+    regressor = load_model(spark, folder)
+
+    def respond(requests: DataFrame) -> DataFrame:
+        return responses(
+            score_regressor(_parsed(requests), regressor, DEFAULTS),
+            *keep,
+            STATUS,
+            "defaults_used",
+            "predicted_duration",
+            "duration_category",
+            "duration_description",
+            "recommendation",
+        )
+
+    return respond
 
 
 @storing_job
@@ -36,14 +59,5 @@ def run_duration_scoring(
     spark: SparkSession, tables: str, model: str, output: str | None = None
 ) -> DataFrame:
     """Predict each requested run's duration with the saved `model`, with scheduling advice."""
-    regressor = load_model(spark, model)
-    answered = responses(
-        score_regressor(parsed_requests(spark, tables), regressor, DEFAULTS),
-        STATUS,
-        "defaults_used",
-        "predicted_duration",
-        "duration_category",
-        "duration_description",
-        "recommendation",
-    )
-    return publish(answered, Outputs.at(spark, output))
+    respond = duration_responder(spark, model)
+    return publish(respond(service_requests(spark, tables, "duration")), Outputs.at(spark, output))

@@ -6,23 +6,32 @@ from oddsmith.functions.bands import CONVERSION_RISK
 from oddsmith.jobs import storing_job
 from oddsmith.models.bundle import load_model
 from oddsmith.models.scoring import STATUS, parse_requests, score_classifier
-from oddsmith.plans.requests.handling import publish, responses, service_requests
+from oddsmith.plans.requests.handling import Responder, publish, responses, service_requests
 from oddsmith.sources.outputs import Outputs
 
 
+def conversion_responder(spark: SparkSession, folder: str, *keep: str) -> Responder:
+    """Load a saved model to answer requests with. Responses carry the `keep` columns too."""
+    classifier = load_model(spark, folder)
+
+    def respond(requests: DataFrame) -> DataFrame:
+        return responses(
+            score_classifier(parse_requests(requests), classifier, CONVERSION_RISK),
+            *keep,
+            STATUS,
+            "probability as conversion_probability",
+            "decision as will_convert",
+            "risk_level",
+            "recommendation",
+        )
+
+    return respond
+
+
 @storing_job
 def trial_conversion_scoring(
     spark: SparkSession, tables: str, model: str, output: str | None = None
 ) -> DataFrame:
     """Score partial trial records with the saved `model`, and mark the ones that need outreach."""
-    classifier = load_model(spark, model)
-    requests = parse_requests(service_requests(spark, tables, "conversion"))
-    answered = responses(
-        score_classifier(requests, classifier, CONVERSION_RISK),
-        STATUS,
-        "probability as conversion_probability",
-        "decision as will_convert",
-        "risk_level",
-        "recommendation",
-    )
+    answered = conversion_responder(spark, model)(service_requests(spark, tables, "conversion"))
     return publish(answered, Outputs.at(spark, output))

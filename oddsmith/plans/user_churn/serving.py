@@ -6,7 +6,7 @@ from oddsmith.functions.bands import CHURN_RISK
 from oddsmith.jobs import storing_job
 from oddsmith.models.bundle import load_model
 from oddsmith.models.scoring import STATUS, parse_requests, score_classifier
-from oddsmith.plans.requests.handling import publish, responses, service_requests
+from oddsmith.plans.requests.handling import Responder, publish, responses, service_requests
 from oddsmith.plans.user_churn.features import FEATURES
 from oddsmith.sources.outputs import Outputs
 
@@ -24,9 +24,32 @@ DEFAULTS = dict.fromkeys(FEATURES, 0) | {
 }
 
 
+def _parsed(requests: DataFrame) -> DataFrame:
+    return parse_requests(requests, allow_empty=False)
+
+
 def parsed_requests(spark: SparkSession, tables: str) -> DataFrame:
     """The service's requests. One that says nothing about its user is rejected."""
-    return parse_requests(service_requests(spark, tables, "churn"), allow_empty=False)
+    return _parsed(service_requests(spark, tables, "churn"))
+
+
+def churn_responder(spark: SparkSession, folder: str, *keep: str) -> Responder:
+    """Load a saved model to answer requests with. Responses carry the `keep` columns too."""
+    classifier = load_model(spark, folder)
+
+    def respond(requests: DataFrame) -> DataFrame:
+        return responses(
+            score_classifier(_parsed(requests), classifier, CHURN_RISK, DEFAULTS),
+            *keep,
+            STATUS,
+            "defaults_used",
+            "probability as churn_probability",
+            "decision as will_churn",
+            "risk_level",
+            "recommendation",
+        )
+
+    return respond
 
 
 @storing_job
@@ -34,14 +57,5 @@ def user_churn_scoring(
     spark: SparkSession, tables: str, model: str, output: str | None = None
 ) -> DataFrame:
     """Score user records with the saved churn `model`, and give a risk level and advice."""
-    classifier = load_model(spark, model)
-    answered = responses(
-        score_classifier(parsed_requests(spark, tables), classifier, CHURN_RISK, DEFAULTS),
-        STATUS,
-        "defaults_used",
-        "probability as churn_probability",
-        "decision as will_churn",
-        "risk_level",
-        "recommendation",
-    )
-    return publish(answered, Outputs.at(spark, output))
+    respond = churn_responder(spark, model)
+    return publish(respond(service_requests(spark, tables, "churn")), Outputs.at(spark, output))
