@@ -102,6 +102,20 @@ def photo_classifier_training(
     return _train_and_classify(tensors, examples, HEAD_INPUT.shape, card, epochs, outputs)
 
 
+def _labelled_embeddings(tables: str, length: int, outputs: Outputs) -> tuple[DataFrame, DataFrame]:
+    """The usable stored vectors as labelled tensors, and their classes."""
+    stored = read_table(outputs.spark, tables, "photo_embeddings")
+    is_finite = F.forall("embedding", lambda value: finite(value).isNotNull())
+    usable = filed(stored).where(is_finite & (F.size("embedding") == length))
+    classes = photo_classes(usable, outputs)
+    vectors = usable.withColumnRenamed("embedding", "tensor").dropDuplicates(["vector_id"])
+    vectors = materialize(vectors.join(classes, "class_name"))
+    outputs.table("left_out", stored.drop("embedding").join(vectors, "vector_id", "left_anti"))
+    if any(vectors.where(F.col(SPLIT) == split).isEmpty() for split in LEARNING_SPLITS):
+        vectors = vectors.limit(0)
+    return vectors, classes
+
+
 @job
 def photo_embedding_head_training(
     spark: SparkSession,
@@ -116,21 +130,14 @@ def photo_embedding_head_training(
     Vectors that are misfiled, of another `length` or not finite are listed as `left_out`. Without
     both train and validation vectors, nothing is classified.
     """
-    outputs, stored = Outputs.at(spark, output), read_table(spark, tables, "photo_embeddings")
-    is_finite = F.forall("embedding", lambda value: finite(value).isNotNull())
-    usable = filed(stored).where(is_finite & (F.size("embedding") == length))
-    classes = photo_classes(usable, outputs)
-    vectors = usable.withColumnRenamed("embedding", "tensor").dropDuplicates(["vector_id"])
-    vectors = materialize(vectors.join(classes, "class_name"))
-    outputs.table("left_out", stored.drop("embedding").join(vectors, "vector_id", "left_anti"))
-    if any(vectors.where(F.col(SPLIT) == split).isEmpty() for split in LEARNING_SPLITS):
-        vectors = vectors.limit(0)
+    outputs = Outputs.at(spark, output)
+    vectors, classes = _labelled_embeddings(tables, length, outputs)
     card = ClassifierCard(_class_names(classes), None)
     examples = _examples(vectors, "vector_id", shards)
     return _train_and_classify(vectors, examples, (length,), card, epochs, outputs)
 
 
-def _search_recipe(axis: str, setting: float, classes: int) -> Recipe:
+def _search_recipe(axis: str, setting: float, shape: tuple[int, ...], classes: int) -> Recipe:
     """The rate is tuned without a hidden layer, and the layer's size without dropout."""
     layers = {
         "learning_rate": {},
@@ -138,7 +145,26 @@ def _search_recipe(axis: str, setting: float, classes: int) -> Recipe:
         "droprate": {"hidden": HIDDEN_UNITS, "dropout": setting},
     }
     rate = setting if axis == "learning_rate" else LEARNING_RATE
-    return Recipe(Architecture(HEAD_INPUT.shape, classes, **layers[axis]), rate)
+    return Recipe(Architecture(shape, classes, **layers[axis]), rate)
+
+
+def _search_heads(
+    examples: DataFrame, shape: tuple[int, ...], classes: DataFrame, epochs: int, outputs: Outputs
+) -> DataFrame:
+    """Train a head for every setting of `SEARCH_AXES` in the same passes, and summarise each."""
+    n_classes = max(len(_class_names(classes)), 1)
+    runs = [(axis, setting) for axis, settings in SEARCH_AXES.items() for setting in settings]
+    recipes = [_search_recipe(*run, shape, n_classes) for run in runs]
+    with cached(examples):
+        rows = [
+            (*run, *epoch.figures())
+            for networks in train_networks(examples, recipes, epochs)
+            for run, epoch in zip(runs, networks)
+        ]
+    history = small_frame(outputs.spark, rows, f"axis string, setting double, {EPOCH_SCHEMA}")
+    outputs.table("history", history)
+    keys = ["axis", "setting"]
+    return as_series(history, "epoch", SERIES, keys).join(history_summary(history, keys), keys)
 
 
 @job
@@ -152,16 +178,24 @@ def photo_head_search(
     """Tune learning rate, hidden width and dropout, keeping the history of every training run."""
     outputs, photos = Outputs.at(spark, output), filed_photos(spark, tables)
     classes = photo_classes(photos, outputs)
-    tensors, n_classes = labelled_tensors(photos, classes, HEAD_INPUT), len(_class_names(classes))
-    runs = [(axis, setting) for axis, settings in SEARCH_AXES.items() for setting in settings]
-    recipes = [_search_recipe(*run, max(n_classes, 1)) for run in runs]
-    with cached(_examples(materialize(tensors), KEY, shards)) as examples:
-        rows = [
-            (*run, *epoch.figures())
-            for networks in train_networks(examples, recipes, epochs)
-            for run, epoch in zip(runs, networks)
-        ]
-    history = small_frame(spark, rows, f"axis string, setting double, {EPOCH_SCHEMA}")
-    outputs.table("history", history)
-    keys = ["axis", "setting"]
-    return as_series(history, "epoch", SERIES, keys).join(history_summary(history, keys), keys)
+    examples = _examples(materialize(labelled_tensors(photos, classes, HEAD_INPUT)), KEY, shards)
+    return _search_heads(examples, HEAD_INPUT.shape, classes, epochs, outputs)
+
+
+@job
+def photo_embedding_head_search(
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    length: int = 512,
+    epochs: int = 10,
+    shards: int = SHARDS,
+) -> DataFrame:
+    """Tune learning rate, hidden width and dropout of the head on the stored photo embeddings.
+
+    It leaves out the same vectors as `photo_embedding_head_training`.
+    """
+    outputs = Outputs.at(spark, output)
+    vectors, classes = _labelled_embeddings(tables, length, outputs)
+    examples = _examples(vectors, "vector_id", shards)
+    return _search_heads(examples, (length,), classes, epochs, outputs)
