@@ -21,13 +21,15 @@ def fold_partitions(
     df: DataFrame,
     summarize: Callable[[Iterator[pa.RecordBatch]], State | None],
     merge: Callable[[State, State], State],
+    fan_in: int | None = None,
 ) -> State | None:
     """Summarise each partition in its task and merge the summaries; None if there are none.
 
-    Summaries are merged in a tree, so no task or process receives more than `FAN_IN` of them, and
+    Summaries are merged in a tree, so no task or process receives more than `fan_in` of them, and
     in partition order, so sums do not depend on which task finishes first. They must be plain
     values or arrays. Pass a scan, or a cached or materialized table: its partitions are counted.
     """
+    fan_in = fan_in or FAN_IN
 
     def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _partial(TaskContext.get().partitionId(), summarize(batches)).to_batches()
@@ -39,9 +41,9 @@ def fold_partitions(
         return _partial(key[0].as_py(), merge_partials(partials))
 
     partials, count = df.mapInArrow(summarize_partition, _PARTIALS), df.rdd.getNumPartitions()
-    while count > FAN_IN:
-        count = -(-count // FAN_IN)
-        grouped = partials.withColumn("group", F.floor(F.col("part") / FAN_IN))
+    while count > fan_in:
+        count = -(-count // fan_in)
+        grouped = partials.withColumn("group", F.floor(F.col("part") / fan_in))
         partials = grouped.groupBy("group").applyInArrow(merge_group, _PARTIALS)
     return merge_partials(partials.toArrow())
 
@@ -50,9 +52,12 @@ def fold_batches(
     df: DataFrame,
     summarize: Callable[[pa.RecordBatch], State],
     merge: Callable[[State, State], State],
+    fan_in: int | None = None,
 ) -> State | None:
     """`fold_partitions` for summaries that can be taken of each batch of rows alone."""
-    return fold_partitions(df, lambda batches: _merge_all(map(summarize, batches), merge), merge)
+    return fold_partitions(
+        df, lambda batches: _merge_all(map(summarize, batches), merge), merge, fan_in
+    )
 
 
 def add_sums(first: list[tuple], second: list[tuple]) -> list[tuple]:
