@@ -1,12 +1,16 @@
 """Joins of a large table to one row per key, where a few keys may hold most of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.runtime import materialize
 
+# A Bloom filter of this many 64-bit words passes 1 in 100 other keys if it holds 1.5 million.
+FILTER_WORDS, BITS_PER_KEY = 1 << 18, 4
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left join in which null keys match each other, as they do in a grouping."""
@@ -29,3 +33,19 @@ def with_row(df: DataFrame, row: DataFrame) -> DataFrame:
     """Add the columns of a table of at most one row, such as a total, to every row."""
     values = row.select(F.struct(*row.columns)).scalar()
     return df.withColumn("_row", values).select(*df.columns, "_row.*")
+
+
+def might_match(wide: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` is among the `keys`, and a few others; nothing of `wide` is shuffled.
+
+    It spares a selective join most of its shuffle. The keys become a blocked Bloom filter of at
+    most `FILTER_WORDS` rows, which is broadcast. Very many keys fill it up, and all rows then pass.
+    """
+    hashed = F.xxhash64(F.col(key).try_cast(wide.schema[key].dataType))
+    word = F.shiftrightunsigned(hashed, 32) % FILTER_WORDS
+    places = (F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    mask = reduce(Column.bitwiseOR, bits)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    passes = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask)
+    return wide.join(F.broadcast(words), passes, "left_semi")
