@@ -37,7 +37,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def lower_words(texts: pa.Array) -> pa.ListArray:
     """The words of each non-null text, with A to Z in lower case."""
-    parts = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    return split_words(pc.ascii_lower(texts))
+
+
+def split_words(texts: pa.Array) -> pa.ListArray:
+    """The words of each non-null text."""
+    parts = pc.ascii_split_whitespace(texts)
     is_word = row_sizes(parts.values) > 0
     offsets = offsets_of(is_word)[parts.offsets.to_numpy()]
     return pa.ListArray.from_arrays(offsets, parts.values.filter(is_word))
