@@ -11,12 +11,15 @@ QUERIES = (
     queries.personal_data_spans,
     queries.url_verdicts,
     queries.quality_scores,
+    queries.toxicity_scores,
     queries.language_model_scores,
+    queries.periodic_runs,
     queries.exact_duplicates,
     queries.near_duplicates,
     queries.source_mixture,
     queries.shard_assignment,
     queries.token_round_trip,
+    queries.whitened_embeddings,
 )
 
 

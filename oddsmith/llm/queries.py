@@ -7,19 +7,24 @@ runs can be compared and a corpus audited without storing it twice.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddsmith.functions.values import constant, finite
 from oddsmith.llm.byte_bpe import broadcast_vocabulary, round_trip
 from oddsmith.llm.corpus import in_fold, read_corpus, whole_text
 from oddsmith.llm.exact_dedup import mark_repeats
 from oddsmith.llm.interleaving import interleave
 from oddsmith.llm.jaccard_join import near_duplicate_groups
 from oddsmith.llm.mixing import cyclic_weights, mix_sources
+from oddsmith.llm.periodic_runs import find_periodic_runs
 from oddsmith.llm.personal_data import find_personal_data, fit_span_classifier
 from oddsmith.llm.ppm import code_lengths, train_ppm
 from oddsmith.llm.quality import fit_quality, score_quality
 from oddsmith.llm.reputation import Rule, fit_reputation, judge_urls, url_path
 from oddsmith.llm.span_candidates import STRICT_PATTERNS
+from oddsmith.llm.toxicity import fit_toxicity, score_toxicity
 from oddsmith.llm.unigram import unigram_scores
+from oddsmith.llm.whitening import fit_whitening, identity_error, whiten
 from oddsmith.operators.joins import lookup
+from oddsmith.runtime import materialize
 
 URL_RULES = (
     Rule("block", "net"),
@@ -30,6 +35,8 @@ URL_RULES = (
 SHARDS = 16
 MIN_QUALITY = 0.3
 WEIGHT_CYCLE = (1, 2, 3)
+TOXIC_FROM = 0.5
+GRID_STEPS, COMPONENTS = 256, 4
 
 
 def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
@@ -137,7 +144,7 @@ def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def training_labels(spark: SparkSession, tables: str) -> DataFrame:
-    """The labels that the quality classifier may learn from: all but a held-out fifth."""
+    """The labels that the classifiers may learn from: all but a held-out fifth."""
     return read_corpus(spark, tables, "labels").where(~in_fold(0, of=5))
 
 
@@ -157,3 +164,73 @@ def source_mixture(spark: SparkSession, tables: str) -> DataFrame:
     docs = read_corpus(spark, tables)
     mixture = mix_sources(docs, cyclic_weights(docs, WEIGHT_CYCLE), shards=SHARDS)
     return mixture.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's probability of being toxic, and whether it is taken to be."""
+    docs = read_corpus(spark, tables)
+    return score_toxicity(docs, fit_toxicity(docs, training_labels(spark, tables))).select(
+        "doc_id",
+        in_fold(0, of=5).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
+def periodic_run_summary(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, its longest, and digests of all and of the rest.
+
+    Of equally long runs, the first by start and then by period is described.
+    """
+    lengths = F.col("runs.length")
+    longest = F.get("runs", (F.array_position(lengths, F.array_max(lengths)) - 1).cast("int"))
+    fields = ("start", "length", "period")
+    lines = F.transform("runs", lambda r: F.format_string("%s,%s,%s\n", *map(r.getField, fields)))
+    return find_periodic_runs(docs).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *[longest[name].alias(name) for name in fields],
+        F.call_function("div", 1000 * longest["length"], longest["period"]).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+        "n_words",
+        "n_dropped",
+    )
+
+
+def periodic_runs(spark: SparkSession, tables: str) -> DataFrame:
+    """Where each document loops, and how many of its words only repeat a loop's first turn."""
+    return periodic_run_summary(read_corpus(spark, tables))
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Each usable embedding's whitened coordinates on the four leading principal components.
+
+    Entries are first floored to a grid of 256 steps per unit, and the fit counts each of the `n`
+    grid points once, so a much-copied vector cannot tilt the axes. `deviation` is the exact squared
+    distance from the mean times n², or null if a long cannot hold that.
+    """
+    is_usable = F.forall("embedding", lambda entry: finite(entry).isNotNull())
+    on_grid = F.transform("embedding", lambda entry: F.floor(GRID_STEPS * entry.cast("double")))
+    embeddings = read_corpus(spark, tables, "embeddings")
+    rows = embeddings.where(is_usable).select("vec_id", on_grid.alias("x"))
+    points = materialize(rows.select("x").distinct())
+    model = fit_whitening(points, COMPONENTS, "x")
+
+    by_dimension = points.select(F.posexplode("x")).groupBy("pos").agg(F.try_sum("col"))
+    sums = constant([total for _, total in sorted(by_dimension.collect())], "array<long>")
+    n, zero = F.lit(model.n).cast("long"), F.lit(0).cast("long")
+    gaps = F.zip_with("x", sums, lambda x, s: F.try_subtract(F.try_multiply(n, F.nvl(x, zero)), s))
+    deviation = F.aggregate(gaps, zero, lambda total, g: F.try_add(total, F.try_multiply(g, g)))
+    coordinates = whiten(rows, model, "x").withColumn("deviation", deviation)
+    listed = F.posexplode_outer("whitened").alias("axis", "whitened")
+    per_component = coordinates.select("vec_id", "deviation", listed)
+    return per_component.where(F.lit(len(model.variances) > 0)).select(
+        "vec_id",
+        (F.col("axis") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(constant(model.explained.tolist(), "array<double>"), "axis").alias("explained"),
+        F.lit(identity_error(points, model, "x")).alias("identity_error"),
+    )
