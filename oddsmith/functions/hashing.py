@@ -4,6 +4,7 @@ Unlike `rand`, a draw does not depend on partitioning or row order, so it is the
 is retried and when the job is run again.
 """
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,3 +22,16 @@ def seeded_uniform(seed: int | str, *keys: ColumnOrName) -> Column:
     """A uniform number in [0, 1). Different seeds give independent draws for the same keys."""
     bits = F.xxhash64(F.xxhash64(F.lit(str(seed)), *keys))
     return F.shiftrightunsigned(bits, 64 - _MANTISSA_BITS) / float(2**_MANTISSA_BITS)
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """A one-to-one mixing of unsigned 64-bit numbers: the finaliser of SplitMix64."""
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))
+
+
+def uniform_draws(seed: int, hashes: np.ndarray) -> np.ndarray:
+    """Like `seeded_uniform`, inside a task, for keys that are given as unsigned 64-bit hashes."""
+    bits = scramble(hashes + np.uint64(seed)) >> np.uint64(64 - _MANTISSA_BITS)
+    return bits / float(2**_MANTISSA_BITS)
