@@ -21,7 +21,8 @@ from oddsmith.runtime import shuffle_partitions, small_frame
 CHUNK, HOT, TIED = "_chunk", "_hot", "_tied"
 MIN_CHUNK_ROWS = 25_000
 CHUNKS_PER_PARTITION = 4
-SAMPLES_PER_CHUNK = 32
+# A chunk's size then has a standard deviation of a tenth.
+SAMPLES_PER_CHUNK = 100
 
 
 @dataclass(frozen=True)
