@@ -4,6 +4,7 @@ import json
 import uuid
 from contextlib import closing
 
+from pyspark import RDD
 from pyspark.sql import SparkSession
 
 MAX_FILE_BYTES = 1 << 30
@@ -54,6 +55,21 @@ class TemporaryFolder:
         self._file_system.cancelDeleteOnExit(self._location)
 
 
+class Checkpoint:
+    """A new checkpoint of an RDD, written now. Spark by itself would keep it indefinitely."""
+
+    def __init__(self, spark: SparkSession, rdd: RDD):
+        if rdd.isCheckpointed():
+            raise ValueError("The RDD already has a checkpoint")
+        rdd.checkpoint()
+        rdd.count()
+        self._file_system, self._location = _locate(spark, rdd.getCheckpointFile())
+
+    def remove(self) -> None:
+        """Remove its files. The RDD cannot be used after that."""
+        self._file_system.delete(self._location, True)
+
+
 def fingerprint(spark: SparkSession, path: str) -> tuple[str, int, int]:
     """Path, total size and modification time: enough to notice that a table was rewritten."""
     file_system, location = _locate(spark, path)
