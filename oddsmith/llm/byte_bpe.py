@@ -2,7 +2,9 @@
 
 import base64
 import os
+import re
 from collections.abc import Iterator
+from itertools import cycle
 from pathlib import Path
 
 import numpy as np
@@ -21,6 +23,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # No match of the split pattern reaches or looks across these places: where white space begins, and
 # where punctuation follows a letter or digit that every version of Unicode knows as one.
 SAFE_BOUNDARY = r"(?<=[^\s\x1c-\x1f])[ \t\r\n]|(?<=[A-Za-z0-9ぁ-ゔ一-龥])\p{P}"
+# Unicode's White_Space characters, which are the same in all its recent versions.
+_SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+# The match of the split pattern in a long run of white space. The splitter inside tiktoken would
+# overflow its stack on a huge one.
+LONG_SPACE = re.compile(rf"([{_SPACES}](?<![{_SPACES}]{{2}})[{_SPACES}]{{10000,}})(?![^{_SPACES}])")
 SEGMENT_CHARS = 20_000
 MAX_RANK_FILE_BYTES = 64 << 20
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -54,7 +61,8 @@ def encode_texts(
 
     Long texts are encoded in segments of about `segment_chars`, which never changes the ids. A null
     or empty text has no tokens, strings such as `<|endoftext|>` are ordinary text, and bytes that
-    are not UTF-8 are read as U+FFFD. Repeated rows are each encoded.
+    are not UTF-8 are read as U+FFFD. Repeated rows are each encoded, input columns with the names
+    of the new ones are replaced, and an empty table stays empty.
     """
 
     def encoded(texts: pa.Array) -> tuple:
@@ -100,17 +108,11 @@ def safe_segments(text: str, chars: int) -> Iterator[str]:
 
 
 def _encode(texts: pa.Array, splitting: Encoding, unsplit: Encoding, chars: int) -> pa.ListArray:
-    def segment_ids(segment: str) -> list[int]:
-        if len(segment) <= 2 * chars:
-            return splitting.encode_ordinary(segment)
-        # The splitter inside tiktoken overflows its stack on a huge run of white space.
-        pieces = regex.findall(SPLIT_PATTERN, segment)
-        return [token for piece in pieces for token in unsplit.encode_ordinary(piece)]
-
-    ids = [
-        np.concatenate([np.array(segment_ids(s), np.int32) for s in safe_segments(text, chars)])
-        for text in texts.to_pylist()
-    ]
+    def parts(text: str) -> Iterator[list[int]]:
+        for encoding, stretch in zip(cycle([splitting, unsplit]), LONG_SPACE.split(text)):
+            yield from map(encoding.encode_ordinary, safe_segments(stretch, chars))
+
+    ids = [np.concatenate([np.array(p, np.int32) for p in parts(t)]) for t in texts.to_pylist()]
     return pa.ListArray.from_arrays(offsets_of(list(map(len, ids))), np.concatenate(ids))
 
 

@@ -42,6 +42,14 @@ def test_segments_give_the_ids_of_the_whole_text(spark, vocabulary, segment_char
         assert row["decoded"] == (row["text"] or "").encode()
 
 
+def test_long_texts_without_safe_boundaries_are_split_as_tiktoken_does(spark, vocabulary):
+    # Versions of Unicode disagree on whether U+0558 is a letter.
+    texts = ["\u0558's" * 15_000]
+    texts += [f"a{space * 6000}{end}" for space in ("  ", "\n\u3000") for end in ("", "b", "\x1c")]
+    for row in byte_bpe.encode_texts(documents(spark, enumerate(texts)), vocabulary).collect():
+        assert row.token_ids == vocabulary.value[0].encode_ordinary(row.text)
+
+
 def test_a_huge_run_of_white_space_makes_the_round_trip(spark, vocabulary):
     text = "a" + " " * 1_200_000 + "b"
     assert byte_bpe.round_trip(documents(spark, [(1, text)]), vocabulary).first().decoded == (
