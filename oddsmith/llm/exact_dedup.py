@@ -65,22 +65,23 @@ def mark_repeats(docs: DataFrame, index: HistoryIndex | None = None) -> DataFram
     """For every row: `doc_id`, `keep_id`, `group_size`, `kept`, its `digest` and its `locator`.
 
     Each distinct digest is looked up in the index. A row is a repeat of the winner in its slot only
-    if the full digests agree and then the bytes of the two texts do; history always wins. The other
-    rows are grouped among themselves, also by their bytes. Without an index, `docs` is its own
-    history.
+    if the full digests agree and then the bytes of the two texts do; history always wins, also
+    over a row with the same id. The other rows are grouped among themselves, also by their bytes.
+    Without an index, or with an index of this very DataFrame, `docs` is its own history.
 
     `group_size` counts the rows of `docs` with that text. Null, empty and blank texts are all
     equal. If the winning row is repeated, one of its copies is kept. Texts are shuffled once per
     table, to fetch those that need a byte check; a huge group of copies is checked by many tasks.
+    Texts of any length are compared whole, other columns are ignored, and no rows give no rows.
     """
     rows = _digested(docs, index.digest if index else sha256)
     index = index or _index(docs, rows, sha256)
-    winners = _winners(docs, _claims(rows, index), index)
+    winners = _winners(docs, _claims(rows, index, is_own=index.history is docs), index)
     rows = rows.join(winners, "locator", "left")
     rows = materialize(rows.withColumn("winner", F.coalesce("winner", "locator")))
+    stays = (F.col("locator") == F.col("winner")) & ~F.col("is_repeat").eqNullSafe(True)
     groups = rows.groupBy("winner").agg(
-        F.count("*").alias("group_size"),
-        F.min(F.when(F.col("locator") == F.col("winner"), F.col("row"))).alias("kept_row"),
+        F.count("*").alias("group_size"), F.min(F.when(stays, F.col("row"))).alias("kept_row")
     )
     return lookup(rows, groups, ["winner"]).select(
         "locator.doc_id",
@@ -159,14 +160,17 @@ def _nullable(slots: pa.Table) -> pa.Table:
 
 
 @stored_step
-def _claims(rows: DataFrame, index: HistoryIndex) -> DataFrame:
+def _claims(rows: DataFrame, index: HistoryIndex, is_own: bool) -> DataFrame:
     """The locators whose digest another row has too, each with the `indexed` winner, if any."""
     rivalry = (F.min("locator") != F.max("locator")).alias("has_rivals")
     digests = materialize(rows.groupBy("digest").agg(rivalry))
     asked = digests.select(_shard_of_digest(index.n_shards), "digest").groupBy("shard")
     members = asked.cogroup(index.shards.groupBy("shard")).applyInArrow(_probe_shard, _SLOT)
     known = digests.join(members.withColumnRenamed("winner", "indexed"), "digest", "left")
-    contested = F.coalesce(F.col("locator") != F.col("indexed"), "has_rivals")
+    if is_own:
+        contested = F.col("locator") != F.col("indexed")
+    else:
+        contested = F.isnotnull("indexed") | F.col("has_rivals")
     claims = lookup(rows, known, ["digest"]).where(contested)
     return claims.select("locator", "chars", "indexed").distinct()
 
@@ -182,7 +186,7 @@ def _contents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 @stored_step
 def _winners(docs: DataFrame, claims: DataFrame, index: HistoryIndex) -> DataFrame:
-    """The `winner` of each claiming `locator`, decided by bytes."""
+    """The `winner` of each claiming `locator` by bytes, and whether it `is_repeat` of history."""
     own, indexed = claims.select("locator"), claims.select("indexed")
     if index.history is docs:
         new = old = _contents(docs, own.union(indexed))
@@ -196,4 +200,6 @@ def _winners(docs: DataFrame, claims: DataFrame, index: HistoryIndex) -> DataFra
     repeats = checked.where("new is null").select("locator", F.col("indexed").alias("winner"))
     others = checked.where("new is not null")
     grouped = lookup(others, others.groupBy("new").agg(_best_locator().alias("winner")), ["new"])
-    return repeats.unionByName(grouped.select("locator", "winner"))
+    return repeats.withColumn("is_repeat", F.lit(True)).unionByName(
+        grouped.select("locator", "winner", F.lit(False).alias("is_repeat"))
+    )

@@ -52,7 +52,12 @@ def test_history_wins_and_nonmembers_group_among_themselves(spark, tmp_path):
         documents(spark, new), HistoryIndex.load(str(tmp_path / "index"), history)
     )
     expected = [(10, 2, 2, False), (11, 2, 2, False), (12, 13, 2, False), (13, 13, 2, True)]
-    assert_rows(decisions(marked), [*expected, (14, 14, 1, True), (4, 4, 1, True)])
+    assert_rows(decisions(marked), [*expected, (14, 14, 1, True), (4, 4, 1, False)])
+
+
+def test_an_unchanged_recrawl_keeps_no_row(spark):
+    index = index_history(documents(spark, ROWS))
+    assert drop_repeats(documents(spark, ROWS), index).collect() == []
 
 
 def test_dropping_keeps_all_columns_of_one_row_per_text(spark):
