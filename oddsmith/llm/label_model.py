@@ -3,6 +3,7 @@
 Both fits see summaries that Spark has made: counts of vote patterns, and a bounded sample.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,8 +12,8 @@ import numpy as np
 PRIOR_ACCURACY, PRIOR_VOTES = 0.85, 20
 # However the votes fall, a labeler is neither taken to be perverse nor to be infallible.
 ACCURACY_RANGE = (0.5, 0.99)
-MAX_STEPS, TOLERANCE = 500, 1e-8
-CLASSIFIER_STEPS, CLASSIFIER_PENALTY = 150, 1.0
+MAX_STEPS, MAX_NEWTON_STEPS, TOLERANCE = 1_000_000, 200, 1e-8
+CLASSIFIER_PENALTY = 1.0
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -54,20 +55,49 @@ def estimate_reliabilities(
         model = Reliabilities(accuracies.clip(*ACCURACY_RANGE), (hits + 1) / (totals + 2))
         changes = np.concatenate([model.accuracies - last.accuracies, model.shares - last.shares])
         if np.abs(changes).max() < TOLERANCE:
-            break
-    return model
+            return model
+    raise ArithmeticError(f"The reliabilities have not converged in {MAX_STEPS} steps")
 
 
 def fit_soft_logistic(features: np.ndarray, targets: np.ndarray, n_weights: int) -> np.ndarray:
     """Ridge logistic regression on probabilities; each row of `features` lists its active weights.
 
-    Every step minimises a separable upper bound on the loss, so no step size has to be chosen.
+    It takes Newton steps, each halved until it lowers the objective.
     """
-    per_row, weights = features.shape[1], np.zeros(n_weights)
-    uses = np.bincount(features.ravel(), minlength=n_weights)
-    curvature = per_row * uses / 4 + CLASSIFIER_PENALTY
-    for _ in range(CLASSIFIER_STEPS):
-        errors = sigmoid(weights[features].sum(axis=1)) - targets
-        slope = np.bincount(features.ravel(), np.repeat(errors, per_row), n_weights)
-        weights -= (slope + CLASSIFIER_PENALTY * weights) / curvature
-    return weights
+
+    def by_weight(per_row: np.ndarray) -> np.ndarray:
+        return np.bincount(features.ravel(), np.repeat(per_row, features.shape[1]), n_weights)
+
+    def objective(weights: np.ndarray) -> float:
+        logits = weights[features].sum(axis=1)
+        loss = (np.logaddexp(0, logits) - targets * logits).sum()
+        return loss + CLASSIFIER_PENALTY * weights @ weights / 2
+
+    def times_hessian(vector: np.ndarray) -> np.ndarray:
+        return by_weight(variances * vector[features].sum(axis=1)) + CLASSIFIER_PENALTY * vector
+
+    weights = np.zeros(n_weights)
+    for _ in range(MAX_NEWTON_STEPS):
+        fitted, so_far = sigmoid(weights[features].sum(axis=1)), objective(weights)
+        variances = fitted * (1 - fitted)
+        slope = by_weight(fitted - targets) + CLASSIFIER_PENALTY * weights
+        step = _solve_roughly(times_hessian, by_weight(variances) + CLASSIFIER_PENALTY, slope)
+        if slope @ step <= TOLERANCE * so_far:
+            return weights - step
+        while objective(weights - step) > so_far:
+            step /= 2
+        weights -= step
+    raise ArithmeticError(f"The span classifier has not converged in {MAX_NEWTON_STEPS} steps")
+
+
+def _solve_roughly(times: Callable, diagonal: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Conjugate gradients, scaled by the diagonal, until a hundredth of the residual is left."""
+    solution, residual, direction = np.zeros(len(right)), right, right / diagonal
+    at_first = left = residual @ direction
+    while left > 1e-4 * at_first:
+        moved = times(direction)
+        length = left / (direction @ moved)
+        solution, residual = solution + length * direction, residual - length * moved
+        before, left = left, residual @ (residual / diagonal)
+        direction = residual / diagonal + left / before * direction
+    return solution

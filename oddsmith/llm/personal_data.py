@@ -27,9 +27,9 @@ from oddsmith.runtime import materialize
 N_WEIGHTS = 1 << 14
 # The vote patterns, three to the power of the labelers for each kind, are collected.
 MAX_LABELERS = 10
-# The log-odds that a span's looks may add. Labelers that agree can thus always overrule them, and
-# the few true names of a corpus are not lost among its many other capitalised words.
-MAX_LOOKS = 2.0
+# The log-odds that a span's looks may add. One sound labeler can thus overrule them, and the few
+# true names of a corpus are not lost among its many other capitalised words.
+MAX_LOOKS = 1.5
 
 _CANDIDATES = "found array<struct<kind: int, start: int, votes: array<byte>, features: array<int>>>"
 _SPANS = "spans array<struct<kind: string, start: int, end: int, probability: double>>"
@@ -90,7 +90,8 @@ def find_personal_data(
 
     Valid emails, IP addresses, cards and international phone numbers are always listed, with the
     probability 1. The classifier adds spans of other kinds that overlap nothing likelier. Offsets
-    count code points. A null or empty text has no spans, and equal texts have equal ones.
+    count code points. A null or empty text has no spans, and equal texts have equal ones. Texts of
+    any length are read whole, an input column `spans` is replaced, and an empty table stays empty.
     """
 
     def spans_of(text: str) -> list[tuple]:

@@ -19,7 +19,7 @@ _DOT = r"(?: ?[\[(]dot[\])] ?|\.)"
 LOOSE_PATTERNS = {
     "number": re.compile(r"(?<![\w.+-])([+(]?[0-9](?:[ ().-]{0,2}[0-9]){6,18}+)(?!\w|\.[0-9])"),
     "account": re.compile(r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b"),
-    "secret": re.compile(r"(?<![\w-])((?=[A-Za-z_-]{0,99}[0-9])[A-Za-z0-9_-]{20,200}+)(?![\w-])"),
+    "secret": re.compile(r"(?<![\w-])((?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{20,}+)(?![\w-])"),
     "address": re.compile(rf"(?<![\w.-])([0-9]{{1,5}}(?: {_CAPITALISED}){{2,4}})\b"),
     "contact": re.compile(rf"(?<![\w.])([\w.]++ ?[\[(]at[\])] ?[\w-]++(?:{_DOT}[\w-]++)++)"),
     "name": re.compile(rf"(?=(({_CAPITALISED}) (?!\2\b){_CAPITALISED})\b)\b"),

@@ -2,11 +2,15 @@
 
 import re
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from oddsmith.llm.span_candidates import STRICT_PATTERNS, Span, digits_of, passes_luhn
 
 CONTEXT_CHARS, CONTEXT_WORDS = 60, 4
+# Gazetteers go to every task.
+MAX_GAZETTEER_WORDS = 2_000_000
 
 # Social security and national phone numbers; hexadecimal and prefixed keys; spelled-out mail.
 PERSONAL_FORMATS = re.compile(
@@ -48,9 +52,12 @@ CUES = {
     "secret": "auth bearer key passwd password passwort secret token",
     "address": "address adresse dirección lives living resides ship",
     "contact": "contact email kontakt mail reach write",
-    "name": "dear dr frau herr madame monsieur mr mrs ms name patient señor señora signed",
+    "name": "ask attn author dear dr frau herr madame monsieur mr mrs ms name patient prof regards "
+    "señor señora signed sincerely",
 }
 CUES = {kind: frozenset(words.split()) for kind, words in CUES.items()}
+# Two words that announce a name.
+INTRODUCTIONS = ("i am", "ich heiße", "m appelle", "me llamo", "name is", "name ist", "written by")
 COUNTER_CUES = frozenset("build checksum commit doi hash invoice isbn order sha version".split())
 UNITS = frozenset("bytes dollars euros inhabitants kg km people times tons views years".split())
 
@@ -68,6 +75,21 @@ class Mention(NamedTuple):
 Labeler = Callable[[Mention], int]
 
 
+@dataclass(frozen=True)
+class Gazetteers:
+    """The lower-case word lists that labelers consult. The defaults are only a start."""
+
+    given_names: frozenset[str] = GIVEN_NAMES
+    surnames: frozenset[str] = SURNAMES
+    street_words: frozenset[str] = STREET_WORDS
+    mail_words: frozenset[str] = MAIL_WORDS
+    common_words: frozenset[str] = COMMON_WORDS
+
+    def __post_init__(self) -> None:
+        if sum(map(len, vars(self).values())) > MAX_GAZETTEER_WORDS:
+            raise ValueError(f"Gazetteers may hold up to {MAX_GAZETTEER_WORDS} words")
+
+
 def mention_of(text: str, span: Span) -> Mention:
     """What the labelers see of a span."""
     before = _words(text[max(span.start - CONTEXT_CHARS, 0) : span.start])[-CONTEXT_WORDS:]
@@ -94,27 +116,30 @@ def check_digits(mention: Mention) -> int:
     return 0
 
 
-def leading_word(mention: Mention) -> int:
-    """Gazetteer: a name starts with a given name, and not with an ordinary word."""
+def leading_word(lists: Gazetteers, mention: Mention) -> int:
+    """Gazetteer: a name starts with a given name, and not with an ordinary word or a cue."""
     if mention.kind != "name":
         return 0
-    return (mention.words[0] in GIVEN_NAMES) - (mention.words[0] in COMMON_WORDS)
+    first = mention.words[0]
+    return (first in lists.given_names) - (first in lists.common_words or first in CUES["name"])
 
 
-def later_words(mention: Mention) -> int:
+def later_words(lists: Gazetteers, mention: Mention) -> int:
     """Gazetteer: a name ends in a surname, an address has a street word, a contact a mail host."""
-    if mention.kind == "name":
-        last = mention.words[-1]
-        return (last in SURNAMES) - (last in COMMON_WORDS or last in STREET_WORDS)
-    if mention.kind == "address":
-        return -1 if STREET_WORDS.isdisjoint(mention.words) else 1
-    return int(mention.kind in ("email", "contact") and not MAIL_WORDS.isdisjoint(mention.words))
+    kind, words = mention.kind, mention.words
+    if kind == "name":
+        last = words[-1]
+        return (last in lists.surnames) - (last in lists.common_words or last in lists.street_words)
+    if kind == "address":
+        return -1 if lists.street_words.isdisjoint(words) else 1
+    return int(kind in ("email", "contact") and not lists.mail_words.isdisjoint(words))
 
 
 def cue_before(mention: Mention) -> int:
-    """Context: a word that announces this kind. A name needs one right before it."""
+    """Context: a word that announces this kind. For a name it must come right before."""
     if mention.kind == "name":
-        return -1 if CUES["name"].isdisjoint(mention.before[-1:]) else 1
+        is_introduced = " ".join(mention.before[-2:]) in INTRODUCTIONS
+        return int(is_introduced or not CUES["name"].isdisjoint(mention.before[-1:]))
     like = {"card": "number", "phone": "number", "email": "contact", "ip": "address"}
     return int(not CUES[like.get(mention.kind, mention.kind)].isdisjoint(mention.before))
 
@@ -124,7 +149,13 @@ def counter_cue(mention: Mention) -> int:
     return -1 if COUNTER_CUES & set(mention.before[-2:]) or UNITS & set(mention.after[:1]) else 0
 
 
-LABELERS = (known_format, check_digits, leading_word, later_words, cue_before, counter_cue)
+def standard_labelers(lists: Gazetteers = Gazetteers()) -> tuple[Labeler, ...]:
+    """Two regex, two gazetteer and two context labelers."""
+    listed = (partial(labeler, lists) for labeler in (leading_word, later_words))
+    return known_format, check_digits, *listed, cue_before, counter_cue
+
+
+LABELERS = standard_labelers()
 
 
 def _words(text: str) -> list[str]:

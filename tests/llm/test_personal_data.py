@@ -11,9 +11,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from oddsmith.llm.label_model import estimate_reliabilities
+from oddsmith.llm import label_model
+from oddsmith.llm.corpus import read_corpus
+from oddsmith.llm.label_model import estimate_reliabilities, fit_soft_logistic, sigmoid
 from oddsmith.llm.personal_data import find_personal_data, fit_span_classifier, redact
 from oddsmith.llm.span_candidates import STRICT_PATTERNS, candidate_spans, digits_of, passes_luhn
+from oddsmith.llm.span_labelers import Gazetteers, standard_labelers
 from tests.llm.texts import ODD_ROWS, documents, prose, with_extra_columns
 
 PLAIN = {
@@ -70,6 +73,43 @@ def test_long_runs_are_read_in_linear_time(run):
     assert ("email", 0, 5) in candidate_spans("a@b.c [at] 1, " + run * 200_000)
 
 
+@pytest.mark.parametrize("length", [20, 202, 500_000])
+def test_secrets_of_any_length_are_candidates(length):
+    assert ("secret", 8, 8 + length) in candidate_spans("token = " + "x" * (length - 1) + "7")
+
+
+def test_fits_reach_their_optimum_or_raise(monkeypatch):
+    rng = np.random.default_rng(0)
+    features = rng.integers([1, 5, 40], size=(3000, 3)) + [0, 1, 6]
+    targets = (features[:, 1] > 3) * rng.uniform(0.8, 1, 3000)
+    weights = fit_soft_logistic(features, targets, 50)
+    errors = sigmoid(weights[features].sum(axis=1)) - targets
+    slope = np.eye(50)[features].sum(axis=1).T @ errors + weights
+    assert np.abs(slope).max() < 1e-3
+
+    monkeypatch.setattr(label_model, "MAX_NEWTON_STEPS", 1)
+    monkeypatch.setattr(label_model, "MAX_STEPS", 1)
+    with pytest.raises(ArithmeticError):
+        fit_soft_logistic(features, targets, 50)
+    with pytest.raises(ArithmeticError):
+        estimate_reliabilities(np.zeros(1, int), np.ones((1, 2)), np.array([99]), 1)
+
+
+def test_cued_names_are_found_though_no_gazetteer_lists_them(spark, medium_tables):
+    rng, classifier = random.Random(3), fit_span_classifier(read_corpus(spark, medium_tables))
+    cues = ["Please ask", "My name is", "Dear", "a note from Dr.", "Je m'appelle", "Kind regards,"]
+    rows = [(n, f"{rng.choice(cues)} {prose(rng, 1)}x {prose(rng, 1)}z now") for n in range(100)]
+    found = redact(find_personal_data(documents(spark, rows), classifier)).collect()
+    assert np.mean([row.text.removesuffix(" [name] now") in cues for row in found]) >= 0.9
+
+
+def test_gazetteers_can_be_replaced(spark):
+    docs = documents(spark, [(1, "we met Zuri Okonkwo and John Smith")])
+    lists = Gazetteers(given_names=frozenset(["zuri"]), surnames=frozenset(["okonkwo"]))
+    found = find_personal_data(docs, fit_span_classifier(docs, standard_labelers(lists)))
+    assert redact(found).first().text == "we met [name] and John Smith"
+
+
 def test_em_recovers_accuracies_without_labels():
     rng, accuracies = np.random.default_rng(1), np.array([0.95, 0.8, 0.7, 0.6])
     groups = rng.integers(2, size=40_000)
