@@ -53,13 +53,6 @@ def offsets_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """A one-to-one mixing of unsigned 64-bit numbers: the finaliser of SplitMix64."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
-
-
 def with_computed(
     df: DataFrame, source: Column, compute: Callable[[pa.Array], Sequence], columns: str
 ) -> DataFrame:

@@ -8,6 +8,7 @@ document without words links with nothing. Identical texts are joined as one, ca
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import lru_cache, partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from oddsmith.llm.components import connected_components
 from oddsmith.llm.corpus import locator, take_rows, whole_text
-from oddsmith.llm.segment_index import likely_pairs, remaining_pairs, segment_index
+from oddsmith.llm.segment_index import likely_pairs, parity_bitmaps, remaining_pairs, segment_index
 from oddsmith.llm.shingles import shared_shingles, shingle_set
 from oddsmith.operators.joins import lookup
 from oddsmith.runtime import materialize, small_frame, stored_step
@@ -43,11 +44,12 @@ def near_duplicate_groups(
     `component_id` is the smallest id that can be reached by links, the row's own included; it is
     null only if all of those are. Repeated rows are each returned. A pair is compared only while
     its two sides are not yet known to be connected, so the bulk of a family of near copies
-    takes one comparison per member, and yet no link that would join two groups is missed.
+    takes one comparison per member, and yet no link that would join two groups is missed. Texts of
+    any length are compared whole, other columns are ignored, and no rows give no rows.
     """
     join = _Join.prepare(docs, threshold, width)
     components = connected_components(join.verified(likely_pairs(join.index)).drop("jaccard"))
-    bridges = join.verified(remaining_pairs(join.index, components, join.threshold))
+    bridges = join.links_between(components)
     if bridges.count():
         components = connected_components(components.union(bridges.drop("jaccard")))
 
@@ -80,7 +82,7 @@ def jaccard_links(docs: DataFrame, threshold: float = THRESHOLD, width: int = WI
     """
     join = _Join.prepare(docs, threshold, width)
     unconnected = small_frame(docs.sparkSession, [], "node long, component long")
-    links = join.verified(remaining_pairs(join.index, unconnected, join.threshold))
+    links = join.links_between(unconnected)
     names = join.texts.select("node", "first")
     links = links.join(names.toDF("node", "a"), "node").join(names.toDF("other", "b"), "other")
     members = _digested(docs).join(join.texts.select("digest", "first"), "digest")
@@ -99,6 +101,7 @@ class _Join:
     texts: DataFrame
     sets: DataFrame
     index: DataFrame
+    parities: DataFrame
     indexed_texts: DataFrame
 
     @classmethod
@@ -109,8 +112,12 @@ class _Join:
         texts = _distinct_texts(docs)
         sets = _sets(texts, exact, width)
         linkable = sets.where("shared is not null")
-        index = segment_index(linkable, exact)
-        return cls(exact, width, texts, sets, index, _texts_of(linkable, texts))
+        index, parities = segment_index(linkable, exact), parity_bitmaps(linkable)
+        return cls(exact, width, texts, sets, index, parities, _texts_of(linkable, texts))
+
+    def links_between(self, components: DataFrame) -> DataFrame:
+        """All links between nodes of different components."""
+        return self.verified(remaining_pairs(self.index, self.parities, components, self.threshold))
 
     @stored_step
     def verified(self, pairs: DataFrame) -> DataFrame:
@@ -118,10 +125,9 @@ class _Join:
         width, (p, q) = self.width, self.threshold.as_integer_ratio()
 
         def overlap(texts: pa.Array, others: pa.Array) -> pa.Array:
-            sets = (
-                (shingle_set(text.as_py(), width), shingle_set(other.as_py(), width))
-                for text, other in zip(texts, others)
-            )
+            # The pairs of one text come out of the join together, so a short memory is enough.
+            shingles = lru_cache(4)(partial(shingle_set, width=width))
+            sets = ((shingles(a.as_py()), shingles(b.as_py())) for a, b in zip(texts, others))
             sizes = [[len(a & b), len(a) + len(b)] for a, b in sets]
             return pa.array(sizes, pa.list_(pa.int64()))
 

@@ -9,6 +9,11 @@ cheapest are chosen.
 Tokens that only one set has are not indexed. They are charged to that set's `slack`, its share of
 the tokens in which a pair may differ, and they limit its `reach`, the size of the largest set that
 its other tokens could still link it with.
+
+Pages of one template share many whole segments without being linked. So each set also has a small
+bitmap with the parities of its tokens in as many buckets. Two sets differ in at least as many
+tokens as their bitmaps do in bits (Sandes, Teodoro and Melo, 2020), and that bound is applied
+inside the join. It is sharp for sets of a few hundred tokens, and rules out no pair of long texts.
 """
 
 from collections.abc import Iterator
@@ -22,7 +27,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from oddsmith.llm.batches import row_sizes, scramble, slices
+from oddsmith.functions.hashing import scramble
+from oddsmith.llm.batches import row_sizes, slices, with_computed
 from oddsmith.operators.ordering import number_rows
 from oddsmith.runtime import materialize, stored_step
 
@@ -31,6 +37,9 @@ BAND_RATIO = Fraction(8, 5)
 # subset.
 MIN_SEGMENTS = 16
 TOKENS_PER_BATCH = 100_000
+PARITY_WORDS = 8
+# A list with more components is cut into blocks, which different tasks go through.
+BLOCK_COMPONENTS = 1024
 
 _POSTING = pa.schema(
     {"signature": pa.int64(), "segment": pa.int32(), "deleted": pa.bool_(), "band": pa.int32()}
@@ -68,7 +77,24 @@ def likely_pairs(index: DataFrame) -> DataFrame:
 
 
 @stored_step
-def remaining_pairs(index: DataFrame, components: DataFrame, threshold: Fraction) -> DataFrame:
+def parity_bitmaps(sets: DataFrame) -> DataFrame:
+    """The `parity` bitmap of the `shared` tokens of each `node`."""
+
+    def bitmaps(shared: pa.ListArray) -> tuple:
+        buckets = scramble(shared.flatten().to_numpy().view(np.uint64)) % (64 * PARITY_WORDS)
+        owners = np.repeat(np.arange(len(shared)), row_sizes(shared))
+        words = np.zeros((len(shared), PARITY_WORDS), np.uint64)
+        np.bitwise_xor.at(words, (owners, buckets // 64), np.uint64(1) << buckets % 64)
+        return (list(words.view(np.int64)),)
+
+    described = with_computed(sets, F.col("shared"), bitmaps, "parity array<long>")
+    return described.select("node", "parity")
+
+
+@stored_step
+def remaining_pairs(
+    index: DataFrame, parities: DataFrame, components: DataFrame, threshold: Fraction
+) -> DataFrame:
     """Every pair (`node`, `other`) from different `components` that may reach the threshold.
 
     The set from the smaller component looks for the other, so a large family looks nothing up. A
@@ -82,23 +108,53 @@ def remaining_pairs(index: DataFrame, components: DataFrame, threshold: Fraction
             F.count_if(~F.col("deleted")).alias("n_whole"),
             F.count_if("deleted").alias("n_deleted"),
             F.max("slack").alias("most_slack"),
+            F.when(F.min("node") == F.max("node"), F.min("node")).alias("only_member"),
             *_extremes(),
         )
     )
-    reached = (
-        _allocate(members, _outside_counts(parts), threshold)
-        .join(parts.withColumnRenamed("component", "target"), "signature")
-        .where(f"target < component and most_slack >= least_slack and {_WITHIN_REACH}")
-    )
+    lookups = _allocate(members, _outside_counts(parts), threshold)
+    reached = _reached_components(lookups, parts, parities, threshold)
     others = members.selectExpr(
         "signature", "deleted", "component as target", "struct(node, size, reach, slack) as other"
     )
-    return (
+    pairs = (
         reached.join(others, ["signature", "deleted", "target"])
         .where("other.slack >= least_slack and reach >= other.size and other.reach >= size")
-        .selectExpr("node", "other.node as other")
+        .selectExpr("node", "other.node as other", "slack + other.slack as slacks")
         .distinct()
     )
+    both = pairs.join(parities, "node").join(parities.toDF("other", "other_parity"), "other")
+    return both.where(_may_link(F.col("slacks"), threshold)).select("node", "other")
+
+
+def _reached_components(
+    lookups: DataFrame, parts: DataFrame, parities: DataFrame, threshold: Fraction
+) -> DataFrame:
+    """Each lookup with the `target` components in its list that may hold a partner."""
+    sought = materialize(lookups.select("signature").distinct())
+    listed = materialize(parts.withColumnRenamed("component", "target").join(sought, "signature"))
+    n_blocks = F.ceil(F.count("*") / BLOCK_COMPONENTS).alias("n_blocks")
+    lists = materialize(listed.groupBy("signature").agg(n_blocks))
+
+    single = listed.join(parities.toDF("only_member", "other_parity"), "only_member")
+    targets = single.unionByName(listed.where("only_member is null"), allowMissingColumns=True)
+    block = F.pmod(F.xxhash64("target"), "n_blocks")
+    every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
+    return (
+        lookups.join(parities, "node")
+        .join(lists, "signature")
+        .withColumn("block", every_block)
+        .join(targets.join(lists, "signature").withColumn("block", block), ["signature", "block"])
+        .where(f"target < component and most_slack >= least_slack and {_WITHIN_REACH}")
+        .where(F.isnull("only_member") | _may_link(F.expr("slack + most_slack"), threshold))
+        .select(*lookups.columns, "target")
+    )
+
+
+def _may_link(slacks: Column, threshold: Fraction) -> Column:
+    """Whether `parity` and `other_parity` differ in no more bits than both slacks allow."""
+    words = (F.col("parity")[n].bitwiseXOR(F.col("other_parity")[n]) for n in range(PARITY_WORDS))
+    return sum(map(F.bit_count, words)) * sum(threshold.as_integer_ratio()) <= slacks
 
 
 @stored_step
@@ -153,8 +209,8 @@ def _allocate(members: DataFrame, outside: DataFrame, threshold: Fraction) -> Da
         .withColumn("cost", F.when(sought, F.col("n_deleted")).otherwise(F.col("n_whole")))
         .where("cost > 0 or n_whole > 0")
     )
-    prober = ("node", "component", "size", "reach")
-    unit = (*prober, "slack", "band", "segment", (own | sought).alias("is_second"))
+    prober = ("node", "component", "size", "reach", "slack")
+    unit = (*prober, "band", "segment", (own | sought).alias("is_second"))
     seek = F.collect_list(F.struct("signature", "deleted")).alias("seek")
     units = lookups.repartition("node").groupBy(*unit).agg(F.sum("cost").alias("cost"), seek)
 

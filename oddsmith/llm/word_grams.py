@@ -11,7 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from oddsmith.llm.batches import offsets_of, row_sizes, scramble, split_words
+from oddsmith.functions.hashing import scramble
+from oddsmith.llm.batches import offsets_of, row_sizes, split_words
 
 NO_WORD = r"[^\pL\pM\pN]+"
 
