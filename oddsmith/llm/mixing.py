@@ -13,6 +13,11 @@ from oddsmith.operators.joins import join_null_safe
 from oddsmith.operators.ordering import lay_end_to_end, number_rows
 from oddsmith.runtime import materialize, stored_step
 
+# The party of all the sources that bid together. Any other source's party is its offset.
+_SHARED = -1
+# Targets are added up as whole numbers of such parts of a token, so that their sums are exact.
+_TOKEN_PARTS = 1024
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -20,8 +25,9 @@ class Mixture:
 
     `documents` has a row per input row: `locator`, `doc_id`, `source`, `size`, `source_size`, the
     source's `target`, and the tokens `taken` from the row, repeats counted. `quotas` has the number
-    of `blocks` per `shard` and `source`. `pieces` says what each `block` of each `shard` holds: the
-    `length` tokens from token `start` of the row with that `locator`.
+    of `blocks` per `shard` and `source`; a shared block counts for its first source. `pieces` says
+    what each `block` of each `shard` holds: the `length` tokens from token `start` of the row with
+    that `locator`.
     """
 
     documents: DataFrame
@@ -65,10 +71,16 @@ def mix_sources(
     places in the mix. Cutting the winners, in that order, into equal shards gives every shard whole
     quotas whose rounding errors do not add up. A seeded draw then picks the blocks for each quota.
 
+    However many sources there are, each ends within a block of its target: it is sure of the blocks
+    that its target fills, and bids for none beyond it. Sources too small for a block in every shard
+    bid together, for blocks that they share, and each gets its target to the token. A block in
+    which a source's last epoch ends stays short.
+
     Tokens are words, unless `size` counts them otherwise. Rows without tokens are never taken, nor
     are sources without a positive weight; repeated weights add up. Null is a source like any other,
     repeated rows count separately, and equal bids go to the source that sorts first. Only the
-    `locator` of a row is shuffled, not its text, and no source has to fit into one task.
+    `locator` of a row is shuffled, not its text, and no source has to fit into one task. A long
+    text spans many blocks, other columns are ignored, and an empty table gives an empty mixture.
     """
     if min(max_epochs, block_tokens, shards) < 1 or share < 0:
         raise ValueError("Epochs, block size and shards must be positive, the share not negative")
@@ -79,18 +91,15 @@ def mix_sources(
         ["source", "draw", "locator"],
         {"offset": "size"},
     )
-    sources = _targets(rows, weights, share, max_epochs)
+    sources = _apportion(_targets(rows, weights, share, max_epochs), block_tokens, shards, seed)
     rows = join_null_safe(rows, sources, ["source"])
-    total, n_sources = sources.agg(or_zero(F.sum("target")), F.count("*")).first()
-    n_blocks = round(total / block_tokens)
+    (n_blocks,) = sources.agg(or_zero(F.ceil(F.sum("allowance") / block_tokens))).first()
 
-    most_blocks_per_token = (n_blocks + n_sources) / (total or 1)
-    pieces = _candidate_pieces(rows, max_epochs, block_tokens, most_blocks_per_token)
-    winners = _apportion(pieces.where("opens_block"), n_blocks)
-    blocks = _draw_blocks(winners, seed).withColumn(
+    pieces = _pieces(rows, max_epochs, block_tokens)
+    blocks = _draw_blocks(_by_quotient(pieces.where("opens_block")), seed).withColumn(
         "shard", F.floor(F.col("block") * shards / max(n_blocks, 1)).cast("int")
     )
-    pieces = pieces.join(blocks, ["source_offset", "turn"])
+    pieces = pieces.join(blocks, ["party", "turn"])
     taken = pieces.groupBy("offset", "size").agg(F.sum("length").alias("taken"))
     documents = rows.join(taken, ["offset", "size"], "left").withColumn("taken", or_zero("taken"))
     return Mixture(
@@ -130,25 +139,51 @@ def _targets(rows: DataFrame, weights: DataFrame, share: float, max_epochs: int)
     return sources.select("source", "source_size", "source_offset", target.alias("target"))
 
 
-def _candidate_pieces(
-    rows: DataFrame, max_epochs: int, block_tokens: int, most_blocks_per_token: float
-) -> DataFrame:
-    """The overlaps of each row with those blocks of its source that could win a place.
+@stored_step
+def _apportion(sources: DataFrame, block_tokens: int, shards: int, seed: int) -> DataFrame:
+    """Add each source's `party` with its `votes`, and its `allowance` of tokens.
 
-    Blocks are numbered by `turn`. Rounding moves each source by at most half a block, so none can
-    win more than its share of a mix that has one more block per source.
+    The allowance begins `lead` tokens into the party's blocks. The places that the full blocks
+    leave go to the highest quotients among the blocks that a target fills only in part.
     """
-    begin, turn = F.col("begin"), F.col("turn")
-    end = begin + F.col("size")
-    in_stream = F.col("offset") - F.col("source_offset") + F.col("epoch") * F.col("source_size")
-    first = F.floor(begin / block_tokens)
-    last = F.floor(F.least((end - 1) / block_tokens, F.col("target") * most_blocks_per_token))
+    target = F.col("target")
+    is_small, full = target < shards * block_tokens, F.floor(target / block_tokens)
+    unfilled = F.when(is_small, 0).otherwise(target / block_tokens - full)
+    draw = seeded_uniform(f"shared {seed}", "source")
+    bidders = sources.withColumns(
+        {
+            "parts": F.when(is_small, F.round(target * _TOKEN_PARTS)).otherwise(0).cast("long"),
+            "bids": (unfilled > 0).cast("long"),
+            "order": F.when(is_small, draw).otherwise(-target / (2 * full + 1)),
+        }
+    )
+    parts, spare = bidders.agg(or_zero(F.sum("parts")), or_zero(F.sum(unfilled))).first()
+    in_order = lay_end_to_end(bidders, ["order", "source"], {"before": "parts", "ahead": "bids"})
+
+    ends = F.col("before"), F.col("before") + F.col("parts")
+    lead, end = (F.round(at / _TOKEN_PARTS).cast("long") for at in ends)
+    blocks = full + F.when(F.col("ahead") < round(spare), F.col("bids")).otherwise(0)
+    return in_order.select(
+        *sources.columns,
+        F.when(is_small, _SHARED).otherwise(F.col("source_offset")).alias("party"),
+        F.when(is_small, parts / _TOKEN_PARTS).otherwise(target).alias("votes"),
+        F.when(is_small, lead).otherwise(0).alias("lead"),
+        F.when(is_small, end - lead).otherwise(blocks * block_tokens).alias("allowance"),
+    )
+
+
+def _pieces(rows: DataFrame, max_epochs: int, block_tokens: int) -> DataFrame:
+    """The overlaps of each row with its party's blocks, which are numbered by `turn`."""
+    begin, turn, lead = F.col("begin"), F.col("turn"), F.col("lead")
+    end = F.least(begin + F.col("size"), lead + F.col("allowance"))
+    in_source = F.col("offset") - F.col("source_offset") + F.col("epoch") * F.col("source_size")
+    turns = F.sequence(F.floor(begin / block_tokens), F.floor((end - 1) / block_tokens))
     start = F.greatest(begin, turn * block_tokens)
     return (
-        rows.where("size > 0 and target > 0")
+        rows.where("size > 0 and allowance > 0")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
-        .withColumn("begin", in_stream)
-        .withColumn("turn", F.explode(F.when(first <= last, F.sequence(first, last))))
+        .withColumn("begin", lead + in_source)
+        .withColumn("turn", F.explode(F.when(begin < end, turns)))
         .withColumns(
             {
                 "start": start - begin,
@@ -159,19 +194,18 @@ def _candidate_pieces(
     )
 
 
-def _apportion(blocks: DataFrame, n_blocks: int) -> DataFrame:
-    """The blocks with the highest Sainte-Laguë quotients, numbered from the top as `block`."""
-    quotient = F.col("target") / (2 * F.col("turn") + 1)
-    bids = blocks.select("source_offset", "turn", quotient.alias("quotient"))
-    ranked = number_rows(bids, [F.desc("quotient"), "source_offset", "turn"], "block")
-    return ranked.where(F.col("block") < n_blocks).drop("quotient")
+def _by_quotient(blocks: DataFrame) -> DataFrame:
+    """The blocks numbered as `block`, from the highest Sainte-Laguë quotient down."""
+    quotient = F.col("votes") / (2 * F.col("turn") + 1)
+    bids = blocks.select("party", "turn", quotient.alias("quotient"))
+    return number_rows(bids, [F.desc("quotient"), "party", "turn"], "block").drop("quotient")
 
 
 @stored_step
 def _draw_blocks(winners: DataFrame, seed: int) -> DataFrame:
-    """Deal each source's winning blocks to its places in the mix in a seeded order."""
-    draw = seeded_uniform(f"blocks {seed}", "source_offset", "turn")
-    blocks = winners.select("source_offset", "turn", draw.alias("draw"))
-    drawn = number_rows(blocks, ["source_offset", "draw", "turn"], "index").drop("draw")
-    places = number_rows(winners.drop("turn"), ["source_offset", "block"], "index")
-    return drawn.join(places.drop("source_offset"), "index").drop("index")
+    """Deal each party's blocks to its places in the mix in a seeded order."""
+    draw = seeded_uniform(f"blocks {seed}", "party", "turn")
+    blocks = winners.select("party", "turn", draw.alias("draw"))
+    drawn = number_rows(blocks, ["party", "draw", "turn"], "index").drop("draw")
+    places = number_rows(winners.drop("turn"), ["party", "block"], "index")
+    return drawn.join(places.drop("party"), "index").drop("index")
