@@ -1,7 +1,8 @@
 """From raw documents to a tokenized training mix: filter, deduplicate twice, mix, encode.
 
 Every stage takes the session, what the stage before it kept, and the folder of tables. All but the
-last return the columns of the documents.
+last return the columns of the documents, unchanged and whatever their names. Every stage reads
+whole texts of any length, takes a null text as empty, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,32 +19,50 @@ from oddsmith.runtime import stored_step
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Fit the quality classifier on the labelled documents, and drop those that it rejects."""
+    """Fit the quality classifier on the labelled documents, and drop those that it rejects.
+
+    Texts without words always go, and repeated rows share one fate. Unless both kinds of document
+    are labelled, all others are judged by the share of good labels, and kept if there are none.
+    """
     model = fit_quality(docs, training_labels(spark, sf_dir))
     return drop_poor_documents(docs, model, MIN_QUALITY)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the longest of the documents that differ only in white space."""
+    """Keep the longest of the documents that differ only in white space.
+
+    Of equally long ones the smallest id stays, a null id last; of a repeated row, one copy.
+    """
     return drop_repeats(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    A null id comes last, a repeated row stays once, and a text without words is near to no other.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat whole documents, so that the sources weigh 1, 2, 3, 1, 2, 3, …"""
+    """Leave out or repeat whole documents, so that the sources weigh 1, 2, 3, 1, 2, 3, …
+
+    The null source is the last, repeated rows are drawn separately, and texts without words go.
+    """
     mixture = mix_sources(docs, cyclic_weights(docs, WEIGHT_CYCLE), shards=SHARDS)
     return mixture.whole_documents(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its BPE `token_ids`; `decodes_back` says that they give its bytes."""
-    encoded = round_trip(docs, broadcast_vocabulary(spark))
+    """Replace each text by its BPE `token_ids`; `decodes_back` says that they give its bytes.
+
+    Every row is encoded, an empty text as no tokens. Input columns with those two names or the name
+    `n_tokens` are replaced.
+    """
+    others = F.struct("*").dropFields("text", "token_ids", "n_tokens", "decodes_back")
+    encoded = round_trip(docs.select(others.alias("row"), "text"), broadcast_vocabulary(spark))
     intact = F.col("decoded") == whole_text().cast("binary")
-    return encoded.withColumn("decodes_back", intact).drop("text", "decoded")
+    return encoded.select("row.*", "token_ids", "n_tokens", intact.alias("decodes_back"))
 
 
 STAGES = [
