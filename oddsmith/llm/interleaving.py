@@ -18,7 +18,8 @@ def interleave(docs: DataFrame, shards: int, by: str = "source", seed: int = 0)
 
     A null source is a source like any other, and null or repeated ids and repeated rows all get
     slots of their own. The result does not depend on the input's order or partitioning. Both sorts
-    are range-partitioned, so a large source is ranked by many tasks.
+    are range-partitioned, so a large source is ranked by many tasks. A row counts as one however
+    long its text, input columns `shard` and `slot` are replaced, and an empty table stays empty.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")

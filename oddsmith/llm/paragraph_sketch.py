@@ -66,7 +66,8 @@ def compare_versions(
     Their sketches are subtracted and peeled, at twice the width each time that the peeling gets
     stuck. The struct has the sorted digests of all `removed` and `added` paragraphs, the `width`
     that was needed, and `likeness`: the share of all paragraphs that both versions have. Null texts
-    count as empty, and two texts without paragraphs are alike. Rows do not affect each other.
+    count as empty, and two texts without paragraphs are alike. Rows do not affect each other. Long
+    texts are sketched whole, an input column `name` is replaced, and an empty table stays empty.
     """
 
     def changes(before: Column, after: Column) -> Column:

@@ -72,7 +72,7 @@ def code_lengths(
 
     The whole text is coded, and then its end, which counts as one byte; a null or empty text is
     only that end. Repeated rows get equal scores. A model without training spends 8 bits on each
-    byte.
+    byte. Other columns are ignored, and no rows give no rows.
     """
     longest = model.trie.where((F.col("depth") == model.order) & (F.col("path") > 0))
     longest = longest.withColumnRenamed("path", "unit")

@@ -152,7 +152,8 @@ def fit_quality(
 def score_quality(docs: DataFrame, model: Discriminant) -> DataFrame:
     """Add `score`: the probability from 0 to 1 that a text is good. Nothing is shuffled.
 
-    A text without words, null included, scores 0. Equal texts get equal scores.
+    A text without words, null included, scores 0. Equal texts get equal scores, and long ones are
+    measured whole. An input column `score` is replaced, and an empty table stays empty.
     """
 
     def probability(texts: pa.Array) -> tuple:

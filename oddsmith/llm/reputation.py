@@ -103,7 +103,8 @@ def judge_urls(
     The longest rule that fits decides; of two as long, one that blocks. Otherwise a page is blocked
     if the lower credible bound on its host's rate of bad pages exceeds `max_bad_rate`. A host
     without labels takes the estimate of its nearest labelled level, with a wider posterior. A null
-    URL, or one without a host, has the corpus's prior. Repeated rows get the same verdict.
+    URL, or one without a host, has the corpus's prior. Repeated rows get the same verdict. Input
+    columns with the names of the new ones are replaced, and an empty table stays empty.
     """
     added = ("host", "path", "rule", "verdict", "bad_rate", "bad_rate_bound")
     rows = pages.select(

@@ -31,6 +31,9 @@ def unigram_scores(
 
     Tokens are the words, with A to Z in lower case, and then one end. A token seen c times among
     N training tokens of V kinds has the probability (c + 1) / (N + V + 1), and is known if c > 0.
+
+    A null or empty text is only its end, and a long one is scored whole. Repeated rows each count
+    in training and get equal scores. Other columns are ignored, and no rows give no rows.
     """
     counts = count_units(training, TOKENS)
     n_tokens, n_kinds = counts.agg(or_zero(F.sum("count")), F.count("*")).first()
