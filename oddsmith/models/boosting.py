@@ -1,39 +1,50 @@
-"""Boosting by Newton steps, with regression trees grown by MLlib.
+"""Boosting by Newton steps, for any number of candidates in the same passes.
 
 A model starts at the best constant. Each round fits a tree to -g / h with the weights h, where g
 and h are the slope and curvature of the loss at the scores so far, and adds `eta` times that tree.
-MLlib's own boosting is not used: it gives the first tree full weight whatever the learning rate,
-knows no curvature, and stops at the first round that does not improve.
+
+The rows are binned once. Each block then carries, for every candidate, the sums of its trees so
+far. Rounds run in *stretches*. At the end of one, a single pass measures all of its rounds, and the
+blocks are checkpointed in place of the checkpoint before.
 """
 
 import math
-from dataclasses import dataclass
+import random
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, field
+from functools import partial
+from operator import add
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import numpy as np
+from pyspark import RDD
+from pyspark.sql import SparkSession
 
-from oddsmith.functions.decisions import LINKS
-from oddsmith.models.dataset import SCORE
-from oddsmith.models.encoding import VECTOR, Encoder
-from oddsmith.models.ensembles import OUTPUT, Grower, weighted_sum, with_output
-from oddsmith.models.trees import Errors, TreeLearner, TreeModel, member_seed, single_tree
-from oddsmith.runtime import checkpointed
+from oddsmith.functions.hashing import uniform_draws
+from oddsmith.models.binning import Binned, Block
+from oddsmith.models.encoding import Encoder
+from oddsmith.models.ensembles import MAX_PART_NODES, Figures, TreeModel, reached
+from oddsmith.models.growth import Rows, Sapling, binned_routes, grow_trees, node_table, node_values
+from oddsmith.models.ranking import exact_aucs
+from oddsmith.models.splitting import Limits
+from oddsmith.models.trees import TreeLearner, member_seed
+from oddsmith.runtime import CarriedState
 
-ROUNDS_PER_CHECKPOINT = 10
+ROUNDS_PER_CHECKPOINT = 25
+# Passes add the latest trees by themselves until that takes so many steps of a row through a tree.
+# Only then is it worth caching the blocks anew.
+MAX_PENDING_ROWS = 50_000
 # Keeps the steps finite for rows that are predicted with certainty.
 MIN_CURVATURE = 1e-6
-# Keeps a leaf of exactly the least weight from being refused by a rounding error.
-WEIGHT_TOLERANCE = 1e-9
 
 
 @dataclass(frozen=True)
 class Boosting(TreeLearner):
     """The settings and the rounds that all losses share.
 
-    `min_child_weight` is the least summed curvature in a leaf. Each tree sees `row_share` of the
-    rows and tries `feature_share` of the features per split. With `patience`, boosting ends after
-    that many rounds without a lower error on the `val` split, and the model ends at its best round.
+    `min_child_weight` is the least summed curvature in a leaf. Each tree draws `row_share` of the
+    rows and `feature_share` of the features. With `patience`, boosting ends after that many rounds
+    without a lower error on the `val` split, and the model ends at its best round.
     """
 
     rounds: int = 100
@@ -49,87 +60,76 @@ class Boosting(TreeLearner):
     watched_splits: ClassVar[tuple[str, ...]] = ("val",)
     link: ClassVar[str]
 
-    def best_constant(self, mean: float) -> float:
+    @staticmethod
+    def best_constant(mean: float) -> float:
         """The score that fits labels with this mean best."""
         raise NotImplementedError
 
-    def curvature(self, prediction: Column) -> Column:
-        """The second derivative of the loss."""
+    @staticmethod
+    def predict(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The expected labels at these scores, and the curvature of the loss there."""
         raise NotImplementedError
 
-    def error(self, label: Column, score: Column) -> Column:
-        """The aggregate that judges a model. Rows with a null label do not count."""
+    @staticmethod
+    def loss(labels: np.ndarray, scores: np.ndarray) -> float:
+        """The loss of these rows together."""
         raise NotImplementedError
 
-    def grow(self, rows: DataFrame, encoder: Encoder) -> TreeModel:
-        """Boost until the rounds or the patience run out.
-
-        The rows stay cached with their scores as of the last checkpoint, and each pass adds the
-        few trees grown since. So no round copies the features, and the lineage is one step long.
-        """
-        label, score, is_train = F.col("label"), F.col(SCORE), F.col("is_train")
-        prediction = LINKS[self.link](score)
-        curvature = self.curvature(prediction)
-        steps = ((label - prediction) / curvature).alias("label"), curvature.alias("weight")
-        total_weight = F.sum(F.when(is_train, curvature))
-        errors = [self.error(F.when(side, label), score) for side in (is_train, ~is_train)]
-
-        offset = self.best_constant(rows.where(is_train).agg(F.avg(label)).first()[0])
-        rows = stored = rows.withColumn(SCORE, F.lit(offset))
-        (weight,), trees, curve, best = rows.agg(total_weight).first(), [], [], 0
-        grower, n_stored = self._grower(), 0
-        updated = [F.col(VECTOR), label, is_train, (score + F.col(OUTPUT)).alias(SCORE)]
-        try:
-            for number in range(1, self.rounds + 1):
-                targets = rows.where(is_train).select(VECTOR, *steps)
-                trees += grower.grow(targets, **self._settings(number, weight))
-                rows = with_output(stored, trees[n_stored:], self.eta).select(updated)
-                if number % ROUNDS_PER_CHECKPOINT == 1:
-                    earlier, stored = stored, checkpointed(rows).persist()
-                    rows, n_stored = stored, number
-                    earlier.unpersist()
-                weight, train, val = rows.agg(total_weight, *errors).first()
-                curve.append(Errors(train, val))
-                if not (best and self.patience) or val is None or val < curve[best - 1].val:
-                    best = number
-                elif number - best >= self.patience:
-                    break
-        finally:
-            stored.unpersist()
-        return TreeModel(encoder, weighted_sum(trees[:best], self.eta), offset, self.link, curve)
-
-    def _grower(self) -> Grower:
-        estimator = single_tree(self.max_depth, 1, self.max_bins).setWeightCol("weight")
-        estimator.setFeatureSubsetStrategy(str(float(self.feature_share)))
-        return Grower(estimator.setSubsamplingRate(self.row_share))
-
-    def _settings(self, number: int, total_weight: float) -> dict[str, float]:
-        """MLlib takes the least weight of a leaf as a share, and one of a half allows no split."""
-        share = self.min_child_weight * (1 - WEIGHT_TOLERANCE) / total_weight
-        return {
-            "maxDepth": self.max_depth if share < 0.5 else 0,
-            "minWeightFractionPerNode": share if share < 0.5 else 0.0,
-            "seed": member_seed(self.seed, number),
-        }
+    @staticmethod
+    def error(mean_loss: float) -> float:
+        """The figure that is reported for a mean loss."""
+        return mean_loss
+
+    @classmethod
+    def grow(
+        cls, spark: SparkSession, rows: Binned, encoder: Encoder, learners: Sequence["Boosting"]
+    ) -> list[TreeModel]:
+        """Boost all the learners side by side, each until its rounds or its patience run out."""
+        with CarriedState(spark, rows.blocks) as blocks:
+            offset = cls.best_constant(_mean_label(blocks.latest, rows))
+            runs = [_Run(index, learner, rows, offset) for index, learner in enumerate(learners)]
+            active = runs
+            while active:
+                stretch = min(ROUNDS_PER_CHECKPOINT, *(run.rounds_left for run in active))
+                for _ in range(stretch):
+                    if sum(len(run.pending) for run in active) * rows.n_train > MAX_PENDING_ROWS:
+                        blocks.advance(_settling(active))
+                    trees = grow_trees(blocks.latest, rows.bins, [r.sapling() for r in active])
+                    for run, tree in zip(active, trees):
+                        run.add(*tree)
+                _measure(blocks.stored, active)
+                if active := [run for run in active if run.rounds_left]:
+                    blocks.advance(_settling(active), checkpoint=True)
+        return [run.model(encoder) for run in runs]
 
 
 @dataclass(frozen=True)
 class BoostedClassifier(Boosting):
-    """Boosted trees with logistic loss, starting from the log-odds. A row weighs p(1 - p)."""
+    """Boosted trees with logistic loss, starting from the log-odds. A row weighs p(1 - p).
+
+    With `trace_auc`, the model also gets the exact AUC after every round.
+    """
+
+    trace_auc: bool = False
 
     link: ClassVar[str] = "sigmoid"
 
-    def best_constant(self, mean: float) -> float:
+    @staticmethod
+    def best_constant(mean: float) -> float:
         """The log-odds, which are kept finite if a class is absent."""
         return math.log(max(mean, MIN_CURVATURE) / max(1 - mean, MIN_CURVATURE))
 
-    def curvature(self, prediction: Column) -> Column:
-        """The variance of the label under the prediction."""
-        return F.greatest(prediction * (1 - prediction), F.lit(MIN_CURVATURE))
+    @staticmethod
+    def predict(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The probabilities, and the variance of the label under them."""
+        with np.errstate(over="ignore"):
+            probabilities = 1 / (1 + np.exp(-scores))
+        return probabilities, np.maximum(probabilities * (1 - probabilities), MIN_CURVATURE)
 
-    def error(self, label: Column, score: Column) -> Column:
-        """The mean logistic loss."""
-        return F.avg(F.greatest(score, F.lit(0.0)) - score * label + F.log1p(F.exp(-F.abs(score))))
+    @staticmethod
+    def loss(labels: np.ndarray, scores: np.ndarray) -> float:
+        """The logistic loss."""
+        return float((np.logaddexp(0, scores) - scores * labels).sum())
 
 
 @dataclass(frozen=True)
@@ -137,15 +137,193 @@ class BoostedRegressor(Boosting):
     """Boosted trees with squared loss, starting from the mean. Every row weighs 1."""
 
     link: ClassVar[str] = "identity"
+    trace_auc: ClassVar[bool] = False
 
-    def best_constant(self, mean: float) -> float:
+    @staticmethod
+    def best_constant(mean: float) -> float:
         """The mean."""
         return mean
 
-    def curvature(self, prediction: Column) -> Column:
-        """The same everywhere."""
-        return F.lit(1.0)
+    @staticmethod
+    def predict(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The scores themselves. The curvature is the same everywhere."""
+        return scores, np.ones(len(scores))
+
+    @staticmethod
+    def loss(labels: np.ndarray, scores: np.ndarray) -> float:
+        """The squared error."""
+        return float(np.square(labels - scores).sum())
 
-    def error(self, label: Column, score: Column) -> Column:
+    @staticmethod
+    def error(mean_loss: float) -> float:
         """The root mean squared error."""
-        return F.sqrt(F.avg((label - score) ** 2))
+        return math.sqrt(mean_loss)
+
+
+@dataclass
+class _Run:
+    """The progress of one learner.
+
+    The latest trees are also kept as routes and values: they are `pending` until the blocks hold
+    their sums, and `unmeasured` until the curves hold their errors.
+    """
+
+    index: int
+    learner: Boosting
+    rows: Binned
+    offset: float
+    trees: list[np.ndarray] = field(default_factory=list)
+    root_sums: np.ndarray | None = None
+    pending: list[tuple] = field(default_factory=list)
+    unmeasured: list[tuple] = field(default_factory=list)
+    curve: list[Figures] = field(default_factory=list)
+    auc_curve: list[Figures] = field(default_factory=list)
+
+    @property
+    def stops_early(self) -> bool:
+        return bool(self.learner.patience and self.rows.n_watched)
+
+    @property
+    def best_round(self) -> int:
+        if not (self.stops_early and self.curve):
+            return len(self.curve)
+        return int(np.argmin([errors.val for errors in self.curve])) + 1
+
+    @property
+    def rounds_left(self) -> int:
+        """The rounds that will be needed even if none of them improves."""
+        last = self.best_round + self.learner.patience if self.stops_early else math.inf
+        return min(self.learner.rounds, last) - len(self.curve)
+
+    def drawn_features(self, number: int) -> list[int]:
+        n, seed = len(self.rows.bins.source), member_seed(self.learner.seed, number)
+        size = max(1, math.floor(round(n * self.learner.feature_share, 9)))
+        return sorted(random.Random(seed).sample(range(n), size))
+
+    def sapling(self) -> Sapling:
+        index, pending, bins, units = self.index, self.pending, self.rows.bins, self.rows.units
+        this_step, next_step = (self._newton_step(len(self.trees) + ahead) for ahead in (0, 1))
+
+        def rows_of(block: Block) -> Rows:
+            rows = {name: block[name][: block["n_train"]] for name in ("codes", "label", "key")}
+            known = _tree_sums(block, index)[: block["n_train"]]
+            return this_step(rows, _plus_trees(known, pending, rows["codes"]))
+
+        def successor(rows: Rows, nodes: np.ndarray) -> Rows:
+            branch = binned_routes(nodes, bins), node_values(nodes, units)
+            return next_step(rows, _plus_trees(rows["sums"], [branch], rows["codes"]))
+
+        features = np.array(self.drawn_features(len(self.trees)))
+        least = self.learner.min_child_weight / units.weight
+        limits = Limits(self.learner.max_depth, features, min_weight=least)
+        return Sapling(limits, rows_of, successor, self.root_sums)
+
+    def _newton_step(self, number: int) -> Callable[[Rows, np.ndarray], Rows]:
+        """What gives rows their amounts for a tree, from the sums of the trees before it."""
+        offset, units, seed = self.offset, self.rows.units, member_seed(self.learner.seed, number)
+        eta, share, predict = self.learner.eta, self.learner.row_share, self.learner.predict
+
+        def with_amounts(rows: Rows, sums: np.ndarray) -> Rows:
+            expected, curvature = predict(offset + eta * sums)
+            weight = np.maximum(np.rint(curvature / units.weight), 1)
+            if share < 1:
+                weight *= uniform_draws(seed, rows["key"]) < share
+            target = np.rint((rows["label"] - expected) / units.target)
+            return rows | {"sums": sums, "weight": weight, "target": target}
+
+        return with_amounts
+
+    def add(self, nodes: np.ndarray, root_sums: np.ndarray | None) -> None:
+        self.trees.append(nodes)
+        if sum(map(len, self.trees)) > MAX_PART_NODES:
+            raise ValueError(f"Boosting has grown over {MAX_PART_NODES} nodes; lower its depth")
+        tree = binned_routes(nodes, self.rows.bins), node_values(nodes, self.rows.units)
+        self.root_sums, self.pending = root_sums, [*self.pending, tree]
+        self.unmeasured.append(tree)
+
+    def record(self, losses: dict[tuple, float], aucs: dict[tuple, float | None]) -> None:
+        sizes = Figures(self.rows.n_train, self.rows.n_watched)
+        for turn in range(len(self.unmeasured)):
+            keys = [(self.index, turn, split) for split in Figures._fields]
+            errors = (self.learner.error(losses[k] / n) if n else None for k, n in zip(keys, sizes))
+            self.curve.append(Figures(*errors))
+            if self.learner.trace_auc:
+                self.auc_curve.append(Figures(*map(aucs.get, keys)))
+        self.unmeasured = []
+
+    def model(self, encoder: Encoder) -> TreeModel:
+        learner, n = self.learner, self.best_round
+        return TreeModel(
+            encoder,
+            node_table(list(enumerate(self.trees[:n])), self.rows.bins, self.rows.units),
+            n_trees=n,
+            weight=float(learner.eta),
+            offset=self.offset,
+            link=learner.link,
+            drawn=list(map(self.drawn_features, range(n))) if learner.feature_share < 1 else (),
+            curve=self.curve,
+            auc_curve=self.auc_curve,
+        )
+
+
+def _mean_label(blocks: RDD, rows: Binned) -> float:
+    origin, unit = rows.lowest_label, rows.units.target
+
+    def total(block: Block) -> int:
+        return int(np.rint((block["label"][: block["n_train"]] - origin) / unit).sum())
+
+    return origin + blocks.map(total).sum() / rows.n_train * unit
+
+
+def _tree_sums(block: Block, index: int) -> np.ndarray:
+    return block["sums"][index] if "sums" in block else np.zeros(len(block["label"]))
+
+
+def _plus_trees(sums: np.ndarray, trees: Iterable[tuple], codes: np.ndarray) -> np.ndarray:
+    for routes, values in trees:
+        sums = sums + values[reached(routes, codes)[-1]]
+    return sums
+
+
+def _settling(runs: Sequence[_Run]) -> Callable[[Block], Block]:
+    """Take the runs' pending trees, as a step that adds them to a block and forgets other runs."""
+    taken = {run.index: run.pending for run in runs}
+    for run in runs:
+        run.pending = []
+
+    def settle(block: Block) -> Block:
+        sums = {n: _plus_trees(_tree_sums(block, n), taken[n], block["codes"]) for n in taken}
+        return block | {"sums": sums}
+
+    return settle
+
+
+def _replayed(start: RDD, runs: Sequence[_Run]) -> RDD:
+    """Each partition's labels and scores by run, round of the stretch and split."""
+    stretches = [(run.index, run.offset, run.learner.eta, run.unmeasured) for run in runs]
+
+    def replay(partition: Iterable[Block]) -> Iterator[tuple]:
+        if not (blocks := list(partition)):
+            return
+        codes, labels = (np.concatenate([b[name] for b in blocks]) for name in ("codes", "label"))
+        is_train = np.concatenate([np.arange(len(b["label"])) < b["n_train"] for b in blocks])
+        for index, offset, eta, trees in stretches:
+            sums = np.concatenate([_tree_sums(block, index) for block in blocks])
+            for turn, tree in enumerate(trees):
+                sums = _plus_trees(sums, [tree], codes)
+                for split, rows in (("train", is_train), ("val", ~is_train)):
+                    yield (index, turn, split), (labels[rows], offset + eta * sums[rows])
+
+    return start.mapPartitions(replay)
+
+
+def _measure(start: RDD, runs: Sequence[_Run]) -> None:
+    """Extend the runs' curves by their latest rounds, from the blocks as they were before those."""
+    loss, predict = runs[0].learner.loss, runs[0].learner.predict
+    losses = _replayed(start, runs).mapValues(lambda rows: loss(*rows)).reduceByKeyLocally(add)
+    aucs = {}
+    if traced := [run for run in runs if run.learner.trace_auc]:
+        scored = _replayed(start, traced).mapValues(lambda rows: (rows[0], predict(rows[1])[0]))
+        aucs = exact_aucs(scored)
+    for run in runs:
+        run.record(losses, aucs)

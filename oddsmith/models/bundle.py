@@ -3,18 +3,18 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsmith.models.dataset import Dataset, Fit, Learner, Model, Untrained
 from oddsmith.models.encoding import Encoder
+from oddsmith.models.ensembles import NODE_SCHEMA, TreeModel
 from oddsmith.models.linear import LinearModel
-from oddsmith.models.trees import TreeModel
 from oddsmith.runtime import small_frame
 from oddsmith.sources import files
 
 ENCODER_FILE, MODEL_FILE, CARD_FILE = "encoder.json", "model.json", "card.json"
-TREES_FOLDER = "trees"
+NODES_FOLDER = "nodes"
+TREE_SETTINGS = ("n_trees", "weight", "offset", "link", "drawn")
 CARD_SCHEMA = """
     model_type string, parameters map<string, string>, label string,
     rows map<string, bigint>, metrics map<string, map<string, double>>, best_round int,
@@ -52,8 +52,8 @@ def save_model(spark: SparkSession, model: Model, folder: str, record: Mapping =
     if isinstance(model, LinearModel):
         content |= {"intercept": model.intercept, "weights": model.weights, "link": model.link}
     elif isinstance(model, TreeModel):
-        model.ensemble.write().overwrite().save(f"{folder}/{TREES_FOLDER}")
-        content |= {"offset": model.offset, "link": model.link}
+        model.own_nodes(spark).write.parquet(f"{folder}/{NODES_FOLDER}", "overwrite")
+        content |= {name: getattr(model, name) for name in TREE_SETTINGS}
     files.write_document(spark, f"{folder}/{MODEL_FILE}", content)
 
     features = model.encoder.features
@@ -78,7 +78,7 @@ def load_model(spark: SparkSession, folder: str) -> Model:
     content = files.read_document(spark, f"{folder}/{MODEL_FILE}")
     kind = content.pop("kind")
     if kind == TreeModel.__name__:
-        content["ensemble"] = GBTRegressionModel.load(f"{folder}/{TREES_FOLDER}")
+        content["nodes"] = spark.read.schema(NODE_SCHEMA).parquet(f"{folder}/{NODES_FOLDER}")
     kinds = {model_type.__name__: model_type for model_type in (LinearModel, TreeModel, Untrained)}
     return kinds[kind](encoder, **content)
 

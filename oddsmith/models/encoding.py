@@ -4,11 +4,13 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddsmith.functions.values import constant, finite, is_floating, or_zero
+from oddsmith.functions.values import constant, known, or_zero
 from oddsmith.operators.cleaning import column_roles
 from oddsmith.operators.reshaping import stack
 
@@ -114,14 +116,29 @@ class Encoder:
             entries.append((F.when(index < len(values), index.cast("int") + first), F.lit(1.0)))
         return self._indexed(df), entries
 
-    def vectorize(self, df: DataFrame, precision: str = "float") -> DataFrame:
-        """Add `VECTOR`, the sparse or dense feature vector that MLlib reads.
-
-        Fractions are rounded to `precision`. Single precision hides the last digits of means and
-        sums, which depend on the order of addition and would make trees differ between runs.
+    @cached_property
+    def sources(self) -> np.ndarray:
+        """For each encoded feature: its place in a packed row, and its category there or -1."""
+        sources = np.full((len(self.names), 2), -1)
+        sources[[self.positions[name] for name in self.numeric], 0] = range(len(self.numeric))
+        for place, (column, values) in enumerate(self._seen.items(), start=len(self.numeric)):
+            own = sources[self.positions[f"{column}={values[0]}"] :][: len(values)]
+            own[:, 0], own[:, 1] = place, range(len(values))
+        return sources
+
+    def pack(self, df: DataFrame) -> tuple[DataFrame, Column]:
+        """The table with helper columns, and each row's numbers and category indexes as an array.
+
+        It has single precision. That hides the last digits of means and sums, which depend on the
+        order of addition and would make trees differ between runs.
         """
-        blocks = {name: f"_number_{name}" for name in self.numeric}
-        numbers = {blocks[name]: or_zero(_number(df, name, precision)) for name in self.numeric}
+        names = (*self.numeric, *map(_index_of, self._seen))
+        return self._indexed(df), F.array(*(F.col(name).cast("float") for name in names))
+
+    def vectorize(self, df: DataFrame, name: str = VECTOR) -> DataFrame:
+        """Add the sparse or dense feature vector that MLlib reads."""
+        blocks = {column: f"_number_{column}" for column in self.numeric}
+        numbers = {blocks[column]: or_zero(_number(df, column)) for column in self.numeric}
         encoded = self._indexed(df).withColumns(numbers)
         if self._seen:
             indicators = {f"{column}=": f"_indicators_{column}" for column in self._seen}
@@ -132,9 +149,9 @@ class Encoder:
             )
             encoded = one_hot.fit(encoded).transform(encoded)
             blocks |= indicators
-        assembler = VectorAssembler(inputCols=[blocks[k] for k in sorted(blocks)], outputCol=VECTOR)
+        assembler = VectorAssembler(inputCols=[blocks[k] for k in sorted(blocks)], outputCol=name)
         # Without attribute types, trees split indicators by a threshold like any other number.
-        untyped = F.col(VECTOR).alias(VECTOR, metadata={"ml_attr": {"num_attrs": len(self.names)}})
+        untyped = F.col(name).alias(name, metadata={"ml_attr": {"num_attrs": len(self.names)}})
         return assembler.transform(encoded).select(*df.columns, untyped)
 
     @property
@@ -162,9 +179,14 @@ def _index_of(column: str) -> str:
     return f"_index_{column}"
 
 
-def _number(df: DataFrame, name: str, precision: str = "double") -> Column:
-    value = finite(F.col(name).cast(precision)) if is_floating(df, name) else F.col(name)
-    return value.cast("double")
+def _number(df: DataFrame, name: str) -> Column:
+    return known(df, name).cast("double")
+
+
+def unpack(packed: pa.ListArray) -> np.ndarray:
+    """Packed rows as a matrix, with 0 for each missing number."""
+    values = packed.flatten().to_numpy(zero_copy_only=False)
+    return np.where(np.isfinite(values), values, 0).reshape(len(packed), -1)
 
 
 def fit_encoders(df: DataFrame, features: Features, selections: Sequence[Column]) -> list[Encoder]:

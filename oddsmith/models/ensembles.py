@@ -1,55 +1,221 @@
-"""MLlib's trees as the JVM objects that they are.
+"""Tree models as tables of nodes, and scoring rows with them part by part.
 
-PySpark cannot build one model from trees that were grown apart, and the wrapper that it makes for
-each fit takes longer than growing a small tree. This is the only module that reaches below it.
+A deep forest grows with its training rows, so it stays a stored table. It is read back a few trees
+at a time. Each such part is checked in size, broadcast, added to every row's running sums and
+released before the next.
 """
 
-import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
+from itertools import pairwise
+from typing import NamedTuple
 
-from py4j.java_gateway import JavaObject
-from pyspark import SparkContext
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-OUTPUT = "_output"
+from oddsmith.functions.decisions import LINKS
+from oddsmith.functions.values import constant
+from oddsmith.models.dataset import SCORE, Model
+from oddsmith.models.encoding import Encoder, unpack
+from oddsmith.runtime import store_in_turn
 
+# The deepest tree whose node numbers fit an int. It stands for no limit.
+UNLIMITED_DEPTH = 30
+# A part takes 32 bytes a node. It is larger than the first size only if it is a single tree, or
+# the whole model of a stream, which cannot be stored between parts.
+PART_NODES, MAX_PART_NODES = 500_000, 16_000_000
 
-class Grower:
-    """An estimator whose settings are sent to the JVM once, for any number of fits."""
+# The root is node 1. Node k sends the rows whose feature is at most the threshold to 2k, and the
+# others to 2k + 1. `weight` and `total` add up the weights and weighted targets of its `n_rows`
+# training rows, and `gain` is the fall in their weighted squared error. Leaves have no feature,
+# threshold or gain.
+NODES = pa.schema(
+    dict.fromkeys(("tree", "node", "feature_index"), pa.int32())
+    | {"threshold": pa.float64(), "n_rows": pa.int64()}
+    | dict.fromkeys(("weight", "total", "value", "gain"), pa.float64())
+)
+NODE_SCHEMA = from_arrow_schema(NODES)
 
-    def __init__(self, estimator: RandomForestRegressor) -> None:
-        self._estimator = estimator
-        estimator._transfer_params_to_java()
+# A tree's depth, and for each of its nodes: the column that it tests, the open lower and closed
+# upper end of the values that go right, and the index of its left child. A leaf is its own child.
+Routes = tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
-    def grow(self, rows: DataFrame, **changes: float) -> list[JavaObject]:
-        """The trees of one fit, after `changes` to parameters under their MLlib names."""
-        estimator = self._estimator._java_obj
-        for name, value in changes.items():
-            getattr(estimator, f"set{name[0].upper()}{name[1:]}")(value)
-        return list(estimator.fit(rows._jdf).trees())
+_PACKED, _SUMS = "_packed", "_sums"
 
 
-def with_output(rows: DataFrame, trees: Sequence[JavaObject], weight: float) -> DataFrame:
-    """Add the trees' weighted sum to vectorized rows as `OUTPUT`."""
-    return DataFrame(_ensemble(trees, weight).transform(rows._jdf), rows.sparkSession)
+class Figures(NamedTuple):
+    """A measure on the rows that a model learns from and on the `val` split; None if undefined."""
 
+    train: float | None
+    val: float | None
 
-def weighted_sum(trees: Sequence[JavaObject], weight: float) -> GBTRegressionModel:
-    """Trees as MLlib's boosted model, which is such a sum. It scores and is saved in one step."""
-    return GBTRegressionModel(_ensemble(trees, weight)).setPredictionCol(OUTPUT)
 
+@dataclass(frozen=True, eq=False)
+class TreeModel:
+    """An `offset` plus `weight` times the sum of regression trees, with one of `LINKS`.
 
-def _ensemble(trees: Sequence[JavaObject], weight: float) -> JavaObject:
-    jvm, as_array = SparkContext.getOrCreate()._jvm, GBTRegressionModel._new_java_array
-    boosted, tree = (
-        getattr(jvm, f"org.apache.spark.ml.regression.{kind}RegressionModel")
-        for kind in ("GBT", "DecisionTree")
-    )
-    ensemble = boosted(
-        f"trees_{uuid.uuid4().hex}",
-        as_array(trees, tree),
-        as_array([float(weight)] * len(trees), jvm.double),
-        trees[0].numFeatures(),
-    )
-    return ensemble.setPredictionCol(OUTPUT)
+    The trees are the first `n_trees` in `nodes`, cut off at `max_depth`, so the models of a grid
+    can share one table. If each tree could use only some features, `drawn` has their positions. A
+    newly boosted model also has the `curve` of its errors after every round that was tried, and if
+    asked for, its `auc_curve`.
+    """
+
+    encoder: Encoder
+    nodes: DataFrame | pa.Table
+    n_trees: int
+    weight: float
+    max_depth: int = UNLIMITED_DEPTH
+    offset: float = 0.0
+    link: str = "identity"
+    drawn: Sequence[Sequence[int]] = ()
+    curve: Sequence[Figures] = ()
+    auc_curve: Sequence[Figures] = ()
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Add `SCORE`."""
+        score = LINKS[self.link](self.offset + self.weight * F.col(_SUMS)[0])
+        return _with_sums(df, [self]).withColumn(SCORE, score).drop(_SUMS)
+
+    def own_nodes(self, spark: SparkSession) -> DataFrame:
+        """The rows of `NODES` that belong to this model."""
+        nodes = self.nodes if isinstance(self.nodes, DataFrame) else _distributed(spark, self.nodes)
+        node, deepest = F.col("node"), 1 << self.max_depth
+        split = ("feature_index", "threshold", "gain")
+        own = nodes.where((F.col("tree") < self.n_trees) & (node < 2 * deepest))
+        return own.withColumns({name: F.when(node < deepest, F.col(name)) for name in split})
+
+
+def joint_scores(df: DataFrame, models: Sequence[Model], index: str) -> DataFrame:
+    """Each row once per model, with the model's `index` and `SCORE`. Each tree is walked once.
+
+    The models are cut from the same trees, or else all untrained. Each gets exactly the scores that
+    it would give alone.
+    """
+    model = models[0]
+    if not isinstance(model, TreeModel):
+        every_model = F.explode(F.sequence(F.lit(0), F.lit(len(models) - 1)))
+        return model.transform(df).withColumn(index, every_model)
+    summed = _with_sums(df, models).select("*", F.posexplode_outer(_SUMS).alias(index, "_sum"))
+    weight = F.get(constant([each.weight for each in models], "array<double>"), index)
+    score = LINKS[model.link](model.offset + weight * F.col("_sum"))
+    return summed.withColumn(SCORE, score).drop(_SUMS, "_sum")
+
+
+def routes_of(
+    numbers: np.ndarray,
+    is_inner: np.ndarray,
+    column: np.ndarray,
+    pivot: np.ndarray,
+    is_indicator: np.ndarray,
+) -> Routes:
+    """A tree whose rows go right if they are above the pivot, or for an indicator equal to it."""
+    low = np.where(is_inner, pivot - 0.5 * is_indicator, np.inf)
+    high = np.where(is_indicator, pivot, np.inf)
+    left = np.searchsorted(numbers, numbers << is_inner).astype(np.int32)
+    depth = int(numbers[-1]).bit_length() - int(numbers[0]).bit_length()
+    return depth, column.astype(np.int32), low, high, left
+
+
+def reached(routes: Routes, matrix: np.ndarray) -> list[np.ndarray]:
+    """For each depth from 0: the index of the node at which each row then is."""
+    depth, column, low, high, left = routes
+    cells, row_starts = matrix.ravel(), np.arange(len(matrix)) * matrix.shape[1]
+    places = [np.zeros(len(matrix), np.intp)]
+    for _ in range(depth):
+        at = places[-1]
+        values = cells[row_starts + column[at]]
+        places.append(np.add(left[at], (values > low[at]) & (values <= high[at]), dtype=np.intp))
+    return places
+
+
+def _distributed(spark: SparkSession, nodes: pa.Table) -> DataFrame:
+    """Nodes in memory as a table. They travel as a row per tree, which keeps the plan small."""
+    starts = np.append(np.flatnonzero(nodes["node"].to_numpy() == 1), len(nodes))
+    lists = [pa.ListArray.from_arrays(starts, column.combine_chunks()) for column in nodes.columns]
+    trees = spark.createDataFrame(pa.table(lists, NODES.names))
+    return trees.select(F.inline(F.arrays_zip(*NODES.names)))
+
+
+def _with_sums(df: DataFrame, models: Sequence[TreeModel]) -> DataFrame:
+    """Add `_SUMS`, with the sum of each model's trees."""
+    sizes = np.array([(model.n_trees, model.max_depth) for model in models])
+    n_trees, max_depth = sizes.max(axis=0).tolist()
+    whole, spark = replace(models[0], n_trees=n_trees, max_depth=max_depth), df.sparkSession
+    indexed, packed = whole.encoder.pack(df)
+    zeros = F.array_repeat(F.lit(0.0), len(models))
+    rows = indexed.select(*df.columns, packed.alias(_PACKED), zeros.alias(_SUMS))
+    parts = _parts(spark, whole, np.inf if df.isStreaming else PART_NODES)
+
+    def broadcast(trees: range) -> Broadcast:
+        return spark.sparkContext.broadcast(_load_part(spark, whole, trees))
+
+    def steps() -> Iterator[Callable[[DataFrame], DataFrame]]:
+        for part in map(broadcast, parts):
+            yield partial(_add_part, part, sizes)
+            part.destroy()
+
+    if len(parts) == 1:
+        return _add_part(broadcast(*parts), sizes, rows).drop(_PACKED)
+    return store_in_turn(rows, steps()).drop(_PACKED)
+
+
+def _parts(spark: SparkSession, model: TreeModel, part_nodes: float) -> list[range]:
+    """Cut the trees into runs of at most so many nodes, or of one tree."""
+    if isinstance(model.nodes, DataFrame):
+        sizes = [n for _, n in sorted(model.own_nodes(spark).groupBy("tree").count().collect())]
+    else:
+        sizes = np.bincount(model.nodes["tree"].to_numpy())[: model.n_trees]
+    starts, held = [0], 0
+    for tree, size in enumerate(sizes):
+        if held and held + size > part_nodes:
+            starts, held = [*starts, tree], 0
+        if (held := held + size) > MAX_PART_NODES:
+            raise ValueError(f"A tree, or a stream's model, has more than {MAX_PART_NODES} nodes")
+    return [range(*ends) for ends in pairwise([*starts, model.n_trees])]
+
+
+def _load_part(spark: SparkSession, model: TreeModel, trees: range) -> list[tuple]:
+    """The number, routes and node values of each of these trees."""
+    if isinstance(model.nodes, DataFrame):
+        some = model.own_nodes(spark).where(F.col("tree").between(trees[0], trees[-1]))
+        nodes = some.select("tree", "node", "feature_index", "threshold", "value").toArrow()
+    else:
+        nodes = model.nodes.filter(pc.is_in(model.nodes["tree"], pa.array(trees, pa.int32())))
+    nodes = nodes.sort_by([("tree", "ascending"), ("node", "ascending")])
+    feature = nodes["feature_index"].fill_null(-1).to_numpy()
+    column, category = model.encoder.sources[feature].T
+    pivot = np.where(category >= 0, category, nodes["threshold"].fill_null(0).to_numpy())
+    fields = nodes["node"].to_numpy(), feature >= 0, column, pivot, category >= 0
+    values, bounds = nodes["value"].to_numpy(), np.searchsorted(nodes["tree"], [*trees, trees.stop])
+    return [
+        (tree, routes_of(*(field[first:last] for field in fields)), values[first:last])
+        for tree, (first, last) in zip(trees, pairwise(bounds))
+    ]
+
+
+def _add_part(part: Broadcast, sizes: np.ndarray, rows: DataFrame) -> DataFrame:
+    """Add some trees to the sums of the models that have them. Trees are always added in order."""
+    counts = sizes[:, 0]
+    depths, depth_of = np.unique(sizes[:, 1], return_inverse=True)
+    # The model with the most trees at a depth holds the running sum of that depth.
+    holders = [np.argmax(counts * (depth_of == index)) for index in range(len(depths))]
+
+    def added(packed: pa.Array, earlier: pa.Array) -> pa.Array:
+        matrix = unpack(packed)
+        sums = earlier.flatten().to_numpy().reshape(-1, len(counts)).T.copy()
+        running = sums[holders]
+        for tree, routes, values in part.value:
+            places = reached(routes, matrix)
+            for total, depth in zip(running, depths):
+                total += values[places[min(depth, len(places) - 1)]]
+            is_due = counts > tree if tree == part.value[-1][0] else counts == tree + 1
+            sums[is_due] = running[depth_of[is_due]]
+        return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * len(counts), sums.T.ravel())
+
+    return rows.withColumn(_SUMS, F.arrow_udf(added, "array<double>")(_PACKED, _SUMS))

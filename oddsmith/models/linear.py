@@ -123,7 +123,7 @@ def sparse_rows(data: Dataset, fit: Fit, encoder: Encoder, constant_term: bool)
     leading 1 is added and a random half of the vectors is negated. The caller mirrors those rows'
     labels, which leaves the loss as it was and makes the intercept an ordinary weight.
     """
-    rows = encoder.vectorize(data.rows.where(fit.learns_from()), precision="double")
+    rows = encoder.vectorize(data.rows.where(fit.learns_from()))
     rows = rows.withColumn("sign", F.lit(1.0))
     label = F.col(data.label).cast("double").alias("label")
     if not constant_term:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from oddsmith.functions.values import constant, finite
 from oddsmith.models.dataset import Dataset, Fit, Learner, Model, fit_models
 from oddsmith.models.encoding import Features
+from oddsmith.models.ensembles import TreeModel, joint_scores
 from oddsmith.models.evaluation import (
     AUC,
     MODEL,
@@ -22,8 +23,7 @@ from oddsmith.models.evaluation import (
     measure,
     predictions,
 )
-from oddsmith.models.stages import staged_scores
-from oddsmith.models.trees import UNLIMITED_DEPTH, Forest, TreeModel
+from oddsmith.models.trees import Forest
 from oddsmith.operators.cleaning import column_means
 from oddsmith.operators.ordering import place, whole_summary
 from oddsmith.operators.splits import SPLIT, SPLITS, Sizing, fold_names, random_splits
@@ -129,11 +129,13 @@ def sequential_search(
 
 
 def by_own_curve(data: Dataset, fits: Sequence[Fit], metric: Metric) -> list[Outcome]:
-    """`evaluate` for boosted models whose own error is the metric: it takes no further pass."""
+    """`evaluate` for boosted models that trace the metric themselves: it takes no further pass."""
 
     def scores(model: Model) -> Scores:
-        last = model.curve[model.n_trees - 1]._asdict() if isinstance(model, TreeModel) else {}
-        return {split: {metric.name: error} for split, error in last.items()}
+        if not isinstance(model, TreeModel):
+            return {}
+        last = (model.auc_curve if metric is AUC else model.curve)[model.n_trees - 1]
+        return {split: {metric.name: figure} for split, figure in last._asdict().items()}
 
     return [Outcome(fit, model, scores(model)) for fit, model in zip(fits, fit_models(data, fits))]
 
@@ -250,36 +252,33 @@ def grid_cells(*axes: Sequence[int]) -> list[Cell]:
 
 @dataclass(frozen=True)
 class TreeGrid:
-    """The `scores` of a grid's cells, and the fitted `models` that hold them, by leaf size."""
+    """The measured model of each cell of a grid."""
 
     data: Dataset
-    learner: Learner
     metric: Metric
-    models: dict[int, Model]
-    scores: dict[Cell, Scores]
+    outcomes: dict[Cell, Outcome]
 
     def score(self, cell: Cell, split: str = "val") -> float | None:
         """One figure; None where it is undefined."""
-        return self.scores[cell].get(split, {}).get(self.metric.name)
+        return self.outcomes[cell].score(split, self.metric)
 
     @property
     def best(self) -> Cell:
         """The first cell with the best validation score."""
-        cells = list(self.scores)
+        cells = list(self.outcomes)
         return cells[self.metric.best_of(list(map(self.score, cells)))]
 
     def table(self) -> DataFrame:
         """One row per cell: its settings, and its train and validation scores."""
-        rows = [(*cell, self.score(cell, "train"), self.score(cell)) for cell in self.scores]
+        rows = [(*cell, self.score(cell, "train"), self.score(cell)) for cell in self.outcomes]
         scores = f"train_{self.metric.name} double, val_{self.metric.name} double"
         schema = f"n_trees int, max_depth int, min_leaf int, {scores}"
         return small_frame(self.data.spark, rows, schema)
 
     def predictions(self, cell: Cell) -> DataFrame:
         """A cell's scores for the validation rows."""
-        model = self.models[cell.min_leaf]
-        with _staged(self.data, ["val"], model, [cell[:2]], averaged=True) as scored:
-            return materialize(scored.drop(MODEL))
+        outcome = self.outcomes[cell]
+        return predictions(self.data, [outcome.fit], [outcome.model]).drop(MODEL)
 
 
 def tree_grid(
@@ -291,31 +290,22 @@ def tree_grid(
 ) -> TreeGrid:
     """Measure a `Tree` or `Forest` with the settings of each cell.
 
-    Only the largest model for each leaf size is fitted. The smaller ones are read off it, and it is
-    reduced to their scores before the next is started on.
+    Cells with the same leaf size share their trees, which are grown and walked once for them all.
+    Each cell's model is nevertheless the very one that its settings give alone.
     """
-    cells = list(dict.fromkeys(cells))
-    families = {cell.min_leaf: [c for c in cells if c.min_leaf == cell.min_leaf] for cell in cells}
-    largest = (Cell(*map(max, zip(*family))) for family in families.values())
-    fits = [Fit(cell.applied_to(learner), data.features) for cell in largest]
-    models = dict(zip(families, fit_models(data, fits)))
-    scores = dict.fromkeys(cells)
-    for min_leaf, family in families.items():
-        stages = [cell[:2] for cell in family]
-        with _staged(data, splits, models[min_leaf], stages, averaged=True) as scored:
-            measured = measure(scored, data.label, [metric])
-        scores |= {cell: measured[index] for index, cell in enumerate(family)}
-    return TreeGrid(data, learner, metric, models, scores)
-
-
-def auc_curves(data: Dataset, model: Model, rounds: int) -> dict[str, list[float | None]]:
-    """The exact `train` and `val` AUC of a boosted classifier after each of its rounds."""
-    splits, stages = ("train", "val"), [(n + 1, UNLIMITED_DEPTH) for n in range(rounds)]
-    with _staged(data, splits, model, stages, averaged=False) as scored:
-        measured = measure(scored, data.label, [AUC])
-    return {s: [measured[n].get(s, {}).get(AUC.name) for n in range(rounds)] for s in splits}
-
-
-def _staged(data: Dataset, splits: Sequence[str], model: Model, stages: list, averaged: bool):
+    fits = {cell: Fit(cell.applied_to(learner), data.features) for cell in cells}
+    models, scores = dict(zip(fits, fit_models(data, list(fits.values())))), {}
+    for min_leaf in dict.fromkeys(cell.min_leaf for cell in cells):
+        family = [cell for cell in fits if cell.min_leaf == min_leaf]
+        scores |= zip(family, measure_jointly(data, [models[c] for c in family], metric, splits))
+    return TreeGrid(data, metric, {c: Outcome(fits[c], models[c], scores[c]) for c in fits})
+
+
+def measure_jointly(
+    data: Dataset, models: Sequence[Model], metric: Metric, splits: Sequence[str]
+) -> list[Scores]:
+    """The metric on these splits for each of some models that are cut from the same trees."""
     rows = data.rows.where(F.col(SPLIT).isin(*splits))
-    return staged_scores(rows, model, [data.key, SPLIT, data.label], stages, averaged)
+    rows = spread(rows.select(SPLIT, data.label, *models[0].encoder.features.columns))
+    measured = measure(joint_scores(rows, models, MODEL), data.label, [metric])
+    return [measured[index] for index in range(len(models))]

@@ -9,12 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith.models.boosting import BoostedRegressor
-from oddsmith.models.bundle import Saved, has_model, load_card, save_model, training_record
+from oddsmith.models.bundle import (
+    Saved,
+    has_model,
+    load_card,
+    load_model,
+    save_model,
+    training_record,
+)
 from oddsmith.models.dataset import SCORE, Dataset, Fit, Learner, Model, fit_models
+from oddsmith.models.ensembles import TreeModel
 from oddsmith.models.evaluation import AUC, MODEL, Metric, Outcome, measure, predictions
-from oddsmith.models.inspection import gain_importance, saved_nodes
+from oddsmith.models.inspection import gain_importance, tree_nodes
 from oddsmith.models.selection import compare_models, named_predictions
-from oddsmith.models.trees import TreeModel
 from oddsmith.operators.classification import classification_report, confusion_matrix
 from oddsmith.operators.roc import roc_curve
 from oddsmith.operators.splits import SPLIT, SPLITS
@@ -100,7 +107,7 @@ def candidate_predictions(
 
 def saved_gain_importance(folder: str, outputs: Outputs) -> DataFrame:
     """Write a saved tree model's `inner_nodes`, and rank its features by their mean gain."""
-    inner = saved_nodes(outputs.spark, folder).dropna(subset="feature")
+    inner = tree_nodes(outputs.spark, load_model(outputs.spark, folder)).dropna(subset="feature")
     inner = inner.select("tree", "node", "feature", "threshold", "gain")
     return gain_importance(outputs.table("inner_nodes", inner))
 

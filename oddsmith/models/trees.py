@@ -1,145 +1,141 @@
-"""Decision trees and random forests, grown by MLlib.
+"""Decision trees and random forests.
 
 Classifiers are regression trees on the 0/1 label. The variance of such a label is half its Gini
-impurity, so the splits are the same, and a leaf's mean is its probability. MLlib's classification
-trees would merge neighbouring leaves with the same majority class, which erases most of a model of
-a rare event.
+impurity, so the splits are the same, and a leaf's mean is its probability.
+
+A forest's k-th tree depends on neither the number of trees nor, above the cut, the depth limit. So
+fits that differ only in those share their trees, and each is grown as deep as any fit needs it.
 """
 
 import math
 import random
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from typing import ClassVar, NamedTuple
-
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
+from itertools import zip_longest
+from typing import ClassVar
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsmith.functions.decisions import LINKS
-from oddsmith.models.dataset import SCORE, Dataset, Fit, Learner, Model, Untrained
-from oddsmith.models.encoding import VECTOR, Encoder
-from oddsmith.models.ensembles import OUTPUT, Grower, weighted_sum
-from oddsmith.runtime import MAX_CONCURRENT_JOBS, checkpointed, concurrently
-
-# The deepest tree that MLlib grows, which stands for no limit.
-UNLIMITED_DEPTH = 30
-# Every task sends statistics for every node, so partitions grow before they become very many.
-ROWS_PER_PARTITION, MANY_PARTITIONS, MAX_PARTITION_ROWS = 25_000, 256, 1_000_000
-TREES_AT_A_TIME = 25
-
-
-class Errors(NamedTuple):
-    """A model's error on the rows that it learns from, and on the `val` split if it has rows."""
-
-    train: float
-    val: float | None
-
+from oddsmith.functions.hashing import uniform_draws
+from oddsmith.models.binning import Binned, Block, Units, bin_rows
+from oddsmith.models.dataset import Dataset, Fit, Learner, Model, Untrained
+from oddsmith.models.encoding import Encoder
+from oddsmith.models.ensembles import NODE_SCHEMA, UNLIMITED_DEPTH, TreeModel
+from oddsmith.models.growth import Rows, Sapling, grown_in_pieces, node_table
+from oddsmith.models.splitting import NODE, Limits
+from oddsmith.runtime import CarriedState, concurrently, small_frame, temporary_folder
 
-@dataclass(frozen=True, eq=False)
-class TreeModel:
-    """An offset plus a weighted sum of regression trees, with one of `LINKS`.
-
-    A newly boosted model also has its `curve`: the errors after every round that was tried.
-    """
-
-    encoder: Encoder
-    ensemble: GBTRegressionModel
-    offset: float = 0.0
-    link: str = "identity"
-    curve: Sequence[Errors] = ()
-
-    @property
-    def n_trees(self) -> int:
-        """The number of trees."""
-        return self.ensemble.getNumTrees
-
-    def transform(self, df: DataFrame) -> DataFrame:
-        """Add `SCORE`."""
-        summed = self.ensemble.transform(self.encoder.vectorize(df))
-        score = LINKS[self.link](self.offset + F.col(OUTPUT))
-        return summed.withColumn(SCORE, score).drop(VECTOR, OUTPUT)
+# A part is as many trees as make this many rows, which bounds its shuffle, within these limits.
+PART_ROWS, PART_TREES = 10_000_000, (4, 400)
+# The chance that resampling takes a row at most 0, 1, 2, … times.
+_POISSON_STEPS = np.cumsum([1 / (math.e * math.factorial(times)) for times in range(16)])
 
 
 def member_seed(seed: int, index: int) -> int:
-    """Seeds far apart. MLlib adds the partition number, so neighbouring seeds would share draws."""
-    return random.Random(f"{seed}:{index}").getrandbits(31)
-
-
-def single_tree(max_depth: int, min_leaf: int, max_bins: int) -> RandomForestRegressor:
-    """One tree on all rows and features, in the form of a forest so that it is stored like one."""
-    return RandomForestRegressor(
-        numTrees=1,
-        bootstrap=False,
-        featureSubsetStrategy="all",
-        maxDepth=max_depth,
-        minInstancesPerNode=min_leaf,
-        maxBins=max_bins,
-        seed=0,
-    )
+    """The seed of one tree of an ensemble."""
+    return random.Random(f"{seed}:{index}").getrandbits(62)
 
 
 @dataclass(frozen=True)
 class TreeLearner(Learner):
-    """A learner that hands its rows to MLlib."""
+    """A learner that grows trees from binned rows."""
 
-    rows_per_partition: ClassVar[int] = ROWS_PER_PARTITION
     watched_splits: ClassVar[tuple[str, ...]] = ()
 
-    def grow(self, rows: DataFrame, encoder: Encoder) -> TreeModel:
-        """Fit on rows of `label`, `VECTOR` and `is_train`, which is false in the watched splits."""
+    def __post_init__(self) -> None:
+        if not 0 <= self.max_depth <= UNLIMITED_DEPTH:
+            raise ValueError(f"The depth limit must be from 0 to {UNLIMITED_DEPTH}")
+
+    @classmethod
+    def grow(
+        cls, spark: SparkSession, rows: Binned, encoder: Encoder, learners: Sequence["TreeLearner"]
+    ) -> list[TreeModel]:
+        """Fit all the learners in the same passes over the rows."""
         raise NotImplementedError
 
     @classmethod
     def fit_together(cls, data: Dataset, fits: Mapping[Fit, Encoder]) -> list[Model]:
-        """Encode each different set of rows once, and grow all models side by side."""
-        inputs = {(fit.selection, fit.features): fit for fit in fits}
-        encoded = {key: cls._laid_out(data, fit, fits[fit]) for key, fit in inputs.items()}
+        """Bin each different set of rows once, for all the models that learn from it."""
+        groups = defaultdict(list)
+        for fit in fits:
+            groups[fit.selection, fit.features, fit.learner.max_bins].append(fit)
+
+        def fit_group(group: list[Fit]) -> dict[Fit, Model]:
+            first, encoder = group[0], fits[group[0]]
+            rows = bin_rows(data, first, encoder, first.learner.max_bins, cls.watched_splits)
+            if rows is None:
+                return dict.fromkeys(group, Untrained(encoder))
+            return dict(zip(group, cls.grow(data.spark, rows, encoder, [f.learner for f in group])))
+
+        fitted = concurrently(data.spark, fit_group, groups.values())
+        models = {fit: model for group in fitted for fit, model in group.items()}
+        return [models[fit] for fit in fits]
+
+
+@dataclass(frozen=True)
+class Averaging(TreeLearner):
+    """A learner whose model is the mean of `trees` trees that do not depend on each other."""
 
-        def fit_one(fit: Fit) -> Model:
-            rows = encoded[fit.selection, fit.features]
-            return Untrained(fits[fit]) if rows is None else fit.learner.grow(rows, fits[fit])
+    @property
+    def family(self) -> "Averaging":
+        """Equal for learners that can share their trees."""
+        return replace(self, max_depth=0)
 
-        return concurrently(data.spark, fit_one, fits)
+    def sapling(self, index: int, depth: int, rows: Binned) -> Sapling:
+        """One of the trees, with that depth limit."""
+        raise NotImplementedError
 
     @classmethod
-    def _laid_out(cls, data: Dataset, fit: Fit, encoder: Encoder) -> DataFrame | None:
-        """The rows to grow from, or None if there are none to learn from.
-
-        MLlib samples by partition and position. So that a fit can be repeated in any session, both
-        follow from the keys and the number of rows alone.
-        """
-        is_train = fit.learns_from()
-        rows = data.rows.where(F.col(fit.split_column).isin(*fit.on, *cls.watched_splits))
-        n, n_train = rows.agg(F.count("*"), F.count_if(is_train)).first()
-        if not n_train:
-            return None
-        small_ones = min(math.ceil(n / cls.rows_per_partition), MANY_PARTITIONS)
-        partitions = max(2, small_ones, math.ceil(n / MAX_PARTITION_ROWS))
-        in_order = rows.repartition(partitions, data.key).sortWithinPartitions(data.key)
-        columns = F.col(data.label).cast("double").alias("label"), is_train.alias("is_train")
-        return checkpointed(encoder.vectorize(in_order).select(VECTOR, *columns))
+    def grow(
+        cls, spark: SparkSession, rows: Binned, encoder: Encoder, learners: Sequence["Averaging"]
+    ) -> list[TreeModel]:
+        """Grow every tree that any of the learners needs, once."""
+        depths = defaultdict(list)
+        for learner in learners:
+            own, shared = [learner.max_depth] * learner.trees, depths[learner.family]
+            shared[:] = map(max, zip_longest(own, shared.copy(), fillvalue=0))
+        saplings, firsts = [], {}
+        for family, own in depths.items():
+            firsts[family] = len(saplings)
+            saplings += [family.sapling(index, depth, rows) for index, depth in enumerate(own)]
+
+        stored, tree = _grow_and_store(spark, rows, saplings), F.col("tree")
+        nodes = {f: stored.where(tree >= n).withColumn("tree", tree - n) for f, n in firsts.items()}
+        return [
+            TreeModel(encoder, nodes[each.family], each.trees, 1 / each.trees, each.max_depth)
+            for each in learners
+        ]
 
 
 @dataclass(frozen=True)
-class Tree(TreeLearner):
-    """One decision tree for a 0/1 or numeric label. Each feature has up to `max_bins` bins."""
+class Tree(Averaging):
+    """One decision tree for a 0/1 or numeric label. Each feature has up to `max_bins` bins.
+
+    A split must lower the summed squared error by more than `min_gain`.
+    """
 
     max_depth: int = UNLIMITED_DEPTH
     min_leaf: int = 1
     max_bins: int = 128
     min_gain: float = 0.0
 
-    def grow(self, rows: DataFrame, encoder: Encoder) -> TreeModel:
-        """Grow the tree level by level."""
-        estimator = single_tree(self.max_depth, self.min_leaf, self.max_bins)
-        trees = Grower(estimator.setMinInfoGain(self.min_gain)).grow(rows)
-        return TreeModel(encoder, weighted_sum(trees, 1.0))
+    trees: ClassVar[int] = 1
+
+    def sapling(self, index: int, depth: int, rows: Binned) -> Sapling:
+        """A tree on all rows and features."""
+        least = self.min_gain * rows.units.weight / rows.units.target / rows.units.target
+        limits = Limits(depth, np.arange(len(rows.bins.source)), self.min_leaf, min_gain=least)
+        return Sapling(limits, partial(_labelled_rows, rows.units, rows.lowest_label, None))
 
 
 @dataclass(frozen=True)
-class Forest(TreeLearner):
-    """The mean of trees grown on resampled rows.
+class Forest(Averaging):
+    """The mean of trees grown on resampled rows. A leaf has at least `min_leaf` different rows.
 
     `features_per_split` is "sqrt", as is usual for a 0/1 label, "all", or a share such as "0.5".
     """
@@ -151,24 +147,56 @@ class Forest(TreeLearner):
     max_bins: int = 32
     seed: int = 1
 
-    # A forest has many more nodes, and its parts already keep the cores busy.
-    rows_per_partition: ClassVar[int] = 4 * ROWS_PER_PARTITION
-
-    def grow(self, rows: DataFrame, encoder: Encoder) -> TreeModel:
-        """Grow several small forests side by side: each task has to carry its forest's trees."""
-        size = min(TREES_AT_A_TIME, math.ceil(self.trees / MAX_CONCURRENT_JOBS))
-
-        def grow_part(first: int) -> list:
-            estimator = RandomForestRegressor(
-                numTrees=min(size, self.trees - first),
-                maxDepth=self.max_depth,
-                minInstancesPerNode=self.min_leaf,
-                featureSubsetStrategy=self.features_per_split,
-                maxBins=self.max_bins,
-                cacheNodeIds=True,
-                seed=member_seed(self.seed, first),
-            )
-            return Grower(estimator).grow(rows)
-
-        parts = concurrently(rows.sparkSession, grow_part, range(0, self.trees, size))
-        return TreeModel(encoder, weighted_sum(sum(parts, []), 1 / self.trees))
+    @property
+    def family(self) -> "Forest":
+        """The forest without its size and depth."""
+        return replace(self, trees=0, max_depth=0)
+
+    def sapling(self, index: int, depth: int, rows: Binned) -> Sapling:
+        """A tree with its own draws of rows and of features."""
+        n, seed = len(rows.bins.source), member_seed(self.seed, index)
+        named = {"sqrt": math.sqrt(n), "all": n}.get(self.features_per_split)
+        tried = math.ceil(named or n * float(self.features_per_split))
+        per_split = tried if tried < n else None
+        limits = Limits(depth, np.arange(n), self.min_leaf, per_split=per_split, seed=seed)
+        return Sapling(limits, partial(_labelled_rows, rows.units, rows.lowest_label, seed))
+
+
+def _labelled_rows(units: Units, origin: float, seed: int | None, block: Block) -> Rows:
+    """Each row's label as its target. With a seed, it weighs as often as resampling takes it."""
+    times = np.ones(block["n_train"])
+    if seed is not None:
+        times = np.searchsorted(_POISSON_STEPS, uniform_draws(seed, block["key"][: len(times)]))
+    drawn = np.flatnonzero(times)
+    return {
+        "codes": block["codes"].take(drawn, 0),
+        "weight": times[drawn] / units.weight,
+        "target": times[drawn] * np.rint((block["label"][drawn] - origin) / units.target),
+    }
+
+
+def _grow_and_store(spark: SparkSession, rows: Binned, saplings: Sequence[Sapling]) -> DataFrame:
+    """Grow the trees part by part. The tasks that finish a part's branches also write them."""
+    path, (fewest, most) = f"{temporary_folder(spark)}/nodes", PART_TREES
+    size = min(max(PART_ROWS // rows.n_train, fewest), most)
+    described = partial(node_table, bins=rows.bins, units=rows.units, origin=rows.lowest_label)
+
+    def as_row(piece: tuple) -> tuple[int, bytes]:
+        return piece[0], piece[1].tobytes()
+
+    def as_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes = (np.frombuffer(content, NODE) for content in batch["nodes"].to_pylist())
+            yield from described(list(zip(batch["tree"].to_pylist(), nodes))).to_batches()
+
+    schema = "tree int, nodes binary"
+    with CarriedState(spark, rows.blocks) as blocks:
+        for first in range(0, len(saplings), size):
+            part = saplings[first : first + size]
+            with grown_in_pieces(blocks.latest, rows.bins, part) as (crowns, branches):
+                pieces = small_frame(spark, map(as_row, crowns), schema).coalesce(1)
+                if branches:
+                    pieces = pieces.union(spark.createDataFrame(branches.map(as_row), schema))
+                nodes = pieces.mapInArrow(as_nodes, NODE_SCHEMA)
+                nodes.withColumn("tree", F.col("tree") + first).write.parquet(path, "append")
+    return spark.read.schema(NODE_SCHEMA).parquet(path)

@@ -63,5 +63,20 @@ def exact_tree(x: pd.DataFrame, y: pd.Series, depth: int, min_leaf: int) -> pd.S
     return pd.concat(parts).sort_index()
 
 
+def newton_steps(x: np.ndarray, slopes: np.ndarray, weights: np.ndarray, depth: int) -> np.ndarray:
+    """Each row's step by a tree that tries every split that leaves a weight of 1 on both sides."""
+
+    def gain(left: np.ndarray) -> float:
+        return sum(slopes[side].sum() ** 2 / weights[side].sum() for side in (left, ~left))
+
+    sides = (column <= value for column in x.T for value in np.unique(column) if depth)
+    allowed = (left for left in sides if min(weights[left].sum(), weights[~left].sum()) >= 1)
+    steps = np.full(len(x), -slopes.sum() / weights.sum())
+    if (left := max(allowed, key=gain, default=None)) is not None:
+        for side in (left, ~left):
+            steps[side] = newton_steps(x[side], slopes[side], weights[side], depth - 1)
+    return steps
+
+
 def rmse(actual, predicted) -> float:
     return float(np.sqrt(np.mean((np.asarray(actual) - np.asarray(predicted)) ** 2)))
