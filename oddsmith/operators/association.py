@@ -111,7 +111,10 @@ def mutual_information(df: DataFrame, cols: Sequence[str], target: str) -> DataF
 def gram_matrix(
     df: DataFrame, cols: Sequence[str], target: str | None = None, intercept: bool = False
 ) -> DataFrame:
-    """The summed products of every two terms, and of each with the target; missing values as 0."""
+    """The summed products of every two terms, and of each with the target; missing values as 0.
+
+    It is one aggregation for a few columns. Many, or categories, are for `wide_gram_matrix`.
+    """
     constant_term = {"intercept": F.lit(1.0)} if intercept else {}
     rows = constant_term | {name: finite_or_zero(name).cast("double") for name in cols}
     columns = rows | ({target: finite_or_zero(target)} if target else {})

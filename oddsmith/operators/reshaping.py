@@ -44,10 +44,10 @@ def column_names(schema: str) -> list[str]:
     return [column.split()[0] for column in schema.split(",")]
 
 
-def conform(df: DataFrame, schema: str) -> DataFrame:
-    """Exactly the columns of a schema of simple types, in its order and with its types."""
+def conform(df: DataFrame, schema: str, keep: Sequence[str] = ()) -> DataFrame:
+    """The columns of a schema of simple types, in its order and with its types; then `keep`."""
     columns = (column.split() for column in schema.split(","))
-    return df.selectExpr(*(f"cast({name} as {kind}) as {name}" for name, kind in columns))
+    return df.selectExpr(*(f"cast({name} as {kind}) as {name}" for name, kind in columns), *keep)
 
 
 def union_all(frames: Sequence[DataFrame], allow_missing_columns: bool = False) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.functions.hashing import seeded_digest
+from oddsmith.functions.values import known
+from oddsmith.operators.distributions import group_stats
 from oddsmith.operators.ordering import whole_summary
 from oddsmith.operators.reshaping import stack
 
@@ -193,14 +195,23 @@ def union_splits(df: DataFrame, splits: Sequence[str], name: str) -> DataFrame:
     return df.withColumn(SPLIT, F.when(F.col(SPLIT).isin(*splits), name).otherwise(F.col(SPLIT)))
 
 
-def split_summary(df: DataFrame, target: str, ts: str | None = None) -> DataFrame:
-    """Per split: its rows, their share, the target's mean and, given `ts`, the range of dates."""
-    figures = [F.count("*").alias("n_rows"), F.avg(target).alias("target_mean")]
+def split_summary(
+    df: DataFrame, target: str, ts: str | None = None, median: bool = False
+) -> DataFrame:
+    """Per split: its rows, their share, the target's mean and, given `ts`, the range of dates.
+
+    If asked for, the target's exact `median` is added. Mean and median skip missing values.
+    """
+    figures = [F.count("*").alias("n_rows"), F.avg(known(df, target)).alias("target_mean")]
     if ts:
         date = F.to_date(ts)
         figures += [F.min(date).alias("first_date"), F.max(date).alias("last_date")]
     total = F.sum("n_rows").over(whole_summary())
-    return df.groupBy(SPLIT).agg(*figures).withColumn("share", F.col("n_rows") / total)
+    summary = df.groupBy(SPLIT).agg(*figures).withColumn("share", F.col("n_rows") / total)
+    if not median:
+        return summary
+    medians = group_stats(df, [SPLIT], target).selectExpr(SPLIT, "median as target_median")
+    return summary.join(medians, SPLIT, "left")
 
 
 def check_splits(df: DataFrame, key: str, sizing: Sizing = ceil_sizes) -> None:

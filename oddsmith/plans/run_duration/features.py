@@ -1,5 +1,7 @@
 """The run duration data set: what was known about each timed run when it started."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsmith.jobs import job, storing_job
@@ -34,6 +36,7 @@ BLOCK_GROUPS = {
     if name.endswith("_blocks") and name != "total_blocks"
 } | {"storage_blocks": ["storage", "sftp"]}
 CALENDAR = {
+    "start_date": "date",
     "start_hour": "hour",
     "day_of_week": "day_of_week",
     "month": "month",
@@ -46,18 +49,26 @@ def _with_history(runs: DataFrame, median_error: float = 0.0) -> DataFrame:
     return expanding_history(runs, KEY, "report_id", "started_at", "failed", TARGET, median_error)
 
 
-def duration_features(runs: DataFrame, blocks: DataFrame) -> DataFrame:
-    """One row of `SCHEMA` per timed run. Report and workspace ids appear only as hashes."""
-    rows = _with_history(timed_runs(runs, "report_id", "workspace_id", "started_at", "run_status"))
+def with_composition(runs: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Add the block counts of each run's report."""
     composition = child_composition(blocks, "report_id", "block_type", BLOCK_GROUPS, "total_blocks")
-    rows = lookup(rows, composition, ["report_id"]).fillna(0, ["total_blocks", *BLOCK_GROUPS])
+    return lookup(runs, composition, ["report_id"]).fillna(0, ["total_blocks", *BLOCK_GROUPS])
+
+
+def duration_features(runs: DataFrame, blocks: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row of `SCHEMA` per timed run. Report and workspace ids appear only as hashes.
+
+    `keep` may ask for more of what is known about a run, such as its `start_date`.
+    """
+    rows = _with_history(timed_runs(runs, "report_id", "workspace_id", "started_at", "run_status"))
+    rows = with_composition(rows, blocks)
     rows = pseudonymize(rows, {"report_id": "page_hash", "workspace_id": "workspace_hash"})
-    return conform(calendar_features(rows, "started_at", CALENDAR), SCHEMA)
+    return conform(calendar_features(rows, "started_at", CALENDAR), SCHEMA, keep)
 
 
-def read_duration_features(spark: SparkSession, tables: str) -> DataFrame:
+def read_duration_features(spark: SparkSession, tables: str, keep: Sequence[str] = ()) -> DataFrame:
     """`duration_features` of the tables in a folder."""
-    return duration_features(*(read_table(spark, tables, name) for name in INPUTS))
+    return duration_features(*(read_table(spark, tables, name) for name in INPUTS), keep)
 
 
 @storing_job

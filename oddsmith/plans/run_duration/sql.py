@@ -92,3 +92,18 @@ JOIN (
     SELECT feature, avg(value) AS mean, stddev_pop(value) AS std, min(value) AS minimum,
         max(value) AS maximum
     FROM residuals GROUP BY feature) USING (feature)"""
+
+_NUMERIC_TERMS = ("intercept", *FEATURES, "duration_seconds")
+_CATEGORIES = ("page_hash", "workspace_hash", "start_date")
+
+RUN_DURATION_WIDE_GRAM_SQL = f"""
+WITH features AS MATERIALIZED (
+    SELECT *, 1 AS intercept FROM ({RUN_DURATION_FEATURES_SQL})
+    JOIN (SELECT DISTINCT run_id, started_at::DATE AS start_date FROM runs) USING (run_id)),
+terms AS MATERIALIZED (
+    SELECT run_id, feature AS term, value
+    FROM ({sql.stacked("features", _NUMERIC_TERMS, "DOUBLE", "run_id")})
+    UNION ALL SELECT run_id, feature || '=' || value, 1
+    FROM ({sql.stacked("features", _CATEGORIES, "VARCHAR", "run_id")}))
+SELECT a.term AS row_term, b.term AS column_term, sum(a.value * b.value) AS product_sum
+FROM terms a JOIN terms b USING (run_id) WHERE a.term <= b.term GROUP BY 1, 2"""
