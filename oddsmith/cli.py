@@ -5,6 +5,8 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from types import UnionType
+from typing import get_args
 
 from oddsmith.jobs import Job, all_jobs, stores_result
 from oddsmith.models.dataset import Learner
@@ -23,8 +25,9 @@ def _converter(parameter: inspect.Parameter) -> Callable[[str], object]:
     """Text and numbers are given plainly; lists, and changes to a learner's settings, as JSON."""
     if isinstance(parameter.default, Learner):
         return lambda text: parameter.default.with_settings(**json.loads(text))
-    plain = (kind for kind in (str, int, float) if parameter.annotation in (kind, kind | None))
-    return next(plain, json.loads)
+    kind = parameter.annotation
+    allowed = get_args(kind) if isinstance(kind, UnionType) else [kind]
+    return next((plain for plain in (str, int, float) if plain in allowed), json.loads)
 
 
 def _add_options(command: argparse.ArgumentParser, function: Job) -> None:

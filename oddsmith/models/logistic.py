@@ -5,7 +5,7 @@ does not mind, and reaches the exact minimum in about ten passes. Each pass sums
 curvature for every model at once, so a cross-validated search takes as many passes as one fit.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import count
@@ -13,11 +13,13 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.models.dataset import Dataset, Fit, Learner, Model, Untrained
 from oddsmith.models.encoding import Encoder
 from oddsmith.models.linear import (
+    MAX_DENSE_FEATURES,
     Design,
     LinearModel,
     Solver,
@@ -51,20 +53,23 @@ class Logistic(Learner):
         if any(fit.learner.solver == "l-bfgs" for fit in fits):
             return super().fit_together(data, fits)
         design = Design(fits)
-        descents = [_Descent(fit, encoder, design) for fit, encoder in fits.items()]
+        descents = [
+            _Descent(fit.learner, design.selection_of(fit), design.columns_of(encoder))
+            for fit, encoder in fits.items()
+        ]
         with cached(spread(design.rows(data))) as rows:
-            for passes in count():
-                if not (active := [descent for descent in descents if not descent.finished]):
-                    break
-                if passes == MAX_PASSES:
-                    raise ArithmeticError(f"A logistic fit has not converged in {passes} passes")
-                points = [(d.selection, d.columns, d.weights) for d in active]
-                summarize = partial(_sums, width=design.width, points=points)
-                if (sums := fold_batches(rows, summarize, add_sums)) is None:
-                    break
-                for descent, own in zip(active, sums):
-                    descent.advance(*own)
-        return [descent.model() for descent in descents]
+            _descend(rows, partial(design_matrix, width=design.width), descents)
+        return [descent.model(encoder) for descent, encoder in zip(descents, fits.values())]
+
+    def fit_arrays(self, df: DataFrame, features: Column, label: Column) -> list[float] | None:
+        """The intercept and weights for features given as arrays; None if a class is absent."""
+        with cached(df.select(features.alias("x"), label.cast("double").alias("y"))) as rows:
+            first = rows.select(F.size("x")).first()
+            if (width := 1 + (first[0] if first else 0)) > MAX_DENSE_FEATURES:
+                raise ValueError(f"{width} terms are too many to solve exactly")
+            descent = _Descent(self, 0, list(range(width)))
+            _descend(rows, _array_matrix, [descent])
+        return descent.weights.tolist() if descent.has_both_classes else None
 
     def fit(self, data: Dataset, fit: Fit, encoder: Encoder) -> Model:
         """Fit one model of any width by L-BFGS."""
@@ -87,12 +92,10 @@ class Logistic(Learner):
 class _Descent:
     """The progress of one fit. A step that raises the objective is halved until it lowers it."""
 
-    def __init__(self, fit: Fit, encoder: Encoder, design: Design) -> None:
-        self.encoder = encoder
-        self.selection = design.selection_of(fit)
-        self.columns = design.columns_of(encoder)
-        self.penalty = np.full(len(self.columns), 1 / fit.learner.c)
-        self.penalty[0] *= fit.learner.penalize_intercept
+    def __init__(self, learner: Logistic, selection: int, columns: list[int]) -> None:
+        self.selection, self.columns = selection, columns
+        self.penalty = np.full(len(self.columns), 1 / learner.c)
+        self.penalty[0] *= learner.penalize_intercept
         self.weights = np.zeros(len(self.columns))
         self.step = np.zeros(len(self.columns))
         self.objective = np.inf
@@ -115,15 +118,36 @@ class _Descent:
             self.weights, self.objective = self.weights + self.step, objective
             self.finished = -gradient @ self.step <= TOLERANCE * objective
 
-    def model(self) -> Model:
+    def model(self, encoder: Encoder) -> Model:
         if not self.has_both_classes:
-            return Untrained(self.encoder)
-        return LinearModel.from_solution(self.encoder, self.weights, "sigmoid")
+            return Untrained(encoder)
+        return LinearModel.from_solution(encoder, self.weights, "sigmoid")
+
+
+def _descend(rows: DataFrame, expand: Callable, descents: Sequence[_Descent]) -> None:
+    """Finish the descents. `expand` turns a batch of the rows into what `design_matrix` gives."""
+    for passes in count():
+        if not (active := [descent for descent in descents if not descent.finished]):
+            break
+        if passes == MAX_PASSES:
+            raise ArithmeticError(f"A logistic fit has not converged in {passes} passes")
+        points = [(d.selection, d.columns, d.weights) for d in active]
+        summarize = partial(_sums, expand=expand, points=points)
+        if (sums := fold_batches(rows, summarize, add_sums)) is None:
+            break
+        for descent, own in zip(active, sums):
+            descent.advance(*own)
+
+
+def _array_matrix(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    features = batch["x"].flatten().to_numpy().reshape(batch.num_rows, -1)
+    matrix = np.column_stack([np.ones(batch.num_rows), features])
+    return matrix, batch["y"].to_numpy(), np.ones((1, batch.num_rows), bool)
 
 
-def _sums(batch: pa.RecordBatch, width: int, points: list[tuple]) -> list[tuple]:
+def _sums(batch: pa.RecordBatch, expand: Callable, points: list[tuple]) -> list[tuple]:
     """Rows, positives, loss, gradient and Hessian of a batch at each fit's current weights."""
-    matrix, labels, masks = design_matrix(batch, width)
+    matrix, labels, masks = expand(batch)
     sums = []
     for selection, columns, weights in points:
         x, y = matrix[np.ix_(masks[selection], columns)], labels[masks[selection]]

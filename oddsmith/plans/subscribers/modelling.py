@@ -26,12 +26,14 @@ from oddsmith.sources.outputs import Outputs
 
 SPLIT_SEED = 1
 C, FOLDS = 1.0, 5
+STRENGTHS = (0.001, 0.01, 0.1, 0.5, 1, 5, 10)
 FEATURES = Features(NUMBERS, CATEGORIES)
 READABLE_FEATURES = Features(("tenure", "monthlycharges"), ("contract",))
 STANDARD = StandardModel(["subscribers"])
 
 
-def _in_folds(spark: SparkSession, tables: str, folds: int) -> Dataset:
+def subscribers_in_folds(spark: SparkSession, tables: str, folds: int) -> Dataset:
+    """The cleaned subscribers, dealt at random to a test set and so many folds."""
     subscribers = subscriber_cleaning(spark, tables)
     rows = kfold_assign(subscribers, KEY, folds, SPLIT_SEED, hold_out_test=True)
     return Dataset(materialize(rows), KEY, LABEL, FEATURES)
@@ -43,7 +45,7 @@ def subscriber_churn_training(
 ) -> DataFrame:
     """Cross-validate the churn model, then fit it on all folds, test it and save it."""
     learner, outputs = Logistic(c), Outputs.at(spark, output)
-    data = _in_folds(spark, tables, folds)
+    data = subscribers_in_folds(spark, tables, folds)
     final = Fit(learner, FEATURES, fold_names(folds), ("test",))
     outcomes = evaluate(data, [*fold_fits(learner, FEATURES, folds), final], AUC)
     stages = {outcome.fit.judged_on[0]: outcome for outcome in outcomes}
@@ -69,11 +71,12 @@ def standard_model(spark: SparkSession, tables: str) -> str:
 def subscriber_penalty_cross_validation(
     spark: SparkSession,
     tables: str,
-    strengths: Sequence[float] = (0.001, 0.01, 0.1, 0.5, 1, 5, 10),
+    strengths: Sequence[float] = STRENGTHS,
     folds: int = FOLDS,
 ) -> DataFrame:
     """Choose the churn model's `c` among the `strengths` by cross-validation."""
-    return cross_validate(_in_folds(spark, tables, folds), Logistic(), {"c": strengths}, AUC, folds)
+    data = subscribers_in_folds(spark, tables, folds)
+    return cross_validate(data, Logistic(), {"c": strengths}, AUC, folds)
 
 
 @job
