@@ -36,11 +36,13 @@ def lookback_history(
     duration: str | None = None,
     days: int = LOOKBACK_DAYS,
     success: Column | None = None,
+    counted: Column | None = None,
 ) -> DataFrame:
     """Add the count, failures and failure rate of the entity's events in `[ts - days, ts)`.
 
     Given `duration`, their mean duration is added too; given `success`, the same pass also yields
-    `hours_since_last_success`. Rates and means are 0 without history.
+    `hours_since_last_success`. Rates and means are 0 without history. Given `counted`, only the
+    events for which it holds are history, though all get their features.
 
     Each event is listed a second time, just after the last instant at which it still counts. Time
     is cut into blocks as long as the lookback, so the events that count are those earlier in the
@@ -49,6 +51,8 @@ def lookback_history(
     amounts = {"events": F.lit(1), "failures": flag(F.col(failed) == 1)}
     if duration:
         amounts |= {"timed": flag(finite(duration).isNotNull()), "seconds": finite(duration)}
+    if counted is not None:
+        amounts = {name: F.when(counted, amount) for name, amount in amounts.items()}
 
     # Positions are half microseconds, so that an expiry falls between two instants.
     span = 2 * days * DAY_MICROS

@@ -1,6 +1,6 @@
 """The trial data set: each customer's first trial, what happened in it, and how it ended."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,11 +99,11 @@ def _events(df: DataFrame, source: str, ts: str, *cols: str) -> DataFrame:
 
 
 def _during_trials(
-    trials: DataFrame, sources: list[DataFrame], measures: Mapping[str, Measure]
+    trials: DataFrame, by: Sequence[str], sources: list[DataFrame], measures: Mapping[str, Measure]
 ) -> DataFrame:
     """Tables of `_events` are appended, not joined, so none multiplies the rows of another."""
     return period_totals(
-        trials.select(KEY, "workspace_id", "trial_start", "trial_end"),
+        trials.select(KEY, *by, "workspace_id", "trial_start", "trial_end"),
         union_all(sources, allow_missing_columns=True),
         measures,
         entity="workspace_id",
@@ -125,8 +125,13 @@ def activation_features(firsts: DataFrame) -> DataFrame:
     return firsts.fillna(NEVER_HOURS, steps).withColumns(activated)
 
 
-def usage_features(trials: DataFrame, runs: DataFrame, objects: DataFrame) -> DataFrame:
-    """How fast and how much each trial's workspace was used during the trial."""
+def usage_features(
+    trials: DataFrame, runs: DataFrame, objects: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
+    """How fast and how much each trial's workspace was used during the trial.
+
+    If a customer has several periods, the columns `by` tell them apart.
+    """
     # Few runs fall into any trial, so copies are removed from those only.
     runs = events_in_reach(trials, runs, "workspace_id", "trial_start", "trial_end", "started_at")
     runs = distinct_runs(runs, "workspace_id", "started_at", "run_status", "duration_seconds")
@@ -151,7 +156,7 @@ def usage_features(trials: DataFrame, runs: DataFrame, objects: DataFrame) -> Da
     }
     week1 = F.col("executions_week1")
     week2 = F.col("two_weeks") - week1
-    usage = activation_features(_during_trials(trials, sources, measures)).withColumns(
+    usage = activation_features(_during_trials(trials, by, sources, measures)).withColumns(
         {
             "executions_week2": week2,
             "execution_success_rate": ratio_or_zero("succeeded", "executions_total"),
@@ -159,11 +164,15 @@ def usage_features(trials: DataFrame, runs: DataFrame, objects: DataFrame) -> Da
             "execution_growth_rate": ratio_or_zero(week2 - week1, week1),
         }
     )
-    return conform(usage, USAGE_SCHEMA)
+    return conform(usage, USAGE_SCHEMA, by)
 
 
 def adoption_features(
-    trials: DataFrame, objects: DataFrame, blocks: DataFrame, memberships: DataFrame
+    trials: DataFrame,
+    objects: DataFrame,
+    blocks: DataFrame,
+    memberships: DataFrame,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """The blocks, connections, schedules and team members that each trial added."""
     sources = [
@@ -186,11 +195,11 @@ def adoption_features(
         "users_invited": Measure("distinct", F.col("user_id")),
         "active_users_count": Measure("distinct", F.col("user_id"), settled_at="accepted_at"),
     }
-    adoption = _during_trials(trials, sources, measures).withColumns(
+    adoption = _during_trials(trials, by, sources, measures).withColumns(
         {name: flag(F.col(name) > 0) for name in flagged}
         | {"team_engagement_rate": ratio_or_zero("active_users_count", "users_invited")}
     )
-    return conform(adoption, ADOPTION_SCHEMA)
+    return conform(adoption, ADOPTION_SCHEMA, by)
 
 
 def _read_trials(spark: SparkSession, tables: str, stored: str | None = None) -> DataFrame:
@@ -199,20 +208,25 @@ def _read_trials(spark: SparkSession, tables: str, stored: str | None = None) ->
     return materialize(first_trials(read_table(spark, tables, "subscriptions")))
 
 
-def _read_usage(spark: SparkSession, tables: str, trials: DataFrame) -> DataFrame:
-    return usage_features(trials, *(read_table(spark, tables, name) for name in USAGE_INPUTS))
+def _read(spark: SparkSession, tables: str, names: Sequence[str]) -> list[DataFrame]:
+    return [read_table(spark, tables, name) for name in names]
 
 
-def _read_adoption(spark: SparkSession, tables: str, trials: DataFrame) -> DataFrame:
-    return adoption_features(trials, *(read_table(spark, tables, name) for name in ADOPTION_INPUTS))
+def with_activity(
+    spark: SparkSession, tables: str, trials: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
+    """Add the usage and adoption features to stored periods, which `KEY` and `by` identify."""
+    inputs = {usage_features: USAGE_INPUTS, adoption_features: ADOPTION_INPUTS}
+    usage, adoption = concurrently(
+        spark, lambda measure: measure(trials, *_read(spark, tables, inputs[measure]), by), inputs
+    )
+    return trials.join(usage, [KEY, *by]).join(adoption, [KEY, *by])
 
 
 @stored_step
 def read_trial_features(spark: SparkSession, tables: str) -> DataFrame:
     """Outcome, usage and adoption of each trial side by side."""
-    trials, parts = _read_trials(spark, tables), (_read_usage, _read_adoption)
-    usage, adoption = concurrently(spark, lambda read: read(spark, tables, trials), parts)
-    return trials.join(usage, KEY).join(adoption, KEY)
+    return with_activity(spark, tables, _read_trials(spark, tables))
 
 
 @storing_job
@@ -230,7 +244,7 @@ def trial_usage_features(
 
     `trials` is the table written by `trial_outcomes`; without it the periods are found afresh.
     """
-    usage = _read_usage(spark, tables, _read_trials(spark, tables, trials))
+    usage = usage_features(_read_trials(spark, tables, trials), *_read(spark, tables, USAGE_INPUTS))
     return Outputs.at(spark, output).table("trial_usage_features", usage)
 
 
@@ -242,5 +256,6 @@ def trial_adoption_features(
 
     `trials` is the table written by `trial_outcomes`; without it the periods are found afresh.
     """
-    adoption = _read_adoption(spark, tables, _read_trials(spark, tables, trials))
+    periods = _read_trials(spark, tables, trials)
+    adoption = adoption_features(periods, *_read(spark, tables, ADOPTION_INPUTS))
     return Outputs.at(spark, output).table("trial_adoption_features", adoption)
