@@ -40,12 +40,22 @@ def might_match(wide: DataFrame, keys: DataFrame, key: str) -> DataFrame:
 
     It spares a selective join most of its shuffle. The keys become a blocked Bloom filter of at
     most `FILTER_WORDS` rows, which is broadcast. Very many keys fill it up, and all rows then pass.
+    Null is a key like any other.
     """
+    return wide.join(*_bloom_filter(wide, keys, key), "left_semi")
+
+
+def cannot_match(wide: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Exactly the rows that `might_match` leaves out."""
+    return wide.join(*_bloom_filter(wide, keys, key), "left_anti")
+
+
+def _bloom_filter(wide: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, Column]:
     hashed = F.xxhash64(F.col(key).try_cast(wide.schema[key].dataType))
     word = F.shiftrightunsigned(hashed, 32) % FILTER_WORDS
     places = (F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(BITS_PER_KEY))
     bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
     mask = reduce(Column.bitwiseOR, bits)
     words = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    passes = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask)
-    return wide.join(F.broadcast(words), passes, "left_semi")
+    passes = (word == words["_word"]) & (mask.bitwiseAND(words["_bits"]) == mask)
+    return F.broadcast(words), passes
