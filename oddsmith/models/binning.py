@@ -1,6 +1,6 @@
 """Training rows in the form that trees are grown from: binned once, in blocks of arrays.
 
-A *block* holds a few thousand rows: their `codes`, which are one small bin number per row and
+A *block* holds a partition's rows: their `codes`, which are one small bin number per row and
 feature column, their `label` and a hash of their `key`. Its first `n_train` rows are learned from;
 the others are only watched. A text column has one code, however many indicators it stands for.
 
@@ -27,10 +27,8 @@ from oddsmith.models.dataset import Dataset, Fit
 from oddsmith.models.encoding import Encoder, unpack
 from oddsmith.operators.ordering import Running, running_totals
 
-# Partitions shrink to give every core one, but not below the first size.
-MIN_PARTITION_ROWS, MAX_PARTITION_ROWS = 5_000, 1_000_000
-# Keeps a block's sums, which are taken in doubles, below 2^53.
-MAX_BLOCK_ROWS = 1 << 16
+# Blocks shrink to give every core one, but not below the first size. Wide rows make them shorter.
+MIN_BLOCK_ROWS, MAX_BLOCK_ROWS, MAX_BLOCK_CODES = 5_000, 500_000, 32_000_000
 MAX_PRECISION_BITS = 32
 
 Block = dict
@@ -95,10 +93,11 @@ def bin_rows(
         return None
 
     edges = bin_edges(rows.where("is_train"), len(encoder.numeric), max_bins)
-    one_per_core = min(n // MIN_PARTITION_ROWS, data.spark.sparkContext.defaultParallelism)
-    partitions = max(2, one_per_core, math.ceil(n / MAX_PARTITION_ROWS))
+    one_per_core = min(n // MIN_BLOCK_ROWS, data.spark.sparkContext.defaultParallelism)
+    most_rows = min(MAX_BLOCK_ROWS, MAX_BLOCK_CODES // len(encoder.features.columns))
+    partitions = max(2, one_per_core, math.ceil(n / most_rows))
     dealt = rows.repartition(partitions, "key")
-    pickles = dealt.mapInArrow(partial(_blocks, edges), "block binary")
+    pickles = dealt.mapInArrow(partial(_block, edges), "block binary")
     blocks = pickles.rdd.map(lambda row: pickle.loads(row.block))
 
     # The sums over all rows must fit a long, with room for errors several times the labels' range.
@@ -149,19 +148,18 @@ def _describe(encoder: Encoder, edges: Sequence[np.ndarray]) -> Bins:
     return Bins(first, source, column, feature, threshold, column >= len(edges))
 
 
-def _blocks(
+def _block(
     edges: Sequence[np.ndarray], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, MAX_BLOCK_ROWS):
-            rows = batch.slice(start, MAX_BLOCK_ROWS).sort_by([("is_train", "descending")])
-            codes = unpack(rows["values"])
-            for column, own in enumerate(edges):
-                codes[:, column] = np.searchsorted(own, codes[:, column])
-            block = {
-                "codes": codes.astype(np.min_scalar_type(int(codes.max()))),
-                "label": rows["label"].to_numpy(),
-                "key": rows["key"].to_numpy().view(np.uint64),
-                "n_train": rows["is_train"].true_count,
-            }
-            yield pa.record_batch({"block": [pickle.dumps(block)]})
+    def binned(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        codes = unpack(batch["values"])
+        for column, own in enumerate(edges):
+            codes[:, column] = np.searchsorted(own, codes[:, column])
+        others = (np.asarray(batch[name]) for name in ("label", "key", "is_train"))
+        return codes.astype(np.min_scalar_type(int(codes.max()))), *others
+
+    if parts := list(map(binned, batches)):
+        codes, labels, keys, is_train = map(np.concatenate, zip(*parts))
+        order = np.argsort(~is_train, kind="stable")
+        block = {"codes": codes[order], "label": labels[order], "key": keys[order].view(np.uint64)}
+        yield pa.record_batch({"block": [pickle.dumps(block | {"n_train": int(is_train.sum())})]})

@@ -30,8 +30,8 @@ from oddsmith.models.trees import TreeLearner, member_seed
 from oddsmith.runtime import CarriedState
 
 ROUNDS_PER_CHECKPOINT = 25
-# Passes add the latest trees by themselves until that takes so many steps of a row through a tree.
-# Only then is it worth caching the blocks anew.
+# Each pass adds the latest trees by itself until they, times the rows, are more than this. Only
+# then is it worth caching the blocks anew.
 MAX_PENDING_ROWS = 50_000
 # Keeps the steps finite for rows that are predicted with certainty.
 MIN_CURVATURE = 1e-6
@@ -200,6 +200,9 @@ class _Run:
         return sorted(random.Random(seed).sample(range(n), size))
 
     def sapling(self) -> Sapling:
+        most_nodes = 2 * min(1 << self.learner.max_depth, self.rows.n_train)
+        if sum(map(len, self.trees)) + most_nodes > MAX_PART_NODES:
+            raise ValueError(f"Boosting could grow over {MAX_PART_NODES} nodes; lower its depth")
         index, pending, bins, units = self.index, self.pending, self.rows.bins, self.rows.units
         this_step, next_step = (self._newton_step(len(self.trees) + ahead) for ahead in (0, 1))
 
@@ -234,20 +237,18 @@ class _Run:
 
     def add(self, nodes: np.ndarray, root_sums: np.ndarray | None) -> None:
         self.trees.append(nodes)
-        if sum(map(len, self.trees)) > MAX_PART_NODES:
-            raise ValueError(f"Boosting has grown over {MAX_PART_NODES} nodes; lower its depth")
         tree = binned_routes(nodes, self.rows.bins), node_values(nodes, self.rows.units)
         self.root_sums, self.pending = root_sums, [*self.pending, tree]
         self.unmeasured.append(tree)
 
-    def record(self, losses: dict[tuple, float], aucs: dict[tuple, float | None]) -> None:
-        sizes = Figures(self.rows.n_train, self.rows.n_watched)
-        for turn in range(len(self.unmeasured)):
-            keys = [(self.index, turn, split) for split in Figures._fields]
-            errors = (self.learner.error(losses[k] / n) if n else None for k, n in zip(keys, sizes))
+    def record(self, losses: list[list[float]], aucs: dict[tuple, float | None]) -> None:
+        sizes, error = (self.rows.n_train, self.rows.n_watched), self.learner.error
+        for turn, totals in enumerate(losses):
+            errors = (error(total / n) if n else None for total, n in zip(totals, sizes))
             self.curve.append(Figures(*errors))
             if self.learner.trace_auc:
-                self.auc_curve.append(Figures(*map(aucs.get, keys)))
+                own = (aucs.get((self.index, turn, split)) for split in Figures._fields)
+                self.auc_curve.append(Figures(*own))
         self.unmeasured = []
 
     def model(self, encoder: Encoder) -> TreeModel:
@@ -280,7 +281,7 @@ def _tree_sums(block: Block, index: int) -> np.ndarray:
 
 def _plus_trees(sums: np.ndarray, trees: Iterable[tuple], codes: np.ndarray) -> np.ndarray:
     for routes, values in trees:
-        sums = sums + values[reached(routes, codes)[-1]]
+        sums = sums + values[reached(routes, codes)]
     return sums
 
 
@@ -298,31 +299,29 @@ def _settling(runs: Sequence[_Run]) -> Callable[[Block], Block]:
 
 
 def _replayed(start: RDD, runs: Sequence[_Run]) -> RDD:
-    """Each partition's labels and scores by run, round of the stretch and split."""
+    """Each block's labels and scores by run, round of the stretch and split, in that order."""
     stretches = [(run.index, run.offset, run.learner.eta, run.unmeasured) for run in runs]
 
-    def replay(partition: Iterable[Block]) -> Iterator[tuple]:
-        if not (blocks := list(partition)):
-            return
-        codes, labels = (np.concatenate([b[name] for b in blocks]) for name in ("codes", "label"))
-        is_train = np.concatenate([np.arange(len(b["label"])) < b["n_train"] for b in blocks])
+    def replay(block: Block) -> Iterator[tuple]:
+        splits = {"train": slice(block["n_train"]), "val": slice(block["n_train"], None)}
         for index, offset, eta, trees in stretches:
-            sums = np.concatenate([_tree_sums(block, index) for block in blocks])
+            sums = _tree_sums(block, index)
             for turn, tree in enumerate(trees):
-                sums = _plus_trees(sums, [tree], codes)
-                for split, rows in (("train", is_train), ("val", ~is_train)):
-                    yield (index, turn, split), (labels[rows], offset + eta * sums[rows])
+                sums = _plus_trees(sums, [tree], block["codes"])
+                for split, rows in splits.items():
+                    yield (index, turn, split), (block["label"][rows], offset + eta * sums[rows])
 
-    return start.mapPartitions(replay)
+    return start.flatMap(replay)
 
 
 def _measure(start: RDD, runs: Sequence[_Run]) -> None:
     """Extend the runs' curves by their latest rounds, from the blocks as they were before those."""
     loss, predict = runs[0].learner.loss, runs[0].learner.predict
-    losses = _replayed(start, runs).mapValues(lambda rows: loss(*rows)).reduceByKeyLocally(add)
+    per_block = _replayed(start, runs).values().map(lambda rows: loss(*rows)).glom().filter(len)
+    losses = per_block.map(np.array).treeReduce(add).reshape(len(runs), -1, len(Figures._fields))
     aucs = {}
     if traced := [run for run in runs if run.learner.trace_auc]:
         scored = _replayed(start, traced).mapValues(lambda rows: (rows[0], predict(rows[1])[0]))
         aucs = exact_aucs(scored)
-    for run in runs:
-        run.record(losses, aucs)
+    for run, own in zip(runs, losses.tolist()):
+        run.record(own, aucs)

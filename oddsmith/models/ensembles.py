@@ -5,7 +5,7 @@ at a time. Each such part is checked in size, broadcast, added to every row's ru
 released before the next.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
@@ -122,16 +122,21 @@ def routes_of(
     return depth, column.astype(np.int32), low, high, left
 
 
-def reached(routes: Routes, matrix: np.ndarray) -> list[np.ndarray]:
-    """For each depth from 0: the index of the node at which each row then is."""
-    depth, column, low, high, left = routes
+def descend(routes: Routes, matrix: np.ndarray, depths: Iterable[int]) -> Iterator[np.ndarray]:
+    """For each of some rising depths: the index of the node at which each row then is."""
+    deepest, column, low, high, left = routes
     cells, row_starts = matrix.ravel(), np.arange(len(matrix)) * matrix.shape[1]
-    places = [np.zeros(len(matrix), np.intp)]
-    for _ in range(depth):
-        at = places[-1]
-        values = cells[row_starts + column[at]]
-        places.append(np.add(left[at], (values > low[at]) & (values <= high[at]), dtype=np.intp))
-    return places
+    at = np.zeros(len(matrix), np.intp)
+    for above, depth in pairwise([0, *depths]):
+        for _ in range(above, min(depth, deepest)):
+            values = cells[row_starts + column[at]]
+            at = np.add(left[at], (values > low[at]) & (values <= high[at]), dtype=np.intp)
+        yield at
+
+
+def reached(routes: Routes, matrix: np.ndarray) -> np.ndarray:
+    """The index of the node at which each row ends."""
+    return next(descend(routes, matrix, [UNLIMITED_DEPTH]))
 
 
 def _distributed(spark: SparkSession, nodes: pa.Table) -> DataFrame:
@@ -211,9 +216,8 @@ def _add_part(part: Broadcast, sizes: np.ndarray, rows: DataFrame) -> DataFrame:
         sums = earlier.flatten().to_numpy().reshape(-1, len(counts)).T.copy()
         running = sums[holders]
         for tree, routes, values in part.value:
-            places = reached(routes, matrix)
-            for total, depth in zip(running, depths):
-                total += values[places[min(depth, len(places) - 1)]]
+            for total, places in zip(running, descend(routes, matrix, depths)):
+                total += values[places]
             is_due = counts > tree if tree == part.value[-1][0] else counts == tree + 1
             sums[is_due] = running[depth_of[is_due]]
         return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * len(counts), sums.T.ravel())

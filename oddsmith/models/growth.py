@@ -35,7 +35,8 @@ from oddsmith.models.splitting import (
     tried_features,
 )
 
-# The most rows of a node below the root that one task finishes.
+# The most rows of a node below the root that one task finishes. No more are ever added up at once,
+# which keeps those sums, taken in doubles, below 2^53.
 BRANCH_ROWS = 50_000
 # The rows of all of a task's branches. Each branch counts a little more, for its fixed costs.
 MIN_TASK_ROWS, MAX_TASK_ROWS, BRANCH_OVERHEAD = 6_000, 1_000_000, 1_000
@@ -253,7 +254,7 @@ def _rows_by_node(trees: Sequence[tuple], block: Block) -> Iterator[tuple]:
     _freeze_imports()
     for index, rows_of, routes, wanted in trees:
         rows = rows_of(block)
-        places = reached(routes, rows["codes"])[-1]
+        places = reached(routes, rows["codes"])
         chosen = np.flatnonzero(wanted[places])
         chosen = chosen[np.argsort(places[chosen], kind="stable")]
         for own in filter(len, np.split(chosen, np.flatnonzero(np.diff(places[chosen])) + 1)):
@@ -268,9 +269,11 @@ def _drawn(rows: Rows) -> tuple[np.ndarray, np.ndarray]:
 def _node_sums(rows: Rows, tried: np.ndarray, bins: Bins) -> np.ndarray:
     """The three sums of some rows of one node, in every bin."""
     every_bin, (codes, amounts) = np.zeros((3, len(bins.column)), np.int64), _drawn(rows)
-    if len(codes):
-        cells, sums = sums_by_bin(codes, amounts, np.zeros(len(codes), np.intp), tried, bins)
-        every_bin[:, cells] = sums
+    slots = np.zeros(len(codes), np.intp)
+    for start in range(0, len(codes), BRANCH_ROWS):
+        some = slice(start, start + BRANCH_ROWS)
+        cells, sums = sums_by_bin(codes[some], amounts[:, some], slots[some], tried, bins)
+        every_bin[:, cells] += sums
     return every_bin
 
 

@@ -9,6 +9,9 @@ from collections.abc import Hashable, Iterable, Iterator
 import numpy as np
 from pyspark import RDD
 
+# About the most distinct scores that a partition sends in one piece, so that groupings can spill.
+RANGE_SCORES = 10_000
+
 
 def exact_aucs(scored: RDD) -> dict[Hashable, float | None]:
     """The AUC under each key of an RDD of (key, (0/1 labels, scores)); None if a class is absent.
@@ -16,10 +19,11 @@ def exact_aucs(scored: RDD) -> dict[Hashable, float | None]:
     Ties count half. A partition gives each key at most once, and should be a random share of the
     rows: the first one sets the ranges, which decide only who does the work.
     """
-    n_ranges = scored.getNumPartitions()
+    n_tasks = scored.getNumPartitions()
     counts = scored.filter(lambda pair: len(pair[1][0])).mapValues(_class_counts)
 
     def quantiles(counted: np.ndarray) -> np.ndarray:
+        n_ranges = max(n_tasks, counted.shape[1] // RANGE_SCORES)
         return counted[0, np.arange(1, n_ranges) * counted.shape[1] // n_ranges]
 
     cuts = dict(scored.context.runJob(counts.mapValues(quantiles), list, [0]))
@@ -29,8 +33,8 @@ def exact_aucs(scored: RDD) -> dict[Hashable, float | None]:
         parts = np.split(counted, np.searchsorted(counted[0], cuts.get(key, [])), axis=1)
         return (((key, number), part) for number, part in enumerate(parts) if part.size)
 
-    ranges = counts.flatMap(by_range).groupByKey(n_ranges).map(_within_range)
-    areas = ranges.groupByKey(n_ranges).mapValues(_across_ranges)
+    ranges = counts.flatMap(by_range).groupByKey(n_tasks).map(_within_range)
+    areas = ranges.groupByKey(n_tasks).mapValues(_across_ranges)
     aucs = areas.collectAsMap()
     areas.cleanShuffleDependencies()
     return aucs
