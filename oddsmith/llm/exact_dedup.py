@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from oddsmith.llm.corpus import WHITE_SPACE, locator, take_rows, whole_text
 from oddsmith.llm.perfect_hash import PerfectHash
-from oddsmith.operators.joins import lookup
+from oddsmith.operators.joins import lookup, might_match
 from oddsmith.runtime import materialize, shuffle_partitions, stored_step
 from oddsmith.sources import files
 
@@ -70,9 +70,9 @@ def mark_repeats(docs: DataFrame, index: HistoryIndex | None = None) -> DataFram
     Without an index, or with an index of this very DataFrame, `docs` is its own history.
 
     `group_size` counts the rows of `docs` with that text. Null, empty and blank texts are all
-    equal. If the winning row is repeated, one of its copies is kept. Texts are shuffled once per
-    table, to fetch those that need a byte check; a huge group of copies is checked by many tasks.
-    Texts of any length are compared whole, other columns are ignored, and no rows give no rows.
+    equal. If the winning row is repeated, one of its copies is kept. Only the texts that may need a
+    byte check are shuffled, as far as a filter can tell; a huge group of copies is checked by many
+    tasks. Long texts are compared whole, other columns are ignored, and no rows give no rows.
     """
     rows = _digested(docs, index.digest if index else sha256)
     index = index or _index(docs, rows, sha256)
@@ -179,8 +179,10 @@ def _claims(rows: DataFrame, index: HistoryIndex, is_own: bool) -> DataFrame:
 def _contents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The bytes that equality is decided by, for each locator in the one column of `wanted`."""
     # The locators grow with the corpus, so they are never broadcast; hashing spares sorting texts.
-    locators = materialize(wanted.toDF("locator").distinct()).hint("shuffle_hash")
-    texts = docs.select(locator().alias("locator"), "text").join(locators, "locator", "left_semi")
+    locators = materialize(wanted.toDF("locator").distinct())
+    texts = might_match(docs, locators.select("locator.doc_id"), "doc_id")
+    texts = texts.select(locator().alias("locator"), "text")
+    texts = texts.join(locators.hint("shuffle_hash"), "locator", "left_semi")
     return texts.dropDuplicates(["locator"]).select("locator", _content().alias("content"))
 
 
