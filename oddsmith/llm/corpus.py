@@ -1,8 +1,13 @@
 """The tables of a corpus, and column expressions that all operators read them by."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddsmith.operators.joins import cannot_match, might_match
+from oddsmith.runtime import stored_step
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
@@ -52,8 +57,25 @@ def take_rows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     Of rows that share a locator, the one whose other columns come first as text stands for all.
     """
     others = F.struct(*[docs[f"`{name}`"] for name in docs.columns if name != "text"])
-    rows = docs.select(
-        locator().alias("locator"), F.struct("*").alias("row"), others.cast("string").alias("rest")
-    )
+    # With the very same type on both sides, the join reuses the shuffle of the grouping.
+    located = locator().cast(wanted.schema["locator"].dataType).alias("locator")
+    rows = docs.select(located, F.struct("*").alias("row"), others.cast("string").alias("rest"))
     one_each = rows.groupBy("locator").agg(F.min_by("row", "rest").alias("row"))
     return one_each.join(wanted.select("locator").hint("merge"), "locator").select("row.*")
+
+
+def keep_rows(docs: DataFrame, mark: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """One row for each locator that is kept. `mark` gives each row's `locator` and `kept`.
+
+    Most rows are kept and alone with their locator. A filter lets those pass without a shuffle.
+    """
+    fates = _fates(docs, mark)
+    exceptions = fates.where("n_rows > 1 or not kept").select("locator.doc_id")
+    doubtful = take_rows(might_match(docs, exceptions, "doc_id"), fates.where("kept"))
+    return cannot_match(docs, exceptions, "doc_id").union(doubtful)
+
+
+@stored_step
+def _fates(docs: DataFrame, mark: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    by_locator = mark(docs).groupBy("locator")
+    return by_locator.agg(F.count("*").alias("n_rows"), F.max("kept").alias("kept"))

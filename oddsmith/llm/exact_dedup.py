@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddsmith.llm.corpus import WHITE_SPACE, locator, take_rows, whole_text
+from oddsmith.llm.corpus import WHITE_SPACE, keep_rows, locator, whole_text
 from oddsmith.llm.perfect_hash import PerfectHash
 from oddsmith.operators.joins import lookup, might_match
 from oddsmith.runtime import materialize, shuffle_partitions, stored_step
@@ -95,7 +95,7 @@ def mark_repeats(docs: DataFrame, index: HistoryIndex | None = None) -> DataFram
 
 def drop_repeats(docs: DataFrame, index: HistoryIndex | None = None) -> DataFrame:
     """The rows that `mark_repeats` keeps, with all their columns."""
-    return take_rows(docs, mark_repeats(docs, index).where("kept"))
+    return keep_rows(docs, lambda rows: mark_repeats(rows, index))
 
 
 def _content() -> Column:

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.llm.components import connected_components
-from oddsmith.llm.corpus import locator, take_rows, whole_text
+from oddsmith.llm.corpus import keep_rows, locator, whole_text
 from oddsmith.llm.segment_index import likely_pairs, parity_bitmaps, remaining_pairs, segment_index
 from oddsmith.llm.shingles import shared_shingles, shingle_set
-from oddsmith.operators.joins import lookup
+from oddsmith.operators.joins import lookup, might_match
 from oddsmith.runtime import materialize, small_frame, stored_step
 
 WIDTH, THRESHOLD = 5, 0.75
@@ -72,7 +72,12 @@ def drop_near_duplicates(
     docs: DataFrame, threshold: float = THRESHOLD, width: int = WIDTH
 ) -> DataFrame:
     """One row of each of the `near_duplicate_groups`: the one with the smallest id."""
-    return take_rows(docs, _firsts(docs, threshold, width))
+
+    def marked(rows: DataFrame) -> DataFrame:
+        groups = near_duplicate_groups(rows, threshold, width)
+        return groups.withColumn("kept", F.col("locator") == F.col("first"))
+
+    return keep_rows(docs, marked)
 
 
 def jaccard_links(docs: DataFrame, threshold: float = THRESHOLD, width: int = WIDTH) -> Links:
@@ -164,10 +169,5 @@ def _sets(texts: DataFrame, threshold: Fraction, width: int) -> DataFrame:
 
 @stored_step
 def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    return texts.select("node", "text").join(nodes.hint("shuffle_hash"), "node", "left_semi")
-
-
-@stored_step
-def _firsts(docs: DataFrame, threshold: float, width: int) -> DataFrame:
-    groups = near_duplicate_groups(docs, threshold, width)
-    return groups.select(F.col("first").alias("locator")).distinct()
+    likely = might_match(texts.select("node", "text"), nodes, "node")
+    return likely.join(nodes.hint("shuffle_hash"), "node", "left_semi")
