@@ -38,9 +38,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the whole texts of all documents that `labels` (`doc_id`, `toxic`) marks 0 or 1.
 
-    Only the text is an input. Null ids and other labels are ignored, a repeated label counts once,
-    a repeated document each time, and an id with both labels for both classes. Without examples,
-    every text scores the smoothed share of toxic ones, which is below a half.
+    Only the text is an input. Null ids and other labels are ignored, a repeated row of either table
+    counts once, and an id with both labels for both classes. Without examples, every text scores a
+    third.
 
     Examples are dealt to shards and ordered by a hash, so the input's order does not matter and
     copies of a text spread over all shards. Their features are made once for all epochs.
@@ -100,12 +100,14 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     labels = materialize(labels.where("toxic in (0, 1)").select("doc_id", "toxic").distinct())
     labelled = might_match(docs.select("doc_id", "text"), labels, "doc_id")
     text = F.make_valid_utf8(whole_text())
-    return labelled.join(labels.hint("shuffle_hash"), "doc_id").select(
+    examples = labelled.join(labels.hint("shuffle_hash"), "doc_id").select(
         F.xxhash64("doc_id", text, "toxic").alias("draw"),
         text.alias("text"),
         (F.octet_length(text) + 1).alias("n_bytes"),
         F.col("toxic").cast("byte"),
     )
+    # All copies of a row would draw the same shard.
+    return examples.dropDuplicates(["draw"])
 
 
 @stored_step

@@ -90,9 +90,10 @@ def test_held_out_words_and_phrases_are_found_with_few_weights(corpus, model):
     assert len(model.weights.weights) < 500
 
 
-def test_row_order_and_repeated_labels_do_not_change_the_model(corpus, model):
+def test_row_order_and_repeated_rows_do_not_change_the_model(corpus, model):
     docs, labels, _ = corpus
-    again = toxicity.fit_toxicity(docs.repartition(3), labels.union(labels), shard_bytes=100_000)
+    docs = docs.union(docs.limit(700)).repartition(3)
+    again = toxicity.fit_toxicity(docs, labels.union(labels), shard_bytes=100_000)
     np.testing.assert_array_equal(again.weights.coordinates, model.weights.coordinates)
     np.testing.assert_allclose(again.weights.weights, model.weights.weights, atol=1e-6)
 
