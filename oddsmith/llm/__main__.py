@@ -16,6 +16,7 @@ QUERIES = (
     queries.periodic_runs,
     queries.exact_duplicates,
     queries.near_duplicates,
+    queries.document_fingerprints,
     queries.source_mixture,
     queries.shard_assignment,
     queries.token_round_trip,

@@ -14,6 +14,7 @@ from oddsmith.llm.exact_dedup import mark_repeats
 from oddsmith.llm.interleaving import interleave
 from oddsmith.llm.jaccard_join import near_duplicate_groups
 from oddsmith.llm.mixing import cyclic_weights, mix_sources
+from oddsmith.llm.paragraph_sketch import fingerprint
 from oddsmith.llm.periodic_runs import find_periodic_runs
 from oddsmith.llm.personal_data import find_personal_data, fit_span_classifier
 from oddsmith.llm.ppm import code_lengths, train_ppm
@@ -143,6 +144,11 @@ def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     return groups.select("doc_id", "n_shingles", "component_id")
 
 
+def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's paragraph sketch, from which `fingerprint_changes` tells later edits."""
+    return read_corpus(spark, tables).select("doc_id", fingerprint().alias("fingerprint"))
+
+
 def training_labels(spark: SparkSession, tables: str) -> DataFrame:
     """The labels that the classifiers may learn from: all but a held-out fifth."""
     return read_corpus(spark, tables, "labels").where(~in_fold(0, of=5))
