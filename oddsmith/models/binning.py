@@ -62,15 +62,19 @@ class Units(NamedTuple):
 
 @dataclass(frozen=True)
 class Binned:
-    """The `blocks` of `n_train` training and `n_watched` other rows, with what describes them."""
+    """The blocks of `n_train` training and `n_watched` other rows, with what describes them."""
 
-    blocks: RDD
+    pickled_blocks: RDD
     bins: Bins
     units: Units
     n_train: int
     n_watched: int
     lowest_label: float
 
+    def blocks(self) -> RDD:
+        """The blocks as a new RDD, which a fit may cache, checkpoint and release as its own."""
+        return self.pickled_blocks.map(lambda row: pickle.loads(row.block))
+
 
 def bin_rows(
     data: Dataset, fit: Fit, encoder: Encoder, max_bins: int, watched: Sequence[str] = ()
@@ -98,12 +102,11 @@ def bin_rows(
     partitions = max(2, one_per_core, math.ceil(n / most_rows))
     dealt = rows.repartition(partitions, "key")
     pickles = dealt.mapInArrow(partial(_block, edges), "block binary")
-    blocks = pickles.rdd.map(lambda row: pickle.loads(row.block))
 
     # The sums over all rows must fit a long, with room for errors several times the labels' range.
     unit = 2.0 ** -min(MAX_PRECISION_BITS, 59 - n_train.bit_length())
     units = Units(unit, unit * 2.0 ** math.ceil(math.log2(high - low or 1)))
-    return Binned(blocks, _describe(encoder, edges), units, n_train, n - n_train, low)
+    return Binned(pickles.rdd, _describe(encoder, edges), units, n_train, n - n_train, low)
 
 
 def bin_edges(rows: DataFrame, n_columns: int, max_bins: int) -> list[np.ndarray]:

@@ -12,22 +12,23 @@ import math
 import random
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from operator import add
-from typing import ClassVar
+from typing import ClassVar, NamedTuple
 
 import numpy as np
 from pyspark import RDD
 from pyspark.sql import SparkSession
 
 from oddsmith.functions.hashing import uniform_draws
-from oddsmith.models.binning import Binned, Block
+from oddsmith.models.binning import Binned, Bins, Block, Units
 from oddsmith.models.encoding import Encoder
 from oddsmith.models.ensembles import MAX_PART_NODES, Figures, TreeModel, reached
 from oddsmith.models.growth import Rows, Sapling, binned_routes, grow_trees, node_table, node_values
 from oddsmith.models.ranking import exact_aucs
 from oddsmith.models.splitting import Limits
 from oddsmith.models.trees import TreeLearner, member_seed
-from oddsmith.runtime import CarriedState
+from oddsmith.runtime import CarriedState, pickled_once
 
 ROUNDS_PER_CHECKPOINT = 25
 # Each pass adds the latest trees by itself until they, times the rows, are more than this. Only
@@ -84,7 +85,7 @@ class Boosting(TreeLearner):
         cls, spark: SparkSession, rows: Binned, encoder: Encoder, learners: Sequence["Boosting"]
     ) -> list[TreeModel]:
         """Boost all the learners side by side, each until its rounds or its patience run out."""
-        with CarriedState(spark, rows.blocks) as blocks:
+        with CarriedState(spark, rows.blocks()) as blocks:
             offset = cls.best_constant(_mean_label(blocks.latest, rows))
             runs = [_Run(index, learner, rows, offset) for index, learner in enumerate(learners)]
             active = runs
@@ -159,6 +160,17 @@ class BoostedRegressor(Boosting):
         return math.sqrt(mean_loss)
 
 
+class _NewtonStep(NamedTuple):
+    """What gives rows their amounts for one tree, from the sums of the trees before it."""
+
+    predict: Callable
+    offset: float
+    eta: float
+    row_share: float
+    seed: int
+    units: Units
+
+
 @dataclass
 class _Run:
     """The progress of one learner.
@@ -203,37 +215,18 @@ class _Run:
         most_nodes = 2 * min(1 << self.learner.max_depth, self.rows.n_train)
         if sum(map(len, self.trees)) + most_nodes > MAX_PART_NODES:
             raise ValueError(f"Boosting could grow over {MAX_PART_NODES} nodes; lower its depth")
-        index, pending, bins, units = self.index, self.pending, self.rows.bins, self.rows.units
         this_step, next_step = (self._newton_step(len(self.trees) + ahead) for ahead in (0, 1))
-
-        def rows_of(block: Block) -> Rows:
-            rows = {name: block[name][: block["n_train"]] for name in ("codes", "label", "key")}
-            known = _tree_sums(block, index)[: block["n_train"]]
-            return this_step(rows, _plus_trees(known, pending, rows["codes"]))
-
-        def successor(rows: Rows, nodes: np.ndarray) -> Rows:
-            branch = binned_routes(nodes, bins), node_values(nodes, units)
-            return next_step(rows, _plus_trees(rows["sums"], [branch], rows["codes"]))
-
         features = np.array(self.drawn_features(len(self.trees)))
-        least = self.learner.min_child_weight / units.weight
+        least = self.learner.min_child_weight / self.rows.units.weight
         limits = Limits(self.learner.max_depth, features, min_weight=least)
+        rows_of = partial(pickled_once(_block_rows), this_step, self.index, self.pending)
+        successor = partial(pickled_once(_branch_rows), next_step, self.rows.bins)
         return Sapling(limits, rows_of, successor, self.root_sums)
 
-    def _newton_step(self, number: int) -> Callable[[Rows, np.ndarray], Rows]:
-        """What gives rows their amounts for a tree, from the sums of the trees before it."""
-        offset, units, seed = self.offset, self.rows.units, member_seed(self.learner.seed, number)
-        eta, share, predict = self.learner.eta, self.learner.row_share, self.learner.predict
-
-        def with_amounts(rows: Rows, sums: np.ndarray) -> Rows:
-            expected, curvature = predict(offset + eta * sums)
-            weight = np.maximum(np.rint(curvature / units.weight), 1)
-            if share < 1:
-                weight *= uniform_draws(seed, rows["key"]) < share
-            target = np.rint((rows["label"] - expected) / units.target)
-            return rows | {"sums": sums, "weight": weight, "target": target}
-
-        return with_amounts
+    def _newton_step(self, number: int) -> _NewtonStep:
+        learner, units = self.learner, self.rows.units
+        predict, seed = pickled_once(learner.predict), member_seed(learner.seed, number)
+        return _NewtonStep(predict, self.offset, learner.eta, learner.row_share, seed, units)
 
     def add(self, nodes: np.ndarray, root_sums: np.ndarray | None) -> None:
         self.trees.append(nodes)
@@ -285,6 +278,28 @@ def _plus_trees(sums: np.ndarray, trees: Iterable[tuple], codes: np.ndarray) ->
     return sums
 
 
+def _block_rows(step: _NewtonStep, index: int, pending: Sequence[tuple], block: Block) -> Rows:
+    """A block's training rows, given the trees that its sums for this run still lack."""
+    rows = {name: block[name][: block["n_train"]] for name in ("codes", "label", "key")}
+    known = _tree_sums(block, index)[: block["n_train"]]
+    return _with_amounts(step, rows, _plus_trees(known, pending, rows["codes"]))
+
+
+def _branch_rows(step: _NewtonStep, bins: Bins, rows: Rows, nodes: np.ndarray) -> Rows:
+    """The rows of a branch of the tree before, given that branch's nodes."""
+    branch = binned_routes(nodes, bins), node_values(nodes, step.units)
+    return _with_amounts(step, rows, _plus_trees(rows["sums"], [branch], rows["codes"]))
+
+
+def _with_amounts(step: _NewtonStep, rows: Rows, sums: np.ndarray) -> Rows:
+    expected, curvature = step.predict(step.offset + step.eta * sums)
+    weight = np.maximum(np.rint(curvature / step.units.weight), 1)
+    if step.row_share < 1:
+        weight *= uniform_draws(step.seed, rows["key"]) < step.row_share
+    target = np.rint((rows["label"] - expected) / step.units.target)
+    return rows | {"sums": sums, "weight": weight, "target": target}
+
+
 def _settling(runs: Sequence[_Run]) -> Callable[[Block], Block]:
     """Take the runs' pending trees, as a step that adds them to a block and forgets other runs."""
     taken = {run.index: run.pending for run in runs}

@@ -1,8 +1,8 @@
 """What a model is fitted on, and the interface that all learners and models share."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +23,7 @@ class Dataset:
     key: str
     label: str
     features: Features
+    _prepared: dict | None = field(default=None, init=False, repr=False)
 
     def __post_init__(self) -> None:
         if leaked := {self.key, self.label} & set(self.features.columns):
@@ -42,6 +43,20 @@ class Dataset:
         """The number of rows in the given splits together."""
         return sum(self.sizes.get(split, 0) for split in splits)
 
+    def for_search(self) -> "Dataset":
+        """The same rows, with encoders and bins that are kept from one fit for the next."""
+        shared = replace(self)
+        object.__setattr__(shared, "_prepared", {})
+        return shared
+
+    def prepared(self, key: tuple, prepare: Callable):
+        """What `prepare` returns. In a search, it is called only once for each key."""
+        if self._prepared is None:
+            return prepare()
+        if key not in self._prepared:
+            self._prepared[key] = prepare()
+        return self._prepared[key]
+
 
 class Model(Protocol):
     """An encoder together with whatever turns encoded features into a score."""
@@ -111,7 +126,8 @@ def fit_models(data: Dataset, fits: Sequence[Fit]) -> list[Model]:
     distinct = list(dict.fromkeys(fits))
     selections = {fit.selection: fit.learns_from() for fit in distinct}
     everything = Features.union([fit.features for fit in distinct])
-    learned = dict(zip(selections, fit_encoders(data.rows, everything, list(selections.values()))))
+    learn = partial(fit_encoders, data.rows, everything, list(selections.values()))
+    learned = dict(zip(selections, data.prepared(("encoders", everything, *selections), learn)))
 
     def fit_kind(kind: tuple) -> dict[Fit, Model]:
         alike = [fit for fit in distinct if fit.learner.kind == kind]

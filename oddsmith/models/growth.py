@@ -34,6 +34,7 @@ from oddsmith.models.splitting import (
     sums_by_bin,
     tried_features,
 )
+from oddsmith.runtime import pickled_once
 
 # The most rows of a node below the root that one task finishes. No more are ever added up at once,
 # which keeps those sums, taken in doubles, below 2^53.
@@ -215,26 +216,34 @@ def _branches(
     one_per_core = min(work // MIN_TASK_ROWS, len(sizes), blocks.context.defaultParallelism)
     n_tasks = max(2, one_per_core, math.ceil(work / MAX_TASK_ROWS))
     turns = {key: turn for turn, key in enumerate(sorted(sizes, key=sizes.get, reverse=True))}
-
-    def finish(messages: Iterable[tuple]) -> Iterator[tuple]:
-        _freeze_imports()
-        gathered = defaultdict(list)
-        for key, rows in messages:
-            gathered[key].append(rows)
-        for (index, place), parts in gathered.items():
-            rows = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
-            nodes, ahead = crowns[index][[place]], None
-            if nodes["bin"] == OPEN:
-                nodes = finish_branch(nodes, *_drawn(rows), bins, limits[index])
-            if successors[index]:
-                every_feature = np.arange(len(bins.source))[None]
-                ahead = _node_sums(successors[index](rows, nodes), every_feature, bins)
-            yield index, nodes, ahead
-
     found = blocks.flatMap(_row_finder(bins, saplings, crowns, wanted))
+    finish = partial(pickled_once(_finish_branches), bins, limits, crowns, successors)
     return found.partitionBy(n_tasks, turns.get).mapPartitions(finish)
 
 
+def _finish_branches(
+    bins: Bins,
+    limits: Sequence[Limits],
+    crowns: Sequence[np.ndarray],
+    successors: Sequence[Callable | None],
+    messages: Iterable[tuple],
+) -> Iterator[tuple]:
+    """Grow a task's branches from their rows, which arrive in parts by sapling and place."""
+    _freeze_imports()
+    gathered = defaultdict(list)
+    for key, rows in messages:
+        gathered[key].append(rows)
+    for (index, place), parts in gathered.items():
+        rows = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+        nodes, ahead = crowns[index][[place]], None
+        if nodes["bin"] == OPEN:
+            nodes = finish_branch(nodes, *_drawn(rows), bins, limits[index])
+        if successors[index]:
+            every_feature = np.arange(len(bins.source))[None]
+            ahead = _node_sums(successors[index](rows, nodes), every_feature, bins)
+        yield index, nodes, ahead
+
+
 def _row_finder(
     bins: Bins,
     saplings: Sequence[Sapling],
@@ -247,7 +256,7 @@ def _row_finder(
         for index, crown in enumerate(crowns)
         if wanted[index].any()
     ]
-    return partial(_rows_by_node, trees)
+    return partial(pickled_once(_rows_by_node), trees)
 
 
 def _rows_by_node(trees: Sequence[tuple], block: Block) -> Iterator[tuple]:

@@ -112,10 +112,11 @@ def sequential_search(
 ) -> list[Stage]:
     """Tune one setting at a time by validation score. No combination is fitted twice.
 
-    `judge` fits and measures the candidates as `evaluate` does.
+    `judge` fits and measures the candidates as `evaluate` does. The encoder and the bins are
+    learned once for all stages.
     """
     known: dict[Fit, Outcome] = {}
-    stages = []
+    data, stages = data.for_search(), []
     for setting, values in axes.items():
         candidates = [learner.with_settings(**{setting: value}) for value in values]
         fits = [Fit(one, data.features, judged_on=("train", "val")) for one in candidates]

@@ -65,14 +65,15 @@ class TreeLearner(Learner):
         for fit in fits:
             groups[fit.selection, fit.features, fit.learner.max_bins].append(fit)
 
-        def fit_group(group: list[Fit]) -> dict[Fit, Model]:
+        def fit_group(key: tuple) -> dict[Fit, Model]:
+            group, watched = groups[key], cls.watched_splits
             first, encoder = group[0], fits[group[0]]
-            rows = bin_rows(data, first, encoder, first.learner.max_bins, cls.watched_splits)
-            if rows is None:
+            binning = partial(bin_rows, data, first, encoder, first.learner.max_bins, watched)
+            if (rows := data.prepared(("bins", *key, watched), binning)) is None:
                 return dict.fromkeys(group, Untrained(encoder))
             return dict(zip(group, cls.grow(data.spark, rows, encoder, [f.learner for f in group])))
 
-        fitted = concurrently(data.spark, fit_group, groups.values())
+        fitted = concurrently(data.spark, fit_group, groups)
         models = {fit: model for group in fitted for fit, model in group.items()}
         return [models[fit] for fit in fits]
 
@@ -190,7 +191,7 @@ def _grow_and_store(spark: SparkSession, rows: Binned, saplings: Sequence[Saplin
             yield from described(list(zip(batch["tree"].to_pylist(), nodes))).to_batches()
 
     schema = "tree int, nodes binary"
-    with CarriedState(spark, rows.blocks) as blocks:
+    with CarriedState(spark, rows.blocks()) as blocks:
         for first in range(0, len(saplings), size):
             part = saplings[first : first + size]
             with grown_in_pieces(blocks.latest, rows.bins, part) as (crowns, branches):
