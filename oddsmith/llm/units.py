@@ -3,6 +3,7 @@
 A table of units grows with the corpus, so it is never broadcast whole. Its most frequent units, up
 to a fixed number, are, and are looked up where the texts lie. All other occurrences are joined with
 the table. The limit decides only where the work is done, and keeps frequent units out of the join.
+A unit that is frequent only in the texts at hand is spread over all of the join's tasks.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from oddsmith.functions.values import or_zero
 from oddsmith.llm.batches import row_sizes, slices, with_computed
 from oddsmith.llm.corpus import locator, whole_text
-from oddsmith.runtime import materialize, stored_step
+from oddsmith.runtime import materialize, shuffle_partitions, stored_step
 
 BROADCAST_UNITS = 500_000
 BROADCAST_UNIT_BYTES = 24
@@ -91,12 +92,28 @@ def sum_over_units(
     rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
     at_hand.destroy()
 
-    rest = with_values(rows.select("row", F.explode("rest").alias("unit")))
+    occurrences, keys = salted_units(rows.select("row", F.posexplode("rest").alias("at", "unit")))
+    rest = occurrences.join(with_values(keys), ["unit", "salt"])
     rest = rest.groupBy("row").agg(F.struct(*[F.sum(n).alias(n) for n in names]).alias("joined"))
     totals = [(F.col(name) + or_zero(f"joined.{name}")).alias(name) for name in names]
     return rows.join(rest, "row", "left").select("locator", "n_units", *totals)
 
 
+def salted_units(occurrences: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The occurrences with a `salt`, and once each pair of `unit` and `salt` that they can have.
+
+    A unit with more than one task's share of the occurrences gets a salt for each task, drawn by
+    the other columns. There are fewer such units than tasks; all others get the salt 0.
+    """
+    n_tasks, digest = shuffle_partitions(occurrences.sparkSession), F.xxhash64("unit")
+    uses = materialize(occurrences.groupBy("unit").count())
+    share = uses.agg(or_zero(F.sum("count"))).first()[0] / n_tasks
+    hot = uses.where(F.col("count") > share).select(digest).collect()
+    n_salts = F.when(digest.isin([row[0] for row in hot]), n_tasks).otherwise(1)
+    keys = uses.select("unit", F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("salt"))
+    return occurrences.withColumn("salt", F.pmod(F.hash(*occurrences.columns), n_salts)), keys
+
+
 def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
     """At most `limit` short units, found from a histogram of the counts rather than by sorting."""
     short = counts.where(F.octet_length(F.col("unit").cast("string")) <= BROADCAST_UNIT_BYTES)
