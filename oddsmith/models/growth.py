@@ -272,7 +272,8 @@ def _rows_by_node(trees: Sequence[tuple], block: Block) -> Iterator[tuple]:
 
 def _drawn(rows: Rows) -> tuple[np.ndarray, np.ndarray]:
     drawn = np.flatnonzero(rows["weight"])
-    return rows["codes"].take(drawn, 0), np.array([rows["weight"][drawn], rows["target"][drawn]])
+    amounts = np.array([rows["weight"].take(drawn), rows["target"].take(drawn)], np.int64)
+    return rows["codes"].take(drawn, 0), amounts
 
 
 def _node_sums(rows: Rows, tried: np.ndarray, bins: Bins) -> np.ndarray:
@@ -289,7 +290,8 @@ def _node_sums(rows: Rows, tried: np.ndarray, bins: Bins) -> np.ndarray:
 def _decide(
     node: np.ndarray, sums: np.ndarray, bins: Bins, limits: Limits
 ) -> tuple[np.ndarray, np.ndarray]:
-    cells = np.flatnonzero(sums[ROWS])
+    cells, node = np.flatnonzero(sums[ROWS]), node.copy()
+    node["sums"] = sums[:, bins.column == bins.column[cells[0]]].sum(axis=1)
     return split_nodes(node, cells, sums[:, cells], tried_features(node, limits), bins, limits)
 
 

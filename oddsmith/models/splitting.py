@@ -5,6 +5,7 @@ split is judged by how much it lowers the weighted squared error. For a 0/1 labe
 fall in Gini impurity, and for Newton targets it is the second-order gain of boosting.
 """
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,8 @@ from oddsmith.models.binning import Bins
 NODE = np.dtype([("node", np.int64), ("sums", np.int64, 3), ("bin", np.int64), ("gain", float)])
 LEAF, OPEN = -1, -2
 ROWS, WEIGHT, TARGET = range(3)
+# Where there are more cells for each value to add, sorting the values beats a table of all cells.
+MAX_CELLS_PER_ENTRY = 3
 
 
 class Limits(NamedTuple):
@@ -41,7 +44,7 @@ def tried_features(nodes: np.ndarray, limits: Limits) -> np.ndarray:
         return limits.features[None]
     of_node = scramble(nodes["node"].astype(np.uint64) + np.uint64(limits.seed))
     draws = scramble(of_node[:, None] + limits.features.astype(np.uint64))
-    return limits.features[np.argsort(draws, axis=1)[:, : limits.per_split]]
+    return limits.features[np.argpartition(draws, limits.per_split - 1)[:, : limits.per_split]]
 
 
 def sums_by_bin(
@@ -51,21 +54,59 @@ def sums_by_bin(
 
     A row's slot is the index of its node, and a cell is numbered slot × number of bins + bin.
     """
-    cells = codes + bins.first
-    cells += (slots * len(bins.column))[:, None]
-    per_row = codes.shape[1]
-    if 2 * tried.shape[1] < per_row:
-        needed = _marks(bins.source[tried], per_row)[slots % len(tried)]
-        cells, per_row = cells[needed], needed.sum(axis=1)
-
-    cells = cells.ravel()
-    weights = [None, *np.repeat(amounts, per_row, axis=1)]
-    if slots.max() * len(bins.column) > 4 * len(cells):
-        filled, cells = np.unique(cells, return_inverse=True)
-        return filled, np.array([np.bincount(cells, each) for each in weights], np.int64)
-    sums = [np.bincount(cells, each) for each in weights]
-    filled = np.flatnonzero(sums[ROWS] > 0)
-    return filled, np.array([each[filled] for each in sums], np.int64)
+    n_bins, width = len(bins.column), codes.shape[1]
+    needed, starts = _marks(bins.source[tried], width), slots * n_bins
+    n_cells = int(starts.max()) + n_bins
+    if len(tried) == 1:
+        columns = np.flatnonzero(needed)
+        if n_cells <= MAX_CELLS_PER_ENTRY * len(columns) * len(codes):
+            by_column = ((bins.first[column], starts + codes[:, column]) for column in columns)
+            return _table_sums(by_column, amounts, n_cells)
+        cells, rows = codes.T[columns] + starts, np.arange(len(codes))
+        cells += bins.first[columns, None]
+    else:
+        places = np.flatnonzero(needed.take(slots, axis=0))
+        rows = places // width
+        cells = bins.first.take(places - rows * width) + starts.take(rows) + codes.take(places)
+        if n_cells <= MAX_CELLS_PER_ENTRY * len(cells):
+            return _table_sums([(0, cells)], amounts.take(rows, axis=1), n_cells)
+    return _sorted_sums(cells, rows, amounts)
+
+
+def _table_sums(
+    entries: Iterable[tuple[int, np.ndarray]], amounts: np.ndarray, n_cells: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """`sums_by_bin` by a table of all cells. An entry has a cell per row, counted from a first."""
+    weight, target = amounts
+    # If the weights leave their low bits free, as whole weights do, those count the rows.
+    low_bits = (1 << len(weight).bit_length()) - 1
+    is_packed = not (weight & low_bits).any()
+    added = (weight + 1, target) if is_packed else (np.ones_like(weight), weight, target)
+    table = np.zeros((len(added), n_cells), np.int64)
+    for first, cells in entries:
+        for totals, values in zip(table[:, first:], added):
+            np.add.at(totals, cells, values)
+    filled = np.flatnonzero(table[0] != 0)
+    sums = table.take(filled, axis=1)
+    if is_packed:
+        sums = np.array([sums[0] & low_bits, sums[0] & ~low_bits, sums[1]])
+    return filled, sums
+
+
+def _sorted_sums(
+    cells: np.ndarray, rows: np.ndarray, amounts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """`sums_by_bin` where most cells are empty. A cell carries its row through the sort."""
+    bits = amounts.shape[1].bit_length()
+    pairs = np.sort((cells << bits) | rows, axis=None)
+    cells, rows = pairs >> bits, pairs & ((1 << bits) - 1)
+    ends = np.append(_firsts(cells)[1:], len(cells)) - 1
+    running = np.zeros((3, len(ends) + 1), np.int64)
+    running[ROWS, 1:] = ends + 1
+    # A running sum may wrap around; the differences are exact all the same.
+    for total, amount in zip(running[WEIGHT:], amounts):
+        total[1:] = amount.take(rows).cumsum().take(ends)
+    return cells.take(ends), running[:, 1:] - running[:, :-1]
 
 
 def split_nodes(
@@ -76,38 +117,47 @@ def split_nodes(
     bins: Bins,
     limits: Limits,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The nodes, each with the first of its best splits or as a leaf; and their children."""
-    slots, at = np.divmod(cells, len(bins.column))
-    starts = _firsts(slots * len(bins.first) + bins.column[at])
-    totals = np.add.reduceat(sums, starts, axis=1)
-    nodes = nodes.copy()
-    nodes["sums"][slots[starts]] = totals.T
+    """The nodes, each with the first of its best splits or as a leaf; and their children.
+
+    The nodes come with their own `sums`.
+    """
+    slots = cells // len(bins.column)
+    at = cells - slots * len(bins.column)
+    starts = _firsts(cells - at + bins.column.take(at))
+    nodes, whole = nodes.copy(), nodes["sums"].T.copy()
 
     # Taking off the column before makes one running sum start afresh in every column.
-    restarting = sums.copy()
-    restarting[:, starts[1:]] -= totals[:, :-1]
-    whole = nodes["sums"].T.take(slots, axis=1)
-    left = np.where(bins.is_indicator[at], whole - sums, restarting.cumsum(axis=1))
-    right = whole - left
-    allowed = np.flatnonzero(
-        _marks(tried, len(bins.source) + 1)[slots % len(tried), bins.feature[at]]
-        & (np.minimum(left[ROWS], right[ROWS]) >= max(limits.min_rows, 1))
-        & (np.minimum(left[WEIGHT], right[WEIGHT]) >= limits.min_weight)
-    )
-
-    left_weight, right_weight = (side[WEIGHT][allowed].astype(float) for side in (left, right))
-    gap = left[TARGET][allowed] / left_weight - right[TARGET][allowed] / right_weight
+    left, before = sums.copy(), slots.take(starts[:-1])
+    indicators = np.flatnonzero(bins.is_indicator.take(at))
+    for running, own, total in zip(left, sums, whole):
+        running[starts[1:]] -= total.take(before)
+        running.cumsum(out=running)
+        running[indicators] = total.take(slots.take(indicators)) - own.take(indicators)
+
+    marks, feature = _marks(tried, len(bins.source) + 1), bins.feature.take(at)
+    is_tried = marks[0].take(feature) if len(tried) == 1 else marks[slots, feature]
+    fewer_rows = np.minimum(left[ROWS], whole[ROWS].take(slots) - left[ROWS])
+    allowed = np.flatnonzero(is_tried & (fewer_rows >= max(limits.min_rows, 1)))
+    owners = slots.take(allowed)
+
+    weight, target = left[WEIGHT].take(allowed), left[TARGET].take(allowed)
+    left_weight = weight.astype(float)
+    right_weight = (whole[WEIGHT].take(owners) - weight).astype(float)
+    gap = target / left_weight - (whole[TARGET].take(owners) - target) / right_weight
     gains = gap * gap * (left_weight * right_weight / (left_weight + right_weight))
+    if limits.min_weight:
+        gains[np.minimum(left_weight, right_weight) < limits.min_weight] = -np.inf
     best = np.zeros(len(nodes))
-    np.maximum.at(best, slots[allowed], gains)
+    np.maximum.at(best, owners, gains)
     splits = (best > limits.min_gain) & (nodes["node"] < 1 << limits.max_depth)
-    chosen = allowed[gains == np.where(splits, best, -1)[slots[allowed]]]
+    chosen = allowed[gains == np.where(splits, best, -1).take(owners)]
     chosen = chosen[_firsts(slots[chosen])]
     nodes["gain"], nodes["bin"] = best, LEAF
     # Empty bins between the two sides are shared out, so that unseen values join the nearer one.
     halfway = (at[chosen] + at.take(chosen + 1, mode="clip")) // 2
     nodes["bin"][splits] = np.where(bins.is_indicator[at[chosen]], at[chosen], halfway)
-    return nodes, _children(nodes["node"][splits], left[:, chosen], right[:, chosen], limits)
+    left = left.take(chosen, axis=1)
+    return nodes, _children(nodes["node"][splits], left, whole[:, splits] - left, limits)
 
 
 def finish_branch(
@@ -115,21 +165,40 @@ def finish_branch(
 ) -> np.ndarray:
     """An open node and everything below it, level by level, from all of that node's rows."""
     levels, slots = [], np.zeros(len(codes), np.intp)
-    while len(slots):
+    is_binary = ((amounts[1] == 0) | (amounts[1] == amounts[0])).all()
+    while len(nodes):
         tried = tried_features(nodes, limits)
         cells, sums = sums_by_bin(codes, amounts, slots, tried, bins)
-        parents, nodes = split_nodes(nodes, cells, sums, tried, bins, limits)
-        levels.append(parents)
-
-        rows = np.flatnonzero(parents["bin"][slots] >= 0)
-        at = parents["bin"][slots[rows]]
-        own_bins = codes[rows, bins.column[at]] + bins.first[bins.column[at]]
-        goes_right = np.where(bins.is_indicator[at], own_bins == at, own_bins > at)
-        slots = np.searchsorted(nodes["node"], 2 * parents["node"])[slots[rows]] + goes_right
-        is_open = nodes["bin"][slots] == OPEN
-        rows, slots = rows[is_open], slots[is_open]
-        codes, amounts = codes.take(rows, axis=0), amounts.take(rows, axis=1)
-    return np.concatenate([*levels, nodes], dtype=NODE)
+        parents, children = split_nodes(nodes, cells, sums, tried, bins, limits)
+        if is_binary:
+            _, weight, target = children["sums"].T
+            children["bin"][(target == 0) | (target == weight)] = LEAF
+        is_open = children["bin"] == OPEN
+        levels += [parents, children.compress(~is_open)]
+        if len(nodes := children.compress(is_open)):
+            slots = _next_slots(parents, is_open, codes, slots, bins)
+            if len(rows := np.flatnonzero(slots >= 0)) < len(slots):
+                codes, amounts, slots = codes.take(rows, 0), amounts.take(rows, 1), slots.take(rows)
+    return in_order(np.concatenate(levels, dtype=NODE))
+
+
+def in_order(nodes: np.ndarray) -> np.ndarray:
+    """The nodes by rising number."""
+    return nodes.take(np.argsort(nodes["node"]))
+
+
+def _next_slots(
+    parents: np.ndarray, is_open: np.ndarray, codes: np.ndarray, slots: np.ndarray, bins: Bins
+) -> np.ndarray:
+    """For each row, the index of its node among the open children; -1 if it has reached a leaf."""
+    at, child_slots = parents["bin"].clip(0), np.full((len(parents), 2), -1)
+    child_slots[parents["bin"] >= 0] = np.where(is_open, is_open.cumsum() - 1, -1).reshape(-1, 2)
+    column = bins.column[at]
+    pivot = (at - bins.first[column]).astype(codes.dtype).take(slots)
+    own = codes.take(np.arange(0, codes.size, codes.shape[1]) + column.take(slots))
+    is_indicator = bins.is_indicator[at].take(slots)
+    goes_right = (is_indicator & (own == pivot)) | (~is_indicator & (own > pivot))
+    return child_slots.take(2 * slots + goes_right)
 
 
 def _children(
