@@ -88,6 +88,14 @@ class Design:
         """The matrix columns of one fit, intercept first."""
         return [0, *(self.layout.positions[name] + 1 for name in encoder.names)]
 
+    def widest_text(self) -> range:
+        """The matrix columns of the text column that has the most indicators."""
+        texts = self.layout.categories.items()
+        seen = [(len(values), f"{column}={values[0]}") for column, values in texts if values]
+        size, first = max(seen, default=(0, None))
+        start = self.layout.positions.get(first, 0) + 1
+        return range(start, start + size)
+
     def selection_of(self, fit: Fit) -> int:
         """Which of the row masks marks the fit's training rows."""
         return list(self._selections).index(fit.selection)

@@ -3,6 +3,10 @@
 Unscaled numbers beside complete sets of indicators make gradient methods crawl. Newton's method
 does not mind, and reaches the exact minimum in about ten passes. Each pass sums loss, gradient and
 curvature for every model at once, so a cross-validated search takes as many passes as one fit.
+
+A row sets at most one indicator of a text column, so their block of the curvature is diagonal. For
+the widest text column that block is neither computed nor sent: the sums grow with its number of
+values, not with the square of it.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -27,12 +31,14 @@ from oddsmith.models.linear import (
     sparse_rows,
     sparse_solution,
 )
-from oddsmith.operators.folding import add_sums, fold_batches
+from oddsmith.operators.folding import FAN_IN, add_sums, fold_batches
 from oddsmith.runtime import cached, spread
 
 MAX_PASSES = 100
 # A descent ends when a step promises less than this share of the objective.
 TOLERANCE = 1e-11
+# The tasks' sums are merged in smaller groups if they would together be larger than this.
+MAX_GATHERED_BYTES = 8_000_000
 
 
 @dataclass(frozen=True)
@@ -58,7 +64,8 @@ class Logistic(Learner):
             for fit, encoder in fits.items()
         ]
         with cached(spread(design.rows(data))) as rows:
-            _descend(rows, partial(design_matrix, width=design.width), descents)
+            expand = partial(design_matrix, width=design.width)
+            _descend(rows, expand, descents, design.width, design.widest_text())
         return [descent.model(encoder) for descent, encoder in zip(descents, fits.values())]
 
     def fit_arrays(self, df: DataFrame, features: Column, label: Column) -> list[float] | None:
@@ -68,7 +75,7 @@ class Logistic(Learner):
             if (width := 1 + (first[0] if first else 0)) > MAX_DENSE_FEATURES:
                 raise ValueError(f"{width} terms are too many to solve exactly")
             descent = _Descent(self, 0, list(range(width)))
-            _descend(rows, _array_matrix, [descent])
+            _descend(rows, _array_matrix, [descent], width)
         return descent.weights.tolist() if descent.has_both_classes else None
 
     def fit(self, data: Dataset, fit: Fit, encoder: Encoder) -> Model:
@@ -124,19 +131,33 @@ class _Descent:
         return LinearModel.from_solution(encoder, self.weights, "sigmoid")
 
 
-def _descend(rows: DataFrame, expand: Callable, descents: Sequence[_Descent]) -> None:
-    """Finish the descents. `expand` turns a batch of the rows into what `design_matrix` gives."""
+def _descend(
+    rows: DataFrame,
+    expand: Callable,
+    descents: Sequence[_Descent],
+    width: int,
+    exclusive: range = range(0),
+) -> None:
+    """Finish the descents. `expand` turns a batch of the rows into what `design_matrix` gives.
+
+    Of the `width` columns, those in `exclusive` are indicators of which a row sets at most one.
+    """
+    dense = np.delete(np.arange(width), exclusive)
     for passes in count():
         if not (active := [descent for descent in descents if not descent.finished]):
             break
         if passes == MAX_PASSES:
             raise ArithmeticError(f"A logistic fit has not converged in {passes} passes")
-        points = [(d.selection, d.columns, d.weights) for d in active]
-        summarize = partial(_sums, expand=expand, points=points)
-        if (sums := fold_batches(rows, summarize, add_sums)) is None:
+        points = [(d.selection, np.bincount(d.columns, d.weights, width)) for d in active]
+        summarize = partial(_sums, expand=expand, points=points, exclusive=exclusive)
+        fan_in = min(max(MAX_GATHERED_BYTES // (8 * len(dense) * width * len(active)), 4), FAN_IN)
+        if (sums := fold_batches(rows, summarize, add_sums, fan_in)) is None:
             break
-        for descent, own in zip(active, sums):
-            descent.advance(*own)
+        for descent, (*figures, slope, dense_rows) in zip(active, sums):
+            # Row 0 is the constant's, and an indicator times itself is that indicator times 1.
+            curvature, own = np.diag(dense_rows[0]), descent.columns
+            curvature[:, dense], curvature[dense] = dense_rows.T, dense_rows
+            descent.advance(*figures, slope[own], curvature[np.ix_(own, own)])
 
 
 def _array_matrix(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -145,16 +166,34 @@ def _array_matrix(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.nda
     return matrix, batch["y"].to_numpy(), np.ones((1, batch.num_rows), bool)
 
 
-def _sums(batch: pa.RecordBatch, expand: Callable, points: list[tuple]) -> list[tuple]:
-    """Rows, positives, loss, gradient and Hessian of a batch at each fit's current weights."""
+def _sums(
+    batch: pa.RecordBatch, expand: Callable, points: list[tuple], exclusive: range
+) -> list[tuple]:
+    """Rows, positives, loss, gradient and Hessian of a batch at each fit's current weights.
+
+    The Hessian lacks the rows of the `exclusive` columns.
+    """
     matrix, labels, masks = expand(batch)
-    sums = []
-    for selection, columns, weights in points:
-        x, y = matrix[np.ix_(masks[selection], columns)], labels[masks[selection]]
-        logit = x @ weights
-        if_positive, if_negative = np.logaddexp(0, -logit), np.logaddexp(0, logit)
-        weighted = x * np.exp(-(if_positive + if_negative) / 2)[:, None]
-        loss = y @ if_positive + (1 - y) @ if_negative
-        gradient = x.T @ (np.exp(-if_positive) - y)
-        sums.append((len(y), y.sum(), loss, gradient, weighted.T @ weighted))
-    return sums
+    width, indicators = matrix.shape[1], matrix[:, exclusive.start : exclusive.stop]
+    dense = np.delete(np.arange(width), exclusive)
+    # The column of the indicator that each row sets, or 0. Rows are taken in that order.
+    chosen = (indicators @ np.array(exclusive, float)).astype(np.intp)
+    order, numbers = np.argsort(chosen, kind="stable"), np.ascontiguousarray(matrix.T[dense])
+
+    sums = {}
+    for selection in {selection for selection, _ in points}:
+        rows = order[masks[selection][order]]
+        x, y, at = numbers.take(rows, axis=1), labels[rows], chosen[rows]
+        starts = np.flatnonzero(np.diff(at, prepend=0))
+        for index, (_, weights) in filter(lambda each: each[1][0] == selection, enumerate(points)):
+            logit = weights[dense] @ x + weights[at] * (at > 0)
+            odds = np.exp(-np.abs(logit))
+            loss = np.log1p(odds).sum() + y @ (-logit).clip(0) + (1 - y) @ logit.clip(0)
+            error = np.where(logit > 0, 1, odds) / (1 + odds) - y
+            weighted = x * (odds / (1 + odds) ** 2)
+            gradient, hessian = np.zeros(width), np.zeros((len(dense), width))
+            gradient[dense], hessian[:, dense] = x @ error, weighted @ x.T
+            gradient[at[starts]] = np.add.reduceat(error, starts)
+            hessian[:, at[starts]] = np.add.reduceat(weighted, starts, axis=1)
+            sums[index] = len(y), y.sum(), loss, gradient, hessian
+    return [sums[index] for index in range(len(points))]
