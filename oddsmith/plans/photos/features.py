@@ -118,4 +118,5 @@ def photo_shear_zoom_augmentation(
     copies = distort_images(train, [KEY, "epoch"], Distortion(size, flip_chance=flip / 2))
     copies = copies.dropna(subset="pixels").join(photo_classes(photos, outputs), "class_name")
     draws = ["shear", "zoom_x", "zoom_y", *(["flipped"] if flip else [])]
-    return outputs.table(f"copies/epoch={epoch}", copies.select(KEY, LABEL, *draws, "pixels"))
+    copies = copies.select(KEY, LABEL, *draws, "pixels")
+    return outputs.table(f"copies/epoch={epoch}", copies, row_bytes=3 * size * size)

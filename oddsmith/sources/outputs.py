@@ -11,6 +11,8 @@ from oddsmith.sources import files
 from oddsmith.sources.delimited import read_extract, write_csv
 
 MAX_REPORT_ROWS = 10_000
+# About the unpacked size of a Parquet row group of wide rows.
+ROW_GROUP_BYTES = 16_000_000
 
 log = logging.getLogger(__name__)
 
@@ -31,9 +33,18 @@ class Outputs:
         """The location of a named result."""
         return f"{self.folder}/{name}"
 
-    def table(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write a Parquet table and return it as stored."""
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path(name))
+    def table(
+        self, name: str, df: DataFrame, partition_by: Sequence[str] = (), row_bytes: int = 0
+    ) -> DataFrame:
+        """Write a Parquet table and return it as stored.
+
+        Give the `row_bytes` of wide rows, such as images. A reader unpacks thousands of rows at
+        once whatever their size, but never more than a row group, so those are then kept short.
+        """
+        writer = df.write.mode("overwrite").partitionBy(*partition_by)
+        if row_bytes:
+            writer.option("parquet.block.row.count.limit", max(ROW_GROUP_BYTES // row_bytes, 1))
+        writer.parquet(self.path(name))
         return self.spark.read.schema(df.schema).parquet(self.path(name)).select(*df.columns)
 
     def extract(self, name: str, df: DataFrame) -> DataFrame:
