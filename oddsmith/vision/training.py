@@ -1,14 +1,16 @@
 """Data-parallel training of dense heads by local steps and averaging (McMahan et al., 2017).
 
-An epoch is one Spark job. Each shard of the examples takes mini-batch steps from the same weights,
-and the shards' weights and optimiser state are then averaged by their row counts. The same job
-measures the incoming weights on the validation rows, and serves any number of networks at once.
+An epoch is one pass. Each shard of the examples takes mini-batch steps from the same weights, and
+the shards' weights and optimiser state are then averaged by their row counts. The same pass
+measures the incoming weights on the validation rows, and serves any number of networks at once. If
+there are more cores than shards, the networks are dealt to jobs that run side by side.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -19,9 +21,12 @@ from pyspark.sql import functions as F
 
 from oddsmith.functions.hashing import seeded_uniform
 from oddsmith.operators.folding import add_sums, fold_partitions
+from oddsmith.runtime import concurrently
 from oddsmith.vision.network import Architecture, log_softmax
 
 ADAM_DECAYS, ADAM_EPSILON = (0.9, 0.999), 1e-7
+# The fixed costs of a step are about those of updating so many weights.
+STEP_OVERHEAD = 30_000
 EPOCH_SCHEMA = """
     epoch int, train_loss double, train_accuracy double, val_loss double, val_accuracy double"""
 
@@ -73,11 +78,18 @@ def train_networks(
 ) -> Iterator[list[Epoch]]:
     """Train each recipe on the examples, and yield all networks after each epoch."""
     states = [_State.initial(recipe) for recipe in recipes]
-    unvalidated = []
+    spark, unvalidated = examples.sparkSession, []
+    n_jobs = spark.sparkContext.defaultParallelism // max(examples.rdd.getNumPartitions(), 1)
+    teams = _teams(recipes, max(n_jobs, 1))
 
     def run(rows: DataFrame, epoch: int) -> list[tuple]:
-        shard = partial(_run_shard, recipes=recipes, states=states, epoch=epoch)
-        return fold_partitions(rows, shard, add_sums) or [(_NO_ROWS, _NO_ROWS)] * len(recipes)
+        def run_team(team: list[int]) -> list[tuple]:
+            own = {"recipes": [recipes[i] for i in team], "states": [states[i] for i in team]}
+            shard = partial(_run_shard, **own, epoch=epoch)
+            return fold_partitions(rows, shard, add_sums) or [(_NO_ROWS, _NO_ROWS)] * len(team)
+
+        sums = dict(zip(chain(*teams), chain(*concurrently(spark, run_team, teams))))
+        return [sums[index] for index in range(len(recipes))]
 
     def validated(sums: list[tuple]) -> list[Epoch]:
         return [Epoch(*epoch, *_means(val)) for epoch, (_, val, *_) in zip(unvalidated, sums)]
@@ -95,6 +107,15 @@ def train_networks(
         yield validated(run(examples.where(~F.col("is_train")), number))
 
 
+def _teams(recipes: Sequence[Recipe], n_teams: int) -> list[list[int]]:
+    """The recipes' indexes in up to so many teams of about equal work, from the largest down."""
+    costs = [recipe.architecture.parameter_count + STEP_OVERHEAD for recipe in recipes]
+    teams = [[] for _ in range(min(n_teams, len(recipes)))]
+    for index in sorted(range(len(recipes)), key=costs.__getitem__, reverse=True):
+        min(teams, key=lambda team: sum(costs[i] for i in team)).append(index)
+    return teams
+
+
 class _State(NamedTuple):
     """Weights, the optimiser's two running averages, and the number of steps taken."""
 
