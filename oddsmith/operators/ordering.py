@@ -1,5 +1,6 @@
 """Running totals, row numbers and rankings that never put a large group into one task."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
@@ -14,6 +15,9 @@ from oddsmith.runtime import materialize
 
 Extent = Literal["before", "through", "onward", "after", "all"]
 
+# About the most rows that one task sorts for its windows. More rows get more tasks.
+WINDOW_ROWS = 400_000
+
 _FOLDS = {"sum": F.sum, "min": F.min, "max": F.max}
 _COMBINE = {"sum": lambda a, b: or_zero(a) + or_zero(b), "min": F.least, "max": F.greatest}
 _WITHOUT_OWN = {"through": "before", "onward": "after"}
@@ -65,12 +69,15 @@ def running_totals(
     Windows run inside the chunks of hot groups, and the totals of a group's other chunks are
     carried in. The rows are shuffled once. They are stored first, unless they are `materialized`.
     """
-    chunked = cut_hot_groups(df if materialized else materialize(df), by, order)
+    chunked = cut_hot_groups(df if materialized else materialize(df), by, order, WINDOW_ROWS)
     rows, task, ties = chunked.rows, list(by), is_whole_number(df, order)
     if chunked.has_cuts:
         # Tied rows take everything from the carried totals, so they can be in any task.
         rows = rows.withColumn("_salt", F.when(F.col(TIED), F.spark_partition_id()))
         task += [CHUNK, "_salt"]
+    n_tasks = math.ceil(chunked.n_rows / WINDOW_ROWS)
+    if task and n_tasks > df.sparkSession.sparkContext.defaultParallelism:
+        rows = rows.repartition(n_tasks, *task)
 
     # Totals over whole groups come first, so that the finer windows need no shuffle of their own.
     for within in sorted({total.within for total in totals.values()}, key=bool):
