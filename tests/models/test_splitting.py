@@ -36,3 +36,32 @@ def test_sums_are_exact_and_cover_only_the_tried_columns(n_nodes):
     cells, sums = splitting.sums_by_bin(codes, amounts, slots, tried, BINS)
     assert cells.tolist() == sorted(expected)
     np.testing.assert_array_equal(sums.T, [expected[cell] for cell in cells])
+
+
+def made_up_branch(n_rows):
+    rng = np.random.default_rng(2)
+    encoder = Encoder(("a", "b", "c"), {"d": ["x", "y", "z"]})
+    bins = _describe(encoder, [np.arange(39) + 0.5] * 3)
+    codes = rng.integers([40, 40, 40, 4], size=(n_rows, 4)).astype(np.uint8)
+    label = (codes[:, :3] > 35).sum(axis=1) * 30 + (codes[:, 3] == 1) * 9
+    times = rng.integers(1, 4, n_rows)
+    amounts = np.array([times, times * (label + rng.integers(-50, 50, n_rows))])
+    top = np.array([(3, (n_rows, *amounts.sum(axis=1)), OPEN, 0.0)], NODE)
+    return top, codes, amounts, bins
+
+
+@pytest.mark.parametrize("per_split", [None, 2])
+@pytest.mark.parametrize("max_depth, min_rows", [(2, 1), (9, 700), (30, 3)])
+def test_a_large_branch_is_the_same_as_if_all_nodes_were_small(per_split, max_depth, min_rows):
+    branch = made_up_branch(20_000)
+    limits = Limits(max_depth, np.array([0, 1, 3, 4, 5]), min_rows, per_split=per_split)
+    with patch.multiple(splitting, MIN_TABLED_ROWS=10**6, GROUP_ROWS=10**6):
+        plain = splitting.finish_branch(*branch, limits)
+    np.testing.assert_array_equal(splitting.finish_branch(*branch, limits), plain)
+
+
+def test_a_large_branch_does_not_add_up_every_row_at_every_level():
+    with patch.object(np, "add", wraps=np.add) as add:
+        nodes = splitting.finish_branch(*made_up_branch(20_000), Limits(7, np.arange(6)))
+    assert nodes["node"][-1] >= 1 << 7
+    assert sum(len(call.args[1]) for call in add.at.call_args_list) < 20_000 * 4 * 6 / 2
