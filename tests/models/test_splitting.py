@@ -65,3 +65,15 @@ def test_a_large_branch_does_not_add_up_every_row_at_every_level():
         nodes = splitting.finish_branch(*made_up_branch(20_000), Limits(7, np.arange(6)))
     assert nodes["node"][-1] >= 1 << 7
     assert sum(len(call.args[1]) for call in add.at.call_args_list) < 20_000 * 4 * 6 / 2
+
+
+def test_the_values_of_many_small_nodes_are_added_up_without_sorting_them():
+    _, codes, amounts, bins = made_up_branch(2_000)
+    slots, tried = np.arange(2_000) // 4, np.arange(6)[None]
+    expected = np.zeros((3, 500, len(bins.column)), np.int64)
+    for totals, values in zip(expected, [np.ones(2_000, int), *amounts]):
+        np.add.at(totals, (slots[:, None], bins.first + codes), values[:, None])
+    with patch.object(np, "sort", wraps=np.sort) as sort:
+        cells, sums = splitting.sums_by_bin(codes, amounts, slots, tried, bins)
+    assert not sort.called and cells.tolist() == np.flatnonzero(expected[0]).tolist()
+    np.testing.assert_array_equal(sums, expected.reshape(3, -1)[:, cells])
