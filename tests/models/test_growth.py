@@ -86,3 +86,23 @@ def test_the_parts_of_a_forest_share_the_passes_for_their_tops(waves):
     ):
         in_parts = nodes_of(waves, learner)
     assert crowning.call_count == 1 and in_parts == nodes_of(waves, learner)
+
+
+def test_a_deep_round_on_a_medium_table_is_one_job_and_gives_the_same_tree(spark):
+    rows = spark.range(90_000, numPartitions=2).selectExpr(
+        "id", "'train' as split", "id % 60 as x", "pow(1.3, id % 60) as y"
+    )
+    data = Dataset(rows, "id", "y", Features(("x",))).for_search()
+    learner, n_jobs = BoostedRegressor(2, max_depth=4), []
+
+    def growing(*arguments):
+        with patch.object(RDD, "collect", autospec=True, side_effect=RDD.collect) as collect:
+            grown = growth.grow_trees(*arguments)
+        n_jobs.append(collect.call_count)
+        return grown
+
+    with patch.object(boosting, "grow_trees", growing):
+        in_branches = fit_model(data, learner)
+    assert n_jobs == [2, 1]
+    with patch.object(growth, "BRANCH_ROWS", 10):
+        assert fit_model(data, learner).nodes == in_branches.nodes
