@@ -14,7 +14,7 @@ import random
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial
-from operator import add
+from operator import add, itemgetter
 from typing import ClassVar, NamedTuple
 
 import numpy as np
@@ -99,9 +99,7 @@ class Boosting(TreeLearner):
                     for run, tree in zip(active, trees):
                         run.add(*tree)
                 blocks.rewind()
-                for run in active:
-                    run.pending = run.unmeasured
-                _measure(blocks.stored, active)
+                _measure(blocks, active)
                 if active := [run for run in active if run.rounds_left]:
                     blocks.advance(_settling(active), checkpoint=True)
         return [run.model(encoder) for run in runs]
@@ -246,7 +244,7 @@ class _Run:
             if self.learner.trace_auc:
                 own = (aucs.get((self.index, turn, split)) for split in Figures._fields)
                 self.auc_curve.append(Figures(*own))
-        self.unmeasured = []
+        self.pending, self.unmeasured = [], []
 
     def model(self, encoder: Encoder) -> TreeModel:
         learner, n = self.learner, self.best_round
@@ -357,11 +355,30 @@ def _by_split(blocks: Sequence[Block], values: Sequence[np.ndarray]) -> list[np.
     return list(map(np.concatenate, zip(*halves)))
 
 
-def _measure(start: RDD, runs: Sequence[_Run]) -> None:
-    """Extend the runs' curves by their latest rounds, from the blocks as they were before those."""
-    loss, predict = runs[0].learner.loss, runs[0].learner.predict
-    per_task = _replayed(start, runs).values().map(lambda rows: loss(*rows)).glom().filter(len)
-    losses = per_task.map(np.array).treeReduce(add).reshape(len(runs), -1, len(Figures._fields))
+def _measuring(runs: Sequence[_Run]) -> Callable[[Block], Block]:
+    """A step that adds a stretch's trees to a block, noting `losses` by run, round and split."""
+    stretches = [(run.index, run.offset, run.learner.eta, run.unmeasured) for run in runs]
+    loss = runs[0].learner.loss
+
+    def measure(block: Block) -> Block:
+        sums, losses, labels = {}, [], np.split(block["label"], [block["n_train"]])
+        for index, offset, eta, trees in stretches:
+            sums[index] = _tree_sums(block, index)
+            for tree in trees:
+                sums[index] = _plus_trees(sums[index], [tree], block["codes"])
+                scores = np.split(offset + eta * sums[index], [block["n_train"]])
+                losses += map(loss, labels, scores)
+        return block | {"sums": sums, "losses": np.array(losses)}
+
+    return measure
+
+
+def _measure(blocks: CarriedState, runs: Sequence[_Run]) -> None:
+    """Extend the runs' curves by their latest rounds, and the blocks' sums in the same walk."""
+    start, predict = blocks.latest, runs[0].learner.predict
+    blocks.advance(_measuring(runs))
+    losses = blocks.latest.map(itemgetter("losses")).treeReduce(add)
+    losses = losses.reshape(len(runs), -1, len(Figures._fields))
     aucs = {}
     if traced := [run for run in runs if run.learner.trace_auc]:
         scored = _replayed(start, traced).mapValues(lambda rows: (rows[0], predict(rows[1])[0]))

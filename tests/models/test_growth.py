@@ -106,3 +106,18 @@ def test_a_deep_round_on_a_medium_table_is_one_job_and_gives_the_same_tree(spark
     assert n_jobs == [2, 1]
     with patch.object(growth, "BRANCH_ROWS", 10):
         assert fit_model(data, learner).nodes == in_branches.nodes
+
+
+def test_one_walk_through_a_tree_serves_both_its_curve_and_the_checkpoint(spark, waves):
+    n_walked, plus_trees = spark.sparkContext.accumulator(0), boosting._plus_trees
+    learner = BoostedRegressor(3, max_depth=2)
+    in_one_stretch = fit_model(waves, learner)
+
+    def counting(sums, added, codes):
+        n_walked.add(len(added) * len(codes))
+        return plus_trees(sums, added, codes)
+
+    with patch.multiple(boosting, ROUNDS_PER_CHECKPOINT=1, _plus_trees=counting):
+        in_three = fit_model(waves, learner)
+    assert n_walked.value == 3 * 6_000
+    assert (in_three.nodes, in_three.curve) == (in_one_stretch.nodes, in_one_stretch.curve)
