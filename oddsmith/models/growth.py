@@ -13,7 +13,7 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -34,7 +34,14 @@ from oddsmith.models.splitting import (
     split_tabled,
     tried_features,
 )
-from oddsmith.models.summing import CHUNK_ROWS, packed, sums_in_own_columns, sums_in_shared_columns
+from oddsmith.models.summing import (
+    CHUNK_ROWS,
+    condensed,
+    packed,
+    sums_in_own_columns,
+    sums_in_shared_columns,
+    total_of,
+)
 from oddsmith.runtime import pickled_once
 
 # The most rows of a node below the root that one task finishes.
@@ -47,6 +54,8 @@ MIN_TASK_ROWS, MAX_TASK_ROWS, BRANCH_OVERHEAD = 6_000, 1_000_000, 1_000
 MAX_COLLECTED_BINS = 20_000
 # The shuffled bins that are worth a merging task, and the most in trees that have no branches.
 BINS_PER_MERGER, MAX_SHALLOW_BINS = 250_000, 1 << 25
+# A merging task adds up the partitions' sums for the same nodes whenever it holds so many.
+MAX_HELD_PARTS = 16
 # The trees above their branches go to every task, at 48 bytes a node.
 MAX_CROWN_NODES = 4_000_000
 # About the most rows that a pass gathers from its blocks, to add them up node by node.
@@ -99,7 +108,7 @@ def grow_trees(
         own = [branch for branch in finished if branch[0] == index]
         nodes = np.concatenate([crown, *(nodes for _, nodes, _ in own)], dtype=NODE)
         ahead = [sums for *_, sums in own if sums is not None]
-        trees.append((in_order(nodes), sum(ahead) if ahead else None))
+        trees.append((in_order(nodes), total_of(ahead)[:, 0] if ahead else None))
     return trees
 
 
@@ -120,7 +129,7 @@ def grow_crowns(blocks: RDD, bins: Bins, saplings: Sequence[Sapling]) -> list[np
     def merger(key: tuple[int, int]) -> int:
         return key[0] * n_lanes + key[1]
 
-    shuffles, n_bins = [], 0
+    every_level, n_bins = None, 0
     while any(map(np.any, wanted := _needing_pass(crowns, limits, bins))):
         trees = []
         for index, (sapling, crown) in enumerate(zip(saplings, crowns)):
@@ -137,14 +146,15 @@ def grow_crowns(blocks: RDD, bins: Bins, saplings: Sequence[Sapling]) -> list[np
             decisions = [(n, *_decide(asked[n], known[n], bins, limits[n])) for n, *_ in trees]
         else:
             sums = blocks.mapPartitions(partial(pickled_once(_level_sums), bins, trees, n_lanes))
-            shuffles.append(sums.partitionBy(n_mergers, merger))
-            every_level = reduce(RDD.union, shuffles).partitionBy(n_mergers, merger)
+            sums = sums.partitionBy(n_mergers, merger)
+            sums = every_level.union(sums) if every_level else sums
+            every_level = sums.partitionBy(n_mergers, merger)
             decide = partial(pickled_once(_decide_lanes), bins, limits, asked, known, n_lanes)
             decisions = every_level.mapPartitions(decide).collect()
         crowns = _deepened(crowns, decisions)
         if sum(map(len, crowns)) > MAX_CROWN_NODES:
             raise ValueError(f"Over {MAX_CROWN_NODES} nodes are large; lower the depth limit")
-    if shuffles:
+    if every_level:
         every_level.cleanShuffleDependencies()
     return crowns
 
@@ -283,15 +293,18 @@ def _level_sums(
         lanes = np.array([_lane(number, n_lanes) for number in numbers.tolist()])
         for lane in range(n_lanes):
             if (own := (lanes == lane) | (numbers < 2 * n_lanes)).any():
-                yield (index, lane), (tuple(numbers[own].tolist()), sums[own])
+                part = condensed(sums[own].swapaxes(0, 1))
+                yield (index, lane), (tuple(numbers[own].tolist()), part)
 
 
 def _merged(messages: Iterable[tuple]) -> dict[tuple[int, int], NodeSums]:
-    totals, by_lane = defaultdict(int), defaultdict(dict)
-    for key, (numbers, sums) in messages:
-        totals[key, numbers] += sums
-    for (key, numbers), sums in totals.items():
-        by_lane[key].update(zip(numbers, sums))
+    parts, by_lane = defaultdict(list), defaultdict(dict)
+    for key, (numbers, part) in messages:
+        (own := parts[key, numbers]).append(part)
+        if len(own) == MAX_HELD_PARTS:
+            own[:] = [condensed(total_of(own))]
+    for (key, numbers), own in parts.items():
+        by_lane[key].update(zip(numbers, total_of(own).swapaxes(0, 1)))
     return by_lane
 
 
@@ -368,7 +381,7 @@ def _finish_branches(
             every_feature = np.arange(len(bins.source))
             codes, amounts = _drawn(successors[index](rows, nodes))
             members = [np.arange(len(codes))]
-            ahead = sums_in_shared_columns(codes, amounts, members, every_feature, bins)[:, 0]
+            ahead = condensed(sums_in_shared_columns(codes, amounts, members, every_feature, bins))
         yield index, nodes, ahead
 
 

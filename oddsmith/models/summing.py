@@ -89,6 +89,30 @@ def sums_in_own_columns(
     return unpacked(table, fields)
 
 
+def condensed(sums: np.ndarray) -> tuple:
+    """Sums by kind, to be sent: only the bins that hold rows, in only the bytes that they need."""
+    is_filled, kinds = sums[0].ravel() != 0, []
+    for values in sums.reshape(3, -1).compress(is_filled, axis=1):
+        values = values >> (zeros := _low_zeros(values))
+        width = int(np.abs(values).max(initial=0)).bit_length() // 8 + 1
+        content = values.astype("<i8").view(np.uint8).reshape(-1, 8).T[:width].tobytes()
+        kinds.append((zeros, width, content))
+    return sums.shape, np.packbits(is_filled).tobytes(), kinds
+
+
+def total_of(parts: Sequence[tuple]) -> np.ndarray:
+    """The total of some `condensed` sums that have the same shape."""
+    total = np.zeros(parts[0][0], np.int64)
+    for _, marks, kinds in parts:
+        filled = np.flatnonzero(np.unpackbits(np.frombuffer(marks, np.uint8)).view(bool))
+        for own, (zeros, width, content) in zip(total.reshape(3, -1), kinds):
+            # The bytes go to the top of a word, so that shifting them down restores the sign.
+            words = np.zeros((len(filled), 8), np.uint8)
+            words.T[-width:] = np.frombuffer(content, np.uint8).reshape(width, -1)
+            np.add.at(own, filled, words.view("<i8")[:, 0] >> (64 - 8 * width) << zeros)
+    return total
+
+
 def _word_sums(
     codes: np.ndarray,
     words: Sequence[np.ndarray],

@@ -1,5 +1,6 @@
 """Rows are added up exactly, with few additions for each."""
 
+import pickle
 from unittest.mock import Mock, patch
 
 import numpy as np
@@ -48,3 +49,16 @@ def test_a_large_node_takes_fewer_additions_per_row_than_it_has_columns():
     with patch.object(np, "add", Mock(wraps=np.add)) as add:
         growth._node_sums([found], 1, np.arange(8)[None], BINS)
     assert 0 < add.at.call_count <= 3
+
+
+@pytest.mark.parametrize("kind", ["errors", "slopes", "classes", "huge", "none"])
+@pytest.mark.parametrize("n_rows", [0, 1, 150])
+def test_a_task_sends_its_sums_in_a_third_of_their_bytes_and_they_merge_exactly(kind, n_rows):
+    rows, limits = made_up_rows(n_rows, kind), growth.Limits(3, np.arange(8))
+    root = np.array([(1, (0, 0, 0), growth.OPEN, 0.0)], growth.NODE)
+    search = growth._Search(lambda *_: rows, growth.binned_routes(root, BINS), np.zeros(1, int))
+    block = {"codes": rows["codes"], "n_train": n_rows}
+    (message,) = growth._level_sums(BINS, [(0, search, root, limits)], 1, [block])
+    (sums,) = growth._node_sums([(np.zeros(n_rows, int), rows)], 1, limits.features[None], BINS)
+    assert len(pickle.dumps(message)) < sums.nbytes / 3
+    np.testing.assert_array_equal(growth._merged([message] * 40)[0, 0][1], 40 * sums)
