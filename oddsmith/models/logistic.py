@@ -40,6 +40,8 @@ TOLERANCE = 1e-11
 # The tasks' sums are merged in smaller groups if they would together be larger than this.
 MAX_GATHERED_BYTES = 8_000_000
 
+_COMPACT = "marks binary, others array<double>, y double"
+
 
 @dataclass(frozen=True)
 class Logistic(Learner):
@@ -70,13 +72,21 @@ class Logistic(Learner):
 
     def fit_arrays(self, df: DataFrame, features: Column, label: Column) -> list[float] | None:
         """The intercept and weights for features given as arrays; None if a class is absent."""
-        with cached(df.select(features.alias("x"), label.cast("double").alias("y"))) as rows:
-            first = rows.select(F.size("x")).first()
-            if (width := 1 + (first[0] if first else 0)) > MAX_DENSE_FEATURES:
-                raise ValueError(f"{width} terms are too many to solve exactly")
-            descent = _Descent(self, 0, list(range(width)))
-            _descend(rows, _array_matrix, [descent], width)
-        return descent.weights.tolist() if descent.has_both_classes else None
+        return self.fit_arrays_together([self], df, features, label)[0]
+
+    @staticmethod
+    def fit_arrays_together(
+        learners: Sequence["Logistic"], df: DataFrame, features: Column, label: Column
+    ) -> list[list[float] | None]:
+        """`fit_arrays` for several learners, in the same passes."""
+        arrays = df.select(features.alias("x"), label.cast("double").alias("y"))
+        first = arrays.select(F.size("x")).first()
+        if (width := 1 + (first[0] if first else 0)) > MAX_DENSE_FEATURES:
+            raise ValueError(f"{width} terms are too many to solve exactly")
+        descents = [_Descent(learner, 0, list(range(width))) for learner in learners]
+        with cached(arrays.mapInArrow(partial(map, _compact), _COMPACT)) as rows:
+            _descend(rows, partial(_array_matrix, width=width), descents, width)
+        return [each.weights.tolist() if each.has_both_classes else None for each in descents]
 
     def fit(self, data: Dataset, fit: Fit, encoder: Encoder) -> Model:
         """Fit one model of any width by L-BFGS."""
@@ -160,9 +170,22 @@ def _descend(
             descent.advance(*figures, slope[own], curvature[np.ix_(own, own)])
 
 
-def _array_matrix(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    features = batch["x"].flatten().to_numpy().reshape(batch.num_rows, -1)
-    matrix = np.column_stack([np.ones(batch.num_rows), features])
+def _compact(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Keep the `others`, which are neither 0 nor 1. Bits mark a constant, the ones and them."""
+    x = batch["x"].flatten().to_numpy().reshape(batch.num_rows, -1)
+    is_other = (x != 0) & (x != 1)
+    bits = np.packbits(np.column_stack([np.ones(len(x), bool), x == 1, is_other]), axis=1)
+    content = pa.py_buffer(bits.ravel())
+    marks = pa.Array.from_buffers(pa.binary(bits.shape[1]), len(x), [None, content])
+    others = pa.ListArray.from_arrays(np.append(0, is_other.sum(axis=1).cumsum()), x[is_other])
+    return pa.record_batch({"marks": marks.cast(pa.binary()), "others": others, "y": batch["y"]})
+
+
+def _array_matrix(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    bits = np.frombuffer(b"".join(batch["marks"].to_numpy(zero_copy_only=False)), np.uint8)
+    marks = np.unpackbits(bits.reshape(batch.num_rows, -1), axis=1, count=2 * width - 1)
+    matrix = marks[:, :width].astype(float)
+    matrix[:, 1:][marks[:, width:] == 1] = batch["others"].flatten().to_numpy()
     return matrix, batch["y"].to_numpy(), np.ones((1, batch.num_rows), bool)
 
 

@@ -4,12 +4,12 @@ They work in any `Pipeline`, beside any MLlib learner, and are saved and loaded
 own tools refit the encoder for every fold, and a saved pipeline scores rows that are not encoded.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product
+from statistics import fmean
 
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import (
@@ -18,7 +18,6 @@ from pyspark.ml.param.shared import (
     HasPredictionCol,
     HasProbabilityCol,
 )
-from pyspark.ml.tuning import CrossValidator
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +28,9 @@ from oddsmith.models.dataset import SCORE
 from oddsmith.models.encoding import Encoder, Features, fit_encoders
 from oddsmith.models.logistic import Logistic
 from oddsmith.operators.classification import DECISION_THRESHOLD
-from oddsmith.operators.reshaping import union_all
-from oddsmith.runtime import MAX_CONCURRENT_JOBS
+from oddsmith.operators.reshaping import stack, union_all
+from oddsmith.operators.roc import roc_auc
+from oddsmith.runtime import concurrently, materialize
 
 
 def _param(name: str, meaning: str, converter=TypeConverters.identity) -> Param:
@@ -91,11 +91,17 @@ class ExactLogistic(_ClassifierStage, Estimator):
         super().__init__(**{"c": Logistic.c} | parameters)
 
     def _fit(self, dataset: DataFrame) -> "ExactLogisticModel":
+        return self.fit(dataset, [{}])[0]
+
+    def fitMultiple(self, dataset: DataFrame, paramMaps: Sequence[dict]) -> Iterator[tuple]:
+        """Each map's index and model. Fits that differ only in `c` share their passes."""
+        if any(param != self.c for settings in paramMaps for param in settings):
+            return super().fitMultiple(dataset, paramMaps)
         features, label = vector_to_array(self.getFeaturesCol()), F.col(self.getLabelCol())
-        weights = Logistic(self.getOrDefault(self.c)).fit_arrays(dataset, features, label)
-        if weights is None:
+        learners = [Logistic(self.copy(settings).getOrDefault("c")) for settings in paramMaps]
+        if None in (fitted := Logistic.fit_arrays_together(learners, dataset, features, label)):
             raise ValueError("A logistic model needs rows of both classes")
-        return self._copyValues(ExactLogisticModel(weights=weights))
+        return enumerate([self._copyValues(ExactLogisticModel(weights=own)) for own in fitted])
 
 
 class ExactLogisticModel(_ClassifierStage, Model):
@@ -146,31 +152,43 @@ def tune_pipeline(
     """Cross-validate the encoder and any MLlib classifier that gives probabilities, as one unit.
 
     `grid` has the values to try for some of the learner's parameters, and the column `fold` numbers
-    the folds from 0. The first candidate with the highest mean of exact AUCs wins.
+    the folds from 0. The first candidate with the highest mean of exact AUCs wins. The encoder is
+    fitted anew for every fold, and that fold's candidates share it.
     """
     encoder = FeatureEncoder(
         numericCols=features.numeric,
         textCols=features.categorical,
         featuresCol=learner.getFeaturesCol(),
     )
-    judge = BinaryClassificationEvaluator(
-        rawPredictionCol=learner.getProbabilityCol(), labelCol=learner.getLabelCol(), numBins=0
-    )
     candidates = [dict(zip(grid, values)) for values in product(*grid.values())]
-    validator = CrossValidator(
-        estimator=Pipeline(stages=[encoder, learner]),
-        estimatorParamMaps=[{learner.getParam(k): v for k, v in c.items()} for c in candidates],
-        evaluator=judge,
-        numFolds=n_folds,
-        foldCol=fold,
-        collectSubModels=True,
-        parallelism=MAX_CONCURRENT_JOBS,
-    )
-    tuned = validator.fit(rows.select(*features.columns, learner.getLabelCol(), fold))
-    aucs = list(map(float, tuned.avgMetrics))
+    settings = [{learner.getParam(k): v for k, v in each.items()} for each in candidates]
+    rows = materialize(rows.select(*features.columns, learner.getLabelCol(), fold))
+    if {row[0] for row in rows.select(fold).distinct().take(n_folds + 1)} != set(range(n_folds)):
+        raise ValueError(f"The column '{fold}' must hold just the folds 0 to {n_folds - 1}")
+
+    def validate(number: int) -> tuple[list[PipelineModel], list[float]]:
+        others, held_out = rows.where(F.col(fold) != number), rows.where(F.col(fold) == number)
+        encoding = encoder.fit(others)
+        models = learner.fit(encoding.transform(others), settings)
+        aucs = _aucs(models, encoding.transform(held_out), learner.getLabelCol())
+        return [PipelineModel([encoding, model]) for model in models], aucs
+
+    units, by_fold = zip(*concurrently(rows.sparkSession, validate, range(n_folds)))
+    aucs = list(map(fmean, zip(*by_fold)))
     best = aucs.index(max(aucs))
-    without_fold = [units[best] for units in tuned.subModels]
-    return TunedPipeline(candidates, aucs, candidates[best], tuned.bestModel, without_fold)
+    refitted = Pipeline(stages=[encoder, learner]).fit(rows, settings[best])
+    return TunedPipeline(candidates, aucs, candidates[best], refitted, [own[best] for own in units])
+
+
+def _aucs(models: Sequence[Model], encoded: DataFrame, label: str) -> list[float]:
+    """Each classifier's AUC, from one scan. Rows of a single class give them all that class."""
+    names = [f"_score{index}" for index in range(len(models))]
+    for name, model in zip(names, models):
+        score = vector_to_array(model.getProbabilityCol())[1]
+        encoded = model.transform(encoded).select(*encoded.columns, score.alias(name))
+    measured = roc_auc(stack(encoded, names, "double", [label]), label, "value", ["feature"])
+    aucs = dict(measured.select("feature", F.coalesce("auc", F.signum("n_positive"))).collect())
+    return [aucs[name] for name in names]
 
 
 def pipeline_scores(unit: PipelineModel, rows: DataFrame) -> DataFrame:
