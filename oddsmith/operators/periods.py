@@ -120,17 +120,35 @@ def _with_count_per_entity(spans: DataFrame) -> DataFrame:
 def _joined_totals(
     periods: DataFrame, events: DataFrame, measures: Mapping[str, Measure]
 ) -> DataFrame:
-    def total(measure: Measure) -> Column:
-        value = F.when(measure.last_instant() < measure.end(), measure.value)
-        if measure.kind == "hours_to_first":
-            return F.min(F.when(value.isNotNull(), F.col("_at")))
-        return {"count": F.count, "distinct": F.count_distinct, "sum": F.sum}[measure.kind](value)
+    """Totals from the pairs of a period and an event.
+
+    Distinct values are counted apart. In one aggregation with the rest, Spark would hold a row with
+    every total for each period and value.
+    """
+    values = {name: F.when(m.last_instant() < m.end(), m.value) for name, m in measures.items()}
+    distinct = [name for name, measure in measures.items() if measure.kind == "distinct"]
+
+    def total(name: str) -> Column:
+        if (kind := measures[name].kind) == "hours_to_first":
+            return F.min(F.when(values[name].isNotNull(), F.col("_at"))).alias(name)
+        return {"count": F.count, "sum": F.sum}[kind](values[name]).alias(name)
+
+    def alone(name: str) -> Column:
+        return F.struct(*(F.when(F.lit(own == name), values[own]).alias(own) for own in distinct))
 
     # Spark will not split a join's hot keys if the next step reuses its partitioning by entity.
     # Grouping by one struct prevents that, and shuffles only partial totals.
     inside = events_in_period(periods, events, *_PERIOD, "_at")
-    by_period = inside.groupBy(F.struct(*_PERIOD).alias("period"))
-    totals = by_period.agg(*(total(measure).alias(name) for name, measure in measures.items()))
+    period, parts = F.struct(*_PERIOD).alias("period"), []
+    if others := [name for name in measures if name not in distinct]:
+        parts.append(inside.groupBy(period).agg(*map(total, others)))
+    if distinct:
+        seen = inside.select(period, F.inline(F.array(*map(alone, distinct))))
+        seen = seen.dropna("all", subset=distinct).distinct()
+        parts.append(seen.groupBy("period").agg(*(F.count(name).alias(name) for name in distinct)))
+    totals = union_all(parts, allow_missing_columns=True)
+    if distinct and others:
+        totals = totals.groupBy("period").agg(*(F.max(name).alias(name) for name in measures))
     return totals.select("period.*", *measures)
 
 
