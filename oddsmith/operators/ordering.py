@@ -17,6 +17,8 @@ Extent = Literal["before", "through", "onward", "after", "all"]
 
 # About the most rows that one task sorts for its windows. More rows get more tasks.
 WINDOW_ROWS = 400_000
+# Chunks go to tasks by their hash, so several can meet in one. Each is a small part of a task.
+CHUNKS_PER_TASK = 8
 
 _FOLDS = {"sum": F.sum, "min": F.min, "max": F.max}
 _COMBINE = {"sum": lambda a, b: or_zero(a) + or_zero(b), "min": F.least, "max": F.greatest}
@@ -69,7 +71,8 @@ def running_totals(
     Windows run inside the chunks of hot groups, and the totals of a group's other chunks are
     carried in. The rows are shuffled once. They are stored first, unless they are `materialized`.
     """
-    chunked = cut_hot_groups(df if materialized else materialize(df), by, order, WINDOW_ROWS)
+    stored = df if materialized else materialize(df)
+    chunked = cut_hot_groups(stored, by, order, WINDOW_ROWS // CHUNKS_PER_TASK)
     rows, task, ties = chunked.rows, list(by), is_whole_number(df, order)
     if chunked.has_cuts:
         # Tied rows take everything from the carried totals, so they can be in any task.
