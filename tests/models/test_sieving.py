@@ -58,3 +58,8 @@ def test_every_round_reads_its_codes_by_column(spark):
         return all(blocks.map(lambda block: block["codes"].flags.f_contiguous).collect())
 
     assert each_round(spark, by_column) == [True] * 3
+
+
+def test_later_rounds_do_not_unpack_their_blocks_in_every_pass(spark):
+    as_objects = each_round(spark, lambda blocks: blocks.getStorageLevel().deserialized)
+    assert as_objects == [False, True, True]
